@@ -44,6 +44,13 @@ class Matrices:
         names = ("daily_features", "daily_targets")
         return cls(*(tables[name] for name in names), run_label(tables.stamps(*names)))
 
+    @classmethod
+    def prepared_in(cls, output: Output) -> Matrices:
+        """The matrices that :func:`prepare_matrices` last wrote to an output."""
+        tables = [output.table(name) for name in ("daily_features", "daily_targets")]
+        run = run_label([table.versions()[-1:] for table in tables])
+        return cls(*(table.read() for table in tables), run)
+
     @classmethod
     def from_csv(cls, spark: SparkSession, features_csv: str, targets_csv: str) -> Matrices:
         """Matrices from CSV files or folders, such as :func:`export_matrices` writes."""
@@ -53,6 +60,10 @@ class Matrices:
             run_label(content_stamp(spark, features_csv), content_stamp(spark, targets_csv)),
         )
 
+    @property
+    def feature_names(self) -> tuple[str, ...]:
+        return tuple(name for name in self.features.columns if name not in (*MARKET, "origin"))
+
     def examples(self, holdout: Holdout = Holdout()) -> DataFrame:
         """The train and test examples with their ``split``, paired once for all that read them."""
         paired = pair_examples(self.features, self.targets)
