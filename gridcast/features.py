@@ -48,9 +48,9 @@ def weather_features(variables: Sequence[str] = WEATHER_VARIABLES) -> dict[str,
     return features
 
 
-def calendar_features(tz: str) -> dict[str, Column]:
-    """The local hour, weekday and weekend flag of ``ts``."""
-    return {name: field("ts", tz) for name, field in CALENDAR_FEATURES.items()}
+def calendar_features(time: str, tz: str) -> dict[str, Column]:
+    """The local hour, weekday and weekend flag of a time column."""
+    return {name: field(time, tz) for name, field in CALENDAR_FEATURES.items()}
 
 
 def horizon_targets(horizons: Sequence[int] = HORIZONS) -> dict[str, WindowFeature]:

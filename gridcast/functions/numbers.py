@@ -32,7 +32,9 @@ def is_missing_number(text: Column) -> Column:
 
 
 def _with_decimal_point(text: Column) -> Column:
-    return F.translate(text, "," + _THOUSANDS_SEPARATORS, ".")
+    for separator in _THOUSANDS_SEPARATORS:
+        text = F.replace(text, F.lit(separator))
+    return F.replace(text, F.lit(","), F.lit("."))
 
 
 def _is_finite(number: Column) -> Column:

@@ -13,25 +13,26 @@ from typing import NamedTuple
 import numpy as np
 
 from gridcast.models.settings import BoostSettings
-from gridcast.models.trees import BINS, EDGE_QUANTILES, Booster, Trees, encode
+from gridcast.models.trees import BINS, EDGE_QUANTILES, MISSING, Booster, Trees, encode
 
-# Gradients are rounded to this fraction of their label's scale. Their sums are then exact, so
-# the order of rows and blocks cannot tip a tie between two splits.
-_RESOLUTION = 2.0**-20
+# Gradients are counted in whole units of about this fraction of their label's deviation. Their
+# sums are then exact, so the order of rows and blocks cannot tip a tie between two splits.
+_RESOLUTION = 2.0**-14
 _SMALLEST_RELATIVE_GAIN = 1e-9
 
 
 class Start(NamedTuple):
-    """What is known before the first tree: bin edges per feature, base and scale per label."""
+    """What is known before the first tree: bin edges per feature, base and unit per label."""
 
     edges: np.ndarray
     base: np.ndarray
-    scale: np.ndarray
+    unit: np.ndarray
 
     @classmethod
     def from_moments(cls, edges: np.ndarray, mean: np.ndarray, deviation: np.ndarray) -> Start:
         scale = np.exp2(np.ceil(np.log2(np.where(deviation > 0, deviation, _RESOLUTION))))
-        return cls(edges, _rounded(np.nan_to_num(mean), scale), scale)
+        unit = scale * _RESOLUTION
+        return cls(edges, np.rint(np.nan_to_num(mean) / unit) * unit, unit)
 
     @classmethod
     def from_rows(cls, values: np.ndarray, labels: np.ndarray) -> Start:
@@ -43,7 +44,7 @@ class Start(NamedTuple):
         return cls.from_moments(edges, mean, np.sqrt(np.nansum((labels - mean) ** 2, 0) / count))
 
     def of_labels(self, labels: list[int]) -> Start:
-        return Start(self.edges, self.base[labels], self.scale[labels])
+        return Start(self.edges, self.base[labels], self.unit[labels])
 
 
 class Frontier(NamedTuple):
@@ -81,14 +82,11 @@ class Block:
         residual = np.ascontiguousarray((labels - start.base).T)
         return cls(encode(values, start.edges), residual, row_hash.astype(np.uint64), held_out)
 
-    def gradient(self, settings: BoostSettings, scale: np.ndarray, tree: int) -> np.ndarray:
+    def gradient(self, settings: BoostSettings, unit: np.ndarray, tree: int) -> np.ndarray:
         """What a tree learns, NaN for rows that it doesn't. A row's own hash decides its draw."""
-        gradient, scale = self.residual, scale[:, None]
-        if settings.quantile is not None:
-            gradient = 2 * scale * (settings.quantile - np.heaviside(-gradient, settings.quantile))
         multiplier = np.random.SeedSequence([settings.seed, tree]).generate_state(1, np.uint64) | 1
         is_drawn = self.row_hash * multiplier / 2.0**64 <= settings.row_sampling
-        return np.where(is_drawn & ~self.held_out, _rounded(gradient, scale), np.nan)
+        return np.where(is_drawn & ~self.held_out, np.rint(self.residual / unit[:, None]), np.nan)
 
     def histogram(self, frontier: Frontier, nodes: np.ndarray, gradient: np.ndarray) -> np.ndarray:
         """Sum the gradients and count the rows that have reached the frontier's nodes."""
@@ -98,13 +96,17 @@ class Block:
         slots = slot_of_node.take(nodes)
         entries = np.flatnonzero((slots >= 0) & ~np.isnan(gradient))
         rows, weights = entries % nodes.shape[1], gradient.take(entries)
+        # Each row also adds a tick that no sum of gradients reaches, so one pass gives both totals.
+        tick = 3 * np.abs(weights).sum() + 1
+        weights += tick
         first_cell, n_cells = slots.take(entries) * (BINS + 1), n_slots * (BINS + 1)
-        sums = np.empty((2, len(frontier.features), n_cells))
-        for position, feature in enumerate(frontier.features):
-            cells = first_cell + self.codes[feature].take(rows)
-            sums[0, position] = np.bincount(cells, weights, n_cells)
-            sums[1, position] = np.bincount(cells, None, n_cells)
-        return np.moveaxis(sums.reshape(2, -1, n_slots, BINS + 1), 3, 1).copy()
+        totals = [
+            np.bincount(first_cell + self.codes[feature].take(rows, mode="wrap"), weights, n_cells)
+            for feature in frontier.features
+        ]
+        totals = np.concatenate(totals).reshape(-1, BINS + 1).T.copy()
+        counts = np.rint(totals / tick)
+        return np.stack([totals - counts * tick, counts]).reshape(frontier.histogram_shape)
 
     def errors(self) -> np.ndarray:
         """Per label: fit rows, their squared error, held-out rows and their absolute error."""
@@ -124,6 +126,7 @@ class Growth:
         self.settings = settings
         self.trees = Trees.stumps(len(start.base), settings.max_depth)
         self.frontier = Frontier(self.trees, 0, self.trees.roots, features)
+        self._unit = np.repeat(start.unit, self.trees.width)
         self._siblings = self._parent_sums = None
 
     @property
@@ -139,62 +142,70 @@ class Growth:
         total = sums[:, :, 0].sum(axis=1)
         self._set_leaves(nodes, total)
 
-        score, feature, cut, missing_right, left = self._best_splits(sums, total)
-        gain = score - self._score(*total)
+        feature, cut = self._best_cuts(sums, nodes)
+        chosen = sums[:, :, feature, np.arange(len(nodes))]
+        below = np.cumsum(chosen[:, 1:], axis=1)[:, cut - 1, np.arange(len(nodes))]
+        if_right = self._split_score(below, total, nodes)
+        if_left = self._split_score(below + chosen[:, MISSING], total, nodes)
+        # Where training doesn't tell, missing values go the way of most rows.
+        missing_right = np.where(if_right == if_left, 2 * below[1] < total[1], if_right > if_left)
+        score = np.maximum(if_left, if_right)
+        gain = score - self._score(total, nodes)
         made = np.flatnonzero(gain > _SMALLEST_RELATIVE_GAIN * score)
-        trees.feature.put(nodes[made], features[feature[made]])
-        trees.cut.put(nodes[made], cut[made])
-        trees.missing_right.put(nodes[made], missing_right[made])
-        trees.gain.put(nodes[made], gain[made])
-
-        left, right = left[:, made], (total - left)[:, made]
-        left_child = nodes[made] + nodes[made] % trees.width + 1
+        parents = nodes[made]
+        trees.feature.put(parents, features[feature[made]])
+        trees.cut.put(parents, cut[made])
+        trees.missing_right.put(parents, missing_right[made])
+        trees.gain.put(parents, gain[made] * self._unit[parents] ** 2)
+
+        left = (below + chosen[:, MISSING] * ~missing_right)[:, made]
+        right, left_child = total[:, made] - left, parents + parents % trees.width + 1
         self._set_leaves(left_child, left)
         self._set_leaves(left_child + 1, right)
         right_is_smaller = right[1] < left[1]
-        self._siblings, self._parent_sums = left_child + ~right_is_smaller, sums.take(made, axis=-1)
         self.frontier = Frontier(trees, level + 1, left_child + right_is_smaller, features)
+        if not self.is_finished:
+            self._siblings, self._parent_sums = left_child + ~right_is_smaller, sums.take(made, -1)
+
+    def _best_cuts(self, sums: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's best feature and cut, with any missing values tried on either side."""
+        columns = sums.reshape(2, BINS + 1, -1).astype(np.float32)
+        n_columns, twice = columns.shape[2], np.flatnonzero(columns[1, MISSING])
+        left = np.concatenate([columns, columns.take(twice, axis=2)], axis=2)
+        owner = nodes[np.concatenate([np.arange(n_columns), twice]) % len(nodes)]
+        total = left.sum(axis=1, keepdims=True)
+        left[:, MISSING, n_columns:] = 0
+        for code in range(BINS):
+            left[:, code + 1] += left[:, code]
+        scores = self._split_score(left[:, 1:], total, owner)
+        best, source = scores.max(axis=0), np.arange(n_columns)
+        is_better = best[n_columns:] > best[twice]
+        source[twice[is_better]] = n_columns + np.flatnonzero(is_better)
+        source = source.reshape(-1, len(nodes))
+        feature = best[source].argmax(axis=0)
+        return feature, 1 + scores[:, source[feature, np.arange(len(nodes))]].argmax(axis=0)
+
+    def _split_score(self, left: np.ndarray, total: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        right = total - left
+        score = self._score(left, nodes)
+        score += self._score(right, nodes)
+        score *= np.minimum(left[1], right[1]) >= self.settings.min_leaf_rows
+        return score
 
-    def _best_splits(self, sums: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Try every cut with the missing values on the left and, where there are any, the right."""
-        n_nodes = total.shape[1]
-        sums = sums.reshape(2, BINS + 1, -1)
-        n_pairs = sums.shape[2]
-        with_missing = np.flatnonzero(sums[1, 0])
-        pair = np.concatenate([np.arange(n_pairs), with_missing])
-        left = sums.take(pair, axis=2)
-        left[:, 0, n_pairs:] = 0
-        whole = total.take(pair % n_nodes, axis=1)
-        scores = np.empty((BINS, len(pair)))
-        for code in range(1, BINS + 1):
-            left[:, code] += left[:, code - 1]
-            scores[code - 1] = self._score(*left[:, code]) + self._score(*(whole - left[:, code]))
-
-        best = np.full(2 * n_pairs, -np.inf)
-        place = np.concatenate([np.arange(n_pairs), n_pairs + with_missing])
-        best[place] = scores.max(axis=0)
-        winner = best.reshape(-1, n_nodes).argmax(axis=0) * n_nodes + np.arange(n_nodes)
-        column = np.searchsorted(place, winner)
-        cut = 1 + scores[:, column].argmax(axis=0)
-        chosen = left[:, cut, column]
-        # A node that saw no missing value sends later ones the way of most rows.
-        unseen = (sums[1, 0, pair[column]] == 0) & (2 * chosen[1] < total[1])
-        score = np.maximum(best[winner], 0)
-        return score, pair[column] // n_nodes, cut, (column >= n_pairs) | unseen, chosen
-
-    def _score(self, gradient: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        score = np.square(self._shrunk(gradient))
-        score /= rows + max(self.settings.l2_penalty, _RESOLUTION)
-        score[rows < self.settings.min_leaf_rows] = -np.inf
+    def _score(self, sums: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        score = np.square(self._shrunk(sums[0], nodes))
+        score /= sums[1] + max(self.settings.l2_penalty, _RESOLUTION**2)
         return score
 
-    def _shrunk(self, gradient: np.ndarray) -> np.ndarray:
-        penalty = self.settings.l1_penalty
-        return gradient - gradient.clip(-penalty, penalty) if penalty else gradient
+    def _shrunk(self, gradient: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        if not self.settings.l1_penalty:
+            return gradient
+        penalty = (self.settings.l1_penalty / self._unit[nodes]).astype(gradient.dtype)
+        return gradient - np.minimum(np.maximum(gradient, -penalty), penalty)
 
     def _set_leaves(self, nodes: np.ndarray, sums: np.ndarray) -> None:
-        step = self._shrunk(sums[0]) / np.maximum(sums[1] + self.settings.l2_penalty, 1)
-        self.trees.value.put(nodes, self.settings.learning_rate * step)
+        step = self._shrunk(sums[0], nodes) / np.maximum(sums[1] + self.settings.l2_penalty, 1)
+        self.trees.value.put(nodes, self.settings.learning_rate * step * self._unit[nodes])
         self.trees.rows.put(nodes, sums[1])
 
 
@@ -233,7 +244,7 @@ class Progress:
         """Run all rounds on rows that form a single block."""
         while not self.is_finished:
             growth = self.next_growth()
-            gradient = block.gradient(self.settings, self.start.scale, len(self.rounds))
+            gradient = block.gradient(self.settings, self.start.unit, len(self.rounds))
             nodes = growth.trees.descend(block.codes, 0)
             while not growth.is_finished:
                 growth.split(block.histogram(growth.frontier, nodes, gradient))
@@ -269,7 +280,3 @@ class Progress:
             if position - best == self.settings.patience:
                 return position + 1
         return None
-
-
-def _rounded(values: np.ndarray, scale: np.ndarray) -> np.ndarray:
-    return np.rint(values / (scale * _RESOLUTION)) * (scale * _RESOLUTION)

@@ -24,14 +24,13 @@ DEFAULT_GRID = {
 
 @dataclass(frozen=True)
 class BoostSettings:
-    """How one model is boosted.
+    """How one model is boosted, always with squared error.
 
     Attributes:
         row_sampling: share of the examples that each tree learns from.
         column_sampling: share of the features that each tree may split on.
         l1_penalty: subtracted from the size of a leaf's summed gradient.
         l2_penalty: added to a leaf's row count.
-        quantile: learn this quantile, by pinball loss, instead of the mean, by squared error.
         patience: stop after this many trees in a row without a lower validation error.
     """
 
@@ -44,7 +43,6 @@ class BoostSettings:
     l1_penalty: float = 0.0
     l2_penalty: float = 1.0
     seed: int = 42
-    quantile: float | None = None
     patience: int | None = None
 
     def __post_init__(self) -> None:
@@ -58,7 +56,6 @@ class BoostSettings:
             "l1_penalty": self.l1_penalty >= 0,
             "l2_penalty": self.l2_penalty >= 0,
             "seed": self.seed >= 0,
-            "quantile": self.quantile is None or 0 < self.quantile < 1,
             "patience": self.patience is None or self.patience >= 1,
         }
         invalid = {name: getattr(self, name) for name, valid in is_valid.items() if not valid}

@@ -235,7 +235,7 @@ def _summed_histograms(
     tiles: DataFrame, running: Mapping[int, Progress], frontiers: Mapping[int, Frontier]
 ) -> dict[int, np.ndarray]:
     pending = {number: running[number].pending for number in frontiers}
-    draws = {n: (run.settings, run.start.scale, len(run.rounds)) for n, run in running.items()}
+    draws = {n: (run.settings, run.start.unit, len(run.rounds)) for n, run in running.items()}
 
     def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(float)

@@ -57,6 +57,11 @@ def stack(
     return frame.select(*kept, F.inline(F.array(*structs)))
 
 
+def same_series(keys: Sequence[str]) -> list[str] | None:
+    """What joins rows to the one row that sums up their series; a single series needs nothing."""
+    return list(keys) or None
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name, keeping repeats; columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -67,13 +72,20 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
+def for_heavy_work(frame: DataFrame, *by: str | Column) -> DataFrame:
+    """Shuffle into a full set of partitions, which Spark must not merge for being few bytes."""
+    spark = frame.sparkSession
+    count = max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return frame.repartition(count, *by)
+
+
+def use_all_cores(scan: DataFrame, *by: str) -> DataFrame:
     """Spread a scan with fewer splits than cores before heavy per-row work.
 
     A large input has enough splits already, and is not shuffled.
     """
     cores = parallelism(scan.sparkSession)
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *by) if scan.rdd.getNumPartitions() < cores else scan
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.functions import clock
-from gridcast.operators.frames import parallelism, require_columns, union_all
+from gridcast.operators.frames import for_heavy_work, require_columns, same_series, union_all
 
 BLOCK = "_block"
 BLOCK_HOURS = 12 * 7 * 24
@@ -41,7 +41,7 @@ def expand_hours(spans: DataFrame, *, redistribute: bool = True) -> DataFrame:
     starts = F.when(first <= last, F.sequence(first, last, F.lit(length)))
     blocks = spans.withColumn("_start", F.explode(starts))
     if redistribute:
-        blocks = blocks.repartition(parallelism(spans.sparkSession))
+        blocks = for_heavy_work(blocks)
     start = F.col("_start")
     seconds = F.sequence(start, F.least(start + length - 1, last), F.lit(clock.HOUR))
     hours = blocks.withColumn("ts", F.explode(seconds))
@@ -68,7 +68,7 @@ def daily_grid(windows: DataFrame, keys: Sequence[str], tz: str) -> DataFrame:
     """Every ``local_date`` of each series, with its midnight ``origin`` and its ``n_hours``."""
     first, last = F.unix_date("start_date"), F.unix_date("end_date")
     days = (
-        windows.repartition(parallelism(windows.sparkSession))
+        for_heavy_work(windows)
         .select(*keys, F.explode(F.when(first <= last, F.sequence(first, last))).alias("day"))
         .select(*keys, F.date_from_unix_date("day").alias("local_date"))
     )
@@ -100,7 +100,7 @@ def align_to_grid(
     rows = with_block(union_all([grid.select(*keys, "ts", F.lit(True).alias("_on_grid")), *feeds]))
     values = [name for feed in feeds for name in feed.columns if name not in (*keys, "ts")]
     aligned = (
-        rows.repartition(*keys, BLOCK)
+        for_heavy_work(rows, *keys, BLOCK)
         .groupBy(*keys, BLOCK, "ts")
         .agg(*(F.max(name).alias(name) for name in ["_on_grid", *values]))
         .where("_on_grid")
@@ -114,6 +114,14 @@ def time_spans(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     return readings.groupBy(*keys).agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
 
+def within_spans(
+    series: DataFrame, spans: DataFrame, keys: Sequence[str], time: str = "ts"
+) -> DataFrame:
+    """The rows from ``first_ts`` to ``last_ts`` of the series that have a span, one each."""
+    inside = F.col(time).between(F.col("first_ts"), F.col("last_ts"))
+    return series.join(spans, same_series(keys)).where(inside).select(*series.columns)
+
+
 def sample_hourly(
     readings: DataFrame, spans: DataFrame, keys: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
@@ -126,8 +134,3 @@ def sample_hourly(
         .where("_on_grid")
         .drop("_on_grid")
     )
-
-
-def daily_origins(series: DataFrame, tz: str) -> DataFrame:
-    """The rows at local midnight, when forecasts are made; ``ts`` becomes ``origin``."""
-    return series.where(clock.is_local_midnight("ts", tz)).withColumnRenamed("ts", "origin")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridcast.operators.frames import same_series
+
 _SKETCH_ACCURACY = 10_000
 
 
@@ -39,6 +41,14 @@ def exact_median(values: DataFrame, keys: Sequence[str], column: str) -> DataFra
     )
 
 
+def column_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The exact median of each column, for groups of any size that have any value."""
+    cell = [*keys, "_column"]
+    long = rows.unpivot(list(keys), list(columns), "_column", "_value")
+    medians = exact_median(narrow_to_middle(long, cell, "_value"), cell, "_value")
+    return medians.groupBy(*keys).pivot("_column", list(columns)).max("median")
+
+
 def narrow_to_middle(
     values: DataFrame, keys: Sequence[str], column: str, accuracy: int = _SKETCH_ACCURACY
 ) -> DataFrame:
@@ -61,7 +71,7 @@ def narrow_to_middle(
     )
     low, high = F.col("_bracket")[0], F.col("_bracket")[1]
     return (
-        present.join(brackets, list(keys), "left")
+        present.join(brackets, same_series(keys), "left")
         .withColumn(column, F.least(F.greatest(column, low), high))
         .select(*values.columns)
     )

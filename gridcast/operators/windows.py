@@ -1,9 +1,13 @@
-"""Lags, differences, rolling statistics and future values of dense hourly series."""
+"""Lags, differences, rolling statistics and future values of dense hourly series.
+
+A feature can be computed ``over`` a window, for every hour, or as an ``aggregate`` of the hours
+around one origin, given their ``age`` there.
+"""
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridcast.functions import clock
-from gridcast.operators.frames import require_columns
+from gridcast.operators.frames import for_heavy_work, require_columns
 from gridcast.operators.grid import BLOCK, time_block
 
 _HOURS_PER_DAY = 24
@@ -27,6 +31,9 @@ class Lag:
     def over(self, series: WindowSpec) -> Column:
         return _shifted(self.column, self.hours, series)
 
+    def aggregate(self, age: Column) -> Column:
+        return F.max(F.when(age == self.hours, F.col(self.column)))
+
 
 @dataclass(frozen=True)
 class Diff:
@@ -38,6 +45,9 @@ class Diff:
     def over(self, series: WindowSpec) -> Column:
         return F.col(self.column) - _shifted(self.column, self.hours, series)
 
+    def aggregate(self, age: Column) -> Column:
+        return Lag(self.column, 0).aggregate(age) - Lag(self.column, self.hours).aggregate(age)
+
 
 @dataclass(frozen=True)
 class _Rolling:
@@ -67,6 +77,10 @@ class _Rolling:
             self._helper("variance"): F.when(is_complete, F.var_pop(self.column).over(frame)),
         }
 
+    def _of_ages(self, statistic: Callable[[Column], Column], age: Column) -> Column:
+        value = F.when(age.between(1, self.hours), F.col(self.column))
+        return F.when(F.count(value) == self.hours, statistic(value))
+
     def _helper(self, moment: str) -> str:
         return f"_{moment}_{self._part}_{self.column}"
 
@@ -81,6 +95,9 @@ class RollingMean(_Rolling):
     def over(self, series: WindowSpec) -> Column:
         return _mean(self._of_parts("mean", series))
 
+    def aggregate(self, age: Column) -> Column:
+        return self._of_ages(F.avg, age)
+
 
 class RollingStd(_Rolling):
     """The population standard deviation of the same values as :class:`RollingMean`."""
@@ -91,6 +108,9 @@ class RollingStd(_Rolling):
         between = _mean([offset * offset for offset in offsets]) - F.pow(_mean(offsets), 2)
         return F.sqrt(_mean(self._of_parts("variance", series)) + between)
 
+    def aggregate(self, age: Column) -> Column:
+        return self._of_ages(F.stddev_pop, age)
+
 
 WindowFeature = Lag | Diff | RollingMean | RollingStd
 
@@ -98,30 +118,68 @@ WindowFeature = Lag | Diff | RollingMean | RollingStd
 def with_window_features(
     series: DataFrame, keys: Sequence[str], features: Mapping[str, WindowFeature]
 ) -> DataFrame:
-    """Add named features to series that have exactly one row per hour.
-
-    All features share one shuffle and one sort, by series and time block. Rows near the edge of
-    a block are copied into the neighbouring blocks that look at them, and dropped afterwards.
-    """
-    require_columns(series, {feature.column for feature in features.values()}, "the series")
-    reach = [0, *(feature.hours for feature in features.values())]
-    hour = clock.hour_number("ts")
-    blocks = F.sequence(time_block(hour + min(reach)), time_block(hour + max(reach)))
+    """Add named features to every hour of dense series, with one shuffle and one sort for all."""
+    ahead, back = _reach(series, features)
     in_order = Window.partitionBy(*keys, BLOCK).orderBy("ts")
-
     moments = {}
     for feature in features.values():
         if isinstance(feature, _Rolling):
             moments.update(feature.moments(in_order))
     return (
-        series.withColumn(BLOCK, F.explode(blocks))
+        overlapping_blocks(series, keys, back, ahead)
         .withColumns(moments)
         .withColumns({name: feature.over(in_order) for name, feature in features.items()})
-        .where(F.col(BLOCK) == time_block(hour))
+        .where(is_in_own_block())
         .drop(BLOCK, *moments)
     )
 
 
+def origin_features(
+    series: DataFrame, keys: Sequence[str], features: Mapping[str, WindowFeature], tz: str
+) -> DataFrame:
+    """The same features for just the local midnights ``origin``, without any sort.
+
+    Each hour is offered to the few midnights that look at it, and aggregated before the shuffle.
+    """
+    ahead, back = _reach(series, features)
+    first_day = F.unix_date(clock.local_date(clock.add_hours("ts", -ahead - 1), tz)) + 1
+    last_day = F.unix_date(clock.local_date(clock.add_hours("ts", back), tz))
+    days = F.sequence("_first", F.greatest("_first", "_last"))
+    age = F.col("_age")
+    return (
+        series.withColumns({"_first": first_day, "_last": last_day})
+        .withColumn("origin", F.explode(days))
+        .withColumn("origin", clock.local_midnight(F.date_from_unix_date("origin"), tz))
+        .withColumn("_age", clock.hours_between("ts", "origin"))
+        .groupBy(*keys, "origin")
+        .agg(
+            F.bool_or(age == 0).alias("_on_grid"),
+            *(feature.aggregate(age).alias(name) for name, feature in features.items()),
+        )
+        .where("_on_grid")
+        .drop("_on_grid")
+    )
+
+
+def overlapping_blocks(series: DataFrame, keys: Sequence[str], back: int, ahead: int) -> DataFrame:
+    """Partition by series and time block, and lend each block some hours before and after it."""
+    hour = clock.hour_number("ts")
+    blocks = F.sequence(time_block(hour - ahead), time_block(hour + back))
+    return for_heavy_work(series.withColumn(BLOCK, F.explode(blocks)), *keys, BLOCK)
+
+
+def is_in_own_block() -> Column:
+    """Whether a row of :func:`overlapping_blocks` is the original, and not a lent copy."""
+    return F.col(BLOCK) == time_block(clock.hour_number("ts"))
+
+
+def _reach(series: DataFrame, features: Mapping[str, WindowFeature]) -> tuple[int, int]:
+    """How many hours the features look ahead and back; fails if the series lack a column."""
+    require_columns(series, {feature.column for feature in features.values()}, "the series")
+    offsets = [0, *(feature.hours for feature in features.values())]
+    return -min(offsets), max(offsets)
+
+
 def _shifted(column: str, hours: int, series: WindowSpec) -> Column:
     return F.lag(column, hours).over(series) if hours else F.col(column)
 

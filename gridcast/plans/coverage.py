@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions import clock
-from gridcast.operators.frames import stack, union_all
+from gridcast.operators.frames import same_series, stack, union_all
 from gridcast.operators.gaps import filled_flag
 from gridcast.operators.grid import daily_grid, grid_bounds
 from gridcast.operators.runs import hour_runs
@@ -44,7 +44,7 @@ def series_gaps(
     kind = F.when(leads & trails, "whole").when(leads, "leading").when(trails, "trailing")
     return (
         hour_runs(unobserved, [*keys, "series"], totals=["n_filled"])
-        .join(bounds, list(keys))
+        .join(bounds, same_series(keys))
         .select(
             *keys,
             "series",

@@ -12,10 +12,10 @@ from gridcast import features
 from gridcast.functions import clock
 from gridcast.functions.numbers import finite
 from gridcast.operators.gaps import regularize
-from gridcast.operators.grid import daily_origins, hourly_grid
+from gridcast.operators.grid import hourly_grid
 from gridcast.operators.medians import exact_median, narrow_to_middle
 from gridcast.operators.merge import merge_many
-from gridcast.operators.windows import Lag, RollingMean, with_window_features
+from gridcast.operators.windows import Lag, RollingMean, origin_features, with_window_features
 from gridcast.plans import dayahead, prices, weather
 from gridcast.settings import MARKET, Preparation
 from gridcast.sources.storage import materialize
@@ -71,19 +71,26 @@ def daily_dataset(
         **features.weather_features(settings.variables),
         **targets,
     }
-    hourly = with_window_features(series, keys, windowed)
-    daily = daily_origins(hourly.withColumns(features.calendar_features(settings.tz)), settings.tz)
+    daily = origin_features(series, keys, windowed, settings.tz)
+    daily = daily.withColumns(features.calendar_features("origin", settings.tz))
     return daily.select(*keys, "origin", *features.feature_names(settings.variables), *targets)
 
 
-def price_features(
+def price_features(target: DataFrame, keys: Sequence[str], tz: str) -> DataFrame:
+    """Per hour of the dense target: its history and calendar features."""
+    hourly = with_window_features(target, keys, features.PRICE_FEATURES)
+    hourly = hourly.select(*keys, "ts", *features.PRICE_FEATURES)
+    return hourly.withColumns(features.calendar_features("ts", tz))
+
+
+def midnight_price_features(
     target: DataFrame, keys: Sequence[str], tz: str, horizons: Sequence[int] = ()
 ) -> DataFrame:
-    """Per hour of the dense target: its history and calendar features, and any targets."""
+    """Per local midnight of the dense target: :func:`price_features`, and any targets."""
     targets = features.horizon_targets(horizons)
-    hourly = with_window_features(target, keys, features.PRICE_FEATURES | targets)
-    return hourly.withColumns(features.calendar_features(tz)).select(
-        *keys, "ts", *features.PRICE_FEATURES, *features.CALENDAR_FEATURES, *targets
+    daily = origin_features(target, keys, features.PRICE_FEATURES | targets, tz)
+    return daily.withColumns(features.calendar_features("origin", tz)).select(
+        *keys, "origin", *features.PRICE_FEATURES, *features.CALENDAR_FEATURES, *targets
     )
 
 
@@ -91,7 +98,7 @@ def wind_sun_features(hourly_weather: DataFrame, keys: Sequence[str], tz: str) -
     """Per origin: the history of wind speed times sunshine, a proxy for renewable supply."""
     product = F.col("windspeed_10m") * F.col("shortwave_radiation")
     series = hourly_weather.select(*keys, "ts", product.alias("wind_sun"))
-    return daily_origins(with_window_features(series, keys, WIND_SUN_FEATURES), tz).drop("wind_sun")
+    return origin_features(series, keys, WIND_SUN_FEATURES, tz)
 
 
 def readings_dataset(
@@ -112,7 +119,7 @@ def readings_dataset(
     day = clock.local_date("ts", settings.tz)
     windows = hours.groupBy(*keys).agg(F.min(day).alias("start_date"), F.max(day).alias("end_date"))
     target = prices.hourly_target(hours, windows, keys, settings)
-    return daily_origins(price_features(target, keys, settings.tz, settings.horizons), settings.tz)
+    return midnight_price_features(target, keys, settings.tz, settings.horizons)
 
 
 def merged_feeds(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridcast.functions import clock
 from gridcast.functions.numbers import is_missing_number
-from gridcast.operators.frames import evaluate_once, union_all
+from gridcast.operators.frames import evaluate_once, same_series, union_all
 from gridcast.operators.grid import daily_grid
 from gridcast.operators.medians import exact_median
 from gridcast.plans.prices import DIRECTIONS, is_bad_number, pooled_values
@@ -88,7 +88,7 @@ def known_at_midnight(
     first_known = F.date_add(clock.local_date(F.greatest("ts", just_before_arrival), tz), 1)
     lines = materialize(
         prices.where(F.col("ts").isNotNull() & F.coalesce("price", *DIRECTIONS).isNotNull())
-        .join(windows, list(keys))
+        .join(windows, same_series(keys))
         .withColumn("known_on", F.greatest(first_known, "start_date"))
         .where(F.col("known_on") <= F.col("end_date"))
         .select(*keys, "ts", "known_on", "price", *DIRECTIONS),

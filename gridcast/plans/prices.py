@@ -15,7 +15,7 @@ from gridcast.functions.numbers import (
     parse_decimal,
     parse_european_decimal,
 )
-from gridcast.operators.frames import evaluate_once, require_columns
+from gridcast.operators.frames import evaluate_once, require_columns, same_series
 from gridcast.operators.gaps import Fill, filled_flag, hours_to_next, regularize
 from gridcast.operators.grid import hourly_grid
 from gridcast.operators.medians import exact_median
@@ -73,7 +73,7 @@ def clean_lines(lines: DataFrame, keys: Sequence[str] = MARKET, tz: str = MARKET
     if set(DIRECTIONS) <= set(lines.columns):
         typed = read_directions(lines)
         rules = materialize(direction_agreement(typed, keys).select(*keys, "agree"), "price-rules")
-        priced = typed.join(rules, list(keys), "left")
+        priced = typed.join(rules, same_series(keys), "left")
         priced = priced.withColumn("price", unified_price(F.col("agree"))).drop("agree")
     elif "target" in lines.columns:
         absent = {d: F.lit(None).cast("string") for d in DIRECTIONS if d not in lines.columns}
@@ -165,7 +165,7 @@ def spread_breaches(hours: DataFrame, tolerance: float, keys: Sequence[str] = MA
         F.count_if(is_breach).alias("market_breaches"),
         F.count_if(F.col("n_values") > 0).alias("market_hours"),
     )
-    return measured.where(is_breach).join(totals, list(keys))
+    return measured.where(is_breach).join(totals, same_series(keys))
 
 
 def fill_rules(settings: Preparation) -> dict[str, Fill]:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from gridcast.functions import clock
 from gridcast.functions.measures import correlation
-from gridcast.operators.frames import stack, union_all
+from gridcast.operators.frames import evaluate_once, union_all
+from gridcast.operators.grid import BLOCK, align_to_grid, hourly_grid
 from gridcast.operators.scoring import target_column
 from gridcast.operators.splits import TEST, TRAIN
-from gridcast.operators.windows import Lag, with_window_features
+from gridcast.operators.windows import is_in_own_block, overlapping_blocks
 from gridcast.plans.prices import DIRECTIONS, pooled_values
 from gridcast.settings import HORIZONS, MARKET, MARKET_ZONE
 
@@ -46,21 +47,32 @@ def anomalous_days(
 
 
 def autocorrelation(
-    target: DataFrame, windows: DataFrame, keys: Sequence[str] = MARKET, max_lag: int = 168
+    hours: DataFrame,
+    windows: DataFrame,
+    keys: Sequence[str] = MARKET,
+    tz: str = MARKET_ZONE,
+    max_lag: int = 168,
 ) -> DataFrame:
-    """Per series and ``lag_hours``: how observed prices correlate with those that much earlier."""
-    observed = target.select(*keys, "ts", F.when(~F.col("is_filled"), F.col("y")).alias("y"))
-    lags = {f"lag_{hours}": Lag("y", hours) for hours in range(1, max_lag + 1)}
-    pairs = (
-        with_window_features(observed, keys, lags)
-        .where(F.col("y").isNotNull())
-        .select(*keys, "y", F.posexplode(F.array(*lags)).alias("position", "earlier"))
-        .where(F.col("earlier").isNotNull())
-    )
-    measured = pairs.groupBy(*keys, (F.col("position") + 1).alias("lag_hours")).agg(
-        F.count("*").alias("n_pairs"), correlation("y", "earlier").alias("correlation")
-    )
+    """Per series and ``lag_hours``: how the observed ``y`` correlates with the one that much earlier.
+
+    Each time block becomes one array, in which the earlier values are looked up by position.
+    """
+    dense = align_to_grid(hourly_grid(windows, keys, tz), [hours.select(*keys, "ts", "y")], keys)
+    entry = F.struct("ts", "y", F.when(is_in_own_block(), F.col("y")).alias("own"))
     every_lag = F.explode(F.sequence(F.lit(1), F.lit(max_lag))).alias("lag_hours")
+    earlier = F.get("values", F.col("position") - F.col("lag_hours"))
+    measured = (
+        overlapping_blocks(dense, keys, back=max_lag, ahead=0)
+        .groupBy(*keys, BLOCK)
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .transform(evaluate_once, values=F.col("entries.y"))
+        .select(*keys, "values", F.posexplode("entries.own").alias("position", "y"))
+        .select("*", every_lag)
+        .select(*keys, "lag_hours", "y", earlier.alias("earlier"))
+        .where(F.col("y").isNotNull() & F.col("earlier").isNotNull())
+        .groupBy(*keys, "lag_hours")
+        .agg(F.count("*").alias("n_pairs"), correlation("y", "earlier").alias("correlation"))
+    )
     wanted = windows.select(*keys, every_lag)
     return wanted.join(measured, [*keys, "lag_hours"], "left").fillna(0, ["n_pairs"])
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from gridcast.features import PRICE_FEATURES
 from gridcast.functions import clock
-from gridcast.operators.frames import union_all
+from gridcast.operators.frames import same_series, union_all
 from gridcast.operators.gaps import fill_gaps, filled_flag
-from gridcast.operators.grid import daily_origins, time_spans
+from gridcast.operators.grid import time_spans, within_spans
 from gridcast.plans import prices
-from gridcast.plans.dataset import price_features
+from gridcast.plans.dataset import midnight_price_features
 from gridcast.settings import MARKET, Preparation
 
 TARGET_COLUMNS = ("ts", "y", "is_filled", "n_values")
@@ -34,7 +34,7 @@ def stale_hours(lines: DataFrame, is_new: Column, keys: Sequence[str] = MARKET)
         .where("is_first_difference")
     )
     repriced = lines.where(~F.col("price").eqNullSafe(F.col("upward")))
-    touched = [lines.where(is_new), repriced.join(flipped, list(keys), "left_semi")]
+    touched = [lines.where(is_new), repriced.join(flipped, same_series(keys), "left_semi")]
     return union_all(rows.select(*keys, "ts") for rows in touched).dropna().distinct()
 
 
@@ -49,7 +49,7 @@ def revised_target(
     Filling looks no further than the nearest observation. Each series is therefore filled again
     only between the stored observations that enclose its changes.
     """
-    nearby = stored.join(time_spans(hours, keys), list(keys))
+    nearby = stored.join(time_spans(hours, keys), same_series(keys))
     observed = F.when(F.col("n_values") > 0, F.col("ts"))
     before = F.max(F.when(F.col("ts") < F.col("first_ts"), observed))
     after = F.min(F.when(F.col("ts") > F.col("last_ts"), observed))
@@ -81,11 +81,5 @@ def revised_origins(
     spans = time_spans(revised, keys)
     affected = spans.withColumn("last_ts", clock.add_hours("last_ts", _FEATURE_REACH))
     needed = affected.withColumn("first_ts", clock.add_hours("first_ts", -_FEATURE_REACH))
-    hourly = price_features(within_spans(target, needed, keys), keys, tz)
-    return daily_origins(within_spans(hourly, affected, keys), tz)
-
-
-def within_spans(series: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows from ``first_ts`` to ``last_ts`` of the series that have a span, one each."""
-    inside = F.col("ts").between(F.col("first_ts"), F.col("last_ts"))
-    return series.join(spans, list(keys)).where(inside).select(*series.columns)
+    origins = midnight_price_features(within_spans(target, needed, keys), keys, tz)
+    return within_spans(origins, affected, keys, "origin")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +10,22 @@ from pyspark.sql import functions as F
 from gridcast.errors import RejectedInputError
 from gridcast.functions.measures import great_circle_km
 from gridcast.functions.numbers import finite
-from gridcast.operators.frames import evaluate_once, fail_on_rejects, require_columns, stack
+from gridcast.operators.frames import (
+    evaluate_once,
+    fail_on_rejects,
+    for_heavy_work,
+    require_columns,
+    stack,
+)
 from gridcast.operators.gaps import Fill, regularize
 from gridcast.operators.grid import hourly_grid, sample_hourly, time_spans
+from gridcast.operators.medians import column_medians
 from gridcast.settings import MARKET, WEATHER_VARIABLES, Preparation
 from gridcast.sources.storage import materialize
 from gridcast.sources.weather_json import document_readings, read_documents
 
 REJECTED_WEIGHTS = ("count_mismatch", "zero_sum")
+LARGEST_IN_MEMORY_MEDIAN = 10_000
 
 _SMALLEST_WEIGHT_SUM = 1e-12
 _NEAREST_KM = 1.0
@@ -129,18 +137,29 @@ def area_weather(
     An area with weights sums value times share. A missing value then counts as zero, unless
     ``rescale`` divides by the shares that are present. Other areas take the mean or the median.
     """
-    plain = F.median if settings.unweighted == "median" else F.avg
+    group, rows = [*keys, "area", "ts"], hours.join(members, "point_id")
     has_weights = F.count("share") > 0
 
-    def combined(name: str) -> Column:
-        weighted = _rescaled(name) if rescale else _weighted_sum(name)
-        return F.when(has_weights, weighted).otherwise(plain(name)).alias(name)
+    def combined(points: DataFrame, unweighted: Callable[[str], Column]) -> DataFrame:
+        weighted = _rescaled if rescale else _weighted_sum
+        return points.groupBy(*group).agg(
+            F.count("*").alias("n_points"),
+            *(
+                F.when(has_weights, weighted(name)).otherwise(unweighted(name)).alias(name)
+                for name in settings.variables
+            ),
+        )
 
-    return (
-        hours.join(members, "point_id")
-        .groupBy(*keys, "area", "ts")
-        .agg(F.count("*").alias("n_points"), *map(combined, settings.variables))
-    )
+    if settings.unweighted == "mean":
+        return combined(rows, F.avg)
+    # Spark's median holds a group's values in memory, so it gets only areas of a checked size.
+    is_large = F.col("share").isNull() & (F.col("n_points") > LARGEST_IN_MEMORY_MEDIAN)
+    if members.where(is_large).isEmpty():
+        return combined(rows, F.median)
+    large = materialize(rows.where(is_large), "large-areas")
+    counts = large.groupBy(*group).agg(F.count("*").alias("n_points"))
+    ranked = counts.join(column_medians(large, group, settings.variables), group, "left")
+    return combined(rows.where(~is_large), F.median).unionByName(ranked)
 
 
 def mean_over_areas(
@@ -212,7 +231,7 @@ def neighbour_estimates(
     )
     distance = great_circle_km(*map(F.col, ("lat", "lon", "donor_lat", "donor_lon")))
     matches = evaluate_once(
-        gaps.select(*site).distinct().join(donors, ["area", "ts"]),
+        for_heavy_work(gaps.select(*site), "area", "ts").distinct().join(donors, ["area", "ts"]),
         pull=F.pow(F.greatest(distance, F.lit(_NEAREST_KM)), -2),
     )
 

@@ -12,6 +12,7 @@ from gridcast.operators.windows import with_window_features
 from gridcast.plans import dataset, feeds, price_audits, prices, profiles
 from gridcast.settings import MARKET, MARKET_ZONE, Preparation
 from gridcast.sources import price_csv
+from gridcast.sources.storage import materialize
 from gridcast.sources.tables import InputTables
 
 
@@ -49,7 +50,7 @@ def price_parse_audit(spark: SparkSession, folder: str) -> DataFrame:
 def price_spread_breaches(spark: SparkSession, folder: str) -> DataFrame:
     """The hours in which a market's areas or directions are more than a cent apart."""
     ranges = prices.hourly_ranges(feeds.price_lines(InputTables(spark, folder)))
-    return prices.spread_breaches(ranges, Preparation().spread_tolerance)
+    return prices.spread_breaches(materialize(ranges, "ranges"), Preparation().spread_tolerance)
 
 
 def target_hourly(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +86,8 @@ def point_in_time_prices(spark: SparkSession, folder: str) -> DataFrame:
 def price_autocorrelation(spark: SparkSession, folder: str) -> DataFrame:
     """How each market's price correlates with every hour of its past week."""
     tables = InputTables(spark, folder)
-    return profiles.autocorrelation(feeds.target(tables), tables["markets"])
+    hours = prices.hourly_prices(feeds.price_lines(tables))
+    return profiles.autocorrelation(hours, tables["markets"])
 
 
 def approx_pooled_hourly_median(spark: SparkSession, folder: str) -> DataFrame:

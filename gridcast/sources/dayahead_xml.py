@@ -36,6 +36,8 @@ _XML_OPTIONS = {
 # Epoch seconds of the years 1 to 9999.
 _CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
 _OUTSIDE_ROOT = r"(?:\s++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>)*+"
+_START_OF_ELEMENT = r"<\Q%s\E[\s>]"
+_END_OF_ELEMENT = r"<(?:/\Q%s\E\s*|\Q%s\E(?:\s[^<>]*)?/)>"
 
 
 def read_documents(documents: DataFrame) -> DataFrame:
@@ -45,13 +47,14 @@ def read_documents(documents: DataFrame) -> DataFrame:
     that applies of ``malformed``, ``empty``, ``repeated_time`` and ``ok``.
     """
     require_columns(documents, ["payload"], "the day-ahead documents")
+    root = F.regexp_extract("payload", rf"(?s)^\ufeff?{_OUTSIDE_ROOT}<([^\s/>\\]+)", 1)
     parsed = evaluate_once(
         documents,
         _xml=F.from_xml("payload", DOCUMENT_SCHEMA, _XML_OPTIONS),
-        _root=F.regexp_extract("payload", rf"(?s)^\ufeff?{_OUTSIDE_ROOT}<([^\s/>]+)", 1),
+        _pieces=F.split("payload", F.format_string(_END_OF_ELEMENT, root, root)),
     )
     xml = F.col("_xml")
-    is_whole = xml.isNotNull() & xml["_corrupt"].isNull() & _ends_with_root(F.col("_root"))
+    is_whole = xml.isNotNull() & xml["_corrupt"].isNull() & _ends_with(root, F.col("_pieces"))
     series = xml["TimeSeries"]
     flattened = evaluate_once(
         evaluate_once(parsed, _is_whole=is_whole),
@@ -64,7 +67,7 @@ def read_documents(documents: DataFrame) -> DataFrame:
         .when(F.size(F.array_distinct("points.at")) < F.size("points"), "repeated_time")
         .otherwise("ok")
     )
-    return flattened.withColumn("status", status).drop("payload", "_xml", "_root", "_is_whole")
+    return flattened.withColumn("status", status).drop("payload", "_xml", "_pieces", "_is_whole")
 
 
 def document_points(documents: DataFrame) -> DataFrame:
@@ -100,12 +103,12 @@ def hourly_candidates(documents: DataFrame) -> DataFrame:
     return expand_hours(spans, redistribute=False).select(*kept, "ts", price.alias("price"))
 
 
-def _ends_with_root(root: Column) -> Column:
-    """Whether no text or element follows the root element, where ``from_xml`` stops reading."""
-    name = F.concat(F.lit(r"\Q"), root, F.lit(r"\E"))
-    closing = F.concat(F.lit("<(?:/"), name, F.lit(r"\s*|"), name, F.lit(r"(?:\s[^<>]*)?/)>"))
-    pieces = F.split("payload", closing)
-    is_nested = F.regexp_count(pieces[0], F.concat(F.lit("<"), name, F.lit(r"[\s>]"))) > 1
+def _ends_with(root: Column, pieces: Column) -> Column:
+    """Whether no text or element follows the root element, where ``from_xml`` stops reading.
+
+    ``pieces`` is the document, split wherever an element with the root's name ends.
+    """
+    is_nested = F.regexp_count(pieces[0], F.format_string(_START_OF_ELEMENT, root)) > 1
     nothing_follows = F.element_at(pieces, -1).rlike(rf"(?s)^{_OUTSIDE_ROOT}\z")
     return nothing_follows & ((F.size(pieces) == 2) | is_nested)
 

@@ -29,7 +29,8 @@ def land_files(files: DataFrame, folder: str) -> None:
     """
     export = F.concat_ws("_", "file_id", F.unix_micros("fetched_at")).alias("export")
     layout = files.select("payload", "market_id", export)
-    layout.write.partitionBy("market_id", "export").text(folder)
+    # The writer ends each file with a line break; a bare LF could pair up with a payload's last CR.
+    layout.write.partitionBy("market_id", "export").text(folder, lineSep="\r\n")
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:

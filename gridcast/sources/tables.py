@@ -58,8 +58,13 @@ SCHEMAS: dict[str, dict[str, str]] = {
     "events": {"event_type": "string", "ts": "timestamp_ntz", "value": "double"},
 }
 
-# Parsing these costs far more than reading them.
-_RAW_FEEDS = ("price_rows", "price_files", "dayahead_docs", "weather_docs")
+# Parsing these costs far more than reading them. The columns say what is best kept together.
+_RAW_FEEDS = {
+    "price_rows": ("market_id", "datetime_from"),
+    "price_files": (),
+    "dayahead_docs": (),
+    "weather_docs": (),
+}
 
 
 def conform(frame: DataFrame, schema: Mapping[str, str], what: str) -> DataFrame:
@@ -78,7 +83,8 @@ class InputTables:
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table, ready to work on: a raw feed of few splits is spread over the cores."""
-        return use_all_cores(self.scan(name)) if name in _RAW_FEEDS else self.scan(name)
+        scan = self.scan(name)
+        return use_all_cores(scan, *_RAW_FEEDS[name]) if name in _RAW_FEEDS else scan
 
     def scan(self, name: str) -> DataFrame:
         """A table, partitioned as it is stored."""

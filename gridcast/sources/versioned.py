@@ -8,12 +8,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from gridcast.sources.storage import finished_writes
 
 DELETED = "_deleted"
-_NUMBER = "_version"
+_WRITE = "write"
 _SNAPSHOT, _APPEND, _UPSERT = "snapshot", "append", "upsert"
 
 
@@ -55,7 +55,7 @@ class VersionedTable:
         """The finished writes, oldest first."""
         found = []
         for name in finished_writes(self.spark, self.folder):
-            number, kind, _, label = name.split("-", 3)
+            number, kind, _, label = name.removeprefix(f"{_WRITE}=").split("-", 3)
             found.append(Version(int(number), kind, label, f"{self.folder}/{name}"))
         return found
 
@@ -70,7 +70,7 @@ class VersionedTable:
     def next_folder(self, label: str, kind: str = _SNAPSHOT) -> str:
         """Where the next write goes. Each attempt has a folder of its own."""
         number = max((version.number for version in self.versions()), default=0) + 1
-        return f"{self.folder}/{number:09d}-{kind}-{uuid.uuid4().hex[:8]}-{label}"
+        return f"{self.folder}/{_WRITE}={number:09d}-{kind}-{uuid.uuid4().hex[:8]}-{label}"
 
     def replace(self, rows: DataFrame, label: str = "full") -> DataFrame:
         """Make these rows the table's whole content, and return them as stored."""
@@ -106,7 +106,7 @@ class VersionedTable:
         upserts = [version for version in live[1:] if version.kind == _UPSERT]
         if upserts:
             rows = self._without_replaced(rows, self._scan(upserts))
-        return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED, _NUMBER)
+        return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED, _WRITE)
 
     def compact(self) -> None:
         """Store the current rows as one write, after which readers skip all earlier ones."""
@@ -121,17 +121,18 @@ class VersionedTable:
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         schema = self.schema or self.spark.read.parquet(versions[0].folder).drop(DELETED).schema
-        reader = self.spark.read.schema(StructType([*schema, StructField(DELETED, BooleanType())]))
-        number = F.regexp_extract("_metadata.file_path", r"/(\d+)-[^/]*/[^/]*$", 1).cast("long")
-        return reader.parquet(*(version.folder for version in versions)).withColumn(_NUMBER, number)
+        stored = StructType([*schema]).add(DELETED, "boolean").add(_WRITE, "string")
+        folders = (version.folder for version in versions)
+        rows = self.spark.read.schema(stored).option("basePath", self.folder).parquet(*folders)
+        return rows.withColumn(_WRITE, F.substring_index(_WRITE, "-", 1).cast("long"))
 
     def _without_replaced(self, rows: DataFrame, upserted: DataFrame) -> DataFrame:
         if not self.keys:
             raise ValueError(f"Reading {self.folder} needs its keys, since it has upserts")
         rows = rows.alias("row")
-        newest = upserted.groupBy(*self.keys).agg(F.max(_NUMBER).alias(_NUMBER)).alias("newest")
+        newest = upserted.groupBy(*self.keys).agg(F.max(_WRITE).alias(_WRITE)).alias("newest")
         same_key = [F.col(f"row.{key}") == F.col(f"newest.{key}") for key in self.keys]
-        is_older = F.col(f"row.{_NUMBER}") < F.col(f"newest.{_NUMBER}")
+        is_older = F.col(f"row.{_WRITE}") < F.col(f"newest.{_WRITE}")
         return rows.join(newest, [*same_key, is_older], "left_anti")
 
 

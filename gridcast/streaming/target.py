@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridcast.functions import clock
 from gridcast.jobs.output import Output
-from gridcast.operators.frames import concurrently
-from gridcast.operators.grid import daily_origins, hourly_grid
+from gridcast.operators.frames import concurrently, union_all
+from gridcast.operators.grid import hourly_grid
 from gridcast.plans import prices, revisions
-from gridcast.plans.dataset import price_features
+from gridcast.plans.dataset import midnight_price_features
 from gridcast.settings import MARKET, Preparation
 from gridcast.sources.storage import ScratchTable
 from gridcast.sources.versioned import VersionedTable
@@ -67,23 +68,28 @@ class HourlyPrices:
             flipped = self._differing.append(found.join(known, market, "left_anti"), label)
             differing = known.unionByName(flipped).withColumn("is_differing", F.lit(True))
 
-            corrected = (
-                self.table.read()
-                .where(F.col("if_differing").isNotNull())
-                .join(flipped, market, "left_semi")
-                .join(updated, self.table.keys, "left_anti")
-                .select(*self.table.keys, "if_differing")
-            )
+            hours = union_all([updated, *self._repriced(flipped, updated)])
             other = F.col("if_differing")
             chosen = F.when(F.col("is_differing"), other).otherwise(F.col("if_agreeing"))
             rows = (
-                updated.unionByName(corrected, allowMissingColumns=True)
-                .join(differing, market, "left")
+                hours.join(differing, market, "left")
                 .withColumns({"chosen": chosen, "if_differing": F.when(chosen != other, other)})
                 .select(*self.table.keys, "chosen.*", "if_differing")
             )
             return self.table.upsert(rows, label)
 
+    def _repriced(self, flipped: DataFrame, updated: DataFrame) -> list[DataFrame]:
+        """The other stored hours that a flip changes. Without one, the table is not read at all."""
+        if not self.table.versions() or flipped.isEmpty():
+            return []
+        return [
+            self.table.read()
+            .where(F.col("if_differing").isNotNull())
+            .join(flipped, list(MARKET), "left_semi")
+            .join(updated, self.table.keys, "left_anti")
+            .select(*self.table.keys, "if_differing")
+        ]
+
 
 def hourly_prices(
     lines: DataFrame, output: Output, settings: Preparation = Preparation()
@@ -105,7 +111,8 @@ def midnight_features(
     unobserved = hourly_grid(markets, MARKET, settings.tz).withColumns(
         {"y": F.lit(None).cast("double"), "is_filled": F.lit(False), "n_values": F.lit(0).cast("long")}
     )
-    calendar_only = daily_origins(price_features(unobserved, MARKET, settings.tz), settings.tz)
+    midnights = unobserved.where(clock.is_local_midnight("ts", settings.tz))
+    calendar_only = midnight_price_features(midnights, MARKET, settings.tz)
     target, features = concurrently(
         output.spark,
         lambda: _started_with(unobserved, output, "target_hourly"),

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from gridcast.functions import clock
 from gridcast.jobs.output import Output
 from gridcast.operators.frames import concurrently
-from gridcast.operators.grid import sample_hourly, time_spans
+from gridcast.operators.grid import sample_hourly, time_spans, within_spans
 from gridcast.plans import weather
-from gridcast.plans.revisions import within_spans
 from gridcast.settings import MARKET, Preparation
 from gridcast.sources.storage import ScratchTable
 from gridcast.sources.versioned import changes
