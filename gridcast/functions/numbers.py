@@ -23,15 +23,16 @@ def parse_decimal(text: Column) -> Column:
 
 def parse_european_decimal(text: Column) -> Column:
     """Read a number such as ``1 234,50``, with a decimal comma or point and spaced thousands."""
-    return parse_decimal(_with_decimal_point(text))
+    return parse_decimal(with_decimal_point(text))
 
 
 def is_missing_number(text: Column) -> Column:
     """Whether a cell says that there is no value (null, blank, ``nan``), as opposed to junk."""
-    return text.isNull() | F.lower(_with_decimal_point(text)).isin("", "nan")
+    return text.isNull() | with_decimal_point(text).rlike(r"(?i)^(?:nan)?\z")
 
 
-def _with_decimal_point(text: Column) -> Column:
+def with_decimal_point(text: Column) -> Column:
+    """The text of a number without the spaces between thousands, and with a point for a comma."""
     for separator in _THOUSANDS_SEPARATORS:
         text = F.replace(text, F.lit(separator))
     return F.replace(text, F.lit(","), F.lit("."))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from contextvars import copy_context
+from functools import partial, reduce
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -79,17 +80,9 @@ def for_heavy_work(frame: DataFrame, *by: str | Column) -> DataFrame:
     return frame.repartition(count, *by)
 
 
-def use_all_cores(scan: DataFrame, *by: str) -> DataFrame:
-    """Spread a scan with fewer splits than cores before heavy per-row work.
-
-    A large input has enough splits already, and is not shuffled.
-    """
-    cores = parallelism(scan.sparkSession)
-    return scan.repartition(cores, *by) if scan.rdd.getNumPartitions() < cores else scan
-
-
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together, so that one's last tasks leave no core idle."""
     with ThreadPoolExecutor(_CONCURRENT_STEPS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        in_context = (partial(copy_context().run, step) for step in steps)
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in in_context]
         return [step.result() for step in running]

@@ -114,6 +114,12 @@ def time_spans(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     return readings.groupBy(*keys).agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
 
+def overall_span(spans: DataFrame) -> Column:
+    """A filter on ``ts`` that holds all spans. Its bounds are constants, so scans can skip files."""
+    first, last = spans.agg(F.min(F.unix_seconds("first_ts")), F.max(F.unix_seconds("last_ts"))).first()
+    return F.col("ts").between(*(F.timestamp_seconds(F.lit(at).cast("long")) for at in (first, last)))
+
+
 def within_spans(
     series: DataFrame, spans: DataFrame, keys: Sequence[str], time: str = "ts"
 ) -> DataFrame:

@@ -8,21 +8,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.operators.frames import same_series
+from gridcast.sources.storage import materialize
 
 _SKETCH_ACCURACY = 10_000
 
 
-def exact_median(values: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+def exact_median(
+    values: DataFrame, keys: Sequence[str], column: str, weight: str | None = None
+) -> DataFrame:
     """Per group with a non-null value: ``n_values``, ``low``, ``high`` and the exact ``median``.
 
     The median of an even count is the mean of the middle two. Equal values are counted before
     anything is shuffled by group, so copies cost nothing, and the distinct values are ranked by
     a sort that can spill. For groups with very many distinct values, see :func:`narrow_to_middle`.
+    ``weight`` names a column that says how many values a row stands for.
     """
     value, copies = F.col(column), F.col("_copies")
-    counted = (
-        values.where(value.isNotNull()).groupBy(*keys, column).agg(F.count("*").alias("_copies"))
-    )
+    total = F.sum(weight) if weight else F.count("*")
+    counted = values.where(value.isNotNull()).groupBy(*keys, column).agg(total.alias("_copies"))
     ascending = Window.partitionBy(*keys).orderBy(column)
     so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -69,6 +72,7 @@ def narrow_to_middle(
         )
         .where(F.col("_size") > accuracy)
     )
+    brackets = materialize(brackets, "median-brackets")
     low, high = F.col("_bracket")[0], F.col("_bracket")[1]
     return (
         present.join(brackets, same_series(keys), "left")

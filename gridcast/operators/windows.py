@@ -1,7 +1,7 @@
 """Lags, differences, rolling statistics and future values of dense hourly series.
 
-A feature can be computed ``over`` a window, for every hour, or as an ``aggregate`` of the hours
-around one origin, given their ``age`` there.
+A feature can be computed ``over`` a window, for every hour, or ``at`` one position of an array
+that holds its column's values around an origin.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridcast.functions import clock
-from gridcast.operators.frames import for_heavy_work, require_columns
+from gridcast.operators.frames import evaluate_once, for_heavy_work, require_columns
 from gridcast.operators.grid import BLOCK, time_block
 
 _HOURS_PER_DAY = 24
@@ -31,8 +31,8 @@ class Lag:
     def over(self, series: WindowSpec) -> Column:
         return _shifted(self.column, self.hours, series)
 
-    def aggregate(self, age: Column) -> Column:
-        return F.max(F.when(age == self.hours, F.col(self.column)))
+    def at(self, position: Column) -> Column:
+        return F.get(self.column, position - self.hours)
 
 
 @dataclass(frozen=True)
@@ -45,8 +45,8 @@ class Diff:
     def over(self, series: WindowSpec) -> Column:
         return F.col(self.column) - _shifted(self.column, self.hours, series)
 
-    def aggregate(self, age: Column) -> Column:
-        return Lag(self.column, 0).aggregate(age) - Lag(self.column, self.hours).aggregate(age)
+    def at(self, position: Column) -> Column:
+        return F.get(self.column, position) - F.get(self.column, position - self.hours)
 
 
 @dataclass(frozen=True)
@@ -77,9 +77,10 @@ class _Rolling:
             self._helper("variance"): F.when(is_complete, F.var_pop(self.column).over(frame)),
         }
 
-    def _of_ages(self, statistic: Callable[[Column], Column], age: Column) -> Column:
-        value = F.when(age.between(1, self.hours), F.col(self.column))
-        return F.when(F.count(value) == self.hours, statistic(value))
+    def _mean_before(self, position: Column, term: Callable[[Column], Column]) -> Column:
+        values = F.slice(self.column, position - self.hours + 1, self.hours)
+        total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + term(value))
+        return F.when(position >= self.hours, total / self.hours)
 
     def _helper(self, moment: str) -> str:
         return f"_{moment}_{self._part}_{self.column}"
@@ -95,12 +96,15 @@ class RollingMean(_Rolling):
     def over(self, series: WindowSpec) -> Column:
         return _mean(self._of_parts("mean", series))
 
-    def aggregate(self, age: Column) -> Column:
-        return self._of_ages(F.avg, age)
+    def at(self, position: Column) -> Column:
+        return self._mean_before(position, lambda value: value)
 
 
 class RollingStd(_Rolling):
-    """The population standard deviation of the same values as :class:`RollingMean`."""
+    """The population standard deviation of the same values as :class:`RollingMean`.
+
+    Squares are taken of offsets from within the window, so a high level costs no precision.
+    """
 
     def over(self, series: WindowSpec) -> Column:
         means = self._of_parts("mean", series)
@@ -108,8 +112,11 @@ class RollingStd(_Rolling):
         between = _mean([offset * offset for offset in offsets]) - F.pow(_mean(offsets), 2)
         return F.sqrt(_mean(self._of_parts("variance", series)) + between)
 
-    def aggregate(self, age: Column) -> Column:
-        return self._of_ages(F.stddev_pop, age)
+    def at(self, position: Column) -> Column:
+        latest = F.get(self.column, position - 1)
+        offset = self._mean_before(position, lambda value: value - latest)
+        square = self._mean_before(position, lambda value: F.pow(value - latest, 2))
+        return F.sqrt(square - F.pow(offset, 2))
 
 
 WindowFeature = Lag | Diff | RollingMean | RollingStd
@@ -137,27 +144,38 @@ def with_window_features(
 def origin_features(
     series: DataFrame, keys: Sequence[str], features: Mapping[str, WindowFeature], tz: str
 ) -> DataFrame:
-    """The same features for just the local midnights ``origin``, without any sort.
+    """The same features for just the local midnights ``origin``, at a fraction of the work.
 
-    Each hour is offered to the few midnights that look at it, and aggregated before the shuffle.
+    Each local day is packed into one row and sent to the few midnights that look at it. A group
+    is thus never larger than the features' reach.
     """
     ahead, back = _reach(series, features)
-    first_day = F.unix_date(clock.local_date(clock.add_hours("ts", -ahead - 1), tz)) + 1
-    last_day = F.unix_date(clock.local_date(clock.add_hours("ts", back), tz))
-    days = F.sequence("_first", F.greatest("_first", "_last"))
-    age = F.col("_age")
-    return (
-        series.withColumns({"_first": first_day, "_last": last_day})
-        .withColumn("origin", F.explode(days))
-        .withColumn("origin", clock.local_midnight(F.date_from_unix_date("origin"), tz))
-        .withColumn("_age", clock.hours_between("ts", "origin"))
+    columns = list(dict.fromkeys(feature.column for feature in features.values()))
+    hour = F.struct(clock.hour_number("ts").alias("_hour"), *columns)
+    # One more day on either side allows for days of 23 hours.
+    shifts = F.sequence(F.lit(-(ahead // _HOURS_PER_DAY) - 1), F.lit(back // _HOURS_PER_DAY + 1))
+    position = clock.hour_number("origin") - F.col("_hours")[0]["_hour"]
+    days = (
+        series.groupBy(*keys, clock.local_date("ts", tz).alias("_day"))
+        .agg(F.sort_array(F.collect_list(hour)).alias("_hours"))
+        .withColumn("_shift", F.explode(shifts))
+        .withColumn("origin", clock.local_midnight(F.date_add("_day", "_shift"), tz))
+        .withColumn("_on_grid", position == 0)
+    )
+    around_origins = (
+        for_heavy_work(days, *keys, "origin")
         .groupBy(*keys, "origin")
         .agg(
-            F.bool_or(age == 0).alias("_on_grid"),
-            *(feature.aggregate(age).alias(name) for name, feature in features.items()),
+            F.flatten(F.sort_array(F.collect_list("_hours"))).alias("_hours"),
+            F.bool_or("_on_grid").alias("_on_grid"),
         )
         .where("_on_grid")
-        .drop("_on_grid")
+    )
+    arrays = {name: F.col("_hours")[name] for name in columns}
+    return evaluate_once(around_origins, _position=position.cast("int"), **arrays).select(
+        *keys,
+        "origin",
+        *(feature.at(F.col("_position")).alias(name) for name, feature in features.items()),
     )
 
 

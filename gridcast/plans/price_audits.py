@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridcast.functions import clock
@@ -86,19 +86,18 @@ def known_at_midnight(
     """
     just_before_arrival = F.timestamp_micros(F.unix_micros("received_at") - 1)
     first_known = F.date_add(clock.local_date(F.greatest("ts", just_before_arrival), tz), 1)
-    lines = materialize(
-        prices.where(F.col("ts").isNotNull() & F.coalesce("price", *DIRECTIONS).isNotNull())
-        .join(windows, same_series(keys))
+    in_time = (
+        prices.join(windows, same_series(keys))
         .withColumn("known_on", F.greatest(first_known, "start_date"))
         .where(F.col("known_on") <= F.col("end_date"))
-        .select(*keys, "ts", "known_on", "price", *DIRECTIONS),
-        "known-prices",
     )
+    counted = pooled_values(in_time, [*keys, "known_on"]).groupBy(*keys, "known_on", "ts", "value")
+    values = materialize(counted.count(), "known-prices")
     day = [*keys, "local_date"]
     parts = [
         daily_grid(windows, keys, tz).select(*day, "origin"),
-        _latest_hour_updates(lines, keys),
-        _last_day_means(lines, keys, tz),
+        _latest_hour_updates(values, keys),
+        _last_day_means(values, keys, tz),
     ]
     days = (
         union_all(parts)
@@ -117,35 +116,34 @@ def known_at_midnight(
     )
 
 
-def _days_so_far(keys: Sequence[str]):
+def _days_so_far(keys: Sequence[str]) -> WindowSpec:
     """A running window over rows that stand for whole days, so the calendar bounds its size."""
     return Window.partitionBy(*keys).orderBy("local_date")
 
 
-def _known_medians(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    known = lines.where(F.col("known_on") <= F.col("local_date"))
-    day = [*keys, "local_date"]
-    return exact_median(pooled_values(known, day), [*day, "ts"], "value")
+def _known_medians(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    known = values.where(F.col("known_on") <= F.col("local_date"))
+    return exact_median(known, [*keys, "local_date", "ts"], "value", weight="count")
 
 
-def _latest_hour_updates(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _latest_hour_updates(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The latest known hour and its median, for just the dates on which either can change."""
-    newest = lines.groupBy(*keys, F.col("known_on").alias("local_date")).agg(
+    newest = values.groupBy(*keys, F.col("known_on").alias("local_date")).agg(
         F.max("ts").alias("ts")
     )
     updates = newest.withColumn("so_far", F.max("ts").over(_days_so_far(keys))).where(
         F.col("ts") == F.col("so_far")
     )
-    medians = _known_medians(lines.join(updates, [*keys, "ts"]), keys)
+    medians = _known_medians(values.join(updates, [*keys, "ts"]), keys)
     return medians.select(*keys, "local_date", F.struct("ts", "median").alias("update"))
 
 
-def _last_day_means(lines: DataFrame, keys: Sequence[str], tz: str) -> DataFrame:
+def _last_day_means(values: DataFrame, keys: Sequence[str], tz: str) -> DataFrame:
     # Across a day of 23 hours, an hour lies within 24 hours of two midnights.
     day = clock.local_date("ts", tz)
     midnights = F.explode(F.array(F.date_add(day, 1), F.date_add(day, 2)))
     age = clock.hours_between("ts", clock.local_midnight("local_date", tz))
-    recent = lines.withColumn("local_date", midnights).where(age <= _RECENT_HOURS)
+    recent = values.withColumn("local_date", midnights).where(age <= _RECENT_HOURS)
     return (
         _known_medians(recent, keys)
         .groupBy(*keys, "local_date")

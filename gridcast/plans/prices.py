@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.errors import MissingColumnError
@@ -14,6 +14,7 @@ from gridcast.functions.numbers import (
     is_missing_number,
     parse_decimal,
     parse_european_decimal,
+    with_decimal_point,
 )
 from gridcast.operators.frames import evaluate_once, require_columns, same_series
 from gridcast.operators.gaps import Fill, filled_flag, hours_to_next, regularize
@@ -24,6 +25,10 @@ from gridcast.sources import price_csv
 from gridcast.sources.storage import materialize
 
 DIRECTIONS = ("upward", "downward")
+FILE_PRICES_SCHEMA = (
+    "file_id bigint, market_id bigint, fetched_at timestamp, area string, ts timestamp, "
+    "datetime_to timestamp_ntz, price double, upward double, downward double"
+)
 PRICE_COLUMNS = ("area", "ts", "datetime_to", "price", *DIRECTIONS)
 
 # Directions that are closer than this count as the same price.
@@ -43,14 +48,21 @@ def mean_of_directions() -> Column:
     return F.coalesce(F.col("upward") / 2 + F.col("downward") / 2, *DIRECTIONS)
 
 
-def unified_price(agree: Column) -> Column:
-    """A line's price: upward where the directions always ``agree``, else their mean."""
-    return F.when(agree, F.col("upward")).otherwise(mean_of_directions())
+def with_unified_price(typed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``price``: upward in a series whose directions always agree, and else their mean.
+
+    The rule takes a first pass over just the two directions. Its result is written out, so that
+    Spark broadcasts it as long as it is small, and the lines need no shuffle.
+    """
+    rules = materialize(direction_agreement(typed, keys).select(*keys, "agree"), "price-rules")
+    price = F.when(F.col("agree"), F.col("upward")).otherwise(mean_of_directions())
+    return typed.join(rules, same_series(keys), "left").withColumn("price", price).drop("agree")
 
 
 def read_directions(lines: DataFrame) -> DataFrame:
     """Turn the ``upward`` and ``downward`` cells into numbers."""
-    return evaluate_once(lines, **{d: parse_european_decimal(F.col(d)) for d in DIRECTIONS})
+    pointed = lines.withColumns({name: with_decimal_point(F.col(name)) for name in DIRECTIONS})
+    return evaluate_once(pointed, **{name: parse_decimal(F.col(name)) for name in DIRECTIONS})
 
 
 def read_times(lines: DataFrame, tz: str) -> DataFrame:
@@ -63,18 +75,13 @@ def read_times(lines: DataFrame, tz: str) -> DataFrame:
 def clean_lines(lines: DataFrame, keys: Sequence[str] = MARKET, tz: str = MARKET_ZONE) -> DataFrame:
     """Type raw price lines and give each an hour ``ts`` and one ``price``. No line is dropped.
 
-    Lines have both directions or else a single price, ``target``. Whether the directions always
-    agree is decided once per series, in a first pass over just those two columns. Its result is
-    written out, so that Spark broadcasts it only while it is small.
+    Lines have both directions or else a single price, ``target``.
     """
     require_columns(lines, [*keys, *price_csv.REQUIRED_HEADERS], "the price lines")
     known = {name: name.lower() for name in lines.columns if name.lower() in _POOLED_COLUMNS}
     lines = lines.withColumnsRenamed(known)
     if set(DIRECTIONS) <= set(lines.columns):
-        typed = read_directions(lines)
-        rules = materialize(direction_agreement(typed, keys).select(*keys, "agree"), "price-rules")
-        priced = typed.join(rules, same_series(keys), "left")
-        priced = priced.withColumn("price", unified_price(F.col("agree"))).drop("agree")
+        priced = with_unified_price(read_directions(lines), keys)
     elif "target" in lines.columns:
         absent = {d: F.lit(None).cast("string") for d in DIRECTIONS if d not in lines.columns}
         typed = read_directions(lines.withColumns(absent))
@@ -86,12 +93,10 @@ def clean_lines(lines: DataFrame, keys: Sequence[str] = MARKET, tz: str = MARKET
 
 def clean_files(inspected: DataFrame, tz: str = MARKET_ZONE) -> DataFrame:
     """The typed lines of inspected price files; each file decides its own price rule."""
-    typed = read_times(read_directions(price_csv.file_lines(inspected)), tz)
-    # A file has come in as a single row, so its lines are a bounded group.
-    agree = ~F.bool_or(directions_differ()).over(Window.partitionBy("file_id"))
-    price = F.when(F.col("has_directions"), unified_price(agree))
-    price = price.otherwise(parse_decimal(F.col("target")))
-    return typed.withColumn("price", price).select(*price_csv.FILE_COLUMNS, *PRICE_COLUMNS)
+    typed = materialize(read_directions(price_csv.file_lines(inspected)), "file-lines")
+    price = F.when(F.col("has_directions"), F.col("price")).otherwise(parse_decimal(F.col("target")))
+    priced = with_unified_price(typed, ["file_id"]).withColumn("price", price)
+    return read_times(priced, tz).select(*price_csv.FILE_COLUMNS, *PRICE_COLUMNS)
 
 
 def unreadable_lines(lines: DataFrame) -> DataFrame:
@@ -107,7 +112,7 @@ def unreadable_lines(lines: DataFrame) -> DataFrame:
 
 def is_bad_number(cell: str) -> Column:
     """Whether a direction cell holds something, but no number."""
-    return ~is_missing_number(F.col(cell)) & parse_european_decimal(F.col(cell)).isNull()
+    return parse_european_decimal(F.col(cell)).isNull() & ~is_missing_number(F.col(cell))
 
 
 def direction_agreement(typed: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:

@@ -11,7 +11,7 @@ from gridcast.features import PRICE_FEATURES
 from gridcast.functions import clock
 from gridcast.operators.frames import same_series, union_all
 from gridcast.operators.gaps import fill_gaps, filled_flag
-from gridcast.operators.grid import time_spans, within_spans
+from gridcast.operators.grid import overall_span, time_spans, within_spans
 from gridcast.plans import prices
 from gridcast.plans.dataset import midnight_price_features
 from gridcast.settings import MARKET, Preparation
@@ -81,5 +81,6 @@ def revised_origins(
     spans = time_spans(revised, keys)
     affected = spans.withColumn("last_ts", clock.add_hours("last_ts", _FEATURE_REACH))
     needed = affected.withColumn("first_ts", clock.add_hours("first_ts", -_FEATURE_REACH))
-    origins = midnight_price_features(within_spans(target, needed, keys), keys, tz)
+    nearby = within_spans(target.where(overall_span(needed)), needed, keys)
+    origins = midnight_price_features(nearby, keys, tz)
     return within_spans(origins, affected, keys, "origin")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.functions.delimited import cell_text, detect_delimiter, split_cells
-from gridcast.operators.frames import evaluate_once, require_columns
+from gridcast.operators.frames import evaluate_once, for_heavy_work, require_columns
 
 # The header names of a price export.
 REQUIRED_HEADERS = ("datetime_from", "datetime_to", "area")
@@ -18,6 +18,7 @@ SINGLE_PRICE_HEADER = "Target"
 
 FILE_COLUMNS = ("file_id", "market_id", "fetched_at")
 
+_LINES_PER_CHUNK = 1_000
 _BYTE_ORDER_MARK = "\ufeff"
 _LANDED_SCHEMA = "payload string, market_id bigint, export string"
 
@@ -96,18 +97,22 @@ def file_lines(inspected: DataFrame) -> DataFrame:
     """One row per data line of the files that are ``ok``, with its cells as text.
 
     Cells bind by header name and become lower-case columns; absent ones are null.
-    ``has_directions`` tells whether the file has both direction columns.
+    ``has_directions`` tells whether the file has both direction columns. Lines are dealt out in
+    chunks before they are split, so one huge file doesn't end up in one task.
     """
     headers = (*REQUIRED_HEADERS, *DIRECTION_HEADERS, SINGLE_PRICE_HEADER)
     described = [*FILE_COLUMNS, "has_directions"]
     positions = F.struct(
         *((F.array_position("header", name) - 1).cast("int").alias(name) for name in headers)
     )
-    lines = (
+    starts = F.sequence(F.lit(1), F.size("lines") + 1, F.lit(_LINES_PER_CHUNK))
+    chunk = F.explode(F.transform(starts, lambda start: F.slice("lines", start, _LINES_PER_CHUNK)))
+    chunks = (
         inspected.where(F.col("status") == "ok")
         .withColumns({"has_directions": _has_headers(*DIRECTION_HEADERS), "positions": positions})
-        .select(*described, "positions", "delimiter", F.explode("lines").alias("line"))
+        .select(*described, "positions", "delimiter", chunk.alias("lines"))
     )
+    lines = for_heavy_work(chunks).withColumn("line", F.explode("lines")).drop("lines")
     split = evaluate_once(lines, cells=split_cells(F.col("line"), F.col("delimiter")))
     cells = (cell_text(F.get("cells", F.col("positions")[name])) for name in headers)
     return split.select(*described, *(c.alias(n.lower()) for c, n in zip(cells, headers)))

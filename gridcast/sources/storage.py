@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,17 +22,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
-    """Compute a frame now, into a scratch table, and return a scan of that table.
-
-    Its readers share the work, lost executors cost them nothing, and Spark sees the table's true
-    size when it decides whether a join may broadcast it.
-    """
-    return ScratchTable(frame, purpose).rows
-
-
 class ScratchTable:
-    """A materialized frame that is given up early: on release, or after a ``with`` block."""
+    """A frame that has been computed into a scratch folder, and a scan of it as ``rows``."""
 
     def __init__(self, frame: DataFrame, purpose: str, **write_options: object) -> None:
         self._spark = frame.sparkSession
@@ -37,16 +31,37 @@ class ScratchTable:
         frame.write.options(**write_options).mode("append").parquet(self._folder)
         self.rows = self._spark.read.schema(frame.schema).parquet(self._folder)
 
-    def __enter__(self) -> DataFrame:
-        return self.rows
-
-    def __exit__(self, *_: object) -> None:
-        self.release()
-
     def release(self) -> None:
         """Remove the folder that this object made."""
         file_system, path = _locate(self._spark, self._folder)
         file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
+_in_scope: ContextVar[list[ScratchTable]] = ContextVar("scratch_tables")
+
+
+def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute a frame now, into a scratch table, and return a scan of that table.
+
+    Its readers share the work, lost executors cost them nothing, and Spark sees the table's true
+    size when it decides whether a join may broadcast it.
+    """
+    table = ScratchTable(frame, purpose)
+    _in_scope.get([]).append(table)
+    return table.rows
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release what is materialized in this block at its end, and not with the application."""
+    token = _in_scope.set([])
+    try:
+        yield
+    finally:
+        for table in _in_scope.get():
+            table.release()
+        _in_scope.reset(token)
 
 
 def finished_writes(spark: SparkSession, folder: str) -> list[str]:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridcast.features import CALENDAR_FEATURES, FEATURES, TARGETS
-from gridcast.operators.frames import require_columns, use_all_cores
+from gridcast.operators.frames import parallelism, require_columns
 from gridcast.sources.storage import content_stamp
 
 _EXAMPLE_KEY = {"market_id": "bigint", "origin": "timestamp"}
@@ -58,12 +59,13 @@ SCHEMAS: dict[str, dict[str, str]] = {
     "events": {"event_type": "string", "ts": "timestamp_ntz", "value": "double"},
 }
 
-# Parsing these costs far more than reading them. The columns say what is best kept together.
+# Parsing a raw feed costs far more than moving it. Per feed: the fewest splits per core at which
+# it is left as stored, and how many adjacent rows stay together otherwise.
 _RAW_FEEDS = {
-    "price_rows": ("market_id", "datetime_from"),
-    "price_files": (),
-    "dayahead_docs": (),
-    "weather_docs": (),
+    "price_rows": (0.6, 512),
+    "price_files": (1, 1),
+    "dayahead_docs": (3, 1),
+    "weather_docs": (3, 1),
 }
 
 
@@ -82,9 +84,19 @@ class InputTables:
         self._scans: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        """A table, ready to work on: a raw feed of few splits is spread over the cores."""
-        scan = self.scan(name)
-        return use_all_cores(scan, *_RAW_FEEDS[name]) if name in _RAW_FEEDS else scan
+        """A table, ready to work on.
+
+        A raw feed with too few splits to keep the cores busy is dealt out to them by row position,
+        which no hot key can skew. A large one has enough splits, and is not shuffled.
+        """
+        scan, cores = self.scan(name), parallelism(self.spark)
+        if name not in _RAW_FEEDS:
+            return scan
+        splits_per_core, adjacent = _RAW_FEEDS[name]
+        if scan.rdd.getNumPartitions() >= splits_per_core * cores:
+            return scan
+        stretch = F.floor(F.col("_metadata.row_index") / adjacent) + F.col("_metadata.file_size")
+        return scan.repartitionById(cores, (stretch % cores).cast("int"))
 
     def scan(self, name: str) -> DataFrame:
         """A table, partitioned as it is stored."""

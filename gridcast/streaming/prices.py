@@ -28,7 +28,7 @@ def typed_lines(lines: DataFrame, tz: str) -> DataFrame:
 def clean_files(files: DataFrame, output: Output, tz: str = MARKET_ZONE) -> StreamJob:
     """Append arriving files' lines to ``file_prices``, and the rest to ``quarantined_price_files``."""
     inspected = price_csv.inspect_files(files)
-    table = output.table("file_prices", prices.clean_files(inspected, tz).schema)
+    table = output.table("file_prices", prices.FILE_PRICES_SCHEMA)
     quarantine = output.table("quarantined_price_files")
 
     def write(batch: DataFrame, label: str) -> None:

@@ -8,11 +8,12 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridcast.jobs.output import Output
 from gridcast.operators.frames import parallelism
-from gridcast.sources.storage import scratch_folder
+from gridcast.sources.storage import scratch_folder, scratch_scope
 from gridcast.sources.tables import SCHEMAS, InputTables
 from gridcast.sources.versioned import VersionedTable
 
@@ -58,7 +59,8 @@ def each_batch(
     """A sink that calls ``write`` with each batch and a label that a replay of it has too."""
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        write(batch, f"{name}-{number}")
+        with scratch_scope():
+            write(batch, f"{name}-{number}")
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch)
     return writer.option("checkpointLocation", output.path(f"_checkpoints/{name}"))
@@ -80,9 +82,10 @@ def replay(tables: InputTables, table: str, n_batches: int = 3) -> DataFrame:
     """
     spark, rows = tables.spark, tables.scan(table)
     arrival = next(name for name, kind in SCHEMAS[table].items() if kind == "timestamp")
-    stretches = rows.repartitionByRange(n_batches * parallelism(spark), arrival, rows.columns[0])
+    numbered = rows.withColumn("_row", F.col("_metadata.row_index"))
+    stretches = numbered.repartitionByRange(n_batches * parallelism(spark), arrival, "_row")
     folder = scratch_folder(spark, "replay")
-    stretches.write.parquet(folder, "append")
+    stretches.drop("_row").write.parquet(folder, "append")
     n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     return arrivals(spark, folder, table, math.ceil(n_files / n_batches))
 

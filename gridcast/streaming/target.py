@@ -12,7 +12,7 @@ from gridcast.operators.grid import hourly_grid
 from gridcast.plans import prices, revisions
 from gridcast.plans.dataset import midnight_price_features
 from gridcast.settings import MARKET, Preparation
-from gridcast.sources.storage import ScratchTable
+from gridcast.sources.storage import materialize
 from gridcast.sources.versioned import VersionedTable
 from gridcast.streaming.prices import typed_lines
 from gridcast.streaming.runner import StreamJob, each_batch
@@ -61,22 +61,21 @@ class HourlyPrices:
 
     def upsert(self, batch: DataFrame, label: str) -> DataFrame:
         """Store a batch of :meth:`aggregate`, and return the hours that changed."""
-        market = list(MARKET)
-        with ScratchTable(batch, "changed-hours") as updated:
-            known = self._differing.read(before=label)
-            found = updated.where("differs").select(*market).distinct()
-            flipped = self._differing.append(found.join(known, market, "left_anti"), label)
-            differing = known.unionByName(flipped).withColumn("is_differing", F.lit(True))
-
-            hours = union_all([updated, *self._repriced(flipped, updated)])
-            other = F.col("if_differing")
-            chosen = F.when(F.col("is_differing"), other).otherwise(F.col("if_agreeing"))
-            rows = (
-                hours.join(differing, market, "left")
-                .withColumns({"chosen": chosen, "if_differing": F.when(chosen != other, other)})
-                .select(*self.table.keys, "chosen.*", "if_differing")
-            )
-            return self.table.upsert(rows, label)
+        market, updated = list(MARKET), materialize(batch, "changed-hours")
+        known = self._differing.read(before=label)
+        found = updated.where("differs").select(*market).distinct()
+        flipped = self._differing.append(found.join(known, market, "left_anti"), label)
+        differing = known.unionByName(flipped).withColumn("is_differing", F.lit(True))
+
+        other = F.col("if_differing")
+        chosen = F.when(F.col("is_differing"), other).otherwise(F.col("if_agreeing"))
+        rows = (
+            union_all([updated, *self._repriced(flipped, updated)])
+            .join(differing, market, "left")
+            .withColumns({"chosen": chosen, "if_differing": F.when(chosen != other, other)})
+            .select(*self.table.keys, "chosen.*", "if_differing")
+        )
+        return self.table.upsert(rows, label)
 
     def _repriced(self, flipped: DataFrame, updated: DataFrame) -> list[DataFrame]:
         """The other stored hours that a flip changes. Without one, the table is not read at all."""

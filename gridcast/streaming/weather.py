@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from gridcast.functions import clock
 from gridcast.jobs.output import Output
 from gridcast.operators.frames import concurrently
-from gridcast.operators.grid import sample_hourly, time_spans, within_spans
+from gridcast.operators.grid import overall_span, sample_hourly, time_spans, within_spans
 from gridcast.plans import weather
 from gridcast.settings import MARKET, Preparation
-from gridcast.sources.storage import ScratchTable
+from gridcast.sources.storage import materialize
 from gridcast.sources.versioned import changes
 from gridcast.sources.weather_json import document_readings, read_documents
 from gridcast.streaming.runner import StreamJob, each_batch
@@ -38,12 +38,12 @@ def area_weather(
     spans = output.table("weather_spans", _SPANS)
     quarantine = output.table("quarantined_weather_docs")
 
-    def combined(wanted: DataFrame) -> DataFrame:
-        nearby = within_spans(readings.read(), wanted, _POINT)
+    def combined(known: DataFrame, wanted: DataFrame) -> DataFrame:
+        nearby = within_spans(known, wanted, _POINT)
         hours = sample_hourly(nearby, wanted, _POINT, settings.variables)
         return weather.area_weather(hours, members, MARKET, settings).drop("n_points")
 
-    table = output.table("area_weather", combined(spans.read()).schema)
+    table = output.table("area_weather", combined(readings.read(), spans.read()).schema)
 
     def write(batch: DataFrame, label: str) -> None:
         new = readings.append(batch, label)
@@ -53,10 +53,12 @@ def area_weather(
             lambda: quarantine.append(weather.rejected_documents(new, points), label),
         )
         affected = _affected_spans(_hull(spans.read(before=label), _POINT), added)
-        with ScratchTable(_hull(affected.join(members, _POINT), ["area"]), "stale") as stale:
-            fresh = combined(_clipped(_hull(spans.read(), _POINT), stale.join(members, "area")))
-            stored = within_spans(table.read(), stale, ["area"])
-            table.upsert(changes(stored, fresh, table.keys), label)
+        stale = materialize(_hull(affected.join(members, _POINT), ["area"]), "stale-areas")
+        wanted = _clipped(_hull(spans.read(), _POINT), stale.join(members, "area"))
+        recent = overall_span(stale)
+        fresh = combined(readings.read().where(recent), wanted)
+        stored = within_spans(table.read().where(recent), stale, ["area"])
+        table.upsert(changes(stored, fresh, table.keys), label)
 
     return StreamJob(table, [each_batch(arriving, output, "area_weather", write)])
 

@@ -98,6 +98,13 @@ def test_the_layout_of_a_file_does_not_matter(spark):
     assert tuples(lines, *prices.PRICE_COLUMNS) == [expected] * len(layouts)
 
 
+@pytest.mark.parametrize("n_lines", [1, 1000, 2001])
+def test_the_last_line_of_a_long_file_can_decide_its_rule(spark, n_lines):
+    lines = [";;north;;7"] * (n_lines - 1) + [";;north;6;8"]
+    inspected = price_csv.inspect_files(files(spark, "\n".join([HEADER, *lines])))
+    assert tuples(prices.clean_files(inspected), "price") == [(7,)] * n_lines
+
+
 def test_landed_files_read_back(spark, tmp_path):
     original = files(spark, f"﻿{HEADER}\r\n{HOUR};;Pērnõm;1;2", None, "")
     price_csv.land_files(original, str(tmp_path / "landed"))

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from gridcast.errors import MissingColumnError
+from gridcast.operators.frames import concurrently
 from gridcast.sources import storage
 from gridcast.sources.matrix_csv import read_matrix, write_matrix
 from gridcast.sources.tables import InputTables
@@ -56,7 +57,8 @@ def test_changes_leave_equal_rows_out(spark):
 
 
 def test_scratch_tables_lie_in_the_checkpoint_folder_until_released(spark):
-    with storage.ScratchTable(spark.range(3), "test") as rows:
+    with storage.scratch_scope():
+        (rows,) = concurrently(spark, lambda: storage.materialize(spark.range(3), "test"))
         shared = spark.conf.get(storage.CHECKPOINT_SETTING, None)
         shared = shared or spark.sparkContext.getCheckpointDir()
         file = Path(rows.inputFiles()[0].removeprefix("file://"))
