@@ -50,7 +50,8 @@ def _evaluate(options: argparse.Namespace, tables: InputTables, output: Output)
     matrices = _matrices(options, tables)
     problem = Problem(matrices.feature_names, tuple(options.horizons))
     run = forecast.TuningRun(matrices, output, _holdout(options), search, problem)
-    return forecast.evaluate_strategies(run, options.metrics).orderBy("horizon", "strategy", "split")
+    scores = forecast.evaluate_strategies(run, options.metrics)
+    return scores.orderBy("horizon", "strategy", "split")
 
 
 def _train(options: argparse.Namespace, tables: InputTables, output: Output) -> DataFrame:
@@ -151,7 +152,7 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--history-years", type=int, help="prepare this long before the test period")
     own.add_argument("--csv", action="store_true", help="also write both matrices as CSV")
     own = add("evaluate", _evaluate, zone, periods, matrices, boosting)
-    own.add_argument("--grid", type=json.loads, default=DEFAULT_GRID, help="JSON: values by setting")
+    own.add_argument("--grid", type=json.loads, default=DEFAULT_GRID, help="values by setting")
     own.add_argument("--candidates", type=int, default=search.n_candidates)
     own.add_argument("--folds", type=int, default=search.n_folds)
     own.add_argument("--seed", type=int, default=search.seed)

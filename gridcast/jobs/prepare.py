@@ -90,7 +90,8 @@ def prepare_matrices(
     @cache
     def daily() -> DataFrame:
         windows = with_history_window(tables["markets"], *history) if history else tables["markets"]
-        series = dataset.hourly_series(_load_feeds(tables, output, settings), windows, MARKET, settings)
+        loaded = _load_feeds(tables, output, settings)
+        series = dataset.hourly_series(loaded, windows, MARKET, settings)
         return materialize(dataset.daily_dataset(series, MARKET, settings), "daily-dataset")
 
     def matrix(name: str, *columns: str) -> DataFrame:

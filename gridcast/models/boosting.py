@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 from gridcast.models.settings import BoostSettings
-from gridcast.models.trees import BINS, EDGE_QUANTILES, MISSING, Booster, Trees, encode
+from gridcast.models.trees import BINS, EDGE_BITS, EDGE_QUANTILES, MISSING, Booster, Trees, encode
 
 # Gradients are counted in whole units of about this fraction of their label's deviation. Their
 # sums are then exact, so the order of rows and blocks cannot tip a tie between two splits.
@@ -38,7 +38,8 @@ class Start(NamedTuple):
     def from_rows(cls, values: np.ndarray, labels: np.ndarray) -> Start:
         ordered = np.sort(np.vstack([values, np.full(values.shape[1], np.nan)]), axis=0)
         ranks = np.ceil(np.outer(EDGE_QUANTILES, (~np.isnan(values)).sum(axis=0))).astype(int) - 1
-        edges = np.take_along_axis(ordered, ranks, axis=0).T
+        mantissa, exponent = np.frexp(np.take_along_axis(ordered, ranks, axis=0).T)
+        edges = np.ldexp(np.ceil(np.ldexp(mantissa, EDGE_BITS)), exponent - EDGE_BITS)
         count = np.maximum((~np.isnan(labels)).sum(axis=0), 1)
         mean = np.nansum(labels, axis=0) / count
         return cls.from_moments(edges, mean, np.sqrt(np.nansum((labels - mean) ** 2, 0) / count))

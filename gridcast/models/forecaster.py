@@ -22,6 +22,8 @@ from gridcast.operators.scoring import by_horizon, forecast_column, score, targe
 from gridcast.settings import HORIZONS, MARKET
 from gridcast.sources.versioned import VersionedTable
 
+HorizonSettings = BoostSettings | Mapping[int, BoostSettings]
+
 _SAVED = pa.schema(
     {
         "horizon": pa.int32(),
@@ -89,17 +91,19 @@ class BoostedForecaster(Forecaster):
         self.features = tuple(features)
         self.models = dict(models)
         self.horizons = tuple(models)
+        self.boosters = [model.booster for model in models.values()]
 
     def predict(self, examples: DataFrame) -> DataFrame:
-        """Forecast a table or a stream, without a shuffle. Features bind by name and may be null."""
+        """Forecast a table or a stream, with no shuffle. Features bind by name and may be null."""
         require_columns(examples, self.features, "the features to forecast from")
-        boosters = [model.booster for model in self.models.values()]
+        boosters = self.boosters
 
         @F.arrow_udf("array<double>")
         def forecast(vectors: pa.Array) -> pa.Array:
             values = to_matrix(vectors)
             unknown = np.full(len(values), np.nan)
-            return from_matrix(np.column_stack([b.predict(values) if b else unknown for b in boosters]))
+            outputs = [booster.predict(values) if booster else unknown for booster in boosters]
+            return from_matrix(np.column_stack(outputs))
 
         # Marked so that Catalyst calls it once per row, and not once for each use of its result.
         forecasts = forecast.asNondeterministic()(vector(self.features))
@@ -109,7 +113,7 @@ class BoostedForecaster(Forecaster):
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of each model's gain, also ``scaled`` to the strongest feature."""
         nothing = np.zeros(len(self.features))
-        gains = [m.booster.gain_by_feature() if m.booster else nothing for m in self.models.values()]
+        gains = [booster.gain_by_feature() if booster else nothing for booster in self.boosters]
         table = {
             "horizon": np.repeat(np.array(self.horizons, np.int32), len(self.features)),
             "feature": self.features * len(self.horizons),
@@ -150,7 +154,7 @@ class BoostedForecaster(Forecaster):
 
 def fit(
     examples: DataFrame,
-    settings: BoostSettings | Mapping[int, BoostSettings] = BoostSettings(),
+    settings: HorizonSettings = BoostSettings(),
     problem: Problem = Problem(),
 ) -> BoostedForecaster:
     """Fit every horizon on all series together, with shared settings or its own.
@@ -162,7 +166,7 @@ def fit(
 
 def fit_strategies(
     examples: DataFrame,
-    strategies: Mapping[str, BoostSettings | Mapping[int, BoostSettings]],
+    strategies: Mapping[str, HorizonSettings],
     problem: Problem = Problem(),
 ) -> dict[str, BoostedForecaster]:
     """Fit several forecasters in one go; a model that they have in common is trained once."""
@@ -182,7 +186,7 @@ def fit_strategies(
     }
 
 
-def _settings_of(horizon: int, chosen: BoostSettings | Mapping[int, BoostSettings]) -> BoostSettings:
+def _settings_of(horizon: int, chosen: HorizonSettings) -> BoostSettings:
     return chosen if isinstance(chosen, BoostSettings) else chosen.get(horizon, BoostSettings())
 
 

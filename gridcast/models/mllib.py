@@ -22,9 +22,9 @@ _VECTOR = "_features"
 class RegressorForecaster(Forecaster):
     """A fitted regressor per horizon, and the training means that stand in for null features."""
 
-    def __init__(self, means: Mapping[str, float], models: Mapping[int, Transformer | None]) -> None:
-        self.means = dict(means)
-        self.models = dict(models)
+    def __init__(self, means: dict[str, float], models: dict[int, Transformer | None]) -> None:
+        self.means = means
+        self.models = models
         self.horizons = tuple(models)
 
     def predict(self, examples: DataFrame) -> DataFrame:
@@ -38,7 +38,9 @@ class RegressorForecaster(Forecaster):
 
 
 def fit_regressor(
-    examples: DataFrame, regressor: Estimator | Mapping[int, Estimator], problem: Problem = Problem()
+    examples: DataFrame,
+    regressor: Estimator | Mapping[int, Estimator],
+    problem: Problem = Problem(),
 ) -> RegressorForecaster:
     """Fit a copy of one regressor, or each horizon's own, on the examples that have its label.
 
@@ -55,20 +57,21 @@ def fit_regressor(
     rows = materialize(_assembled(examples, means).select(_VECTOR, *labels), "vectors")
 
     def fit_horizon(horizon: int) -> Transformer | None:
-        label = target_column(horizon)
+        label, forecast = target_column(horizon), forecast_column(horizon)
         if not summary[label]:
             return None
         own = regressor if isinstance(regressor, Estimator) else regressor[horizon]
-        names = {"featuresCol": _VECTOR, "labelCol": label, "predictionCol": forecast_column(horizon)}
+        names = {"featuresCol": _VECTOR, "labelCol": label, "predictionCol": forecast}
         labelled = rows.where(finite(F.col(label)).isNotNull())
         return own.fit(labelled, {own.getParam(name): column for name, column in names.items()})
 
-    models = concurrently(examples.sparkSession, *(partial(fit_horizon, h) for h in problem.horizons))
+    fits = (partial(fit_horizon, horizon) for horizon in problem.horizons)
+    models = concurrently(examples.sparkSession, *fits)
     return RegressorForecaster(means, dict(zip(problem.horizons, models)))
 
 
 def _assembled(examples: DataFrame, means: Mapping[str, float]) -> DataFrame:
     require_columns(examples, means, "the features to forecast from")
-    filled = {f"_{name}": F.coalesce(finite(F.col(name)), F.lit(mean)) for name, mean in means.items()}
+    filled = {f"_{name}": F.coalesce(finite(F.col(name)), F.lit(means[name])) for name in means}
     assembler = VectorAssembler(inputCols=list(filled), outputCol=_VECTOR)
     return assembler.transform(examples.withColumns(filled)).drop(*filled)

@@ -31,7 +31,7 @@ def explain(
     are null for a horizon without a model.
     """
     require_columns(examples, forecaster.features, "the features to explain")
-    boosters = [model.booster for model in forecaster.models.values()]
+    boosters = forecaster.boosters
 
     @F.arrow_udf("array<double>")
     def explained(models: pa.Array, vectors: pa.Array) -> pa.Array:
@@ -101,8 +101,9 @@ def _paths(trees: Trees, tree: int, leaves: np.ndarray) -> tuple[np.ndarray, ...
     feature = np.where(parent >= 0, trees.feature[tree, parent], -1)
     slot = (feature[:, :, None] == feature[:, None, :]).argmax(axis=2)
     followed = trees.rows[tree, child] / np.maximum(trees.rows[tree, parent], 1)
+    followed[parent < 0] = 1
     share = np.ones(child.shape)
-    np.multiply.at(share, (np.arange(len(leaves))[:, None], slot), np.where(parent >= 0, followed, 1))
+    np.multiply.at(share, (np.arange(len(leaves))[:, None], slot), followed)
     return parent, child % 2 == 0, slot, share
 
 

@@ -21,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -29,7 +29,7 @@ from gridcast.functions.numbers import finite
 from gridcast.models.arrays import pack, to_matrix, unpack, vector
 from gridcast.models.boosting import Block, Fitted, Frontier, Progress, Start
 from gridcast.models.settings import BoostSettings
-from gridcast.models.trees import EDGE_QUANTILES, Trees
+from gridcast.models.trees import EDGE_BITS, EDGE_QUANTILES, Trees
 from gridcast.operators.frames import parallelism, require_columns
 from gridcast.sources.storage import ScratchTable
 
@@ -128,7 +128,7 @@ def _bundles(specs: Sequence[ModelSpec], labels: list[str], size: int) -> list[_
     alike = defaultdict(list)
     for model, spec in enumerate(specs):
         alike[spec.settings].append(model)
-    cuts = [models[at : at + size] for models in alike.values() for at in range(0, len(models), size)]
+    cuts = [own[at : at + size] for own in alike.values() for at in range(0, len(own), size)]
     return [
         _Bundle(specs[models[0]].settings, models, [labels.index(specs[m].label) for m in models])
         for models in cuts
@@ -136,21 +136,33 @@ def _bundles(specs: Sequence[ModelSpec], labels: list[str], size: int) -> list[_
 
 
 def _start_of_all(rows: DataFrame, n_features: int, n_labels: int) -> Start:
-    """Bin edges and label moments of all blocks together, from one pass of mergeable sketches."""
-    quantiles = EDGE_QUANTILES.tolist()
-    values = [finite(F.col("values")[position]) for position in range(n_features)]
-    labels = [finite(F.col("labels")[position]) for position in range(n_labels)]
-    edges, mean, deviation = (
-        rows.where(~F.col("held_out"))
-        .agg(
-            F.array(*(F.percentile_approx(value, quantiles) for value in values)),
-            F.array(*map(F.avg, labels)),
-            F.array(*map(F.stddev_pop, labels)),
-        )
-        .first()
+    """Bin edges and label moments of all blocks together.
+
+    Edges are short binary numbers, so counting rounded values finds them exactly, and leaves a
+    bounded number of counts to put in order for each feature.
+    """
+    fit_rows, value = rows.where(~F.col("held_out")), F.col("value")
+    step = F.pow(2.0, F.floor(F.log2(F.abs(value))) + 1 - EDGE_BITS)
+    rounded_up = F.coalesce(F.ceil(F.try_divide(value, "step")) * F.col("step"), value)
+    in_order = Window.partitionBy("feature").orderBy("value")
+    share = F.sum("count").over(in_order) / F.sum("count").over(Window.partitionBy("feature"))
+    found = (
+        fit_rows.select(F.posexplode_outer("values").alias("feature", "value"))
+        .where(finite(value).isNotNull())
+        .withColumn("step", step)
+        .groupBy("feature", rounded_up.alias("value"))
+        .count()
+        .withColumn("share", share)
+        .groupBy("feature")
+        .agg(F.array(*(F.min(F.when(F.col("share") >= q, value)) for q in EDGE_QUANTILES.tolist())))
     )
-    edges = [found or [None] * len(quantiles) for found in edges]
-    return Start.from_moments(*(np.array(part, float) for part in (edges, mean, deviation)))
+    edges = np.full((n_features, len(EDGE_QUANTILES)), np.nan)
+    for feature, own in found.collect():
+        edges[feature] = own
+
+    labels = [finite(F.col("labels")[position]) for position in range(n_labels)]
+    moments = fit_rows.agg(F.array(*map(F.avg, labels)), F.array(*map(F.stddev_pop, labels)))
+    return Start.from_moments(edges, *np.array(moments.first(), float))
 
 
 def _tiles(
@@ -224,7 +236,7 @@ def _store_tiles(tiles: DataFrame) -> ScratchTable:
 
 def _grow_round(tiles: DataFrame, running: Mapping[int, Progress]) -> None:
     growths = {number: run.next_growth() for number, run in running.items()}
-    while frontiers := {n: growth.frontier for n, growth in growths.items() if not growth.is_finished}:
+    while frontiers := {n: own.frontier for n, own in growths.items() if not own.is_finished}:
         for number, sums in _summed_histograms(tiles, running, frontiers).items():
             growths[number].split(sums)
     for number, growth in growths.items():
@@ -289,7 +301,8 @@ def _record_errors(tiles: DataFrame, running: Mapping[int, Progress]) -> None:
     sums = tiles.select("bundle", F.posexplode("errors")).groupBy("bundle", "pos").sum("col")
     bundle, _, total = (column.to_numpy() for column in sums.toArrow().sort_by("pos").columns)
     for number, run in running.items():
-        run.errors.extend(total[bundle == number].reshape(len(run.pending), -1, len(run.start.base)))
+        shape = len(run.pending), -1, len(run.start.base)
+        run.errors.extend(total[bundle == number].reshape(shape))
 
 
 def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Block]]:
@@ -300,7 +313,7 @@ def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Block]]:
 
 def _fitted_rows(models: Iterable[int], results: Iterable[Fitted]) -> pa.RecordBatch:
     rows = [
-        {"model": model, **fitted._asdict(), "booster": fitted.booster and fitted.booster.to_bytes()}
-        for model, fitted in zip(models, results)
+        {"model": model, **own._asdict(), "booster": own.booster and own.booster.to_bytes()}
+        for model, own in zip(models, results)
     ]
     return pa.RecordBatch.from_pylist(rows, schema=_FITTED)

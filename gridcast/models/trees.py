@@ -11,6 +11,8 @@ from gridcast.models.arrays import pack, unpack
 BINS = 32
 MISSING = 0
 EDGE_QUANTILES = np.arange(1, BINS) / BINS
+# A bin edge is a quantile of its feature, rounded up to this many significant bits.
+EDGE_BITS = 16
 
 _ROWS_PER_PASS = 512
 
@@ -64,7 +66,9 @@ class Trees:
         code = codes.take((self.feature.astype(np.intp) * n_rows).take(nodes) + np.arange(n_rows))
         return (code > self.cut.take(nodes)) | ((code == MISSING) & self.missing_right.take(nodes))
 
-    def descend(self, codes: np.ndarray, levels: int, nodes: np.ndarray | None = None) -> np.ndarray:
+    def descend(
+        self, codes: np.ndarray, levels: int, nodes: np.ndarray | None = None
+    ) -> np.ndarray:
         """The ``[tree, row]`` nodes some levels below ``nodes`` or the roots; leaves keep rows."""
         if nodes is None:
             nodes = np.repeat(self.roots[:, None], codes.shape[1], axis=1)

@@ -115,9 +115,9 @@ def time_spans(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def overall_span(spans: DataFrame) -> Column:
-    """A filter on ``ts`` that holds all spans. Its bounds are constants, so scans can skip files."""
-    first, last = spans.agg(F.min(F.unix_seconds("first_ts")), F.max(F.unix_seconds("last_ts"))).first()
-    return F.col("ts").between(*(F.timestamp_seconds(F.lit(at).cast("long")) for at in (first, last)))
+    """A filter on ``ts`` that holds all spans, with constant bounds that let scans skip files."""
+    bounds = spans.agg(F.unix_seconds(F.min("first_ts")), F.unix_seconds(F.max("last_ts"))).first()
+    return F.col("ts").between(*(F.timestamp_seconds(F.lit(at).cast("long")) for at in bounds))
 
 
 def within_spans(

@@ -55,8 +55,12 @@ def hourly_series(
     """``y``, ``da_mean`` and the weather variables on one grid, aligned and filled together."""
     observations = list(feeds.per_series(keys, settings).values())
     present = {name for feed in observations for name in feed.columns}
-    rules = prices.fill_rules(settings) | dayahead.fill_rules(settings) | weather.fill_rules(settings)
-    rules = {name: rule for name, rule in rules.items() if name in present}
+    rules = {
+        name: rule
+        for feed in (prices, dayahead, weather)
+        for name, rule in feed.fill_rules(settings).items()
+        if name in present
+    }
     return regularize(hourly_grid(windows, keys, settings.tz), observations, keys, rules)
 
 

@@ -94,7 +94,8 @@ def clean_lines(lines: DataFrame, keys: Sequence[str] = MARKET, tz: str = MARKET
 def clean_files(inspected: DataFrame, tz: str = MARKET_ZONE) -> DataFrame:
     """The typed lines of inspected price files; each file decides its own price rule."""
     typed = materialize(read_directions(price_csv.file_lines(inspected)), "file-lines")
-    price = F.when(F.col("has_directions"), F.col("price")).otherwise(parse_decimal(F.col("target")))
+    single_price = parse_decimal(F.col("target"))
+    price = F.when(F.col("has_directions"), F.col("price")).otherwise(single_price)
     priced = with_unified_price(typed, ["file_id"]).withColumn("price", price)
     return read_times(priced, tz).select(*price_csv.FILE_COLUMNS, *PRICE_COLUMNS)
 

@@ -53,7 +53,7 @@ def autocorrelation(
     tz: str = MARKET_ZONE,
     max_lag: int = 168,
 ) -> DataFrame:
-    """Per series and ``lag_hours``: how the observed ``y`` correlates with the one that much earlier.
+    """Per series and ``lag_hours``: how the observed ``y`` correlates with its own past.
 
     Each time block becomes one array, in which the earlier values are looked up by position.
     """

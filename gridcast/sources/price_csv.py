@@ -20,7 +20,7 @@ FILE_COLUMNS = ("file_id", "market_id", "fetched_at")
 
 _LINES_PER_CHUNK = 1_000
 _BYTE_ORDER_MARK = "\ufeff"
-_LANDED_SCHEMA = "payload string, market_id bigint, export string"
+_LANDED_PATH = r"/market_id=(-?\d+)/export=(-?\d+)_(-?\d+)/[^/]*$"
 
 
 def land_files(files: DataFrame, folder: str) -> None:
@@ -36,16 +36,15 @@ def land_files(files: DataFrame, folder: str) -> None:
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a landing folder: ``file_id``, ``market_id``, ``fetched_at`` and ``payload``."""
-    export = F.split("export", "_")
-    return (
-        spark.read.schema(_LANDED_SCHEMA)
-        .text(folder, wholetext=True)
-        .select(
-            export[0].cast("long").alias("file_id"),
-            "market_id",
-            F.timestamp_micros(export[1].cast("long")).alias("fetched_at"),
-            "payload",
-        )
+    market_id, file_id, fetched_at = (
+        F.regexp_extract("_metadata.file_path", _LANDED_PATH, part).cast("long")
+        for part in (1, 2, 3)
+    )
+    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        file_id.alias("file_id"),
+        market_id.alias("market_id"),
+        F.timestamp_micros(fetched_at).alias("fetched_at"),
+        F.col("value").alias("payload"),
     )
 
 

@@ -72,7 +72,8 @@ _RAW_FEEDS = {
 def conform(frame: DataFrame, schema: Mapping[str, str], what: str) -> DataFrame:
     """The declared columns in the declared types. A missing column is an error, not nulls."""
     require_columns(frame, schema, what)
-    return frame.selectExpr(*(f"CAST(`{name}` AS {kind}) `{name}`" for name, kind in schema.items()))
+    casts = (f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in schema.items())
+    return frame.selectExpr(*casts)
 
 
 class InputTables:

@@ -26,7 +26,7 @@ def typed_lines(lines: DataFrame, tz: str) -> DataFrame:
 
 
 def clean_files(files: DataFrame, output: Output, tz: str = MARKET_ZONE) -> StreamJob:
-    """Append arriving files' lines to ``file_prices``, and the rest to ``quarantined_price_files``."""
+    """Append each arriving file to ``file_prices``, or else to ``quarantined_price_files``."""
     inspected = price_csv.inspect_files(files)
     table = output.table("file_prices", prices.FILE_PRICES_SCHEMA)
     quarantine = output.table("quarantined_price_files")
@@ -46,11 +46,12 @@ def latest_prices(lines: DataFrame, output: Output, tz: str = MARKET_ZONE) -> St
 
     Of versions received together, the larger upward and then downward price wins.
     """
+    version = F.struct("received_at", *DIRECTIONS)
     newest = (
         typed_lines(lines, tz)
         .where(F.col("area").isNotNull())
         .groupBy(*_AREA, "interval_start")
-        .agg(F.max(F.struct("received_at", *DIRECTIONS)).alias("line"), F.count("*").alias("n_rows"))
+        .agg(F.max(version).alias("line"), F.count("*").alias("n_rows"))
         .select("*", "line.*")
         .select(*_AREA, "interval_start", *DIRECTIONS, "received_at", "n_rows")
     )

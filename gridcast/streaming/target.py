@@ -96,7 +96,8 @@ def hourly_prices(
     """Keep each market's hourly median price and spread in ``hourly_prices``."""
     hours = HourlyPrices(output)
     running = hours.aggregate(lines, settings.tz)
-    return StreamJob(hours.table, [each_batch(running, output, "hourly_prices", hours.upsert, "update")])
+    sink = each_batch(running, output, "hourly_prices", hours.upsert, "update")
+    return StreamJob(hours.table, [sink])
 
 
 def midnight_features(
@@ -107,8 +108,8 @@ def midnight_features(
     Each step passes on only the rows that it changed, and the next one works only near those.
     """
     hours = HourlyPrices(output)
-    unobserved = hourly_grid(markets, MARKET, settings.tz).withColumns(
-        {"y": F.lit(None).cast("double"), "is_filled": F.lit(False), "n_values": F.lit(0).cast("long")}
+    unobserved = hourly_grid(markets, MARKET, settings.tz).selectExpr(
+        "*", "double(NULL) AS y", "false AS is_filled", "0L AS n_values"
     )
     midnights = unobserved.where(clock.is_local_midnight("ts", settings.tz))
     calendar_only = midnight_price_features(midnights, MARKET, settings.tz)
@@ -122,7 +123,8 @@ def midnight_features(
         changed = hours.upsert(batch, label)
         revised = revisions.revised_target(target.read(), changed, MARKET, settings)
         revised = target.upsert(revised, label)
-        features.upsert(revisions.revised_origins(target.read(), revised, MARKET, settings.tz), label)
+        origins = revisions.revised_origins(target.read(), revised, MARKET, settings.tz)
+        features.upsert(origins, label)
 
     running = hours.aggregate(lines, settings.tz)
     return StreamJob(features, [each_batch(running, output, "midnight_features", write, "update")])

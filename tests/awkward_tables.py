@@ -61,7 +61,7 @@ ADDED_ROWS = {
     "price_files": [
         (701, 72, utc("2024-04-05"), HEADER + "2024-03-31 4:00;;spring;;\n"),
         (702, 72, utc("2024-04-04"), HEADER + "2024-03-31 4:00;;spring;5;6\n\n \n;;;;;;;x"),
-        (703, 72, utc("2024-04-04"), "﻿\r\nonly a second line"),
+        (703, 72, utc("2024-04-04"), "\ufeff\r\nonly a second line"),
         (704, 72, utc("2024-04-04"), "a,b;c"),
     ],
     "dayahead_docs": [
@@ -104,5 +104,6 @@ def _spoiled(row, cells):
 
 
 def _around_clock_changes(rows):
-    days = [midnight(day, n) for day in ("2023-08-30", "2023-10-28", "2024-03-30") for n in range(4)]
+    starts = ("2023-08-30", "2023-10-28", "2024-03-30")
+    days = [midnight(day, n) for day in starts for n in range(4)]
     return [row | {"market_id": 77, "origin": origin} for row, origin in zip(rows, days)]

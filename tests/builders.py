@@ -63,7 +63,9 @@ def xml_document(*periods, head=""):
     return f'<Prices xmlns="urn:example"><TimeSeries>{head}{"".join(periods)}</TimeSeries></Prices>'
 
 
-def dayahead_doc(doc_id, amounts, start="2024-08-31T21:00Z", batch=0, eic="Z1", fetched="2024-09-01"):
+def dayahead_doc(
+    doc_id, amounts, start="2024-08-31T21:00Z", batch=0, eic="Z1", fetched="2024-09-01"
+):
     return doc_id, eic, batch, utc(fetched), xml_document(xml_period(start, amounts))
 
 

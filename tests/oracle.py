@@ -36,7 +36,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             same = pc.equal(left, right)
         same = pc.coalesce(same, pc.and_(left.is_null(), right.is_null()))
         wrong = np.flatnonzero(~same.to_numpy())[:2]
-        assert not len(wrong), (name, actual.take(wrong).to_pylist(), expected.take(wrong).to_pylist())
+        assert not len(wrong), (name, [side.take(wrong).to_pylist() for side in (actual, expected)])
 
 
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:

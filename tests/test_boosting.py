@@ -34,7 +34,7 @@ def boost(values, labels, settings, held_out=None):
 
 
 def brute_force_tree(codes, residual, settings, depth):
-    """The output of the greedy tree for each row, from trying every split on the rows themselves."""
+    """The greedy tree's output for each row, from trying every split on the rows themselves."""
 
     def shrunk(part):
         return np.sign(part.sum()) * max(abs(part.sum()) - settings.l1_penalty, 0)

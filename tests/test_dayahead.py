@@ -48,8 +48,11 @@ def test_prefixes_attributes_and_white_space_do_not_matter(spark):
         GOOD.replace("PT60M", "PT1H"),
         GOOD.replace("<resolution>PT60M</resolution>", ""),
     ]
-    points = document_points(documents(spark, *forms)).groupBy("ts", "step_minutes", "price").count()
-    assert tuples(points) == [(utc("2024-08-31", 21), 60, 10.5, 6), (utc("2024-08-31", 23), 60, -2, 6)]
+    points = document_points(documents(spark, *forms))
+    assert tuples(points.groupBy("ts", "step_minutes", "price").count()) == [
+        (utc("2024-08-31 21:00"), 60, 10.5, len(forms)),
+        (utc("2024-08-31 23:00"), 60, -2, len(forms)),
+    ]
 
 
 def test_points_without_a_usable_position_are_skipped(spark):
@@ -72,7 +75,7 @@ def test_documents_are_sampled_and_not_averaged(spark):
 
 
 def test_the_earliest_chunk_wins_even_without_a_price(spark, areas):
-    rows = [dayahead_doc(1, [9, 9, 9, 9], batch=1), dayahead_doc(2, [1, None, 3]), dayahead_doc(3, [7])]
+    rows = [dayahead_doc(1, [9] * 4, batch=1), dayahead_doc(2, [1, None, 3]), dayahead_doc(3, [7])]
     found = dayahead.area_prices(read_documents(frame(spark, "dayahead_docs", rows)), areas)
     assert column(found.where("area = 'south'"), "da_price_eur") == [1, None, 3, 9]
 

@@ -23,9 +23,8 @@ def run(spark, folder):
 
 @pytest.fixture(scope="module")
 def labels(folder):
-    cells, examples = (
-        run_sql(reference_sql(name), folder).to_pandas() for name in ("target_cells", "holdout_split")
-    )
+    cells = run_sql(reference_sql("target_cells"), folder).to_pandas()
+    examples = run_sql(reference_sql("holdout_split"), folder).to_pandas()
     return cells.merge(examples).rename(columns={"actual": "label"})
 
 
@@ -125,7 +124,8 @@ def test_weekly_retraining(run, held_out, labels):
         first, moment = midnight("2023-09-01", days), midnight("2024-09-01", days)
         known = labels[labels.origin.between(first, moment, inclusive="left")]
         own = rows[rows.trained_at == moment]
-        assert len(own) and (own.n_train == own.horizon.map(known.groupby("horizon").label.count())).all()
+        assert len(own) > 0
+        assert (own.n_train == own.horizon.map(known.groupby("horizon").label.count())).all()
 
 
 def test_learning_curves(run):
@@ -139,7 +139,8 @@ def test_learning_curves(run):
 
 
 def test_forecasts_from_the_raw_feeds(run, folder):
-    wide = run_sql(reference_sql("prepare_daily_dataset"), folder).to_pandas().filter(regex="^(?!fe_)")
+    wide = run_sql(reference_sql("prepare_daily_dataset"), folder).to_pandas()
+    wide = wide.filter(regex="^(?!fe_)")
     long = pd.wide_to_long(wide, "target_", ["market_id", "origin"], "horizon").reset_index()
     long = long.rename(columns={"target_": "label"})
     train = long[long.origin.between(midnight("2023-09-01"), midnight("2024-08-31"))]

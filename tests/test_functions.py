@@ -24,7 +24,7 @@ def check(spark, function, cases, kind="string"):
 
 
 def test_european_decimals(spark):
-    readable = {"1 234,5": 1234.5, "1 234,50": 1234.5, "-12,50": -12.5, "+.5": 0.5, "\t7.": 7}
+    readable = {"1 234,5": 1234.5, "1\u00a0234,50": 1234.5, "-12,50": -12.5, "+.5": 0.5, "\t7.": 7}
     junk = ["", " ", "nan", "1.234,56", "−5", "1d", "0x1p3", "Infinity", "1e999", "١٢", None]
     check(spark, numbers.parse_european_decimal, readable | dict.fromkeys(junk))
 
@@ -34,7 +34,7 @@ def test_plain_decimals_take_no_comma(spark):
 
 
 def test_missing_cells_differ_from_junk(spark):
-    cases = {None: True, "  ": True, "N aN": True, "n/a": False, "3": False}
+    cases = {None: True, "\u00a0 ": True, "N aN": True, "n/a": False, "3": False}
     check(spark, numbers.is_missing_number, cases)
 
 
@@ -80,12 +80,16 @@ def test_a_local_day_is_not_always_24_hours(spark):
 
 
 def test_hours_are_floored_on_the_local_clock(spark):
-    cases = {utc("2024-01-01 10:10"): utc("2024-01-01 09:30"), utc("1969-06-01"): utc("1969-05-31 23:30")}
+    cases = {
+        utc("2024-01-01 10:10"): utc("2024-01-01 09:30"),
+        utc("1969-06-01 00:00"): utc("1969-05-31 23:30"),
+    }
     check(spark, lambda v: clock.floor_hour(v, "Asia/Kolkata"), cases, "timestamp")
 
 
 def test_the_most_frequent_delimiter_wins(spark):
-    cases = {"a,b,c;d": "comma", "a|b": "pipe", "a\tb": "tab", "a,b|c": "semicolon", "": "semicolon"}
+    cases = {"a,b,c;d": "comma", "a|b": "pipe", "a\tb": "tab"}
+    cases |= dict.fromkeys(["a,b|c", ""], "semicolon")
     check(spark, delimited.detect_delimiter, cases)
 
 
@@ -95,7 +99,8 @@ def test_cells_match_the_csv_module(spark, lines):
     def cells(line):
         return F.transform(delimited.split_cells(line, F.lit("pipe")), delimited.cell_text)
 
-    expected = [[cell or None for cell in next(csv.reader([line], delimiter="|"))] for line in lines]
+    records = (next(csv.reader([line], delimiter="|")) for line in lines)
+    expected = [[cell or None for cell in record] for record in records]
     assert applied(spark, cells, lines) == expected
 
 

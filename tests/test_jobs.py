@@ -61,8 +61,11 @@ def test_loading_files_again_doubles_nothing(spark, output):
 
 
 def test_cleaned_prices_are_stored_in_order(spark, output):
-    places = [(2, "a", "1:00"), (1, None, "0:00"), (1, "b", "?"), (1, "b", "2:00"), (1, "a", "3:00")]
-    lines = [price_line(f"2024-09-01 {at}", str(n), None, m, a) for n, (m, a, at) in enumerate(places)]
+    places = [(2, "a", 1), (1, None, 0), (1, "b", "?"), (1, "b", 2), (1, "a", 3)]
+    lines = [
+        price_line(f"2024-09-01 {hour}:00", str(number), None, market, area)
+        for number, (market, area, hour) in enumerate(places)
+    ]
     ingest.load_price_rows(frame(spark, "price_rows", lines), output)
     stored = pd.read_parquet(output.table("prices").versions()[-1].folder)
     assert list(stored.upward) == [4, 3, 2, 1, 0]
@@ -101,8 +104,7 @@ def test_a_late_earlier_chunk_wins_its_overlap(spark, output):
 
 
 def test_a_late_line_flips_the_rule_and_refills_the_far_end_of_a_gap(spark, output):
-    early = [price_line("2024-09-01 0:00", "0", "0"), price_line("2024-09-01 0:00", None, "8")]
-    early += [price_line("2024-09-01 0:00", None, "8")]
+    early = [price_line("2024-09-01 0:00", *cells) for cells in [("0", "0"), ("", "8"), ("", "8")]]
     late = price_line("2024-09-01 20:00", "27", "29", received="2024-10-01")
     markets = frame(spark, "markets", [(1, date(2024, 9, 1), date(2024, 9, 1))])
     ingest.build_target(prices.clean_lines(frame(spark, "price_rows", early)), markets, output)
@@ -130,7 +132,8 @@ def test_the_evaluation_resumes_and_writes_everything(matrices, output):
     stages = ["fold_scores", "models_shared", "holdout_forecasts", "importances_csv", "scores"]
     assert n_writes(output, *stages) == [1] * len(stages)
     assert scores.count() == 8
-    assert_same_rows(scores, score(output.read("holdout_forecasts"), ["strategy", "split", "horizon"]))
+    written = output.read("holdout_forecasts")
+    assert_same_rows(scores, score(written, ["strategy", "split", "horizon"]))
     winners = tuples(output.read("winning_settings"), "strategy", "horizon")
     assert winners == [("per_horizon", 0), ("per_horizon", 5), ("shared", None)]
     (file,) = Path(output.path("importances_csv")).glob("*/*.csv")
@@ -138,6 +141,13 @@ def test_the_evaluation_resumes_and_writes_everything(matrices, output):
     assert importances.idxmax().to_dict() == {"t0": "signal", "t5": "patchy"}
 
 
+def test_a_test_period_without_examples_still_has_its_scores(matrices, output):
+    future = Holdout(date(2024, 12, 1), date(2024, 12, 31))
+    run = forecast.TuningRun(matrices, output, future, Search({}, n_folds=1, base=QUICK), PROBLEM)
+    scores = forecast.evaluate_strategies(run).where("split = 'test'")
+    assert tuples(scores, "n", "mae") == [(0, None)] * 4
+
+
 def test_a_backtest_goes_on_with_the_first_unfinished_retraining(matrices, output):
     def backtest():
         return forecast.backtest_retraining(matrices, output, Holdout(), 20, QUICK, PROBLEM)

@@ -47,13 +47,13 @@ def test_repeats_pass_where_they_are_declared(spark):
 
 def test_merge_rejects_bad_arguments(spark):
     one = inputs(spark, [1])
-    for arguments in ([[], ["k"]], [one, ["k"], "cross"], [one, ["k"], "left", "1"], [one * 2, ["k"]]):
+    for frames, *options in ([[]], [one, "cross"], [one, "left", "1:1"], [one * 2]):
         with pytest.raises(ValueError):
-            merge_many(*arguments)
+            merge_many(frames, ["k"], *options)
 
 
 def test_the_strict_key_report_names_the_first_bad_input(spark):
-    unique = frame(spark, "area string, ts timestamp", [("a", utc("2024-01-01")), (None, None)] )
+    unique = frame(spark, "area string, ts timestamp", [("a", utc("2024-01-01")), (None, None)])
     repeated = unique.union(unique)
     assert key_report([unique], ["area"], strict=True).first().is_unique
     with pytest.raises(MergeError, match="Input 2"):

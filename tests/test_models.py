@@ -85,7 +85,8 @@ def test_rows_in_many_blocks_give_the_same_models_as_in_one(examples):
     for one, many in zip(whole[:3], blocked):
         assert one[:2] == many[:2]
         np.testing.assert_allclose(one[2:4], many[2:4], rtol=1e-9)
-        np.testing.assert_array_equal(*(Booster.from_bytes(r[4]).predict(values) for r in (one, many)))
+        forecasts = (Booster.from_bytes(row[4]).predict(values) for row in (one, many))
+        np.testing.assert_array_equal(*forecasts)
 
 
 def test_no_examples_give_no_models(train, later):
@@ -132,7 +133,8 @@ def test_the_adaptive_search_drops_weak_trials(train):
 
 def test_each_series_is_modelled_as_if_alone(examples):
     newcomer = F.col("market_id") == 3
-    found = forecast_each_series(examples.where(~newcomer | (F.col("split") == "test")), QUICK, PROBLEM)
+    known = examples.where(~newcomer | (F.col("split") == "test"))
+    found = forecast_each_series(known, QUICK, PROBLEM)
     own = examples.where("market_id = 1")
     alone = fit(own.where("split = 'train'"), QUICK, PROBLEM).timeline(own.where("split = 'test'"))
     columns = ["origin", "horizon", "yhat"]

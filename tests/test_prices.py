@@ -38,7 +38,8 @@ def test_a_single_series_needs_no_keys(spark):
     typed = prices.clean_lines(frame(spark, "price_rows", lines).drop("market_id"), keys=[])
     hours = prices.hourly_prices(typed, [])
     window = frame(spark, "start_date date, end_date date", [(date(2024, 9, 1),) * 2])
-    assert column(prices.hourly_target(hours, window, []), "y") == [17.5] + [1234.5] * 4 + [None] * 19
+    target = prices.hourly_target(hours, window, [])
+    assert column(target, "y") == [17.5] + [1234.5] * 4 + [None] * 19
     breaches = prices.spread_breaches(hours, 0.01, [])
     assert tuples(breaches, "spread", "market_breaches", "market_hours") == [(100, 1, 2)]
 
@@ -65,8 +66,10 @@ def test_any_price_columns_are_pooled_whatever_their_case(spark):
 
 
 def test_only_unreadable_lines_are_quarantined(spark):
-    lines = [price_line(HOUR, "nan", ""), price_line(HOUR, "1.234,56", "1"), price_line("?", "1", "1")]
-    assert tuples(prices.unreadable_lines(frame(spark, "price_rows", lines)), "upward", "reason") == [
+    lines = [price_line(HOUR, "nan", ""), price_line(HOUR, "1.234,56", "1")]
+    lines += [price_line("?", "1", "1")]
+    quarantined = prices.unreadable_lines(frame(spark, "price_rows", lines))
+    assert tuples(quarantined, "upward", "reason") == [
         ("1", "unreadable datetime_from, unreadable datetime_to"),
         ("1.234,56", "unreadable upward"),
     ]
@@ -75,7 +78,7 @@ def test_only_unreadable_lines_are_quarantined(spark):
 def test_file_statuses(spark):
     cases = {
         None: "empty",
-        "﻿\r\n" + HEADER: "empty",
+        "\ufeff\r\n" + HEADER: "empty",
         HEADER.replace("area", "Area"): "missing_column",
         HEADER.replace(";area", "; area"): "missing_column",
         HEADER.replace(";Downward", ""): "no_price",
@@ -89,7 +92,8 @@ def test_file_statuses(spark):
 def test_the_layout_of_a_file_does_not_matter(spark):
     layouts = [
         f'{HEADER}\n{HOUR};;" a;""b";1,5;2,5',
-        f'﻿"Downward",area,Upward,datetime_to,datetime_from\r\n"2,5"," a;""b",1.5,"",{HOUR}\r\n',
+        f'\ufeff"Downward",area,Upward,datetime_to,datetime_from\r\n'
+        + f'"2,5"," a;""b",1.5,"",{HOUR}\r\n',
         f'x|Upward|Upward|Downward|area|datetime_from|datetime_to\n\n|1,5|9|2,5| a;"b|{HOUR}\n',
         HEADER.replace(";", "\t") + f'\n{HOUR}\t\t a;"b\t1,5\t2,5\tsurplus',
     ]
@@ -106,7 +110,8 @@ def test_the_last_line_of_a_long_file_can_decide_its_rule(spark, n_lines):
 
 
 def test_landed_files_read_back(spark, tmp_path):
-    original = files(spark, f"﻿{HEADER}\r\n{HOUR};;Pērnõm;1;2", None, "")
+    assert price_csv.read_landed(spark, str(tmp_path)).isEmpty()
+    original = files(spark, f"\ufeff{HEADER}\r\n{HOUR};;Pērnõm;1;2", None, "")
     price_csv.land_files(original, str(tmp_path / "landed"))
     landed = price_csv.read_landed(spark, str(tmp_path / "landed"))
     columns = [*price_csv.FILE_COLUMNS, "has_bom", "status", "lines"]

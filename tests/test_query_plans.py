@@ -53,4 +53,5 @@ def test_the_holdout_dates_reach_both_scans(spark, awkward, plan_of):
 
 def test_unused_columns_are_not_read(spark, awkward, plan_of):
     plan = plan_of(QUERIES["expanding_folds"](spark, awkward))
-    assert set(re.findall(r"ReadSchema: (.*)", plan)) == {"struct<market_id:bigint,origin:timestamp>"}
+    schemas = set(re.findall(r"ReadSchema: (.*)", plan))
+    assert schemas == {"struct<market_id:bigint,origin:timestamp>"}

@@ -35,7 +35,8 @@ def hour(offset):
 
 
 def series(spark, values, start=-5):
-    return frame(spark, "ts timestamp, x double", [(hour(start + n), v) for n, v in enumerate(values)])
+    rows = [(hour(offset), value) for offset, value in enumerate(values, start)]
+    return frame(spark, "ts timestamp, x double", rows)
 
 
 def sorted_pandas(rows, *order):
@@ -56,7 +57,8 @@ def test_grids_follow_clock_changes(spark):
         ],
     )
     expected = [(1, 71), (2, 73), (3, 23), (4, 25), (5, 44_568)]
-    assert tuples(grid.hourly_grid(windows, ["id"], RIGA).distinct().groupBy("id").count()) == expected
+    hours = grid.hourly_grid(windows, ["id"], RIGA)
+    assert tuples(hours.distinct().groupBy("id").count()) == expected
     assert tuples(grid.daily_grid(windows, ["id"], RIGA).groupBy("id").sum("n_hours")) == expected
 
 

@@ -11,7 +11,16 @@ from gridcast.models.settings import BoostSettings
 from gridcast.settings import Preparation
 from gridcast.streaming import forecasts, prices, target, weather
 from gridcast.streaming.runner import arrivals
-from tests.builders import column, dayahead_doc, frame, midnight, price_line, tuples, utc, weather_doc
+from tests.builders import (
+    column,
+    dayahead_doc,
+    frame,
+    midnight,
+    price_line,
+    tuples,
+    utc,
+    weather_doc,
+)
 from tests.stops import stop_before_writing
 
 
@@ -156,7 +165,8 @@ def test_a_resumed_stream_keeps_its_models_and_forecasts_each_origin_once(spark,
     for batch in (rows[2:], rows[:3]):
         features.deliver(*batch)
         found = forecasts.daily_forecasts(features.stream, unused.pop, output).drain()
-    assert tuples(found, "origin", "yhat_t0") == tuples(forecaster.predict(table), "origin", "yhat_t0")
+    at_once = forecaster.predict(table)
+    assert tuples(found, "origin", "yhat_t0") == tuples(at_once, "origin", "yhat_t0")
     assert column(found, "after_training", "origin") == [False, False, True, True]
 
 

@@ -24,7 +24,8 @@ def points(spark, *weights):
 
 def test_statuses(spark):
     good = '{"hourly": {"time": ["x", null], "rain": [{}, []]}}'
-    broken = [None, "", "null", "3", f"[{good}]", good[:-1], good + "x", good + "]", f"{good},{good}"]
+    broken = [None, "", "null", "3", f"[{good}]", good[:-1]]
+    broken += [good + "x", good + "]", f"{good},{good}"]
     cases = dict.fromkeys([*broken, good.replace('"', "'")], "malformed") | {
         "{}": "no_hourly",
         '{"hourly": 3}': "no_hourly",
@@ -43,11 +44,13 @@ def test_statuses(spark):
 
 def test_repeated_times_are_averaged_and_bad_cells_are_missing(spark):
     payload = """{"hourly": {
-        "time": ["2024-09-01T02:00", "2024-09-01T00:00", "2024-09-01T00:00", "2024-09-01T00:30", "?"],
+        "time": ["2024-09-01T02:00", "2024-09-01T00:00", "2024-09-01T00:00",
+                 "2024-09-01T00:30", "?"],
         "temperature_2m": ["bad", 10, "14", 99, 99],
         "windspeed_10m": [5, 3, true, 99, 99]}}"""
     variables = ["temperature_2m", "windspeed_10m", "rain"]
-    hours = weather.point_hours(weather.parse_readings(documents(spark, payload), variables), variables)
+    readings = weather.parse_readings(documents(spark, payload), variables)
+    hours = weather.point_hours(readings, variables)
     values = [row[1:] for row in tuples(hours, "ts", *variables)]
     assert values == [(12, 3, None), (None, None, None), (None, 5, None)]
 
@@ -64,7 +67,11 @@ def test_repeated_times_are_averaged_and_bad_cells_are_missing(spark):
 )
 def test_points_are_combined(spark, weights, unweighted, rescale, expected):
     readings = [(10, 20, 60), (10, None, 60), (None, None, None)]
-    rows = [(p, utc("2024-09-01", h), v) for h, own in enumerate(readings) for p, v in enumerate(own)]
+    rows = [
+        (point, utc("2024-09-01", hour), value)
+        for hour, values in enumerate(readings)
+        for point, value in enumerate(values)
+    ]
     hours = frame(spark, "point_id bigint, ts timestamp, temperature_2m double", rows)
     areas = frame(spark, "market_areas", [("north", 1, None)])
     members = weather.area_members(points(spark, *weights), areas)
@@ -88,7 +95,8 @@ def test_strict_mode_names_the_area_with_bad_weights(spark, weights, reason):
 
 
 def test_negative_weights_pass(spark):
-    assert tuples(weather.check_weights(points(spark, 3, -1), strict=True), "share") == [(-0.5,), (1.5,)]
+    checked = weather.check_weights(points(spark, 3, -1), strict=True)
+    assert tuples(checked, "share") == [(-0.5,), (1.5,)]
 
 
 def test_unknown_variables_and_rejected_documents_fail(spark):
