@@ -105,11 +105,6 @@ def local_midnight(day: Column | str, tz: str) -> Column:
     return F.to_utc_timestamp(F.timestamp_seconds(F.unix_date(day).cast("long") * DAY), tz)
 
 
-def is_local_midnight(instant: Column | str, tz: str) -> Column:
-    """Whether local clocks show 00:00:00 at an instant."""
-    return _local_seconds(instant, tz) % DAY == 0
-
-
 def add_local_days(instant: Column | str, days: Column | int, tz: str) -> Column:
     """The same local clock time some calendar days later; such a day has 23 to 25 hours."""
     shifted = _local_seconds(instant, tz) + F.lit(days).cast("long") * DAY

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from gridcast.errors import MissingColumnError, RejectedInputError
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _REJECTS_IN_MESSAGE = 5
 _CONCURRENT_STEPS = 8
 
@@ -73,11 +75,17 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def partition_count(spark: SparkSession) -> int:
+    """The shuffle partitions, and at least one per core. One machine doesn't need Spark's 200."""
+    is_default = spark.conf.get(SHUFFLE_PARTITIONS, None) is None
+    if is_default and spark.sparkContext.master.startswith("local"):
+        return parallelism(spark)
+    return max(parallelism(spark), int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 def for_heavy_work(frame: DataFrame, *by: str | Column) -> DataFrame:
     """Shuffle into a full set of partitions, which Spark must not merge for being few bytes."""
-    spark = frame.sparkSession
-    count = max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return frame.repartition(count, *by)
+    return frame.repartition(partition_count(frame.sparkSession), *by)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridcast.jobs.output import Output
-from gridcast.operators.frames import parallelism
+from gridcast.operators.frames import SHUFFLE_PARTITIONS, partition_count
 from gridcast.sources.storage import scratch_folder, scratch_scope
 from gridcast.sources.tables import SCHEMAS, InputTables
 from gridcast.sources.versioned import VersionedTable
@@ -34,7 +34,7 @@ class StreamJob:
 
     def start(self, **trigger: object) -> list[StreamingQuery]:
         """Start the queries with a trigger, such as ``processingTime="1 minute"``."""
-        with _state_on_disk(self.table.spark):
+        with _state_defaults(self.table.spark):
             return [(sink.trigger(**trigger) if trigger else sink).start() for sink in self.sinks]
 
     def drain(self) -> DataFrame:
@@ -83,7 +83,7 @@ def replay(tables: InputTables, table: str, n_batches: int = 3) -> DataFrame:
     spark, rows = tables.spark, tables.scan(table)
     arrival = next(name for name, kind in SCHEMAS[table].items() if kind == "timestamp")
     numbered = rows.withColumn("_row", F.col("_metadata.row_index"))
-    stretches = numbered.repartitionByRange(n_batches * parallelism(spark), arrival, "_row")
+    stretches = numbered.repartitionByRange(n_batches * partition_count(spark), arrival, "_row")
     folder = scratch_folder(spark, "replay")
     stretches.drop("_row").write.parquet(folder, "append")
     n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
@@ -91,13 +91,17 @@ def replay(tables: InputTables, table: str, n_batches: int = 3) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State without a watermark outgrows the heap, so use RocksDB unless the user has chosen."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings that a query keeps from its first start, where the session has made no choice.
+
+    State without a watermark outgrows the heap, so it goes to RocksDB.
+    """
+    defaults = {_STATE_STORE_SETTING: _ROCKSDB, SHUFFLE_PARTITIONS: partition_count(spark)}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcast.functions import clock
+from gridcast.features import PRICE_FEATURES, calendar_features
 from gridcast.jobs.output import Output
 from gridcast.operators.frames import concurrently, union_all
-from gridcast.operators.grid import hourly_grid
+from gridcast.operators.grid import daily_grid, hourly_grid
 from gridcast.plans import prices, revisions
-from gridcast.plans.dataset import midnight_price_features
 from gridcast.settings import MARKET, Preparation
 from gridcast.sources.storage import materialize
 from gridcast.sources.versioned import VersionedTable
@@ -111,8 +110,12 @@ def midnight_features(
     unobserved = hourly_grid(markets, MARKET, settings.tz).selectExpr(
         "*", "double(NULL) AS y", "false AS is_filled", "0L AS n_values"
     )
-    midnights = unobserved.where(clock.is_local_midnight("ts", settings.tz))
-    calendar_only = midnight_price_features(midnights, MARKET, settings.tz)
+    calendar_only = (
+        daily_grid(markets, MARKET, settings.tz)
+        .select(*MARKET, "origin")
+        .withColumns(dict.fromkeys(PRICE_FEATURES, F.lit(None).cast("double")))
+        .withColumns(calendar_features("origin", settings.tz))
+    )
     target, features = concurrently(
         output.spark,
         lambda: _started_with(unobserved, output, "target_hourly"),

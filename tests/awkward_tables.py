@@ -29,6 +29,7 @@ ADDED_ROWS = {
         (71, date(2023, 6, 1), date(2024, 10, 27)),
         (72, date(2024, 3, 30), date(2024, 4, 2)),
         (73, date(2024, 5, 2), date(2024, 5, 1)),
+        (74, date(2024, 9, 1), date(2024, 9, 12)),
     ],
     "market_areas": [
         ("sparse", 71, "Z1"),
