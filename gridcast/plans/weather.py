@@ -110,8 +110,15 @@ def rejected_areas(checked_weights: DataFrame) -> DataFrame:
     return rejected.select("area", F.col("status").alias("reason")).distinct()
 
 
-def area_members(points: DataFrame, areas: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:
-    """The points of known areas with usable weights, or none: ``share`` is then null."""
+def area_members(
+    points: DataFrame, areas: DataFrame, keys: Sequence[str] = MARKET, *, weighted: bool = True
+) -> DataFrame:
+    """The points of known areas that are not rejected; ``share`` is null in areas without weights.
+
+    Without ``weighted``, all weights are ignored, and so no area is rejected.
+    """
+    if not weighted:
+        points = points.withColumn("weight", F.lit(None).cast("double"))
     usable = check_weights(points).where(~F.col("status").isin(*REJECTED_WEIGHTS))
     members = usable.join(areas, "area").select("point_id", *keys, "area", "n_points", "share")
     # Written out, so that Spark knows its size and can spare the hourly rows a shuffle.

@@ -37,7 +37,7 @@ def has_sql(name: str) -> bool:
     return (_SQL_FOLDER / f"{name}.sql").is_file()
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """One DuckDB statement over views of the input tables that gives a query's result.
 
     A file may read the results of others that it lists in a line ``-- uses: a, b``.

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridcast import features
 from gridcast.jobs import ingest
@@ -40,8 +39,7 @@ def load_area_weather(spark: SparkSession, folder: str) -> DataFrame:
 def area_weather_median(spark: SparkSession, folder: str) -> DataFrame:
     """Each area's hourly weather as the median of its points, whatever their weights."""
     tables = InputTables(spark, folder)
-    unweighted = tables["weather_points"].withColumn("weight", F.lit(None).cast("double"))
-    members = weather.area_members(unweighted, tables["market_areas"])
+    members = weather.area_members(tables["weather_points"], tables["market_areas"], weighted=False)
     settings = Preparation(unweighted="median")
     return weather.area_weather(feeds.point_hours(tables), members, [], settings)
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 from gridcast.sources.storage import finished_writes
 
 DELETED = "_deleted"
+WRITES_PER_COMPACTION = 200
+
 _WRITE = "write"
 _SNAPSHOT, _APPEND, _UPSERT = "snapshot", "append", "upsert"
 
@@ -32,7 +35,7 @@ class VersionedTable:
     A write counts once Spark has put ``_SUCCESS`` in it. Nothing is changed or removed in place,
     so a stopped write leaves the table as it was, and an upsert costs only its own rows. Appends
     and upserts carry a label and are skipped if it is there already, which makes a replayed batch
-    harmless. A table has one writer at a time.
+    harmless. After many of them the table compacts itself. It has one writer at a time.
 
     Args:
         keys: what an upsert replaces. A key may have several rows, and holds no null.
@@ -59,10 +62,6 @@ class VersionedTable:
             found.append(Version(int(number), kind, label, f"{self.folder}/{name}"))
         return found
 
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return any(version.label == label for version in self.versions())
-
     def ends_with(self, label: str) -> bool:
         """Whether the latest finished write has this label."""
         return any(version.label == label for version in self.versions()[-1:])
@@ -93,11 +92,7 @@ class VersionedTable:
 
     def read(self, *, before: str | None = None) -> DataFrame:
         """The current rows, or those from just before the write with the label ``before``."""
-        live: list[Version] = []
-        for version in self.versions():
-            if version.label == before:
-                break
-            live = [version] if version.kind == _SNAPSHOT else [*live, version]
+        live = _since_snapshot(takewhile(lambda version: version.label != before, self.versions()))
         if not live:
             if self.schema is None:
                 raise FileNotFoundError(f"Nothing has been written to {self.folder}")
@@ -113,9 +108,12 @@ class VersionedTable:
         self.replace(self.read(), "compacted")
 
     def _write_once(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
-        done = [version.folder for version in self.versions() if version.label == label]
-        folder = done[0] if done else self.next_folder(label, kind)
-        if not done:
+        versions = self.versions()
+        folder = next((version.folder for version in versions if version.label == label), None)
+        if folder is None:
+            if len(_since_snapshot(versions)) >= WRITES_PER_COMPACTION:
+                self.compact()
+            folder = self.next_folder(label, kind)
             rows.write.parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
@@ -136,6 +134,13 @@ class VersionedTable:
         return rows.join(newest, [*same_key, is_older], "left_anti")
 
 
+def _since_snapshot(versions: Iterable[Version]) -> list[Version]:
+    live: list[Version] = []
+    for version in versions:
+        live = [version] if version.kind == _SNAPSHOT else [*live, version]
+    return live
+
+
 def changes(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The upsert that turns ``stored`` into ``fresh``: new, altered and deleted rows."""
     values = F.struct(*(name for name in fresh.columns if name not in keys))

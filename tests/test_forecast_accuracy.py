@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from gridcast.queries.catalog import QUERIES, reference_sql
+from gridcast.queries.catalog import QUERIES, expected_sql
 from tests.builders import midnight
 from tests.oracle import run_sql
 
@@ -23,8 +23,8 @@ def run(spark, folder):
 
 @pytest.fixture(scope="module")
 def labels(folder):
-    cells = run_sql(reference_sql("target_cells"), folder).to_pandas()
-    examples = run_sql(reference_sql("holdout_split"), folder).to_pandas()
+    cells = run_sql(expected_sql("target_cells"), folder).to_pandas()
+    examples = run_sql(expected_sql("holdout_split"), folder).to_pandas()
     return cells.merge(examples).rename(columns={"actual": "label"})
 
 
@@ -139,7 +139,7 @@ def test_learning_curves(run):
 
 
 def test_forecasts_from_the_raw_feeds(run, folder):
-    wide = run_sql(reference_sql("prepare_daily_dataset"), folder).to_pandas()
+    wide = run_sql(expected_sql("prepare_daily_dataset"), folder).to_pandas()
     wide = wide.filter(regex="^(?!fe_)")
     long = pd.wide_to_long(wide, "target_", ["market_id", "origin"], "horizon").reset_index()
     long = long.rename(columns={"target_": "label"})

@@ -2,20 +2,20 @@
 
 import pytest
 
-from gridcast.queries.catalog import QUERIES, has_sql, reference_sql
+from gridcast.queries.catalog import QUERIES, expected_sql, has_sql
 from tests.builders import RIGA
 from tests.oracle import assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
 def test_query_equals_its_sql(spark, awkward, name):
-    expected = run_sql(reference_sql(name), awkward)
+    expected = run_sql(expected_sql(name), awkward)
     assert len(expected) > 0
     assert_same_rows(QUERIES[name](spark, awkward), expected)
 
 
 def test_pooled_median_is_central(spark, awkward):
-    pooled = run_sql(reference_sql("pooled_prices"), awkward).to_pandas()
+    pooled = run_sql(expected_sql("pooled_prices"), awkward).to_pandas()
     groups = {hour: values.to_numpy() for hour, values in pooled.groupby("ts").value}
     rows = QUERIES["approx_pooled_hourly_median"](spark, awkward).toArrow().to_pylist()
     assert len(rows) == len(groups)
@@ -26,7 +26,7 @@ def test_pooled_median_is_central(spark, awkward):
 
 
 def test_quantiles_are_values_of_the_right_rank(spark, awkward):
-    lines = run_sql(reference_sql("clean_prices"), awkward).to_pandas().dropna(subset="ts")
+    lines = run_sql(expected_sql("clean_prices"), awkward).to_pandas().dropna(subset="ts")
     lines["month"] = [day.replace(day=1) for day in lines.ts.dt.tz_convert(RIGA).dt.date]
     long = lines.melt(["market_id", "month"], ["upward", "downward"]).dropna()
     groups = long.groupby(["market_id", "month", "variable"]).value

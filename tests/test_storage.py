@@ -6,7 +6,7 @@ import pytest
 
 from gridcast.errors import MissingColumnError
 from gridcast.operators.frames import concurrently
-from gridcast.sources import storage
+from gridcast.sources import storage, versioned
 from gridcast.sources.matrix_csv import read_matrix, write_matrix
 from gridcast.sources.tables import InputTables
 from gridcast.sources.versioned import VersionedTable, changes
@@ -34,6 +34,14 @@ def test_upserts_replace_and_delete_whole_keys(spark, table):
     assert len({Path(name).parent for name in table.read().inputFiles()}) == 1
 
 
+def test_a_table_with_many_writes_compacts_itself(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "WRITES_PER_COMPACTION", 2)
+    for label in "abca":
+        table.upsert(frame(spark, SCHEMA, [(1, label)]), label)
+    assert [version.label for version in table.versions()] == ["a", "b", "compacted", "c"]
+    assert (tuples(table.read(before="c")), tuples(table.read())) == ([(1, "b")], [(1, "c")])
+
+
 def test_a_label_is_written_once(spark, table):
     for value in "ab":
         assert tuples(table.append(frame(spark, SCHEMA, [(1, value)]), "batch-0")) == [(1, "a")]

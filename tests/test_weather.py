@@ -4,7 +4,7 @@ import pytest
 
 from gridcast.errors import RejectedInputError
 from gridcast.plans import weather
-from gridcast.queries.catalog import QUERIES, reference_sql
+from gridcast.queries.catalog import QUERIES, expected_sql
 from gridcast.settings import MARKET, Preparation
 from gridcast.sources.weather_json import read_documents
 from tests.builders import column, frame, tuples, utc
@@ -82,7 +82,7 @@ def test_points_are_combined(spark, weights, unweighted, rescale, expected):
 
 def test_large_areas_get_the_same_medians_another_way(spark, awkward, monkeypatch):
     monkeypatch.setattr(weather, "LARGEST_IN_MEMORY_MEDIAN", 2)
-    expected = run_sql(reference_sql("area_weather_median"), awkward)
+    expected = run_sql(expected_sql("area_weather_median"), awkward)
     assert_same_rows(QUERIES["area_weather_median"](spark, awkward), expected)
 
 
