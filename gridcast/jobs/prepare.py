@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridcast import features
 from gridcast.jobs import ingest
 from gridcast.jobs.output import Output, run_label
-from gridcast.operators.frames import concurrently
+from gridcast.operators.frames import concurrently, sort_series
 from gridcast.operators.splits import with_history_window, with_split
 from gridcast.plans import dataset, feeds, prices
 from gridcast.plans.examples import pair_examples
@@ -108,7 +108,8 @@ def export_matrices(matrices: Matrices, output: Output, tz: str) -> tuple[str, s
     """Write both matrices as CSV, and return their folders."""
 
     def export(name: str, matrix: DataFrame) -> str:
-        return output.export(name, matrices.run, lambda folder: write_matrix(matrix, folder, tz))
+        ordered = sort_series(matrix, *MARKET, "origin")
+        return output.export(name, matrices.run, lambda folder: write_matrix(ordered, folder, tz))
 
     return export("features_csv", matrices.features), export("targets_csv", matrices.targets)
 

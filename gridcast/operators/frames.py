@@ -65,6 +65,21 @@ def same_series(keys: Sequence[str]) -> list[str] | None:
     return list(keys) or None
 
 
+def for_joining(summary: DataFrame) -> DataFrame:
+    """Prepare an aggregate for being joined back, on its own keys, to rows that may be skewed.
+
+    Spark would run the join inside the aggregate's partitions, where it cannot split a hot key.
+    After one more small shuffle it can, and it also learns whether a broadcast would do.
+    """
+    return summary.hint("rebalance")
+
+
+def sort_series(frame: DataFrame, *by: str) -> DataFrame:
+    """Order a frame for output, with nulls last. Rows that tie may be split over many files."""
+    numbered = frame.withColumn("_source", F.spark_partition_id())
+    return numbered.orderBy(*map(F.asc_nulls_last, by), "_source").drop("_source")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Append frames by column name, keeping repeats; columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

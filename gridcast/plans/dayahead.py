@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.functions import clock
-from gridcast.operators.frames import fail_on_rejects, require_columns
+from gridcast.operators.frames import fail_on_rejects, for_joining, require_columns
 from gridcast.operators.gaps import Fill, filled_flag, regularize
 from gridcast.operators.grid import hourly_grid
 from gridcast.settings import MARKET, Preparation
@@ -32,7 +32,7 @@ def check_documents(documents: DataFrame, areas: DataFrame, *, strict: bool = Fa
         rejects = summary.where(F.col("status") != "ok").select("doc_id", "status")
         fail_on_rejects(rejects, "day-ahead documents")
     zones = areas.select("eic", F.lit(True).alias("known_zone")).distinct()
-    return summary.join(zones, "eic", "left").fillna(False, ["known_zone"])
+    return summary.join(for_joining(zones), "eic", "left").fillna(False, ["known_zone"])
 
 
 def rejected_documents(documents: DataFrame, areas: DataFrame) -> DataFrame:

@@ -57,13 +57,14 @@ def fill_leakage(
     """
     day = clock.local_date("ts", tz)
     nearby = F.sequence(F.lit(-(_TARGET_HOURS // 24)), F.lit(_HISTORY_HOURS // 24 + 1))
-    age = clock.hours_between("ts", "origin")
+    age = F.col("age")
     is_past = age.between(1, _HISTORY_HOURS)
     leaks = is_past & (F.col("hours_to_next") >= age)
     counts = (
         target.where("is_filled")
         .withColumn("days", F.explode(nearby))
         .withColumn("origin", clock.local_midnight(F.date_add(day, F.col("days")), tz))
+        .withColumn("age", clock.hours_between("ts", "origin"))
         .groupBy(*keys, "origin")
         .agg(
             F.count_if(leaks).cast("int").alias("n_leaking"),

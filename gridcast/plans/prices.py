@@ -16,7 +16,7 @@ from gridcast.functions.numbers import (
     parse_european_decimal,
     with_decimal_point,
 )
-from gridcast.operators.frames import evaluate_once, require_columns, same_series
+from gridcast.operators.frames import evaluate_once, for_joining, require_columns, same_series
 from gridcast.operators.gaps import Fill, filled_flag, hours_to_next, regularize
 from gridcast.operators.grid import hourly_grid
 from gridcast.operators.medians import exact_median
@@ -171,7 +171,7 @@ def spread_breaches(hours: DataFrame, tolerance: float, keys: Sequence[str] = MA
         F.count_if(is_breach).alias("market_breaches"),
         F.count_if(F.col("n_values") > 0).alias("market_hours"),
     )
-    return measured.where(is_breach).join(totals, same_series(keys))
+    return measured.where(is_breach).join(for_joining(totals), same_series(keys))
 
 
 def fill_rules(settings: Preparation) -> dict[str, Fill]:

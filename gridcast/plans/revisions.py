@@ -15,6 +15,7 @@ from gridcast.operators.grid import overall_span, time_spans, within_spans
 from gridcast.plans import prices
 from gridcast.plans.dataset import midnight_price_features
 from gridcast.settings import MARKET, Preparation
+from gridcast.sources.storage import materialize
 
 TARGET_COLUMNS = ("ts", "y", "is_filled", "n_values")
 
@@ -33,6 +34,7 @@ def stale_hours(lines: DataFrame, is_new: Column, keys: Sequence[str] = MARKET)
         .agg(F.bool_and(is_new).alias("is_first_difference"))
         .where("is_first_difference")
     )
+    flipped = materialize(flipped, "flipped-rules")
     repriced = lines.where(~F.col("price").eqNullSafe(F.col("upward")))
     touched = [lines.where(is_new), repriced.join(flipped, same_series(keys), "left_semi")]
     return union_all(rows.select(*keys, "ts") for rows in touched).dropna().distinct()

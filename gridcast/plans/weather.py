@@ -14,6 +14,7 @@ from gridcast.operators.frames import (
     evaluate_once,
     fail_on_rejects,
     for_heavy_work,
+    for_joining,
     require_columns,
     stack,
 )
@@ -96,7 +97,7 @@ def check_weights(points: DataFrame, *, strict: bool = False) -> DataFrame:
         .otherwise("ok")
     )
     share = F.when(F.col("status") == "ok", F.col("weight") / F.col("total"))
-    checked = weighted.join(totals.withColumn("status", status), "area").select(
+    checked = weighted.join(for_joining(totals.withColumn("status", status)), "area").select(
         "point_id", "area", "n_points", "n_weights", "status", share.alias("share")
     )
     if strict:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable, Sequence
 from itertools import takewhile
@@ -68,6 +69,8 @@ class VersionedTable:
 
     def next_folder(self, label: str, kind: str = _SNAPSHOT) -> str:
         """Where the next write goes. Each attempt has a folder of its own."""
+        if not re.fullmatch(r"[\w.-]+", label):
+            raise ValueError(f"A label becomes part of a folder name, so it cannot be {label!r}")
         number = max((version.number for version in self.versions()), default=0) + 1
         return f"{self.folder}/{_WRITE}={number:09d}-{kind}-{uuid.uuid4().hex[:8]}-{label}"
 
@@ -127,11 +130,10 @@ class VersionedTable:
     def _without_replaced(self, rows: DataFrame, upserted: DataFrame) -> DataFrame:
         if not self.keys:
             raise ValueError(f"Reading {self.folder} needs its keys, since it has upserts")
-        rows = rows.alias("row")
-        newest = upserted.groupBy(*self.keys).agg(F.max(_WRITE).alias(_WRITE)).alias("newest")
-        same_key = [F.col(f"row.{key}") == F.col(f"newest.{key}") for key in self.keys]
-        is_older = F.col(f"row.{_WRITE}") < F.col(f"newest.{_WRITE}")
-        return rows.join(newest, [*same_key, is_older], "left_anti")
+        later = upserted.select(*self.keys, _WRITE).distinct().alias("later")
+        same_key = [F.col(f"row.{key}") == F.col(f"later.{key}") for key in self.keys]
+        is_older = F.col(f"row.{_WRITE}") < F.col(f"later.{_WRITE}")
+        return rows.alias("row").join(later, [*same_key, is_older], "left_anti")
 
 
 def _since_snapshot(versions: Iterable[Version]) -> list[Version]:

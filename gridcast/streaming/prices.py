@@ -13,6 +13,7 @@ from gridcast.plans import dayahead, prices
 from gridcast.plans.prices import DIRECTIONS
 from gridcast.settings import MARKET, MARKET_ZONE
 from gridcast.sources import dayahead_xml, price_csv
+from gridcast.sources.storage import materialize
 from gridcast.sources.versioned import DELETED, changes
 from gridcast.streaming.runner import StreamJob, each_batch
 
@@ -71,8 +72,8 @@ def price_outages(
     table = output.table("price_outages", _between(runs.read()).schema)
 
     def write(batch: DataFrame, label: str) -> None:
-        new = hour_runs(batch.distinct(), _AREA, bridge=tolerated_hours)
-        known = runs.read().join(batch.select(*_AREA).distinct(), _AREA, "left_semi")
+        new = materialize(hour_runs(batch.distinct(), _AREA, bridge=tolerated_hours), "new-runs")
+        known = runs.read().join(new, _AREA, "left_semi")
         merged = merge_runs(known.unionByName(new), _AREA, bridge=tolerated_hours)
         merged = runs.upsert(merged, label)
         stored = table.read().join(merged, _AREA, "left_semi")
