@@ -40,7 +40,7 @@ def _prepare(options: argparse.Namespace, tables: InputTables, output: Output) -
     history = (_holdout(options), options.history_years) if options.history_years else None
     matrices = prepare.prepare_matrices(tables, output, _preparation(options), history)
     if options.csv:
-        prepare.export_matrices(matrices, output, options.tz)
+        print(*prepare.export_matrices(matrices, output, options.tz), sep="\n")
     return matrices.targets
 
 

@@ -17,7 +17,7 @@ from gridcast.plans.examples import pair_examples
 from gridcast.settings import MARKET, Holdout, Preparation
 from gridcast.sources.matrix_csv import read_matrix, write_matrix
 from gridcast.sources.storage import content_stamp, materialize
-from gridcast.sources.tables import SCHEMAS, InputTables
+from gridcast.sources.tables import InputTables
 
 RAW_TABLES = (
     "markets",
@@ -55,8 +55,8 @@ class Matrices:
     def from_csv(cls, spark: SparkSession, features_csv: str, targets_csv: str) -> Matrices:
         """Matrices from CSV files or folders, such as :func:`export_matrices` writes."""
         return cls(
-            read_matrix(spark, features_csv, SCHEMAS["daily_features"]),
-            read_matrix(spark, targets_csv, SCHEMAS["daily_targets"]),
+            read_matrix(spark, features_csv),
+            read_matrix(spark, targets_csv),
             run_label(content_stamp(spark, features_csv), content_stamp(spark, targets_csv)),
         )
 
@@ -78,8 +78,8 @@ def prepare_matrices(
 ) -> Matrices:
     """Write ``daily_features`` and ``daily_targets``: one row per market and local midnight.
 
-    The cleaned day-ahead and weather tables and all quarantines are written on the way. If the
-    output has matrices from the same inputs and settings, nothing is computed.
+    The day-ahead and weather tables, ``spread_breaches`` and all quarantines are written on the
+    way. If the output has matrices from the same inputs and settings, nothing is computed.
 
     Args:
         history: a test period and a number of years before it, to prepare in place of the dates
@@ -115,10 +115,16 @@ def export_matrices(matrices: Matrices, output: Output, tz: str) -> tuple[str, s
 
 
 def _load_feeds(tables: InputTables, output: Output, settings: Preparation) -> dataset.Feeds:
+    def hourly_prices() -> DataFrame:
+        hours = materialize(feeds.hourly_prices(tables, settings), "hourly-prices")
+        breaches = prices.spread_breaches(hours, settings.spread_tolerance)
+        output.table("spread_breaches").replace(breaches)
+        return hours
+
     unreadable = prices.unreadable_lines(tables["price_rows"])
     *cleaned, _ = concurrently(
         output.spark,
-        lambda: feeds.price_lines(tables, settings),
+        hourly_prices,
         lambda: ingest.load_dayahead(tables["dayahead_docs"], tables["market_areas"], output),
         lambda: ingest.load_weather(tables, output, settings),
         lambda: output.table("quarantined_price_rows").replace(unreadable),

@@ -60,6 +60,11 @@ def stack(
     return frame.select(*kept, F.inline(F.array(*structs)))
 
 
+def lookup(values: Mapping[Any, Any], key: Column) -> Column:
+    """The value that a small Python mapping has for each row's key."""
+    return F.create_map(*(F.lit(part) for entry in values.items() for part in entry))[key]
+
+
 def same_series(keys: Sequence[str]) -> list[str] | None:
     """What joins rows to the one row that sums up their series; a single series needs nothing."""
     return list(keys) or None

@@ -28,7 +28,7 @@ WIND_SUN_FEATURES = {
 
 @dataclass(frozen=True)
 class Feeds:
-    """The cleaned feeds that are at hand, still by area: price lines, day-ahead and weather."""
+    """The feeds that are at hand: hourly price medians, and day-ahead and weather by area."""
 
     prices: DataFrame | None = None
     dayahead: DataFrame | None = None
@@ -38,7 +38,7 @@ class Feeds:
         """Each feed reduced to one row per series and time."""
         reduced = {}
         if self.prices is not None:
-            reduced["price"] = prices.hourly_prices(self.prices, keys).select(*keys, "ts", "y")
+            reduced["price"] = self.prices.select(*keys, "ts", "y")
         if self.dayahead is not None:
             reduced["dayahead"] = dayahead.mean_over_areas(self.dayahead, keys).drop("n_areas")
         if self.weather is not None:

@@ -24,9 +24,14 @@ def timed_lines(tables: InputTables, settings: Preparation = Preparation()) -> D
     return prices.read_times(tables["price_rows"], settings.tz)
 
 
+def hourly_prices(tables: InputTables, settings: Preparation = Preparation()) -> DataFrame:
+    """The median and the range of every market's prices, for the hours that have any."""
+    return prices.hourly_prices(price_lines(tables, settings))
+
+
 def target(tables: InputTables, settings: Preparation = Preparation()) -> DataFrame:
     """The dense hourly target of every market."""
-    hours = prices.hourly_prices(price_lines(tables, settings))
+    hours = hourly_prices(tables, settings)
     return prices.hourly_target(hours, tables["markets"], MARKET, settings)
 
 
@@ -68,7 +73,7 @@ def load(
 ) -> Feeds:
     """All three feeds, or the named ones."""
     loaders = {
-        "prices": lambda: price_lines(tables, settings),
+        "prices": lambda: hourly_prices(tables, settings),
         "dayahead": lambda: dayahead_prices(tables),
         "weather": lambda: area_weather(tables, settings),
     }

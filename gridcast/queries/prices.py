@@ -86,8 +86,7 @@ def point_in_time_prices(spark: SparkSession, folder: str) -> DataFrame:
 def price_autocorrelation(spark: SparkSession, folder: str) -> DataFrame:
     """How each market's price correlates with every hour of its past week."""
     tables = InputTables(spark, folder)
-    hours = prices.hourly_prices(feeds.price_lines(tables))
-    return profiles.autocorrelation(hours, tables["markets"])
+    return profiles.autocorrelation(feeds.hourly_prices(tables), tables["markets"])
 
 
 def approx_pooled_hourly_median(spark: SparkSession, folder: str) -> DataFrame:

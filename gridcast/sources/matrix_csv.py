@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.sources.tables import conform
+from gridcast.sources.tables import SCHEMAS, conform
 
 # Local time with its offset, such as 2024-09-01 00:00:00+03:00.
 ORIGIN_FORMAT = "yyyy-MM-dd HH:mm:ssXXX"
@@ -22,8 +22,8 @@ def write_matrix(matrix: DataFrame, folder: str, tz: str) -> None:
     writer.csv(folder, header=True, timestampFormat=ORIGIN_FORMAT)
 
 
-def read_matrix(spark: SparkSession, location: str, schema: Mapping[str, str]) -> DataFrame:
-    """Read the columns of ``schema`` by name.
+def read_matrix(spark: SparkSession, location: str) -> DataFrame:
+    """Read a matrix with whatever features or targets it has.
 
     A file as pandas writes it for a single series is understood too: a first column without a
     name is the ``origin``, and without a ``market_id`` all rows belong to market 0.
@@ -31,6 +31,8 @@ def read_matrix(spark: SparkSession, location: str, schema: Mapping[str, str]) -
     text = spark.read.csv(location, header=True).withColumnRenamed(_UNNAMED_FIRST_COLUMN, "origin")
     if "market_id" not in text.columns:
         text = text.withColumn("market_id", F.lit(0))
+    names = ["market_id", "origin", *text.columns]
+    schema = {name: SCHEMAS["daily_features"].get(name, "double") for name in names}
     return conform(text, schema, f"the matrix at {location}")
 
 

@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -95,17 +95,21 @@ class VersionedTable:
 
     def read(self, *, before: str | None = None) -> DataFrame:
         """The current rows, or those from just before the write with the label ``before``."""
-        live = _since_snapshot(takewhile(lambda version: version.label != before, self.versions()))
-        if not live:
-            if self.schema is None:
-                raise FileNotFoundError(f"Nothing has been written to {self.folder}")
-            return self.spark.createDataFrame([], self.schema).limit(0)
+        live = self._live(before)
         rows = self._scan(live)
         upserts = [version for version in live[1:] if version.kind == _UPSERT]
         if upserts:
             rows = self._without_replaced(rows, self._scan(upserts))
         return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED, _WRITE)
 
+    def summarize(self, *aggregates: Column, before: str | None = None) -> DataFrame:
+        """:meth:`read`, aggregated by key. Rows are reduced first, so a huge key costs nothing."""
+        summary = F.struct(*aggregates, F.bool_or(DELETED).alias(DELETED)).alias("summary")
+        per_write = self._scan(self._live(before)).groupBy(*self.keys, _WRITE).agg(summary)
+        newest = per_write.groupBy(*self.keys).agg(F.max_by("summary", _WRITE).alias("summary"))
+        current = newest.select(*self.keys, "summary.*")
+        return current.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
+
     def compact(self) -> None:
         """Store the current rows as one write, after which readers skip all earlier ones."""
         self.replace(self.read(), "compacted")
@@ -120,9 +124,16 @@ class VersionedTable:
             rows.write.parquet(folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def _live(self, before: str | None) -> list[Version]:
+        return _since_snapshot(takewhile(lambda version: version.label != before, self.versions()))
+
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
+        if not versions and self.schema is None:
+            raise FileNotFoundError(f"Nothing has been written to {self.folder}")
         schema = self.schema or self.spark.read.parquet(versions[0].folder).drop(DELETED).schema
         stored = StructType([*schema]).add(DELETED, "boolean").add(_WRITE, "string")
+        if not versions:
+            return self.spark.createDataFrame([], stored).limit(0)
         folders = (version.folder for version in versions)
         rows = self.spark.read.schema(stored).option("basePath", self.folder).parquet(*folders)
         return rows.withColumn(_WRITE, F.substring_index(_WRITE, "-", 1).cast("long"))

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridcast.errors import MissingColumnError
 from gridcast.operators.frames import concurrently
@@ -29,6 +30,7 @@ def test_upserts_replace_and_delete_whole_keys(spark, table):
     current = [(1, "x"), (3, "d"), (4, "y"), (4, "y")]
     assert tuples(table.read()) == current
     assert tuples(table.read(before="one")) == first
+    assert tuples(table.summarize(F.count("*").alias("n"))) == [(1, 1), (3, 1), (4, 2)]
     table.compact()
     assert tuples(table.read()) == current
     assert len({Path(name).parent for name in table.read().inputFiles()}) == 1
@@ -89,11 +91,10 @@ def test_matrices_are_written_in_local_time_with_the_origin_first(spark, tmp_pat
         "2024-03-31 00:00:00+02:00,7,0.30000000000000004",
         "2024-04-01 00:00:00+03:00,7,",
     ]
-    assert tuples(read_matrix(spark, str(tmp_path / "y"), dict(matrix.dtypes))) == rows
+    assert tuples(read_matrix(spark, str(tmp_path / "y"))) == rows
 
 
 def test_a_single_series_matrix_from_pandas_is_read(spark, tmp_path):
     (tmp_path / "y.csv").write_text(",target_1,target_0\n2024-09-01 00:00:00+03:00,,5.5\n")
-    schema = {"market_id": "bigint", "origin": "timestamp", "target_0": "double"}
-    found = tuples(read_matrix(spark, str(tmp_path / "y.csv"), schema))
+    found = tuples(read_matrix(spark, str(tmp_path / "y.csv")), "market_id", "origin", "target_0")
     assert found == [(0, midnight("2024-09-01"), 5.5)]
