@@ -30,12 +30,14 @@ class Start(NamedTuple):
 
     @classmethod
     def from_moments(cls, edges: np.ndarray, mean: np.ndarray, deviation: np.ndarray) -> Start:
+        """Start from each label's mean, in units that are a power of two."""
         scale = np.exp2(np.ceil(np.log2(np.where(deviation > 0, deviation, _RESOLUTION))))
         unit = scale * _RESOLUTION
         return cls(edges, np.rint(np.nan_to_num(mean) / unit) * unit, unit)
 
     @classmethod
     def from_rows(cls, values: np.ndarray, labels: np.ndarray) -> Start:
+        """The start of a fit on just these rows. A feature without values gets NaN edges."""
         ordered = np.sort(np.vstack([values, np.full(values.shape[1], np.nan)]), axis=0)
         ranks = np.ceil(np.outer(EDGE_QUANTILES, (~np.isnan(values)).sum(axis=0))).astype(int) - 1
         mantissa, exponent = np.frexp(np.take_along_axis(ordered, ranks, axis=0).T)
@@ -169,8 +171,14 @@ class Growth:
             self._siblings, self._parent_sums = left_child + ~right_is_smaller, sums.take(made, -1)
 
     def _best_cuts(self, sums: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's best feature and cut, with any missing values tried on either side."""
-        columns = sums.reshape(2, BINS + 1, -1).astype(np.float32)
+        """Each node's best feature and cut, with any missing values tried on either side.
+
+        There is a column of running sums per feature and node, which starts with the missing
+        values. Where there are any, a second column without them stands for sending them right.
+        """
+        # Single precision is faster, and will do as long as it holds the row counts exactly.
+        precision = np.float32 if sums[1, :, 0].sum(axis=0).max() < 2**24 else np.float64
+        columns = sums.reshape(2, BINS + 1, -1).astype(precision)
         n_columns, twice = columns.shape[2], np.flatnonzero(columns[1, MISSING])
         left = np.concatenate([columns, columns.take(twice, axis=2)], axis=2)
         owner = nodes[np.concatenate([np.arange(n_columns), twice]) % len(nodes)]
@@ -221,38 +229,37 @@ class Fitted(NamedTuple):
 
 @dataclass
 class Progress:
-    """The trees and the :meth:`Block.errors` of the rounds that some labels have behind them."""
+    """The trees that some labels have so far, and their :meth:`Block.errors` after each."""
 
     settings: BoostSettings
     start: Start
-    rounds: list[Trees] = field(default_factory=list)
+    trees: list[Trees] = field(default_factory=list)
     errors: list[np.ndarray] = field(default_factory=list)
 
     @property
     def is_finished(self) -> bool:
         all_stalled = all(map(self._stalled_after, range(len(self.start.base))))
-        return all_stalled or len(self.rounds) == self.settings.n_trees
-
-    @property
-    def pending(self) -> list[Trees]:
-        """The latest rounds, which the blocks' residuals and errors don't include yet."""
-        return self.rounds[len(self.errors) :]
+        return all_stalled or len(self.trees) == self.settings.n_trees
 
     def next_growth(self) -> Growth:
-        return Growth(self.settings, self.start, len(self.rounds))
+        return Growth(self.settings, self.start, len(self.trees))
+
+    def add(self, trees: Trees, errors: np.ndarray) -> None:
+        """Record one more tree per label, and the errors of all blocks after it."""
+        self.trees.append(trees)
+        self.errors.append(errors.reshape(-1, len(self.start.base)))
 
     def finish_on(self, block: Block) -> list[Fitted]:
-        """Run all rounds on rows that form a single block."""
+        """Grow all remaining trees on rows that form a single block."""
         while not self.is_finished:
             growth = self.next_growth()
-            gradient = block.gradient(self.settings, self.start.unit, len(self.rounds))
+            gradient = block.gradient(self.settings, self.start.unit, len(self.trees))
             nodes = growth.trees.descend(block.codes, 0)
             while not growth.is_finished:
                 growth.split(block.histogram(growth.frontier, nodes, gradient))
                 nodes = growth.trees.descend(block.codes, 1, nodes)
             block.residual -= growth.trees.value.take(nodes)
-            self.rounds.append(growth.trees)
-            self.errors.append(block.errors())
+            self.add(growth.trees, block.errors())
         return self.results()
 
     def results(self) -> list[Fitted]:
@@ -265,8 +272,8 @@ class Progress:
             return Fitted(0, [], [], None)
         valid_mae = (errors[:, 3] / n_valid).tolist() if n_valid else []
         kept = 1 + np.argmin(valid_mae) if self.settings.patience and n_valid else len(errors)
-        arrays = zip(*(vars(trees).values() for trees in self.rounds[:kept]))
-        trees = Trees(*(np.stack([array[label] for array in rounds]) for rounds in arrays))
+        arrays = zip(*(vars(trees).values() for trees in self.trees[:kept]))
+        trees = Trees(*(np.stack([array[label] for array in alike]) for alike in arrays))
         booster = Booster(self.start.edges, self.start.base[label], trees)
         return Fitted(int(n_fit), (errors[:, 1] / n_fit).tolist(), valid_mae, booster)
 

@@ -7,7 +7,7 @@ of at most ``block_rows`` examples, binned once, by a bundle of models with equa
 * With several blocks, all models grow in step. One job per tree level has every tile emit its
   histograms and a ``groupBy`` add them up, so the number of jobs doesn't depend on the number of
   models, and the size of what comes back doesn't depend on the number of rows.
-* With one block there is nothing to add up, and each tile runs all its rounds within one job.
+* With one block there is nothing to add up, and each tile grows all its trees within one job.
 
 The examples are counted to choose between the two, and both grow the same trees.
 """
@@ -36,7 +36,6 @@ from gridcast.sources.storage import ScratchTable
 BLOCK_ROWS = 250_000
 
 _LARGEST_BUNDLE = 12
-_TREES_PER_CHECKPOINT = 10
 
 _TILE = pa.schema({"bundle": pa.int32(), "block": pa.binary(), "errors": pa.list_(pa.float64())})
 _CELLS = pa.schema(
@@ -210,20 +209,15 @@ def _train_within_tiles(rows: DataFrame, bundles: Sequence[_Bundle]) -> DataFram
 
 
 def _train_across_tiles(tiles: DataFrame, bundles: Sequence[_Bundle], start: Start) -> DataFrame:
-    """Grow all bundles in step.
-
-    Residuals are stored with the tiles, in shared scratch tables, and brought up to date every
-    few trees. In between, tasks apply the ``pending`` trees themselves.
-    """
+    """Grow all bundles in step. After each tree, the tiles are stored with their new residuals."""
     progress = [Progress(bundle.settings, start.of_labels(bundle.labels)) for bundle in bundles]
     stored = _store_tiles(tiles.select("bundle", "block"))
     while running := {n: run for n, run in enumerate(progress) if not run.is_finished}:
-        for _ in range(_TREES_PER_CHECKPOINT):
-            _grow_round(stored.rows, {n: run for n, run in running.items() if not run.is_finished})
-        updated = _store_tiles(_apply_pending(stored.rows, running))
-        stored.release()
-        stored = updated
-        _record_errors(stored.rows, running)
+        grown = _grow_trees(stored.rows, running)
+        previous, stored = stored, _store_tiles(_apply_trees(stored.rows, grown))
+        previous.release()
+        for number, errors in _summed_errors(stored.rows).items():
+            running[number].add(grown[number], errors)
     stored.release()
     fitted = [_fitted_rows(bundle.models, run.results()) for bundle, run in zip(bundles, progress)]
     return tiles.sparkSession.createDataFrame(pa.Table.from_batches(fitted))
@@ -234,27 +228,23 @@ def _store_tiles(tiles: DataFrame) -> ScratchTable:
     return ScratchTable(tiles, "tiles", maxRecordsPerFile=1)
 
 
-def _grow_round(tiles: DataFrame, running: Mapping[int, Progress]) -> None:
+def _grow_trees(tiles: DataFrame, running: Mapping[int, Progress]) -> dict[int, Trees]:
     growths = {number: run.next_growth() for number, run in running.items()}
     while frontiers := {n: own.frontier for n, own in growths.items() if not own.is_finished}:
         for number, sums in _summed_histograms(tiles, running, frontiers).items():
             growths[number].split(sums)
-    for number, growth in growths.items():
-        running[number].rounds.append(growth.trees)
+    return {number: growth.trees for number, growth in growths.items()}
 
 
 def _summed_histograms(
     tiles: DataFrame, running: Mapping[int, Progress], frontiers: Mapping[int, Frontier]
 ) -> dict[int, np.ndarray]:
-    pending = {number: running[number].pending for number in frontiers}
-    draws = {n: (run.settings, run.start.unit, len(run.rounds)) for n, run in running.items()}
+    draws = {n: (run.settings, run.start.unit, len(run.trees)) for n, run in running.items()}
 
     def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(float)
         for tile, block in _opened(batches):
             number = tile["bundle"]
-            for trees in pending[number]:
-                block.residual -= trees.predict(block.codes)
             frontier = frontiers[number]
             nodes = frontier.trees.descend(block.codes, frontier.level)
             sums[number] += block.histogram(frontier, nodes, block.gradient(*draws[number]))
@@ -281,28 +271,21 @@ def _summed_histograms(
     return results
 
 
-def _apply_pending(tiles: DataFrame, running: Mapping[int, Progress]) -> DataFrame:
-    pending: dict[int, list[Trees]] = {number: run.pending for number, run in running.items()}
-
+def _apply_trees(tiles: DataFrame, grown: Mapping[int, Trees]) -> DataFrame:
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile, block in _opened(batches):
-            errors = []
-            for trees in pending[tile["bundle"]]:
-                block.residual -= trees.predict(block.codes)
-                errors.append(block.errors())
-            columns = [[tile["bundle"]], [pack(vars(block))], [np.ravel(errors)]]
+            block.residual -= grown[tile["bundle"]].predict(block.codes)
+            columns = [[tile["bundle"]], [pack(vars(block))], [block.errors().ravel()]]
             yield pa.record_batch(columns, schema=_TILE)
 
-    live = tiles.where(F.col("bundle").isin(*pending)).select("bundle", "block")
+    live = tiles.where(F.col("bundle").isin(*grown)).select("bundle", "block")
     return live.mapInArrow(update, from_arrow_schema(_TILE))
 
 
-def _record_errors(tiles: DataFrame, running: Mapping[int, Progress]) -> None:
+def _summed_errors(tiles: DataFrame) -> dict[int, np.ndarray]:
     sums = tiles.select("bundle", F.posexplode("errors")).groupBy("bundle", "pos").sum("col")
     bundle, _, total = (column.to_numpy() for column in sums.toArrow().sort_by("pos").columns)
-    for number, run in running.items():
-        shape = len(run.pending), -1, len(run.start.base)
-        run.errors.extend(total[bundle == number].reshape(shape))
+    return {number: total[bundle == number] for number in np.unique(bundle).tolist()}
 
 
 def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Block]]:

@@ -109,15 +109,15 @@ def align_to_grid(
     return aligned if keep_block else aligned.drop(BLOCK)
 
 
-def time_spans(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+def time_spans(readings: DataFrame, keys: Sequence[str], time: str = "ts") -> DataFrame:
     """``first_ts`` and ``last_ts`` of each series."""
-    return readings.groupBy(*keys).agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    return readings.groupBy(*keys).agg(F.min(time).alias("first_ts"), F.max(time).alias("last_ts"))
 
 
-def overall_span(spans: DataFrame) -> Column:
-    """A filter on ``ts`` that holds all spans, with constant bounds that let scans skip files."""
+def overall_span(spans: DataFrame, time: str = "ts") -> Column:
+    """A time filter that holds all spans, with constant bounds that let scans skip files."""
     bounds = spans.agg(F.unix_seconds(F.min("first_ts")), F.unix_seconds(F.max("last_ts"))).first()
-    return F.col("ts").between(*(F.timestamp_seconds(F.lit(at).cast("long")) for at in bounds))
+    return F.col(time).between(*(F.timestamp_seconds(F.lit(at).cast("long")) for at in bounds))
 
 
 def within_spans(

@@ -36,7 +36,7 @@ def target(tables: InputTables, settings: Preparation = Preparation()) -> DataFr
 
 
 def dayahead_documents(tables: InputTables) -> DataFrame:
-    """The day-ahead responses, read and judged."""
+    """The day-ahead responses, parsed and each with its status."""
     return dayahead_xml.read_documents(tables["dayahead_docs"])
 
 

@@ -74,8 +74,8 @@ def rejected_documents(readings: DataFrame, points: DataFrame) -> DataFrame:
     documents = readings.select("doc_id", "point_id", "status").distinct()
     reason = F.when(F.col("status") != "ok", F.col("status"))
     reason = reason.when(~F.col("known_point"), "unknown_point").alias("reason")
-    judged = _with_known_point(documents, points).select("doc_id", "point_id", reason)
-    return judged.where(F.col("reason").isNotNull())
+    checked = _with_known_point(documents, points).select("doc_id", "point_id", reason)
+    return checked.where(F.col("reason").isNotNull())
 
 
 def check_weights(points: DataFrame, *, strict: bool = False) -> DataFrame:

@@ -11,7 +11,10 @@ from gridcast.functions import clock
 from gridcast.functions.numbers import finite
 from gridcast.jobs.output import Output
 from gridcast.models.forecaster import BoostedForecaster
+from gridcast.operators.frames import for_heavy_work
+from gridcast.operators.grid import overall_span, time_spans
 from gridcast.operators.scoring import forecast_column, score, target_column
+from gridcast.plans.examples import clean_matrix
 from gridcast.settings import HORIZONS, MARKET, MARKET_ZONE, Holdout
 from gridcast.streaming.runner import StreamJob, each_batch
 
@@ -31,14 +34,23 @@ def daily_forecasts(
     if not saved.versions():
         train().save(saved)
     forecaster = BoostedForecaster.load(saved)
-    forecasts = forecaster.predict(features.dropDuplicates([*MARKET, "origin"])).select(
-        *MARKET,
-        "origin",
-        (F.col("origin") >= holdout.test_bounds[0]).alias("after_training"),
-        *map(forecast_column, forecaster.horizons),
-    )
-    table = output.table("live_forecasts", forecasts.schema)
-    return StreamJob(table, [each_batch(forecasts, output, "live_forecasts", table.append)])
+    key = [*MARKET, "origin"]
+
+    def forecasts(rows: DataFrame) -> DataFrame:
+        after_training = (F.col("origin") >= holdout.test_bounds[0]).alias("after_training")
+        columns = map(forecast_column, forecaster.horizons)
+        return forecaster.predict(rows).select(*key, after_training, *columns)
+
+    table = output.table("live_forecasts", forecasts(features).schema)
+
+    # The table itself tells what is new. Unlike a streaming dropDuplicates, this keeps no state
+    # and removes copies before they are shuffled.
+    def write(batch: DataFrame, label: str) -> None:
+        arrived = overall_span(time_spans(batch, [], "origin"), "origin")
+        new = clean_matrix(batch).join(table.read().where(arrived), key, "left_anti")
+        table.append(forecasts(for_heavy_work(new, *key)), label)
+
+    return StreamJob(table, [each_batch(features, output, "live_forecasts", write)])
 
 
 def weekly_errors(

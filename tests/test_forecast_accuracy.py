@@ -1,4 +1,4 @@
-"""The forecasting queries with their real settings, judged on the held-out month."""
+"""The forecasting queries with their real settings, scored on the held-out month."""
 
 import numpy as np
 import pandas as pd
