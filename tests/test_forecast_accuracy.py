@@ -80,6 +80,12 @@ def test_tuned_strategies_and_their_mean(run, held_out):
     assert max(relative_error(rows, name) for name in ("yhat_shared", "yhat_per_horizon")) < 0.7
 
 
+def test_ridge_regression(run, held_out):
+    scores = run("ridge_holdout_scores").query("split == 'test'").sort_values("horizon")
+    assert list(scores.n) == list(held_out.groupby("horizon").label.count())
+    assert scores.mae.mean() < 0.7 * (held_out.train_mean - held_out.label).abs().mean()
+
+
 def test_log_target(run, held_out):
     rows = paired(run("forecast_log_target"), held_out)
     np.testing.assert_allclose(rows.actual_z, np.sign(rows.label) * np.log1p(rows.label.abs()))
