@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
@@ -85,7 +86,11 @@ def _load_csv(options: argparse.Namespace, tables: InputTables, output: Output)
 
 def _query(options: argparse.Namespace, tables: InputTables, output: Output) -> DataFrame:
     """Store the result of a named query."""
-    return output.table(options.name).replace(QUERIES[options.name](tables.spark, tables.folder))
+    if options.strict and "strict" not in inspect.signature(QUERIES[options.name]).parameters:
+        raise SystemExit(f"{options.name} has no strict mode")
+    mode = {"strict": True} if options.strict else {}
+    result = QUERIES[options.name](tables.spark, tables.folder, **mode)
+    return output.table(options.name).replace(result)
 
 
 def _matrices(options: argparse.Namespace, tables: InputTables) -> prepare.Matrices:
@@ -161,5 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     add("issue", _issue, matrices).add_argument("--models", required=True, help="a saved table")
     add("run", _run, zone, periods, feeds, boosting)
     add("load-csv", _load_csv, zone).add_argument("--market", type=int, default=0)
-    add("query", _query).add_argument("name", choices=sorted(QUERIES), metavar="name")
+    own = add("query", _query)
+    own.add_argument("name", choices=sorted(QUERIES), metavar="name")
+    own.add_argument("--strict", action="store_true", help="make a check fail on any reject")
     return parser

@@ -41,9 +41,11 @@ class Output:
         return cls(spark, scratch_folder(spark, "output"))
 
     def path(self, name: str) -> str:
+        """Where something of that name lies."""
         return f"{self.folder}/{name}"
 
     def table(self, name: str, schema: StructType | str | None = None) -> VersionedTable:
+        """A table, written yet or not; a ``schema`` lets it be read while it is empty."""
         return VersionedTable(self.spark, self.path(name), TABLE_KEYS.get(name, ()), schema)
 
     def read(self, name: str) -> DataFrame:

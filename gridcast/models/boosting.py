@@ -82,6 +82,7 @@ class Block:
         row_hash: np.ndarray,
         held_out: np.ndarray,
     ) -> Block:
+        """Bin ``[row, feature]`` values, and take the base off ``[row, label]`` labels."""
         residual = np.ascontiguousarray((labels - start.base).T)
         return cls(encode(values, start.edges), residual, row_hash.astype(np.uint64), held_out)
 
@@ -263,6 +264,7 @@ class Progress:
         return self.results()
 
     def results(self) -> list[Fitted]:
+        """Each label's model. With patience, it keeps only the trees up to its best."""
         return [self._result(label) for label in range(len(self.start.base))]
 
     def _result(self, label: int) -> Fitted:

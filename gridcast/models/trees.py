@@ -50,6 +50,7 @@ class Trees:
 
     @property
     def width(self) -> int:
+        """The nodes that each tree has room for."""
         return self.gain.shape[1]
 
     @property
@@ -58,6 +59,7 @@ class Trees:
 
     @property
     def roots(self) -> np.ndarray:
+        """Each tree's first node, in the flattened arrays."""
         return np.arange(len(self.gain)) * self.width
 
     def goes_right(self, codes: np.ndarray, nodes: np.ndarray) -> np.ndarray:
@@ -91,12 +93,14 @@ class Booster:
     trees: Trees
 
     def predict(self, values: np.ndarray) -> np.ndarray:
+        """Forecast a matrix of rows by features, in passes that fit the processor's cache."""
         codes = encode(values, self.edges)
         passes = np.array_split(codes, 1 + len(values) // _ROWS_PER_PASS, axis=1)
         outputs = [self.trees.predict(np.ascontiguousarray(part)).sum(axis=0) for part in passes]
         return self.base + np.concatenate(outputs)
 
     def gain_by_feature(self) -> np.ndarray:
+        """The summed gain of each feature's splits."""
         return np.bincount(self.trees.feature.ravel(), self.trees.gain.ravel(), len(self.edges))
 
     def to_bytes(self) -> bytes:

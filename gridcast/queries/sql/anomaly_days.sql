@@ -1,6 +1,7 @@
 -- uses: market_series
 WITH day_means AS (
-    SELECT market_id, series, timezone('Europe/Riga', ts)::DATE AS local_date, avg(value) AS day_mean
+    SELECT market_id, series, timezone('Europe/Riga', ts)::DATE AS local_date,
+        avg(value) AS day_mean
     FROM market_series
     WHERE series IN ('y', 'temperature_2m', 'windspeed_10m')
     GROUP BY ALL

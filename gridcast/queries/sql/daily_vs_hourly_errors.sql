@@ -1,6 +1,8 @@
 -- uses: baseline_forecast
 WITH pairs AS (
-    SELECT market_id, 'hourly' AS grain, actual, error FROM baseline_forecast WHERE error IS NOT NULL
+    SELECT market_id, 'hourly' AS grain, actual, error
+    FROM baseline_forecast
+    WHERE error IS NOT NULL
     UNION ALL
     SELECT market_id, 'daily', avg(actual), avg(yhat) - avg(actual)
     FROM baseline_forecast

@@ -1,6 +1,7 @@
 -- uses: check_dayahead_docs
 WITH hours AS (
-    SELECT doc_id, to_timestamp(unnest(range(epoch(first_ts)::BIGINT, epoch(last_ts)::BIGINT + 1, 3600))) AS ts
+    SELECT doc_id,
+        to_timestamp(unnest(range(epoch(first_ts)::BIGINT, epoch(last_ts)::BIGINT + 1, 3600))) AS ts
     FROM check_dayahead_docs
     WHERE status = 'ok'
 )

@@ -2,7 +2,8 @@
 WITH incomplete AS (
     SELECT area, eic, local_date, count(*) AS n_missing,
         local_date - row_number() OVER (PARTITION BY area ORDER BY local_date)::INT AS run
-    FROM market_areas JOIN hourly_grid USING (market_id) LEFT JOIN load_dayahead_prices USING (area, ts)
+    FROM market_areas JOIN hourly_grid USING (market_id)
+    LEFT JOIN load_dayahead_prices USING (area, ts)
     WHERE eic IS NOT NULL AND da_price_eur IS NULL
     GROUP BY area, eic, local_date
 ), cut AS (

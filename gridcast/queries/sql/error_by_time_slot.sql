@@ -1,6 +1,8 @@
 -- uses: baseline_forecast
 WITH errors AS (
-    SELECT *, timezone('Europe/Riga', valid_at) AS wall FROM baseline_forecast WHERE error IS NOT NULL
+    SELECT *, timezone('Europe/Riga', valid_at) AS wall
+    FROM baseline_forecast
+    WHERE error IS NOT NULL
 ), overall AS (
     SELECT market_id, avg(abs(error)) AS market_mae FROM errors GROUP BY market_id
 )

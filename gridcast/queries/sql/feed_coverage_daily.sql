@@ -4,7 +4,8 @@ WITH p AS (
 ), w AS (
     SELECT DISTINCT area, ts
     FROM weather_point_hours JOIN weather_points USING (point_id)
-    WHERE temperature_2m + windspeed_10m + shortwave_radiation + cloudcover + pressure_msl IS NOT NULL
+    WHERE temperature_2m + windspeed_10m + shortwave_radiation + cloudcover + pressure_msl
+        IS NOT NULL
 )
 SELECT area, local_date, market_id, count(*)::INT AS n_hours, count(p.ts)::INT AS price_hours,
     count(da_price_eur)::INT AS dayahead_hours, count(w.ts)::INT AS weather_hours,

@@ -1,7 +1,8 @@
 -- uses: target_hourly
 WITH ahead AS (
     SELECT market_id, ts, is_filled,
-        min(CASE WHEN n_values > 0 THEN ts END) OVER (PARTITION BY market_id ORDER BY ts DESC) AS seen_at
+        min(CASE WHEN n_values > 0 THEN ts END)
+            OVER (PARTITION BY market_id ORDER BY ts DESC) AS seen_at
     FROM target_hourly
 ), pairs AS (
     SELECT g.market_id, g.ts AS origin, (epoch(g.ts) - epoch(a.ts)) / 3600 AS age,

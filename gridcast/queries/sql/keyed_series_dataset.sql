@@ -5,7 +5,8 @@ WITH medians AS (
     GROUP BY ALL
 ), hours AS (
     SELECT event_type,
-        unnest(range(min(ts)::DATE::TIMESTAMP, (max(ts)::DATE + 1)::TIMESTAMP, INTERVAL 1 HOUR)) AS ts
+        unnest(range(min(ts)::DATE::TIMESTAMP, (max(ts)::DATE + 1)::TIMESTAMP, INTERVAL 1 HOUR))
+            AS ts
     FROM medians
     GROUP BY event_type
 ), observed AS (

@@ -24,7 +24,8 @@ WITH named AS (
         CASE WHEN regexp_full_match(up_text, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
             AND isfinite(try_cast(up_text AS DOUBLE)) THEN try_cast(up_text AS DOUBLE) END AS up,
         CASE WHEN regexp_full_match(down_text, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
-            AND isfinite(try_cast(down_text AS DOUBLE)) THEN try_cast(down_text AS DOUBLE) END AS down
+            AND isfinite(try_cast(down_text AS DOUBLE))
+                THEN try_cast(down_text AS DOUBLE) END AS down
     FROM pointed
 ), zoned AS (
     -- Riga is two hours ahead of UTC in winter, and three in summer.

@@ -6,6 +6,7 @@ WITH first_load AS (
     GROUP BY eic, ts
 )
 SELECT area, ts, price AS da_price_eur, doc_id,
-    CASE WHEN first_place = 1 THEN 'kept' WHEN first_place > 1 THEN 'replaced' ELSE 'inserted' END AS outcome
+    CASE WHEN first_place = 1 THEN 'kept' WHEN first_place > 1 THEN 'replaced'
+        ELSE 'inserted' END AS outcome
 FROM dayahead_candidates JOIN market_areas USING (eic) LEFT JOIN first_load USING (eic, ts)
 WHERE place = 1

@@ -2,7 +2,8 @@
 WITH origins AS (
     SELECT market_id, ts AS origin FROM hourly_grid WHERE local_hour = 0
 ), known AS (
-    SELECT o.market_id, origin, ts, median(value) AS y, epoch(origin) - epoch(ts) <= 86400 AS is_recent
+    SELECT o.market_id, origin, ts, median(value) AS y,
+        epoch(origin) - epoch(ts) <= 86400 AS is_recent
     FROM origins o
     LEFT JOIN pooled_prices p ON p.market_id = o.market_id AND ts < origin AND received_at <= origin
     GROUP BY o.market_id, origin, ts

@@ -7,7 +7,8 @@ WITH observed AS (
     JOIN observed e ON e.market_id = l.market_id AND e.hour = l.hour - lag_hours
 )
 SELECT market_id, lag_hours::INT AS lag_hours, count(y) AS n_pairs,
-    CASE WHEN min(y) < max(y) AND min(earlier) < max(earlier) THEN corr(y, earlier) END AS correlation
+    CASE WHEN min(y) < max(y) AND min(earlier) < max(earlier)
+        THEN corr(y, earlier) END AS correlation
 FROM (SELECT market_id, unnest(range(1, 169)) AS lag_hours FROM markets)
 LEFT JOIN pairs USING (market_id, lag_hours)
 GROUP BY ALL

@@ -4,4 +4,5 @@ SELECT market_id, area, wall AS interval_start, up AS upward, down AS downward,
 FROM typed_price_rows
 WHERE area IS NOT NULL AND ts IS NOT NULL
 QUALIFY row_number() OVER (
-    PARTITION BY market_id, area, wall ORDER BY received_at DESC, up DESC NULLS LAST, down DESC NULLS LAST) = 1
+    PARTITION BY market_id, area, wall ORDER BY received_at DESC, up DESC NULLS LAST,
+    down DESC NULLS LAST) = 1

@@ -28,11 +28,13 @@ SELECT market_id, ts,
     CASE WHEN count(shortwave_radiation) OVER past_24 = 24
         THEN avg(shortwave_radiation) OVER past_24 END AS fe_wx_shortwave_radiation_roll_mean_24,
     CASE WHEN count(shortwave_radiation) OVER past_24 = 24
-        THEN stddev_pop(shortwave_radiation) OVER past_24 END AS fe_wx_shortwave_radiation_roll_std_24,
+        THEN stddev_pop(shortwave_radiation)
+            OVER past_24 END AS fe_wx_shortwave_radiation_roll_std_24,
     CASE WHEN count(shortwave_radiation) OVER past_168 = 168
         THEN avg(shortwave_radiation) OVER past_168 END AS fe_wx_shortwave_radiation_roll_mean_168,
     CASE WHEN count(shortwave_radiation) OVER past_168 = 168
-        THEN stddev_pop(shortwave_radiation) OVER past_168 END AS fe_wx_shortwave_radiation_roll_std_168,
+        THEN stddev_pop(shortwave_radiation)
+            OVER past_168 END AS fe_wx_shortwave_radiation_roll_std_168,
     lag(cloudcover, 1) OVER series AS fe_wx_cloudcover_lag_1,
     lag(cloudcover, 24) OVER series AS fe_wx_cloudcover_lag_24,
     lag(cloudcover, 168) OVER series AS fe_wx_cloudcover_lag_168,

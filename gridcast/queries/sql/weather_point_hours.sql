@@ -1,11 +1,14 @@
 -- uses: check_weather_docs
 WITH accepted AS MATERIALIZED (
-    SELECT point_id, payload FROM weather_docs JOIN check_weather_docs USING (doc_id) WHERE status = 'ok'
+    SELECT point_id, payload
+    FROM weather_docs JOIN check_weather_docs USING (doc_id)
+    WHERE status = 'ok'
 ), entries AS (
     SELECT point_id, unnest(json_extract_string(payload, '$.hourly.time[*]')) AS stamp,
         unnest(json_extract_string(payload, '$.hourly.temperature_2m[*]')) AS temperature_2m,
         unnest(json_extract_string(payload, '$.hourly.windspeed_10m[*]')) AS windspeed_10m,
-        unnest(json_extract_string(payload, '$.hourly.shortwave_radiation[*]')) AS shortwave_radiation,
+        unnest(json_extract_string(payload, '$.hourly.shortwave_radiation[*]'))
+            AS shortwave_radiation,
         unnest(json_extract_string(payload, '$.hourly.cloudcover[*]')) AS cloudcover,
         unnest(json_extract_string(payload, '$.hourly.pressure_msl[*]')) AS pressure_msl
     FROM accepted
@@ -17,7 +20,8 @@ WITH accepted AS MATERIALIZED (
     ] AS numbers
     FROM entries
 ), hours AS (
-    SELECT point_id, to_timestamp(unnest(range(epoch(min(ts))::BIGINT, epoch(max(ts))::BIGINT + 1, 3600))) AS ts
+    SELECT point_id,
+        to_timestamp(unnest(range(epoch(min(ts))::BIGINT, epoch(max(ts))::BIGINT + 1, 3600))) AS ts
     FROM readings
     GROUP BY point_id
 )

@@ -3,7 +3,8 @@ WITH observed AS (
     SELECT market_id, ts, series, avg(reading) AS seen
     FROM (SELECT * FROM hourly_grid LEFT JOIN load_area_weather USING (market_id, ts))
     UNPIVOT INCLUDE NULLS (
-        reading FOR series IN (temperature_2m, windspeed_10m, shortwave_radiation, cloudcover, pressure_msl)
+        reading FOR series IN (temperature_2m, windspeed_10m, shortwave_radiation, cloudcover,
+        pressure_msl)
     )
     GROUP BY market_id, ts, series
 ), neighbours AS (

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from gridcast.features import FEATURES, TARGETS
 from gridcast.sources.tables import SCHEMAS
 from tests.builders import dayahead_doc, midnight, price_line, utc, weather_doc
+from tests.random_markets import random_market_rows
 
 NAN, INF = float("nan"), float("inf")
 
@@ -84,7 +85,8 @@ ADDED_ROWS = {
 }
 
 
-def write_awkward_tables(source, target):
+def write_awkward_tables(source, target, n_random_markets=40):
+    random_rows = random_market_rows(n_random_markets)
     for name, schema in SCHEMAS.items():
         table = pq.read_table(source / f"{name}.parquet", columns=list(schema))
         rows = table.to_pylist()
@@ -93,7 +95,7 @@ def write_awkward_tables(source, target):
         if name in SPOILED_CELLS:
             rows = [_spoiled(row, SPOILED_CELLS[name]) for row in rows]
             rows += rows[::17]
-        rows += [dict(zip(schema, row)) for row in ADDED_ROWS.get(name, [])]
+        rows += [dict(zip(schema, row)) for row in ADDED_ROWS.get(name, []) + random_rows[name]]
         random.Random(name).shuffle(rows)
         pq.write_table(pa.Table.from_pylist(rows, table.schema), target / f"{name}.parquet")
 

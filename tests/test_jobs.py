@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridcast.cli import main
+from gridcast.errors import RejectedInputError
 from gridcast.jobs import forecast, ingest, updates
 from gridcast.jobs.output import Output
 from gridcast.jobs.prepare import Matrices
@@ -197,5 +198,8 @@ def test_the_command_line_loads_plain_csv_files_and_runs_queries(spark, awkward,
     output = Output(spark, tmp_path / "output")
     main(["load-csv", "--input", f"{tmp_path}/*.csv", "--output", output.folder], spark)
     assert tuples(output.read("file_prices"), "price") == [(1234.5,)]
-    main(["query", "check_weights", "--input", awkward, "--output", output.folder], spark)
+    check = ["query", "check_weights", "--input", awkward, "--output", output.folder]
+    main(check, spark)
     assert "share" in output.read("check_weights").columns
+    with pytest.raises(RejectedInputError):
+        main([*check, "--strict"], spark)
