@@ -16,7 +16,7 @@ from gridcast.plans import dataset, feeds, prices
 from gridcast.plans.examples import pair_examples
 from gridcast.settings import MARKET, Holdout, Preparation
 from gridcast.sources.matrix_csv import read_matrix, write_matrix
-from gridcast.sources.storage import content_stamp, materialize
+from gridcast.sources.storage import content_stamp, materialize, scratch_scope
 from gridcast.sources.tables import InputTables
 
 RAW_TABLES = (
@@ -70,6 +70,7 @@ class Matrices:
         return materialize(with_split(paired, holdout), "examples")
 
 
+@scratch_scope()
 def prepare_matrices(
     tables: InputTables,
     output: Output,

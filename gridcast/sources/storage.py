@@ -54,7 +54,7 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Release what is materialized in this block at its end, and not with the application."""
+    """Release what is materialized in a block or function at its end, not with the application."""
     token = _in_scope.set([])
     try:
         yield
