@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -64,6 +64,14 @@ def scratch_scope() -> Iterator[None]:
         _in_scope.reset(token)
 
 
+def materialize_alone(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Materialize the frame that ``build`` returns, and release what it materialized on the way."""
+    with scratch_scope():
+        table = ScratchTable(build(), purpose)
+    _in_scope.get([]).append(table)
+    return table.rows
+
+
 def finished_writes(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders that Spark has marked as completely written."""
     escaped = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in folder)
@@ -72,6 +80,19 @@ def finished_writes(spark: SparkSession, folder: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def is_empty_folder(spark: SparkSession, folder: str) -> bool:
+    """Make a folder if there is none, and tell whether it is empty."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    return not file_system.listStatusIterator(path).hasNext()
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and full path, so that it means the same on every machine."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def content_stamp(spark: SparkSession, location: str) -> str:
     """Text that changes when the files at a location do."""
     file_system, path = _locate(spark, location)
