@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from gridcast.llm.corpus import whole_text
 
 CHUNK_BYTES = 2 << 20
 
+Built = TypeVar("Built")
+
 
 def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """Apply a function to chunks of the ``text`` column. No other column leaves the JVM."""
@@ -25,6 +28,22 @@ def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Col
     return F.arrow_udf(over_texts, result_type).asNondeterministic()(whole_text())
 
 
+def per_worker(spark: SparkSession, build: Callable[..., Built], *data: object) -> Callable[[], Built]:
+    """Broadcast plain data of a bounded size, from which each worker builds one object for itself.
+
+    A worker keeps a broadcast's value from task to task, and the object with it.
+    """
+    shipped = spark.sparkContext.broadcast({"data": data})
+
+    def get() -> Built:
+        state = shipped.value
+        if "built" not in state:
+            state["built"] = build(*state["data"])
+        return state["built"]
+
+    return get
+
+
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Stretches of rows with about ``size`` bytes. A longer text stays whole."""
     weights = pc.binary_length(texts).to_numpy().astype(np.int64) + 1

@@ -12,7 +12,7 @@ from gridcast.llm.batches import offsets_of, run_starts
 INDEX_STRIDE = 256
 
 _TIER_RATIO = 16
-_LEAST_GAIN = 0.02
+_LEAST_GAIN = 0.05
 _SLOT_BITS = 18
 _GOLDEN_RATIO_64 = 0x9E3779B97F4A7C15
 
@@ -57,33 +57,34 @@ def compress(ids: np.ndarray, min_count: int = 4) -> Grammar:
     terminals = np.flatnonzero(present)
     sequence = (np.cumsum(present) - 1).astype(np.uint32)[ids]
     rules, expansions = [np.empty((0, 2), np.int64)], np.ones(len(terminals), np.int64)
+    threshold = len(sequence)
     while len(sequence) > min_count:
         base, before = len(expansions), len(sequence)
         pairs = sequence[:-1].astype(np.uint32 if base <= 1 << 16 else np.uint64) * base
         pairs += sequence[1:]
-        tier, is_last = _top_tier(pairs, min_count)
+        tier, threshold = _next_tier(pairs, threshold, min_count)
         if not len(tier):
             break
         sequence, replaced = _replace(sequence, pairs, tier, base)
         rules.append(np.stack(np.divmod(replaced.astype(np.int64), base), axis=1))
         expansions = np.append(expansions, expansions[rules[-1]].sum(axis=1))
-        if is_last and len(sequence) > (1 - _LEAST_GAIN) * before:
+        if threshold == min_count and len(sequence) > (1 - _LEAST_GAIN) * before:
             break
     index = offsets_of(expansions[sequence])[::INDEX_STRIDE]
     parts = (terminals, np.concatenate(rules), expansions, sequence, index)
     return Grammar(*(part.astype(np.min_scalar_type(part.max(initial=0))) for part in parts))
 
 
-def _top_tier(pairs: np.ndarray, min_count: int) -> tuple[np.ndarray, bool]:
-    """The pairs nearly as frequent as any, rarest first, and whether no frequent pair is left."""
+def _next_tier(pairs: np.ndarray, threshold: int, min_count: int) -> tuple[np.ndarray, int]:
+    """The pairs that reach the next lower threshold, rarest first, and that threshold."""
     ordered = np.sort(pairs)
     later = ordered[min_count - 1 :]
-    surplus = later[later == ordered[: len(later)]]
+    surplus = later.compress(later == ordered[: len(later)])
     starts = run_starts(surplus)
     counts = np.diff(starts, append=len(surplus)) + min_count - 1
-    chosen = np.flatnonzero(counts * _TIER_RATIO > counts.max(initial=0))
-    chosen = chosen[np.argsort(counts[chosen], kind="stable")]
-    return surplus[starts[chosen]], len(chosen) == len(starts)
+    threshold = max(min(threshold, counts.max(initial=0)) // _TIER_RATIO, min_count)
+    chosen = np.flatnonzero(counts >= threshold)
+    return surplus[starts[chosen[np.argsort(counts[chosen], kind="stable")]]], threshold
 
 
 def _replace(
@@ -105,7 +106,7 @@ def _replace(
     places = np.flatnonzero(wins)
     winners = rank[places]
     used = np.bincount(winners, minlength=len(tier) + 1) > 0
-    shorter = sequence[np.flatnonzero(np.append(True, ~wins))]
+    shorter = sequence.compress(np.append(True, ~wins))
     shorter[places - np.arange(len(places))] = (np.cumsum(used) + (first_symbol - 1))[winners]
     return shorter, tier[used[1:]]
 

@@ -20,7 +20,6 @@ from gridcast.sources.storage import materialize
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SLOT_FIELDS = ("length", "first", "last", "each", "sequence", "offset")
-_TEXT_BYTES_AT_ONCE = 4 << 20
 
 
 def cut_pieces(
@@ -36,7 +35,7 @@ def cut_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in chunks(batch["text"], _TEXT_BYTES_AT_ONCE):
+            for rows in chunks(batch["text"]):
                 yield _pieces(batch["doc_id"][rows], *encode(batch["text"][rows]), capacity)
 
     return docs.select(doc_id(), whole_text().alias("text")).mapInArrow(cut, _PIECES)

@@ -5,14 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm import credentials, language, packing, token_files, warc
-from gridcast.llm.corpus import in_fold, on_all_cores, read_table
-from gridcast.llm.tokens import tokenizer_file
+from gridcast.llm import (
+    credentials,
+    decontamination,
+    language,
+    near_duplicates,
+    neighbours,
+    packing,
+    repeats,
+    token_files,
+    toxicity,
+    warc,
+)
+from gridcast.llm.corpus import in_fold, on_all_cores, read_table, whole_text
+from gridcast.llm.tokens import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
 from gridcast.sources.storage import scratch_folder
 
-WORD_TOKENIZER = "word_bpe_49k.json"
-BYTE_TOKENIZER = "byte_bpe_50k.json"
-
 _STRONG_KINDS = ("assign", "access", "hex")
 
 
@@ -68,6 +76,30 @@ def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses and keeps when all repeated strings of 400 bytes are removed."""
+    n_bytes = F.octet_length(whole_text()).cast("long")
+    return repeats.remove_repeats(_documents(spark, folder)).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: whether it is contaminated, and by which benchmark items."""
+    benchmark = read_table(spark, folder, "benchmark")
+    return decontamination.find_leaks(_documents(spark, folder), benchmark).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        F.col("leaks.item_id").alias("item_ids"),
+        F.array_min("leaks.edits").alias("fewest_edits"),
+    )
+
+
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write all token ids as compressed files, and report each document as they decode it."""
     target = scratch_folder(spark, "tokens")
@@ -77,5 +109,25 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of a fifth of them."""
+    docs, held_out = _documents(spark, folder), in_fold(0, 5)
+    model = toxicity.train_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class, where documents are linked by 80 percent of their word pairs."""
+    similarity = near_duplicates.Similarity(shingle_words=2)
+    return near_duplicates.duplicate_classes(_documents(spark, folder), similarity)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest of all vectors, for each whose id is divisible by 50."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return on_all_cores(read_table(spark, folder, "documents").select("doc_id", "text"))

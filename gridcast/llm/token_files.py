@@ -61,7 +61,7 @@ class Shard(NamedTuple):
 
 
 def write_tokens(
-    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 0, shard_bytes: int = 4 << 20
+    docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 0, shard_bytes: int = 2 << 20
 ) -> None:
     """Tokenise all texts into an empty folder, with a grammar per ``shard_bytes`` of text.
 

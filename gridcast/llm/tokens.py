@@ -1,9 +1,11 @@
-"""Token ids from the ``tokenizers`` library, which is asked about each distinct word only once."""
+"""Token ids from the ``tokenizers`` library, which is seldom asked about the same word twice."""
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -12,13 +14,23 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from gridcast.llm.batches import as_strings, offsets_of, ranges, text_bytes
+from gridcast.llm.batches import as_strings, offsets_of, per_worker, ranges, text_bytes
 
-Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+Encoded = tuple[np.ndarray, np.ndarray]
+
+WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
-_CACHE_BYTES = 96 << 20
 _WORDS_PER_CALL = 256
-_PROBE = "It's one,  two.\n\nThree  élan ,vier... 56 7.8 (nine) 十 . "
+_WORDS_PER_LOOKUP = 1 << 14
+_SLOT_BITS = 21
+_MOST_CACHED_IDS = 1 << 23
+_KEY_BYTES = 16
+# Odd multipliers from the SplitMix64 generator.
+_MULTIPLIERS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
+
+_LATIN_LETTERS = "".join(char for char in map(chr, range(0x180)) if char.lower().isalpha())
+_PROBE = "It's one,  two.\n\nThree  Élan ,vier... 56 7.8 (nine) 十 . camelCase "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -26,25 +38,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def shared_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Encode:
+def shared_encoder(
+    spark: SparkSession, tokenizer_path: str, end_id: int
+) -> Callable[[pa.Array], Encoded]:
     """:meth:`WordEncoder.encode` for use in tasks. Executors need no copy of the file."""
-    shipped = spark.sparkContext.broadcast({"json": Path(tokenizer_path).read_text("utf-8")})
-
-    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        # A worker keeps a broadcast's value from task to task, and with it the words it has seen.
-        state = shipped.value
-        if "encoder" not in state:
-            state["encoder"] = WordEncoder(state["json"], end_id)
-        return state["encoder"].encode(texts)
-
-    return encode
+    encoder = per_worker(spark, WordEncoder, Path(tokenizer_path).read_text("utf-8"), end_id)
+    return lambda texts: encoder().encode(texts)
 
 
 class WordEncoder:
-    """Gives the ids that a tokenizer gives for whole texts, from a bounded cache of words.
+    """Gives the ids that a tokenizer gives for whole texts, from a cache of words of fixed size.
 
     Texts are cut only where byte-level and word-level BPE split them anyway. A tokenizer whose ids
-    change by such cuts is handed whole texts instead.
+    change by that on a probe is handed whole texts instead.
     """
 
     def __init__(self, definition: str, end_id: int) -> None:
@@ -52,56 +58,127 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
+        self._spelling = {ord(letter): self._spell(letter) for letter in _LATIN_LETTERS}
+        self._spelling[ord(" ")] = self._spell(" a").removesuffix("a")
+        self._cache = _WordCache()
         self._by_word = True
-        self._forget()
-        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self._by_word = self.encode(pa.array([_PROBE]))[0][:-1].tolist() == whole
+        self._by_word = np.array_equal(self.encode(pa.array([_PROBE]))[0][:-1], self._ask([_PROBE])[0])
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Encoded:
         """The ids of all texts, each followed by the end id, and the offsets between texts."""
-        data, text_offsets = text_bytes(texts)
-        cuts = _word_offsets(data, text_offsets) if self._by_word else text_offsets
-        words = pc.dictionary_encode(as_strings(data, cuts))
-        ids = self._ids_of(words.dictionary).take(words.indices)
-        offsets = ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
-        ended = np.insert(ids.values.to_numpy(), offsets[1:], self._end_id)
-        return ended, offsets + np.arange(len(offsets))
-
-    def _ids_of(self, words: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
-            self._forget()
-        wanted = pc.index_in(self._words, value_set=words).fill_null(len(words)).to_numpy()
-        slots = np.full(len(words) + 1, -1)
-        slots[wanted] = np.arange(len(wanted))
-        new = np.flatnonzero(slots[:-1] < 0)
-        slots[new] = len(self._words) + np.arange(len(new))
-        unseen = words.take(new)
-        self._ids = pa.concat_arrays([self._ids, self._tokenize(unseen.to_pylist())])
-        self._words = pa.concat_arrays([self._words, unseen])
-        return self._ids.take(slots[:-1])
-
-    def _tokenize(self, words: list[str]) -> pa.Array:
-        ids, counts = [], np.zeros(len(words), np.int64)
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL]
+        if self._by_word:
+            data, text_offsets = text_bytes(texts)
+            cuts = _word_offsets(data, text_offsets)
+            ids, counts = self._cache.ids_of(data, cuts, self._tokenize)
+            offsets = offsets_of(counts)[np.searchsorted(cuts, text_offsets)]
+        else:
+            ids, counts = self._ask(texts.to_pylist())
+            offsets = offsets_of(counts)
+        return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
+
+    def _tokenize(self, words: pa.Array) -> Encoded:
+        """The ids of words end to end, and how many each has."""
+        is_plain = pc.match_substring_regex(words, f"^ ?[{_LATIN_LETTERS}]+$")
+        is_plain, texts = (array.to_numpy(zero_copy_only=False) for array in (is_plain, words))
+        counts = np.empty(len(words), np.int64)
+        plain_ids, counts[is_plain] = self._ask_model(texts[is_plain].tolist())
+        other_ids, counts[~is_plain] = self._ask(texts[~is_plain].tolist())
+        ids, of_plain = np.empty(counts.sum(), np.uint32), np.repeat(is_plain, counts)
+        ids[of_plain], ids[~of_plain] = plain_ids, other_ids
+        return ids, counts
+
+    def _ask(self, texts: list[str]) -> Encoded:
+        ids, counts = [], np.zeros(len(texts), np.int64)
+        for first in range(0, len(texts), _WORDS_PER_CALL):
+            some = texts[first : first + _WORDS_PER_CALL]
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids += encoding.ids
             owners = np.array(encoding.word_ids, np.int64)
             counts[first : first + len(some)] = np.bincount(owners, minlength=len(some))
-        return pa.LargeListArray.from_arrays(offsets_of(counts), np.array(ids, np.uint32))
+        return np.array(ids, np.uint32), counts
 
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+    def _ask_model(self, words: list[str]) -> Encoded:
+        """A word of letters is prepared letter by letter, so it can go straight to the model."""
+        ids, counts, tokenize = [], [], self._tokenizer.model.tokenize
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            spelt = "\n".join(words[first : first + _WORDS_PER_CALL]).translate(self._spelling)
+            tokens = list(map(tokenize, spelt.split("\n")))
+            counts += map(len, tokens)
+            ids += map(attrgetter("id"), chain.from_iterable(tokens))
+        return np.array(ids, np.uint32), np.array(counts, np.int64)
+
+    def _spell(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        pieces = [(text, None)] if splitter is None else splitter.pre_tokenize_str(text)
+        return "".join(piece for piece, _ in pieces)
+
+
+class _WordCache:
+    """A direct-mapped table from the bytes of a short word to the place of its ids in a pool."""
+
+    def __init__(self) -> None:
+        # A key is a word filled up with 0xFF, which UTF-8 never holds; a long word has no key.
+        self._fillers = np.triu(np.full((_KEY_BYTES + 2, _KEY_BYTES), 0xFF, np.uint8)).view("u8")
+        self._fillers[-1] = ~np.uint64(0)
+        self._table = np.zeros((1 << _SLOT_BITS, 3), np.uint64)
+        self._pool, self._used = np.empty(_MOST_CACHED_IDS, np.uint32), 0
+
+    def ids_of(
+        self, data: np.ndarray, cuts: np.ndarray, tokenize: Callable[[pa.Array], Encoded]
+    ) -> Encoded:
+        """The ids of the words between some cuts end to end, and how many each has."""
+        if self._used > _MOST_CACHED_IDS:
+            self._table[:], self._used = 0, 0
+        heads = np.ndarray(len(data), f"V{_KEY_BYTES}", np.pad(data, (0, _KEY_BYTES)), strides=(1,))
+        starts, lengths = cuts[:-1], np.diff(cuts)
+        places, is_new = np.empty(len(starts), np.int64), np.empty(len(starts), bool)
+        blocks = [slice(at, at + _WORDS_PER_LOOKUP) for at in range(0, len(cuts), _WORDS_PER_LOOKUP)]
+        for some in blocks:
+            keys, slots = self._keys(heads[starts[some]], lengths[some])
+            low, high, places[some] = self._table.take(slots, axis=0).T
+            is_new[some] = (low != keys[:, 0]) | (high != keys[:, 1])
+
+        new = np.flatnonzero(is_new)
+        words = pc.dictionary_encode(as_strings(data, cuts).take(new))
+        places[new] = self._store(*tokenize(words.dictionary))[words.indices.to_numpy()]
+        short = new[lengths[new] <= _KEY_BYTES]
+        keys, slots = self._keys(heads[starts[short]], lengths[short])
+        self._table[slots] = np.column_stack([keys, places[short].view(np.uint64)])
+        counts = places.astype(np.int32)
+        ids = [self._pool.take(ranges(places[some] >> 32, counts[some])) for some in blocks]
+        return np.concatenate(ids), counts
+
+    def _keys(self, heads: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys = heads.view(np.uint64).reshape(-1, 2) | self._fillers.take(lengths, 0, mode="clip")
+        mixed = keys[:, 0] * _MULTIPLIERS[0]
+        mixed = (mixed ^ mixed >> 32 ^ keys[:, 1]) * _MULTIPLIERS[1]
+        return keys, (mixed >> (64 - _SLOT_BITS)).view(np.int64)
+
+    def _store(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        first, self._used = self._used, self._used + len(ids)
+        if self._used > len(self._pool):
+            self._pool = np.pad(self._pool, (0, len(ids)))
+        self._pool[first : self._used] = ids
+        return (first + offsets_of(counts)[:-1]) << 32 | counts
 
 
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut before a space next to visible ASCII, and between an ASCII letter and ``.`` or ``,``."""
-    visible = (data - np.uint8(ord("!"))) <= ord("~") - ord("!")
+    """Cut before a space next to a visible character, and between a letter and ``.`` or ``,``.
+
+    A lone line break between visible characters is cut off from what follows it. Only ASCII and
+    the accented letters of Latin-1 are recognised; next to anything else there is no cut.
+    """
     letter = ((data | 0x20) - np.uint8(ord("a"))) < 26
+    # In UTF-8, 0xC3 leads the letters from À to ÿ, and the signs × and ÷ among them.
+    accented = (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    letter[:-1] |= accented
+    letter[1:] |= accented
+    visible = letter | (data - np.uint8(ord("!")) <= ord("~") - ord("!"))
     space, stop = data == ord(" "), (data == ord(".")) | (data == ord(","))
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = (space[1:] & visible[:-1]) | (stop[1:] & letter[:-1])
     cut[:-2] |= space[:-1] & visible[1:]
+    cut[2:-1] |= visible[:-2] & (data[1:-1] == ord("\n")) & visible[2:]
     cut[text_offsets] = True
     return np.flatnonzero(cut)
