@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 from gridcast.llm.batches import as_strings, chunks, map_texts, offsets_of, run_starts, text_bytes
 
 STEM_LENGTHS = (4, 5, 6, 7)
-STEM_MARK = "*"
+STEM_MARK, REPEATED_STEM_MARK = "*", "**"
 
+_PAGE_BYTES = 2000
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
 
 class Terms:
     """Which distinct terms each of some texts has.
 
-    A term is a lower-case word, or the first few letters of one followed by ``*``.
+    A term is a lower-case word, or the first few letters of one followed by ``*``, or by ``**`` if
+    they must occur more than once.
     """
 
     def __init__(self, texts: pa.Array) -> None:
@@ -37,10 +39,11 @@ class Terms:
         self._forms = [pc.if_else(lengths > 0, whole, None)]
         for length in STEM_LENGTHS:
             stems = pc.utf8_slice_codeunits(pc.if_else(lengths >= length, whole, None), 0, length)
-            self._forms.append(pc.binary_join_element_wise(stems, STEM_MARK, ""))
+            for mark in (STEM_MARK, REPEATED_STEM_MARK):
+                self._forms.append(pc.binary_join_element_wise(stems, mark, ""))
 
     def vocabulary(self) -> pa.Array:
-        """All terms that occur."""
+        """All terms that may occur."""
         return pc.unique(pa.concat_arrays(self._forms)).drop_null()
 
     def within(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -51,7 +54,35 @@ class Terms:
             found = np.flatnonzero((index >= 0)[self._words])
             pairs.append(self._owners[found] << 32 | index[self._words[found]])
         ordered = np.sort(np.concatenate(pairs))
-        return np.divmod(ordered[run_starts(ordered)], 1 << 32)
+        firsts = run_starts(ordered)
+        owners, terms = np.divmod(ordered[firsts], 1 << 32)
+        twice = pc.ends_with(vocabulary, REPEATED_STEM_MARK).to_numpy(zero_copy_only=False)
+        present = np.diff(firsts, append=len(ordered)) > twice[terms]
+        return owners[present], terms[present]
+
+
+class Features(NamedTuple):
+    """Which ``terms`` of a vocabulary occur in which ``rows``, and the bytes of every row."""
+
+    rows: np.ndarray
+    terms: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, vocabulary: Sequence[str]) -> Features:
+        """The features of some texts."""
+        found = Terms(texts).within(pa.array(vocabulary, pa.string()))
+        return cls(*found, pc.binary_length(texts).to_numpy())
+
+    @property
+    def lengths(self) -> np.ndarray:
+        """The sizes on a logarithmic scale, on which all short texts are near 0."""
+        return np.log1p(self.sizes / _PAGE_BYTES)
+
+    def odds(self, weights: np.ndarray) -> np.ndarray:
+        """Each row's sum of the weights of its terms, its length and a bias, in that order."""
+        of_terms = np.bincount(self.rows, weights[self.terms], len(self.sizes))
+        return of_terms + weights[-2] * self.lengths + weights[-1]
 
 
 def telling_terms(sample: DataFrame, limit: int, precision: float, evidence: float) -> list[str]:
@@ -68,7 +99,9 @@ def telling_terms(sample: DataFrame, limit: int, precision: float, evidence: flo
                 vocabulary = terms.vocabulary()
                 owners, found = terms.within(vocabulary)
                 mass = np.bincount(found, batch["target"][rows].to_numpy()[owners]).astype(float)
-                yield pa.record_batch({"term": vocabulary, "n": np.bincount(found), "mass": mass})
+                n = np.bincount(found)
+                counted = pa.record_batch({"term": vocabulary[: len(n)], "n": n, "mass": mass})
+                yield counted.filter(pa.array(n > 0))
 
     prior = sample.agg(F.avg("target")).first()[0]
     if not prior or prior == 1:
@@ -83,36 +116,15 @@ def telling_terms(sample: DataFrame, limit: int, precision: float, evidence: flo
     return [row["term"] for row in best.collect()]
 
 
-def incidence(sample: DataFrame, vocabulary: Sequence[str]) -> tuple[np.ndarray, ...]:
-    """Of a bounded sample: the row and the index of each term found, and every row's target."""
+def collect_features(sample: DataFrame, vocabulary: Sequence[str]) -> tuple[Features, np.ndarray]:
+    """The features and the ``target`` of a bounded sample. Its texts stay on the executors."""
 
     def find(texts: pa.Array) -> pa.Array:
-        owners, found = Terms(texts).within(pa.array(vocabulary, pa.string()))
-        offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
-        return pa.ListArray.from_arrays(offsets, found.astype(np.int32))
-
-    table = sample.select(map_texts(find, "array<int>").alias("terms"), "target").toArrow()
-    terms = table["terms"].combine_chunks()
-    rows = pc.list_parent_indices(terms).to_numpy()
-    return rows, terms.flatten().to_numpy(), table["target"].to_numpy()
-
-
-def covering_terms(sample: DataFrame, candidates: Sequence[str], least: int = 2) -> list[str]:
-    """Greedily, the terms that each explain ``least`` positive rows that no earlier one does.
-
-    This leaves out words that merely keep bad company, such as those of an often copied text.
-    """
-    rows, terms, targets = incidence(sample, candidates)
-    order, unexplained = np.argsort(terms, kind="stable"), targets >= 0.5
-    holders = np.split(rows[order], np.searchsorted(terms[order], range(1, len(candidates))))
-    wrong = [int((targets[some] < 0.5).sum()) for some in holders]
-    queue, chosen = [(-len(targets), index) for index in range(len(candidates))], []
-    while queue:
-        promised, index = heapq.heappop(queue)
-        gain = int(unexplained[holders[index]].sum()) - wrong[index]
-        if gain >= max(least, -promised):
-            chosen.append(candidates[index])
-            unexplained[holders[index]] = False
-        elif gain >= least:
-            heapq.heappush(queue, (-gain, index))
-    return chosen
+        rows, terms, _ = Features.of(texts, vocabulary)
+        offsets = offsets_of(np.bincount(rows, minlength=len(texts)))
+        return pa.ListArray.from_arrays(offsets, terms.astype(np.int32))
+
+    table = sample.select(map_texts(find, "array<int>"), F.octet_length("text"), "target").toArrow()
+    terms, sizes, targets = (column.combine_chunks() for column in table.columns)
+    found = (pc.list_parent_indices(terms), terms.flatten(), sizes)
+    return Features(*(array.to_numpy() for array in found)), targets.to_numpy()

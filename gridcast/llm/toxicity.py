@@ -7,18 +7,27 @@ are optional: they yield further lexicons, in any language, and anchor the label
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.llm.batches import map_texts
 from gridcast.llm.corpus import doc_id, row_key, unused_name, whole_text
 from gridcast.llm.label_model import LabelModel, fit_label_model, sigmoid
-from gridcast.llm.terms import Terms, covering_terms, incidence, telling_terms
+from gridcast.llm.minmax_hash import shingle_sets, signatures
+from gridcast.llm.terms import (
+    REPEATED_STEM_MARK,
+    STEM_LENGTHS,
+    STEM_MARK,
+    Features,
+    collect_features,
+    telling_terms,
+)
 from gridcast.llm.voters import DEFAULT_VOTERS, Voter, cast_votes
 from gridcast.operators.frames import parallelism
 from gridcast.sources.storage import materialize, scratch_scope
@@ -39,19 +48,19 @@ class ToxicitySettings:
     sample_toxic: int = 4_000
     sample_clean: int = 16_000
     vocabulary: int = 20_000
-    term_precision: float = 0.8
-    term_evidence: float = 7.0
-    dropout: float = 0.6
+    voter_precision: float = 0.7
+    feature_precision: float = 0.5
+    evidence: float = 6.0
+    dropout: float = 0.3
     ridge: float = 0.02
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Logistic regression on the presence of terms, and the voters and label model behind it."""
+    """Logistic regression on terms and length, and the voters and label model behind it."""
 
     vocabulary: list[str]
     weights: np.ndarray
-    bias: float
     voters: Sequence[Voter]
     label_model: LabelModel
 
@@ -69,11 +78,10 @@ class ToxicityModel:
         return docs.withColumn(name, self._scores()).where(F.col(name) < threshold).drop(name)
 
     def _scores(self) -> Column:
-        vocabulary, weights, bias = self.vocabulary, self.weights, self.bias
+        vocabulary, weights = self.vocabulary, self.weights
 
         def score(texts: pa.Array) -> pa.Array:
-            owners, found = Terms(texts).within(pa.array(vocabulary, pa.string()))
-            return pa.array(sigmoid(bias + np.bincount(owners, weights[found], len(texts))))
+            return pa.array(sigmoid(Features.of(texts, vocabulary).odds(weights)))
 
         return map_texts(score, "double")
 
@@ -102,31 +110,48 @@ def train_toxicity(
     posterior = F.coalesce("target", label_model.posterior_column(F.col("votes")))
     soft_labels = materialize(votes.select("row", posterior.alias("target")), "posteriors")
     sample = _sample(texts, soft_labels, settings)
-    vocabulary = _telling_terms(sample, settings)
-    weights, bias = _fit_logistic(*incidence(sample, vocabulary), len(vocabulary), settings)
-    return ToxicityModel(vocabulary, weights, bias, voters, label_model)
+    terms = telling_terms(sample, settings.vocabulary, settings.feature_precision, settings.evidence)
+    weights = _fit_logistic(*collect_features(sample, terms), len(terms), settings)
+    return ToxicityModel(terms, weights, voters, label_model)
 
 
 def _sample(texts: DataFrame, targets: DataFrame, settings: ToxicitySettings) -> DataFrame:
-    """The distinct ``text`` and ``target`` of the keys of each class that hash lowest."""
+    """The ``text`` and ``target`` of the keys of each class that hash lowest."""
     key, is_toxic = targets.columns[0], F.col("target") >= 0.5
     toxic, clean = (
         targets.where(wanted).orderBy(F.xxhash64(key)).limit(bound)
         for wanted, bound in ((is_toxic, settings.sample_toxic), (~is_toxic, settings.sample_clean))
     )
     chosen = texts.join(F.broadcast(toxic.union(clean).distinct()), key)
-    distinct = chosen.groupBy("text").agg(F.max("target").alias("target"))
-    return materialize(distinct.repartition(parallelism(texts.sparkSession)), "sample")
+    once = chosen.groupBy(key, "target").agg(F.max("text").alias("text")).drop(key)
+    return _without_near_copies(once.repartition(parallelism(texts.sparkSession)))
 
 
-def _telling_terms(sample: DataFrame, settings: ToxicitySettings) -> list[str]:
-    return telling_terms(sample, settings.vocabulary, settings.term_precision, settings.term_evidence)
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """Keep one of the texts that share a min-hash, or all words of a copied insult look toxic."""
+
+    def sign(texts: pa.Array) -> pa.Array:
+        return pa.array(list(signatures(shingle_sets(texts, 5), 2, 0)), pa.list_(pa.int64()))
+
+    added = {"hashes": map_texts(sign, "array<long>"), "number": F.monotonically_increasing_id()}
+    signed = materialize(sample.withColumns(added), "sample")
+    hashes = signed.select("number", F.xxhash64("text").alias("luck"), F.explode("hashes"))
+    place = F.row_number().over(Window.partitionBy("col").orderBy("luck", "number"))
+    copies = materialize(hashes.withColumn("place", place).where("place > 1"), "copies")
+    return signed.join(F.broadcast(copies), "number", "left_anti")
 
 
 def _learn_lexicons(sample: DataFrame, settings: ToxicitySettings) -> list[Voter]:
-    """Deal the terms that explain the toxic examples out to voters, the strongest first."""
-    terms, count = covering_terms(sample, _telling_terms(sample, settings)), settings.learned_lexicons
-    return [Voter(f"learned_{n}", terms[n::count]) for n in range(min(count, len(terms)))]
+    """Deal the words and repeated stems that mark the toxic examples out to voters.
+
+    Stems of one word go to the same voter, so that a single word can't look like an agreement.
+    """
+    turns, lexicons = {}, defaultdict(list)
+    for term in telling_terms(sample, settings.vocabulary, settings.voter_precision, settings.evidence):
+        if term.endswith(REPEATED_STEM_MARK) or not term.endswith(STEM_MARK):
+            family = term[: min(STEM_LENGTHS)] if term.endswith(STEM_MARK) else term
+            lexicons[turns.setdefault(family, len(turns)) % settings.learned_lexicons].append(term)
+    return [Voter(f"learned_{number}", terms) for number, terms in lexicons.items()]
 
 
 def _fit_on_patterns(votes: DataFrame, voters: int) -> LabelModel:
@@ -140,21 +165,22 @@ def _fit_on_patterns(votes: DataFrame, voters: int) -> LabelModel:
 
 
 def _fit_logistic(
-    rows: np.ndarray, terms: np.ndarray, targets: np.ndarray, size: int, settings: ToxicitySettings
-) -> tuple[np.ndarray, float]:
-    """Cross-entropy against soft labels, by AdaGrad. No term can make a text less toxic.
+    features: Features, targets: np.ndarray, size: int, settings: ToxicitySettings
+) -> np.ndarray:
+    """The weights of the terms, the length and the bias, by AdaGrad on soft cross-entropy.
 
-    Abuse comes in bunches. Each step hides some of it, so that a term also learns to stand alone.
+    Abuse comes in bunches. Each step hides some terms, so that each also learns to stand alone. No
+    term can make a text less toxic, and length can only dilute.
     """
     rng = np.random.default_rng(0)
-    weights, squares = np.append(np.zeros(size), -1.0), np.ones(size + 1)
+    weights, squares = np.append(np.zeros(size + 1), -1.0), np.ones(size + 2)
     for _ in range(_STEPS):
-        shown = rng.random(size) >= settings.dropout
-        odds = weights[-1] + np.bincount(rows, (shown * weights[:-1])[terms], len(targets))
-        errors = sigmoid(odds) - targets
-        slopes = shown * np.bincount(terms, errors[rows], size) + settings.ridge * weights[:-1]
-        gradient = np.append(slopes, errors.sum())
+        shown = np.append(rng.random(size) >= settings.dropout, [True, True])
+        errors = sigmoid(features.odds(shown * weights)) - targets
+        slopes = np.bincount(features.terms, errors[features.rows], size)
+        gradient = shown * np.append(slopes, [errors @ features.lengths, errors.sum()])
+        gradient[:-1] += settings.ridge * weights[:-1]
         squares += gradient**2
         weights -= 2 * gradient / np.sqrt(squares)
-        weights[:-1] = np.maximum(weights[:-1], 0)
-    return weights[:-1], float(weights[-1])
+        weights[:size], weights[size] = np.maximum(weights[:size], 0), min(weights[size], 0)
+    return weights
