@@ -7,18 +7,20 @@ Splits follow the regularised gain of Chen and Guestrin (2016).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
 
 from gridcast.models.settings import BoostSettings
-from gridcast.models.trees import BINS, EDGE_BITS, EDGE_QUANTILES, MISSING, Booster, Trees, encode
+from gridcast.models.trees import EDGE_BITS, MISSING, Booster, Trees, edge_quantiles, encode
 
 # Gradients are counted in whole units of about this fraction of their label's deviation. Their
 # sums are then exact, so the order of rows and blocks cannot tip a tie between two splits.
 _RESOLUTION = 2.0**-14
 _SMALLEST_RELATIVE_GAIN = 1e-9
+_NODES_PER_SEARCH = 16
 
 
 class Start(NamedTuple):
@@ -36,10 +38,11 @@ class Start(NamedTuple):
         return cls(edges, np.rint(np.nan_to_num(mean) / unit) * unit, unit)
 
     @classmethod
-    def from_rows(cls, values: np.ndarray, labels: np.ndarray) -> Start:
+    def from_rows(cls, values: np.ndarray, labels: np.ndarray, bins: int) -> Start:
         """The start of a fit on just these rows. A feature without values gets NaN edges."""
         ordered = np.sort(np.vstack([values, np.full(values.shape[1], np.nan)]), axis=0)
-        ranks = np.ceil(np.outer(EDGE_QUANTILES, (~np.isnan(values)).sum(axis=0))).astype(int) - 1
+        present = (~np.isnan(values)).sum(axis=0)
+        ranks = np.ceil(np.outer(edge_quantiles(bins), present)).astype(int) - 1
         mantissa, exponent = np.frexp(np.take_along_axis(ordered, ranks, axis=0).T)
         edges = np.ldexp(np.ceil(np.ldexp(mantissa, EDGE_BITS)), exponent - EDGE_BITS)
         count = np.maximum((~np.isnan(labels)).sum(axis=0), 1)
@@ -50,20 +53,6 @@ class Start(NamedTuple):
         return Start(self.edges, self.base[labels], self.unit[labels])
 
 
-class Frontier(NamedTuple):
-    """Unfinished trees, with the nodes and features whose histograms they need next."""
-
-    trees: Trees
-    level: int
-    nodes: np.ndarray
-    features: np.ndarray
-
-    @property
-    def histogram_shape(self) -> tuple[int, ...]:
-        """Gradient sum and row count, by code, feature and node."""
-        return 2, BINS + 1, len(self.features), len(self.nodes)
-
-
 @dataclass
 class Block:
     """Binned rows with ``[label, row]`` residuals, which are NaN where a label is missing."""
@@ -86,31 +75,25 @@ class Block:
         residual = np.ascontiguousarray((labels - start.base).T)
         return cls(encode(values, start.edges), residual, row_hash.astype(np.uint64), held_out)
 
-    def gradient(self, settings: BoostSettings, unit: np.ndarray, tree: int) -> np.ndarray:
-        """What a tree learns, NaN for rows that it doesn't. A row's own hash decides its draw."""
-        multiplier = np.random.SeedSequence([settings.seed, tree]).generate_state(1, np.uint64) | 1
-        is_drawn = self.row_hash * multiplier / 2.0**64 <= settings.row_sampling
-        return np.where(is_drawn & ~self.held_out, np.rint(self.residual / unit[:, None]), np.nan)
-
-    def histogram(self, frontier: Frontier, nodes: np.ndarray, gradient: np.ndarray) -> np.ndarray:
-        """Sum the gradients and count the rows that have reached the frontier's nodes."""
-        n_slots = len(frontier.nodes)
-        slot_of_node = np.full(frontier.trees.gain.size, -1)
-        slot_of_node[frontier.nodes] = np.arange(n_slots)
-        slots = slot_of_node.take(nodes)
-        entries = np.flatnonzero((slots >= 0) & ~np.isnan(gradient))
-        rows, weights = entries % nodes.shape[1], gradient.take(entries)
-        # Each row also adds a tick that no sum of gradients reaches, so one pass gives both totals.
-        tick = 3 * np.abs(weights).sum() + 1
-        weights += tick
-        first_cell, n_cells = slots.take(entries) * (BINS + 1), n_slots * (BINS + 1)
-        totals = [
-            np.bincount(first_cell + self.codes[feature].take(rows, mode="wrap"), weights, n_cells)
-            for feature in frontier.features
-        ]
-        totals = np.concatenate(totals).reshape(-1, BINS + 1).T.copy()
-        counts = np.rint(totals / tick)
-        return np.stack([totals - counts * tick, counts]).reshape(frontier.histogram_shape)
+    def histogram(self, growth: Growth) -> np.ndarray:
+        """The gradient sum and row count by feature, open node and code, as whole numbers."""
+        rows = np.flatnonzero(growth.draws(self.row_hash) & ~self.held_out)
+        codes, cells = self.codes.take(rows, axis=1), growth.settings.bins + 1
+        weights = np.rint(self.residual.take(rows, axis=1) / growth.unit[:, None])
+        first_cell = np.zeros(growth.trees.gain.size, np.intp)
+        first_cell[growth.nodes] = np.arange(len(growth.nodes)) * cells
+        first_cell = first_cell.take(growth.trees.descend(codes, growth.level))
+        # Each row adds 1 below the bits of its gradient, so that one pass gives both totals.
+        shift = len(rows).bit_length()
+        weights = np.where(np.isnan(weights), 0, weights * 2**shift + 1).ravel()
+        size = len(growth.nodes) * cells
+        totals = np.empty((len(growth.features), size), np.int64)
+        for own, feature in zip(totals, growth.features):
+            own[:] = np.bincount((first_cell + codes[feature]).ravel(), weights, size)
+        fits_32_bits = np.abs(weights).sum() < 2 ** (31 + shift)
+        sums = np.empty((2, *totals.shape), np.int32 if fits_32_bits else np.int64)
+        sums[0], sums[1] = totals >> shift, totals & (2**shift - 1)
+        return sums.reshape(2, len(growth.features), -1, cells)
 
     def errors(self) -> np.ndarray:
         """Per label: fit rows, their squared error, held-out rows and their absolute error."""
@@ -122,30 +105,48 @@ class Block:
 
 
 class Growth:
-    """One tree per label, grown a level at a time from the histograms of its frontier."""
+    """One tree per label, grown a level at a time from the histograms of its open ``nodes``."""
 
     def __init__(self, settings: BoostSettings, start: Start, tree: int) -> None:
-        shuffled = np.random.default_rng([settings.seed, tree]).permutation(len(start.edges))
-        features = np.sort(shuffled[: max(1, round(settings.column_sampling * len(shuffled)))])
-        self.settings = settings
+        seed = np.random.SeedSequence([settings.seed, tree])
+        shuffled = np.random.default_rng(seed).permutation(len(start.edges))
+        self.features = np.sort(shuffled[: max(1, round(settings.column_sampling * len(shuffled)))])
+        self.settings, self.unit = settings, start.unit
         self.trees = Trees.stumps(len(start.base), settings.max_depth)
-        self.frontier = Frontier(self.trees, 0, self.trees.roots, features)
-        self._unit = np.repeat(start.unit, self.trees.width)
-        self._siblings = self._parent_sums = None
+        self.level, self.nodes = 0, self.trees.roots
+        self._multiplier = seed.generate_state(1, np.uint64) | 1
 
     @property
     def is_finished(self) -> bool:
-        return self.frontier.level == self.trees.depth or not len(self.frontier.nodes)
-
-    def split(self, sums: np.ndarray) -> None:
-        """Split a level. Only the smaller of two siblings is summed; the other is the rest."""
-        trees, level, nodes, features = self.frontier
-        if level:
-            nodes = np.concatenate([nodes, self._siblings])
-            sums = np.concatenate([sums, self._parent_sums - sums], axis=-1)
+        return self.level == self.trees.depth
+
+    def draws(self, row_hash: np.ndarray) -> np.ndarray:
+        """Which rows the trees learn from. A row's own hash decides, not the block it is in."""
+        return row_hash * self._multiplier / 2.0**64 <= self.settings.row_sampling
+
+    def best_splits(self, histogram: np.ndarray) -> np.ndarray:
+        """Each open node's best split, as a column for :meth:`split`, from the sums of all rows."""
+        found = []
+        for first in range(0, len(self.nodes), _NODES_PER_SEARCH):
+            some = slice(first, first + _NODES_PER_SEARCH)
+            by_code = np.ascontiguousarray(np.moveaxis(histogram[:, :, some], 3, 1), float)
+            found.append(self._search(by_code, self.nodes[some]))
+        return np.hstack(found)
+
+    def split(self, splits: np.ndarray) -> None:
+        """Make those of the :meth:`best_splits` that gain anything. All leaves stay open."""
+        trees, made = self.trees, splits[0] > 0
+        self._set_leaves(self.nodes, splits[-2:])
+        parents, splits = self.nodes[made], splits[:, made]
+        for array, values in zip((trees.gain, trees.feature, trees.cut, trees.missing_right), splits):
+            array.put(parents, values.astype(array.dtype))
+        left, total, left_child = splits[-4:-2], splits[-2:], parents + parents % trees.width + 1
+        children = np.concatenate([left_child, left_child + 1])
+        self._set_leaves(children, np.hstack([left, total - left]))
+        self.level, self.nodes = self.level + 1, np.concatenate([children, self.nodes[~made]])
+
+    def _search(self, sums: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         total = sums[:, :, 0].sum(axis=1)
-        self._set_leaves(nodes, total)
-
         feature, cut = self._best_cuts(sums, nodes)
         chosen = sums[:, :, feature, np.arange(len(nodes))]
         below = np.cumsum(chosen[:, 1:], axis=1)[:, cut - 1, np.arange(len(nodes))]
@@ -155,21 +156,12 @@ class Growth:
         missing_right = np.where(if_right == if_left, 2 * below[1] < total[1], if_right > if_left)
         score = np.maximum(if_left, if_right)
         gain = score - self._score(total, nodes)
-        made = np.flatnonzero(gain > _SMALLEST_RELATIVE_GAIN * score)
-        parents = nodes[made]
-        trees.feature.put(parents, features[feature[made]])
-        trees.cut.put(parents, cut[made])
-        trees.missing_right.put(parents, missing_right[made])
-        trees.gain.put(parents, gain[made] * self._unit[parents] ** 2)
-
-        left = (below + chosen[:, MISSING] * ~missing_right)[:, made]
-        right, left_child = total[:, made] - left, parents + parents % trees.width + 1
-        self._set_leaves(left_child, left)
-        self._set_leaves(left_child + 1, right)
-        right_is_smaller = right[1] < left[1]
-        self.frontier = Frontier(trees, level + 1, left_child + right_is_smaller, features)
-        if not self.is_finished:
-            self._siblings, self._parent_sums = left_child + ~right_is_smaller, sums.take(made, -1)
+        gain *= (gain > _SMALLEST_RELATIVE_GAIN * score) * self._unit_of(nodes) ** 2
+        left = below + chosen[:, MISSING] * ~missing_right
+        return np.vstack([gain, self.features[feature], cut, missing_right, left, total])
+
+    def _unit_of(self, nodes: np.ndarray) -> np.ndarray:
+        return self.unit[nodes // self.trees.width]
 
     def _best_cuts(self, sums: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each node's best feature and cut, with any missing values tried on either side.
@@ -177,15 +169,13 @@ class Growth:
         There is a column of running sums per feature and node, which starts with the missing
         values. Where there are any, a second column without them stands for sending them right.
         """
-        # Single precision is faster, and will do as long as it holds the row counts exactly.
-        precision = np.float32 if sums[1, :, 0].sum(axis=0).max() < 2**24 else np.float64
-        columns = sums.reshape(2, BINS + 1, -1).astype(precision)
+        columns = sums.reshape(2, self.settings.bins + 1, -1)
         n_columns, twice = columns.shape[2], np.flatnonzero(columns[1, MISSING])
         left = np.concatenate([columns, columns.take(twice, axis=2)], axis=2)
         owner = nodes[np.concatenate([np.arange(n_columns), twice]) % len(nodes)]
         total = left.sum(axis=1, keepdims=True)
         left[:, MISSING, n_columns:] = 0
-        for code in range(BINS):
+        for code in range(self.settings.bins):
             left[:, code + 1] += left[:, code]
         scores = self._split_score(left[:, 1:], total, owner)
         best, source = scores.max(axis=0), np.arange(n_columns)
@@ -210,12 +200,12 @@ class Growth:
     def _shrunk(self, gradient: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         if not self.settings.l1_penalty:
             return gradient
-        penalty = (self.settings.l1_penalty / self._unit[nodes]).astype(gradient.dtype)
+        penalty = self.settings.l1_penalty / self._unit_of(nodes)
         return gradient - np.minimum(np.maximum(gradient, -penalty), penalty)
 
     def _set_leaves(self, nodes: np.ndarray, sums: np.ndarray) -> None:
         step = self._shrunk(sums[0], nodes) / np.maximum(sums[1] + self.settings.l2_penalty, 1)
-        self.trees.value.put(nodes, self.settings.learning_rate * step * self._unit[nodes])
+        self.trees.value.put(nodes, self.settings.learning_rate * step * self._unit_of(nodes))
         self.trees.rows.put(nodes, sums[1])
 
 
@@ -236,31 +226,36 @@ class Progress:
     start: Start
     trees: list[Trees] = field(default_factory=list)
     errors: list[np.ndarray] = field(default_factory=list)
+    growing: list[Growth] = field(default_factory=list)
 
     @property
     def is_finished(self) -> bool:
         all_stalled = all(map(self._stalled_after, range(len(self.start.base))))
-        return all_stalled or len(self.trees) == self.settings.n_trees
-
-    def next_growth(self) -> Growth:
-        return Growth(self.settings, self.start, len(self.trees))
-
-    def add(self, trees: Trees, errors: np.ndarray) -> None:
-        """Record one more tree per label, and the errors of all blocks after it."""
-        self.trees.append(trees)
-        self.errors.append(errors.reshape(-1, len(self.start.base)))
+        return all_stalled or len(self.errors) == self.settings.n_trees
+
+    def next_pass(self) -> list[Growth]:
+        """The trees that need histograms now, the oldest first. One is begun if there is room."""
+        begun = len(self.trees) + len(self.growing)
+        if begun < self.settings.n_trees and (self.settings.overlap or not self.growing):
+            self.growing.append(Growth(self.settings, self.start, begun))
+        return self.growing
+
+    def split(self, splits: Sequence[np.ndarray]) -> Trees | None:
+        """Add a level to each growing tree, and return the oldest if that completes it."""
+        for growth, own in zip(self.growing, splits):
+            growth.split(own)
+        if self.growing and self.growing[0].is_finished:
+            self.trees.append(self.growing.pop(0).trees)
+            return self.trees[-1]
+        return None
 
     def finish_on(self, block: Block) -> list[Fitted]:
-        """Grow all remaining trees on rows that form a single block."""
+        """Grow all remaining trees on the rows of a single series."""
         while not self.is_finished:
-            growth = self.next_growth()
-            gradient = block.gradient(self.settings, self.start.unit, len(self.trees))
-            nodes = growth.trees.descend(block.codes, 0)
-            while not growth.is_finished:
-                growth.split(block.histogram(growth.frontier, nodes, gradient))
-                nodes = growth.trees.descend(block.codes, 1, nodes)
-            block.residual -= growth.trees.value.take(nodes)
-            self.add(growth.trees, block.errors())
+            splits = [growth.best_splits(block.histogram(growth)) for growth in self.next_pass()]
+            if trees := self.split(splits):
+                block.residual -= trees.predict(block.codes)
+                self.errors.append(block.errors())
         return self.results()
 
     def results(self) -> list[Fitted]:

@@ -9,7 +9,7 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridcast.features import FEATURES
@@ -39,7 +39,7 @@ _SAVED = pa.schema(
 class Problem:
     """What is learnt from a table of examples, which has one row per ``keys`` and ``origin``.
 
-    Labels are the columns ``target_<horizon>``. No task trains on more than ``block_rows`` rows.
+    Labels are the columns ``target_<horizon>``. A task holds about ``block_rows`` rows at most.
     """
 
     features: tuple[str, ...] = FEATURES
@@ -168,14 +168,22 @@ def fit_strategies(
     examples: DataFrame,
     strategies: Mapping[str, HorizonSettings],
     problem: Problem = Problem(),
+    subsets: Mapping[str, Column] | None = None,
 ) -> dict[str, BoostedForecaster]:
-    """Fit several forecasters in one go; a model that they have in common is trained once."""
+    """Fit several forecasters in the same passes; a model that they share is trained once.
+
+    With ``subsets``, each learns only from the examples that meet its condition.
+    """
+    views = [F.when(subsets[name], False) for name in strategies] if subsets else []
     wanted = {
-        name: {h: ModelSpec(target_column(h), _settings_of(h, chosen)) for h in problem.horizons}
-        for name, chosen in strategies.items()
+        name: {
+            h: ModelSpec(target_column(h), _settings_of(h, chosen), view if subsets else 0)
+            for h in problem.horizons
+        }
+        for view, (name, chosen) in enumerate(strategies.items())
     }
     specs = list(dict.fromkeys(spec for own in wanted.values() for spec in own.values()))
-    fitted = train(examples, problem.features, specs, problem.row_key, None, problem.block_rows)
+    fitted = train(examples, problem.features, specs, problem.row_key, views, problem.block_rows)
     models = {
         specs[row.model]: _model(specs[row.model].settings, row.n_rows, row.booster)
         for row in fitted.select("model", "n_rows", "booster").collect()

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 MAX_DEPTH = 10
+MAX_BINS = 255
 
 # The values that the search tries for each setting.
 DEFAULT_GRID = {
@@ -31,6 +32,10 @@ class BoostSettings:
         column_sampling: share of the features that each tree may split on.
         l1_penalty: subtracted from the size of a leaf's summed gradient.
         l2_penalty: added to a leaf's row count.
+        bins: how many equally filled ranges each feature is cut into.
+        overlap: start a tree in every pass over the examples, not only when the last is complete.
+            That takes one pass per tree instead of one per level. Upper splits are then chosen on
+            residuals a few trees old; the last splits and all leaf values use current ones.
         patience: stop after this many trees in a row without a lower validation error.
     """
 
@@ -42,6 +47,8 @@ class BoostSettings:
     column_sampling: float = 0.8
     l1_penalty: float = 0.0
     l2_penalty: float = 1.0
+    bins: int = 32
+    overlap: bool = True
     seed: int = 42
     patience: int | None = None
 
@@ -55,6 +62,7 @@ class BoostSettings:
             "column_sampling": 0 < self.column_sampling <= 1,
             "l1_penalty": self.l1_penalty >= 0,
             "l2_penalty": self.l2_penalty >= 0,
+            "bins": 2 <= self.bins <= MAX_BINS,
             "seed": self.seed >= 0,
             "patience": self.patience is None or self.patience >= 1,
         }

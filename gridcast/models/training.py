@@ -1,46 +1,51 @@
-"""Training many boosted models at once on the same examples.
+"""Training many boosted models at once, across the row partitions of their examples.
 
-A search fits hundreds of models of some hundred tree levels each. Fitted one after the other,
-that is several hundred thousand Spark jobs. Here the work is cut into *tiles* instead: a block
-of at most ``block_rows`` examples, binned once, by a bundle of models with equal settings.
+The examples are binned once, into blocks of bounded size that stay where they are. All models then
+grow in step, whatever their label, settings or fold. A pass is one Spark job: every block
+emits its histograms, a shuffle adds them up by model, and only the best splits come back. So the
+number of jobs doesn't depend on the number of models, nor what is collected on the number of rows.
 
-* With several blocks, all models grow in step. One job per tree level has every tile emit its
-  histograms and a ``groupBy`` add them up, so the number of jobs doesn't depend on the number of
-  models, and the size of what comes back doesn't depend on the number of rows.
-* With one block there is nothing to add up, and each tile grows all its trees within one job.
-
-The examples are counted to choose between the two, and both grow the same trees.
+That loop runs on RDDs, as MLlib's own does: it has hundreds of short jobs over cached arrays, in
+which there is nothing for a query planner to improve.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import accumulate, count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import RDD, Broadcast, StorageLevel, cloudpickle
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridcast.functions.numbers import finite
 from gridcast.models.arrays import pack, to_matrix, unpack, vector
-from gridcast.models.boosting import Block, Fitted, Frontier, Progress, Start
+from gridcast.models.boosting import Block, Fitted, Growth, Progress, Start
 from gridcast.models.settings import BoostSettings
-from gridcast.models.trees import EDGE_BITS, EDGE_QUANTILES, Trees
+from gridcast.models.trees import EDGE_BITS, Trees, edge_quantiles
 from gridcast.operators.frames import parallelism, require_columns
 from gridcast.sources.storage import ScratchTable
 
-BLOCK_ROWS = 250_000
+BLOCK_ROWS = 32_768
+PASSES_PER_CHECKPOINT = 40
 
+_FEWEST_BLOCKS = 2
+_ROWS_WORTH_A_TASK = 4096
 _LARGEST_BUNDLE = 12
+_BLOCKS_PER_SUM = 64
+_ERRORS = -1
+
+# A block's number, the arrays that all models share, and the residuals of each bundle.
+_Record = tuple[int, dict[str, np.ndarray], dict[int, np.ndarray]]
+# What adds up over blocks, keyed by bundle, growing tree or _ERRORS, and block.
+_Sums = tuple[tuple[int, int, int], np.ndarray]
 
-_TILE = pa.schema({"bundle": pa.int32(), "block": pa.binary(), "errors": pa.list_(pa.float64())})
-_CELLS = pa.schema(
-    {"bundle": pa.int32(), "cell": pa.int64(), "gradient": pa.float64(), "rows": pa.float64()}
-)
 _FITTED = pa.schema(
     {
         "model": pa.int32(),
@@ -53,13 +58,24 @@ _FITTED = pa.schema(
 
 
 class ModelSpec(NamedTuple):
-    """One model to train: the column that it predicts, and how."""
+    """One model to train: the column that it predicts, how, and on which view of the examples."""
 
     label: str
     settings: BoostSettings
+    view: int = 0
+
+
+class _Binning(NamedTuple):
+    """What models must have in common to share the codes of their rows."""
+
+    view: int
+    bins: int
 
 
 class _Bundle(NamedTuple):
+    """Models that differ only in their label, and are computed as one array."""
+
+    binning: int
     settings: BoostSettings
     models: list[int]
     labels: list[int]
@@ -70,33 +86,43 @@ def train(
     features: Sequence[str],
     specs: Sequence[ModelSpec],
     row_key: Sequence[str],
-    held_out: Column | None = None,
+    views: Sequence[Column] = (),
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Fit one model per spec. A null label leaves an example out of that label's models only.
 
     Args:
         row_key: columns that identify an example. They seed its block and its row sampling.
-        held_out: marks examples that are only scored after each tree, and influence nothing else.
+        views: per view, false for the examples to fit, null for those to ignore, and true for those
+            that are only scored after each tree. By default there is one view, which fits all.
 
     Returns:
         Per ``model``, numbered like ``specs``: ``n_rows`` fitted on, the learning curves
         ``fit_mse`` and ``valid_mae``, and the ``booster``, which is null without any row.
     """
     labels = list(dict.fromkeys(spec.label for spec in specs))
-    rows = training_rows(examples, features, labels, row_key, held_out)
-    n_blocks = math.ceil(rows.count() / block_rows)
-    spark = examples.sparkSession
-    if not n_blocks:
-        nothing = _fitted_rows(range(len(specs)), [Fitted(0, [], [], None)] * len(specs))
-        return spark.createDataFrame(pa.Table.from_batches([nothing]))
-
-    size = min(_LARGEST_BUNDLE, math.ceil(len(specs) * n_blocks / parallelism(spark)))
-    bundles = _bundles(specs, labels, size)
-    if n_blocks == 1:
-        return _train_within_tiles(rows, bundles)
-    start = _start_of_all(rows, len(features), len(labels))
-    return _train_across_tiles(_tiles(rows, bundles, n_blocks, start), bundles, start)
+    binnings = list(dict.fromkeys(_Binning(spec.view, spec.settings.bins) for spec in specs))
+    roles = F.array(*((views or [F.lit(False)])[binning.view] for binning in binnings))
+    viewed = examples.select("*", F.posexplode(roles).alias("_binning", "_role"))
+    rows = training_rows(viewed.dropna(subset="_role"), features, labels, row_key, F.col("_role"))
+    sizes, starts = _starts(rows, binnings, len(features), len(labels))
+
+    fitted = dict.fromkeys(range(len(specs)), Fitted(0, [], [], None))
+    if bundles := [own for own in _bundles(specs, binnings, labels) if own.binning in sizes]:
+        runs = [Progress(own.settings, starts[own.binning].of_labels(own.labels)) for own in bundles]
+        counts = [block_count(sizes.get(n, 0), block_rows, rows) for n in range(len(binnings))]
+        blocks = RowBlocks(_binned(rows, starts, counts), counts, bundles)
+        try:
+            _boost(blocks, dict(enumerate(runs)))
+        finally:
+            blocks.release()
+        for bundle, run in zip(bundles, runs):
+            fitted.update(zip(bundle.models, run.results()))
+    results = [
+        {"model": model, **own._asdict(), "booster": own.booster and own.booster.to_bytes()}
+        for model, own in fitted.items()
+    ]
+    return examples.sparkSession.createDataFrame(pa.Table.from_pylist(results, _FITTED))
 
 
 def training_rows(
@@ -106,10 +132,10 @@ def training_rows(
     row_key: Sequence[str],
     held_out: Column | None = None,
 ) -> DataFrame:
-    """The examples' keys, with the columns that :func:`training_arrays` reads."""
+    """The examples with their features and labels in what :func:`training_arrays` reads."""
     require_columns(examples, [*row_key, *features, *labels], "the examples")
     return examples.select(
-        *row_key,
+        *(name for name in examples.columns if name not in (*features, *labels)),
         vector(features).alias("values"),
         vector(labels).alias("labels"),
         F.xxhash64(*row_key).alias("row_hash"),
@@ -123,180 +149,217 @@ def training_arrays(rows: pa.Table) -> tuple[np.ndarray, ...]:
     return *matrices, rows["row_hash"].to_numpy(), rows["held_out"].to_numpy()
 
 
-def _bundles(specs: Sequence[ModelSpec], labels: list[str], size: int) -> list[_Bundle]:
+def block_count(n_rows: int, block_rows: int, examples: DataFrame) -> int:
+    """Enough blocks to bound their rows and to keep the cores busy, and never a single one."""
+    busy = min(parallelism(examples.sparkSession), n_rows // _ROWS_WORTH_A_TASK)
+    return max(math.ceil(n_rows / block_rows), busy, _FEWEST_BLOCKS)
+
+
+class RowBlocks:
+    """The binned examples and their residuals, cached with one block to a partition.
+
+    The codes are stored once. Residuals are stored every so many trees, and a lost partition is
+    rebuilt from these two tables and the trees since.
+    """
+
+    def __init__(self, binned: DataFrame, counts: Sequence[int], bundles: Sequence[_Bundle]) -> None:
+        self._spark, self._counts = binned.sparkSession, counts
+        self._codes = ScratchTable(binned, "codes", maxRecordsPerFile=1)
+        self._residuals: ScratchTable | None = None
+        self._broadcasts: list[Broadcast] = []
+        self._cached: list[RDD] = []
+
+        def at_the_start(row: Row) -> _Record:
+            arrays = unpack(row.arrays)
+            labels = arrays.pop("residual")
+            users = ((n, own) for n, own in enumerate(bundles) if own.binning == row.binning)
+            return row.block, arrays, {number: labels[own.labels] for number, own in users}
+
+        self._cache(self._by_block(self._codes.rows).map(at_the_start))
+
+    def survey(self, growing: Mapping[int, list[Growth]]) -> dict[int, list[np.ndarray]]:
+        """One pass. Per bundle: its current errors, then the best splits of each growing tree."""
+        shipped = self._spark.sparkContext.broadcast(cloudpickle.dumps(growing))
+
+        def measure(record: _Record) -> Iterator[_Sums]:
+            (number, arrays, residuals), growths = record, pickle.loads(shipped.value)
+            for bundle in residuals.keys() & growths.keys():
+                block = Block(residual=residuals[bundle], **arrays)
+                yield (bundle, _ERRORS, number), block.errors()
+                for tree, growth in enumerate(growths[bundle]):
+                    yield (bundle, tree, number), block.histogram(growth)
+
+        def decide(sums: Iterable[_Sums]) -> Iterator[_Sums]:
+            growths = pickle.loads(shipped.value)
+            for key, total in sums:
+                bundle, tree, _ = key
+                yield key, total if tree == _ERRORS else growths[bundle][tree].best_splits(total)
+
+        tasks = min(len(growing), parallelism(self._spark))
+        summed = _sum_over_blocks(self._cached[-1].flatMap(measure), max(self._counts), tasks)
+        decided, found = summed.mapPartitions(decide), defaultdict(list)
+        for (bundle, *_), result in sorted(decided.collect()):
+            found[bundle].append(result)
+        decided.cleanShuffleDependencies()
+        shipped.destroy()
+        self._drop_older()
+        return found
+
+    def subtract(self, grown: Mapping[int, Trees | None]) -> None:
+        """Take any new trees of these bundles off their residuals, and drop all other bundles."""
+        shipped = self._spark.sparkContext.broadcast({n: vars(own) for n, own in grown.items() if own})
+        self._broadcasts.append(shipped)
+        running = set(grown)
+
+        def update(record: _Record) -> _Record:
+            number, arrays, residuals = record
+            left = {bundle: residuals[bundle] for bundle in residuals.keys() & running}
+            for bundle in left.keys() & shipped.value.keys():
+                left[bundle] = left[bundle] - Trees(**shipped.value[bundle]).predict(arrays["codes"])
+            return number, arrays, left
+
+        self._cache(self._cached[-1].map(update))
+
+    def checkpoint(self) -> None:
+        """Store the residuals in the shared folder, and forget how they came about."""
+
+        def stored(record: _Record) -> tuple[int, bytes]:
+            return record[0], pack({str(bundle): own for bundle, own in record[2].items()})
+
+        def restored(row: Row) -> _Record:
+            arrays = {name: own for name, own in unpack(row.arrays).items() if name != "residual"}
+            return row.block, arrays, {int(n): own for n, own in unpack(row.residuals).items()}
+
+        rows = self._spark.createDataFrame(self._cached[-1].map(stored), "block int, residuals binary")
+        residuals = ScratchTable(rows, "residuals", maxRecordsPerFile=1)
+        self._cache(self._by_block(self._codes.rows, residuals.rows).map(restored))
+        self._drop_history()
+        self._residuals = residuals
+
+    def release(self) -> None:
+        """Remove all that this object has cached and stored."""
+        self._drop_history()
+        self._cached.pop().unpersist()
+        self._codes.release()
+
+    def _by_block(self, codes: DataFrame, *others: DataFrame) -> RDD:
+        for other in others:
+            codes = codes.join(other, "block")
+        return codes.repartitionById(sum(self._counts), "block").rdd
+
+    def _cache(self, blocks: RDD) -> None:
+        self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+
+    def _drop_older(self) -> None:
+        while len(self._cached) > 1:
+            self._cached.pop(0).unpersist()
+
+    def _drop_history(self) -> None:
+        self._drop_older()
+        while self._broadcasts:
+            self._broadcasts.pop().destroy()
+        if self._residuals:
+            self._residuals.release()
+
+
+def _boost(blocks: RowBlocks, runs: Mapping[int, Progress]) -> None:
+    """Grow all bundles in step. The errors after a tree are summed in the pass that follows it."""
+    for passes in count(1):
+        found, grown = blocks.survey({n: run.next_pass() for n, run in runs.items()}), {}
+        for number, (errors, *splits) in found.items():
+            run = runs[number]
+            if len(run.errors) < len(run.trees):
+                run.errors.append(errors)
+            if not run.is_finished:
+                grown[number] = run.split(splits)
+        if not (runs := {number: runs[number] for number in grown}):
+            return
+        if any(grown.values()):
+            blocks.subtract(grown)
+        if passes % PASSES_PER_CHECKPOINT == 0:
+            blocks.checkpoint()
+
+
+def _sum_over_blocks(measured: RDD, blocks: int, tasks: int) -> RDD:
+    """Add up the blocks, in a tree so that no task adds very many."""
+    groups = math.ceil(blocks / _BLOCKS_PER_SUM)
+
+    def add(arrays: Iterable[_Sums]) -> Iterable[_Sums]:
+        totals = {}
+        for (bundle, kind, block), array in arrays:
+            key = (bundle, kind, block % groups)
+            totals[key] = np.add(totals.get(key, 0), array, out=totals.get(key), dtype=float)
+        return totals.items()
+
+    dealt = measured.partitionBy(groups * tasks, lambda key: key[2] % groups * tasks + key[0] % tasks)
+    summed = dealt.mapPartitions(add)
+    return summed if groups == 1 else _sum_over_blocks(summed, groups, tasks)
+
+
+def _bundles(specs: Sequence[ModelSpec], binnings: list[_Binning], labels: list[str]) -> list[_Bundle]:
     alike = defaultdict(list)
     for model, spec in enumerate(specs):
-        alike[spec.settings].append(model)
-    cuts = [own[at : at + size] for own in alike.values() for at in range(0, len(own), size)]
-    return [
-        _Bundle(specs[models[0]].settings, models, [labels.index(specs[m].label) for m in models])
-        for models in cuts
-    ]
+        alike[binnings.index((spec.view, spec.settings.bins)), spec.settings].append(model)
+    bundles = []
+    for shared, models in alike.items():
+        for first in range(0, len(models), _LARGEST_BUNDLE):
+            some = models[first : first + _LARGEST_BUNDLE]
+            bundles.append(_Bundle(*shared, some, [labels.index(specs[m].label) for m in some]))
+    return bundles
 
 
-def _start_of_all(rows: DataFrame, n_features: int, n_labels: int) -> Start:
-    """Bin edges and label moments of all blocks together.
+def _starts(
+    rows: DataFrame, binnings: Sequence[_Binning], n_features: int, n_labels: int
+) -> tuple[dict[int, int], dict[int, Start]]:
+    """The rows of each binning that has any, and the bin edges and label moments of those to fit.
 
     Edges are short binary numbers, so counting rounded values finds them exactly, and leaves a
     bounded number of counts to put in order for each feature.
     """
-    fit_rows, value = rows.where(~F.col("held_out")), F.col("value")
+    to_fit, value, feature = ~F.col("held_out"), F.col("value"), ["_binning", "feature"]
+    levels = np.unique(np.concatenate([edge_quantiles(binning.bins) for binning in binnings]))
     step = F.pow(2.0, F.floor(F.log2(F.abs(value))) + 1 - EDGE_BITS)
     rounded_up = F.coalesce(F.ceil(F.try_divide(value, "step")) * F.col("step"), value)
-    in_order = Window.partitionBy("feature").orderBy("value")
-    share = F.sum("count").over(in_order) / F.sum("count").over(Window.partitionBy("feature"))
+    own = Window.partitionBy(feature)
+    share = F.sum("count").over(own.orderBy("value")) / F.sum("count").over(own)
     found = (
-        fit_rows.select(F.posexplode_outer("values").alias("feature", "value"))
+        rows.where(to_fit)
+        .select("_binning", F.posexplode_outer("values").alias("feature", "value"))
         .where(finite(value).isNotNull())
         .withColumn("step", step)
-        .groupBy("feature", rounded_up.alias("value"))
+        .groupBy(*feature, rounded_up.alias("value"))
         .count()
         .withColumn("share", share)
-        .groupBy("feature")
-        .agg(F.array(*(F.min(F.when(F.col("share") >= q, value)) for q in EDGE_QUANTILES.tolist())))
+        .groupBy(feature)
+        .agg(F.array(*(F.min(F.when(F.col("share") >= level, value)) for level in levels.tolist())))
     )
-    edges = np.full((n_features, len(EDGE_QUANTILES)), np.nan)
-    for feature, own in found.collect():
-        edges[feature] = own
+    edges = np.full((len(binnings), n_features, len(levels)), np.nan)
+    for binning, position, quantiles in found.collect():
+        edges[binning, position] = quantiles
 
-    labels = [finite(F.col("labels")[position]) for position in range(n_labels)]
-    moments = fit_rows.agg(F.array(*map(F.avg, labels)), F.array(*map(F.stddev_pop, labels)))
-    return Start.from_moments(edges, *np.array(moments.first(), float))
+    labels = [F.when(to_fit, finite(F.col("labels")[position])) for position in range(n_labels)]
+    moments = (F.array(*map(moment, labels)) for moment in (F.avg, F.stddev_pop))
+    sizes, starts = {}, {}
+    for binning, size, *both in rows.groupBy("_binning").agg(F.count("*"), *moments).collect():
+        wanted = np.isin(levels, edge_quantiles(binnings[binning].bins))
+        sizes[binning] = size
+        starts[binning] = Start.from_moments(edges[binning][:, wanted], *np.array(both, float))
+    return sizes, starts
 
 
-def _tiles(
-    rows: DataFrame, bundles: Sequence[_Bundle], n_blocks: int, start: Start | None = None
-) -> DataFrame:
-    """Hash the rows into blocks, bin each once, and give every bundle a copy with its labels.
-
-    A single block finds the ``start`` itself, and passes it on inside its tiles.
-    """
-    users = defaultdict(list)
-    for number, bundle in enumerate(bundles):
-        users[tuple(bundle.labels)].append(number)
+def _binned(rows: DataFrame, starts: Mapping[int, Start], counts: list[int]) -> DataFrame:
+    """Hash each binning's rows into its blocks, and turn every block into one row of arrays."""
 
     def bin_block(table: pa.Table) -> pa.Table:
-        values, labels, row_hash, held_out = training_arrays(table.sort_by("row_hash"))
-        known = start or Start.from_rows(values[~held_out], labels[~held_out])
-        block = vars(Block.of(known, values, labels, row_hash, held_out))
-        return pa.table(
-            {
-                "bundles": pa.array(users.values(), pa.list_(pa.int32())),
-                "block": [pack(block | {"residual": block["residual"][[*own]]}) for own in users],
-                "start": [pack(known.of_labels([*own])._asdict()) for own in users],
-            }
-        )
+        binning = table["_binning"][:1]
+        block = Block.of(starts[binning[0].as_py()], *training_arrays(table.sort_by("row_hash")))
+        return pa.table({"block": table["block"][:1], "binning": binning, "arrays": [pack(vars(block))]})
 
+    binning, firsts = F.col("_binning"), list(accumulate(counts, initial=0))
+    block = F.lit(firsts)[binning] + F.pmod("row_hash", F.lit(counts)[binning]).cast("int")
     return (
-        rows.select("values", "labels", "row_hash", "held_out")
-        .withColumn("number", F.pmod("row_hash", F.lit(n_blocks)).cast("int"))
-        .repartitionById(n_blocks, "number")
-        .groupBy("number")
-        .applyInArrow(bin_block, "bundles array<int>, block binary, start binary")
-        .select(F.explode("bundles").alias("bundle"), "block", "start")
+        rows.select(block.alias("block"), binning, "values", "labels", "row_hash", "held_out")
+        .repartitionById(sum(counts), "block")
+        .groupBy("block")
+        .applyInArrow(bin_block, "block int, binning int, arrays binary")
     )
-
-
-def _train_within_tiles(rows: DataFrame, bundles: Sequence[_Bundle]) -> DataFrame:
-    def boost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile, block in _opened(batches):
-            bundle = bundles[tile["bundle"]]
-            progress = Progress(bundle.settings, Start(**unpack(tile["start"])))
-            yield _fitted_rows(bundle.models, progress.finish_on(block))
-
-    tiles = _tiles(rows, bundles, 1).repartitionById(len(bundles), "bundle")
-    return tiles.mapInArrow(boost, from_arrow_schema(_FITTED))
-
-
-def _train_across_tiles(tiles: DataFrame, bundles: Sequence[_Bundle], start: Start) -> DataFrame:
-    """Grow all bundles in step. After each tree, the tiles are stored with their new residuals."""
-    progress = [Progress(bundle.settings, start.of_labels(bundle.labels)) for bundle in bundles]
-    stored = _store_tiles(tiles.select("bundle", "block"))
-    while running := {n: run for n, run in enumerate(progress) if not run.is_finished}:
-        grown = _grow_trees(stored.rows, running)
-        previous, stored = stored, _store_tiles(_apply_trees(stored.rows, grown))
-        previous.release()
-        for number, errors in _summed_errors(stored.rows).items():
-            running[number].add(grown[number], errors)
-    stored.release()
-    fitted = [_fitted_rows(bundle.models, run.results()) for bundle, run in zip(bundles, progress)]
-    return tiles.sparkSession.createDataFrame(pa.Table.from_batches(fitted))
-
-
-def _store_tiles(tiles: DataFrame) -> ScratchTable:
-    # A tile has many megabytes; a file of its own keeps it a unit that any task can take.
-    return ScratchTable(tiles, "tiles", maxRecordsPerFile=1)
-
-
-def _grow_trees(tiles: DataFrame, running: Mapping[int, Progress]) -> dict[int, Trees]:
-    growths = {number: run.next_growth() for number, run in running.items()}
-    while frontiers := {n: own.frontier for n, own in growths.items() if not own.is_finished}:
-        for number, sums in _summed_histograms(tiles, running, frontiers).items():
-            growths[number].split(sums)
-    return {number: growth.trees for number, growth in growths.items()}
-
-
-def _summed_histograms(
-    tiles: DataFrame, running: Mapping[int, Progress], frontiers: Mapping[int, Frontier]
-) -> dict[int, np.ndarray]:
-    draws = {n: (run.settings, run.start.unit, len(run.trees)) for n, run in running.items()}
-
-    def histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = defaultdict(float)
-        for tile, block in _opened(batches):
-            number = tile["bundle"]
-            frontier = frontiers[number]
-            nodes = frontier.trees.descend(block.codes, frontier.level)
-            sums[number] += block.histogram(frontier, nodes, block.gradient(*draws[number]))
-        for number, histogram in sums.items():
-            gradient, counts = histogram.reshape(2, -1)
-            cells = np.flatnonzero(counts)
-            columns = [np.full(len(cells), number), cells, gradient[cells], counts[cells]]
-            yield pa.record_batch(columns, schema=_CELLS)
-
-    summed = (
-        tiles.where(F.col("bundle").isin(*frontiers))
-        .select("bundle", "block")
-        .mapInArrow(histograms, from_arrow_schema(_CELLS))
-        .groupBy("bundle", "cell")
-        .sum("gradient", "rows")
-        .toArrow()
-    )
-    bundle, cell, gradient, counts = (column.to_numpy() for column in summed.columns)
-    results = {}
-    for number, frontier in frontiers.items():
-        own = bundle == number
-        results[number] = np.zeros(frontier.histogram_shape)
-        results[number].reshape(2, -1)[:, cell[own]] = gradient[own], counts[own]
-    return results
-
-
-def _apply_trees(tiles: DataFrame, grown: Mapping[int, Trees]) -> DataFrame:
-    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile, block in _opened(batches):
-            block.residual -= grown[tile["bundle"]].predict(block.codes)
-            columns = [[tile["bundle"]], [pack(vars(block))], [block.errors().ravel()]]
-            yield pa.record_batch(columns, schema=_TILE)
-
-    live = tiles.where(F.col("bundle").isin(*grown)).select("bundle", "block")
-    return live.mapInArrow(update, from_arrow_schema(_TILE))
-
-
-def _summed_errors(tiles: DataFrame) -> dict[int, np.ndarray]:
-    sums = tiles.select("bundle", F.posexplode("errors")).groupBy("bundle", "pos").sum("col")
-    bundle, _, total = (column.to_numpy() for column in sums.toArrow().sort_by("pos").columns)
-    return {number: total[bundle == number] for number in np.unique(bundle).tolist()}
-
-
-def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, Block]]:
-    for batch in batches:
-        for tile in batch.to_pylist():
-            yield tile, Block(**unpack(tile["block"]))
-
-
-def _fitted_rows(models: Iterable[int], results: Iterable[Fitted]) -> pa.RecordBatch:
-    rows = [
-        {"model": model, **own._asdict(), "booster": own.booster and own.booster.to_bytes()}
-        for model, own in zip(models, results)
-    ]
-    return pa.RecordBatch.from_pylist(rows, schema=_FITTED)

@@ -7,18 +7,22 @@ from dataclasses import dataclass
 import numpy as np
 
 from gridcast.models.arrays import pack, unpack
+from gridcast.models.settings import MAX_BINS
 
-BINS = 32
 MISSING = 0
-EDGE_QUANTILES = np.arange(1, BINS) / BINS
 # A bin edge is a quantile of its feature, rounded up to this many significant bits.
 EDGE_BITS = 16
 
 _ROWS_PER_PASS = 512
 
 
+def edge_quantiles(bins: int) -> np.ndarray:
+    """The quantiles at which a feature is cut."""
+    return np.arange(1, bins) / bins
+
+
 def encode(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """Bin a matrix of rows by features into ``[feature, row]`` codes: 1 to BINS, or MISSING."""
+    """Bin a matrix of rows by features into ``[feature, row]`` codes: from 1, or MISSING."""
     codes = np.empty(values.T.shape, np.uint8)
     for feature, column in enumerate(values.T):
         bins = 1 + np.searchsorted(edges[feature], column)
@@ -45,7 +49,8 @@ class Trees:
     def stumps(cls, n_trees: int, depth: int) -> Trees:
         """Trees with room for ``depth`` levels of splits, and none made yet."""
         shape = (n_trees, 2 ** (depth + 1) - 1)
-        splits = np.zeros(shape, np.int32), np.full(shape, BINS, np.uint8), np.zeros(shape, bool)
+        never_right = np.full(shape, MAX_BINS, np.uint8)
+        splits = np.zeros(shape, np.int32), never_right, np.zeros(shape, bool)
         return cls(*splits, np.zeros(shape), np.zeros(shape), np.zeros(shape))
 
     @property

@@ -12,7 +12,7 @@ from gridcast.models.adaptive import Trial, propose
 from gridcast.models.boosting import Block, Progress, Start
 from gridcast.models.settings import DEFAULT_GRID, BoostSettings, Search
 from gridcast.models.shapley import shapley_values
-from gridcast.models.trees import BINS, MISSING, Booster, encode
+from gridcast.models.trees import MISSING, Booster, encode
 
 UNSAMPLED = BoostSettings(row_sampling=1, column_sampling=1)
 
@@ -29,7 +29,7 @@ def boost(values, labels, settings, held_out=None):
     held_out = np.zeros(len(values), bool) if held_out is None else held_out
     labels = labels.reshape(len(values), -1)
     row_hash = np.random.default_rng(9).integers(-(2**63), 2**63, len(values))
-    start = Start.from_rows(values[~held_out], labels[~held_out])
+    start = Start.from_rows(values[~held_out], labels[~held_out], settings.bins)
     return Progress(settings, start).finish_on(Block.of(start, values, labels, row_hash, held_out))
 
 
@@ -43,7 +43,8 @@ def brute_force_tree(codes, residual, settings, depth):
         return shrunk(part) ** 2 / (len(part) + settings.l2_penalty)
 
     best, best_score = None, strength(residual)
-    for code, cut, missing_right in itertools.product(codes, range(1, BINS + 1), (False, True)):
+    cuts = range(1, settings.bins + 1)
+    for code, cut, missing_right in itertools.product(codes, cuts, (False, True)):
         right = np.where(code == MISSING, missing_right, code > cut)
         if depth and min(right.sum(), (~right).sum()) >= settings.min_leaf_rows:
             score = strength(residual[right]) + strength(residual[~right])
@@ -56,11 +57,13 @@ def brute_force_tree(codes, residual, settings, depth):
 
 
 @pytest.mark.parametrize(
-    "changed", [{}, {"l1_penalty": 4.0, "l2_penalty": 3.0}, {"min_leaf_rows": 25, "l2_penalty": 0}]
+    "changed",
+    [{}, {"bins": 5}, {"l1_penalty": 4, "l2_penalty": 3}, {"min_leaf_rows": 25, "l2_penalty": 0}],
 )
 def test_trees_equal_a_brute_force_search(changed):
     values, labels = sample()
-    settings = replace(UNSAMPLED, n_trees=3, max_depth=3, learning_rate=0.5, **changed)
+    settings = replace(UNSAMPLED, n_trees=3, max_depth=3, learning_rate=0.5, overlap=False)
+    settings = replace(settings, **changed)
     (fitted,) = boost(values, labels, settings)
     codes, expected = encode(values, fitted.booster.edges), np.full(len(labels), labels.mean())
     for _ in range(settings.n_trees):
@@ -69,6 +72,17 @@ def test_trees_equal_a_brute_force_search(changed):
     assert fitted.fit_mse[-1] == pytest.approx(np.mean((labels - expected) ** 2), rel=1e-3)
 
 
+def test_overlapping_trees_take_exact_steps_and_forecast_as_well():
+    values, labels = sample(3000)
+    held_out = np.arange(3000) >= 2000
+    overlapped, in_turn = (
+        boost(values, labels, replace(UNSAMPLED, overlap=overlap), held_out)[0]
+        for overlap in (True, False)
+    )
+    assert (np.diff(overlapped.fit_mse) < 0).all()
+    assert overlapped.valid_mae[-1] < 1.05 * in_turn.valid_mae[-1]
+
+
 def test_a_model_does_not_depend_on_its_companions():
     values, labels = sample()
     other = np.where(values[:, 3] > 0, 1e6 * values[:, 3], np.nan)

@@ -8,13 +8,13 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from gridcast.errors import MissingColumnError
-from gridcast.models import adaptive, shapley, tuning, variants
+from gridcast.models import adaptive, shapley, training, tuning, variants
+from gridcast.models.boosting import Block, Progress, Start
 from gridcast.models.forecaster import BoostedForecaster, Problem, fit
 from gridcast.models.mllib import fit_regressor
 from gridcast.models.per_series import forecast_each_series
 from gridcast.models.settings import BoostSettings, Search
 from gridcast.models.training import ModelSpec
-from gridcast.models.training import train as train_models
 from gridcast.models.trees import Booster
 from gridcast.operators import splits
 from gridcast.settings import Holdout
@@ -71,22 +71,46 @@ def test_row_order_and_partitioning_do_not_matter(forecaster, train, later):
     assert tuples(shuffled.predict(later)) == tuples(forecaster.predict(later))
 
 
-def test_rows_in_many_blocks_give_the_same_models_as_in_one(examples):
+def test_blocks_checkpoints_and_lost_caches_do_not_change_the_models(examples, monkeypatch):
     specs = [
-        ModelSpec("target_0", replace(QUICK, n_trees=12, max_depth=2, l1_penalty=1)),
-        ModelSpec("target_0", replace(QUICK, n_trees=2, min_leaf_rows=9)),
+        ModelSpec("target_0", replace(QUICK, n_trees=7, max_depth=2, l1_penalty=1)),
+        ModelSpec("target_0", replace(QUICK, n_trees=2, min_leaf_rows=9, bins=8, overlap=False)),
         ModelSpec("target_5", replace(QUICK, max_depth=1, learning_rate=1, patience=2)),
         ModelSpec("target_9", replace(QUICK, n_trees=2, min_leaf_rows=9)),
     ]
-    arguments = examples, PROBLEM.features, specs, PROBLEM.row_key, F.col("split") == "test"
-    whole, blocked = (tuples(train_models(*arguments, block_rows=n)) for n in (1000, 130))
-    values = planted_examples(seed=1)[list(PROBLEM.features)].to_numpy()
-    assert len(whole[2][3]) < QUICK.n_trees and whole[3] == blocked[3] == (3, 0, [], [], None)
-    for one, many in zip(whole[:3], blocked):
-        assert one[:2] == many[:2]
-        np.testing.assert_allclose(one[2:4], many[2:4], rtol=1e-9)
-        forecasts = (Booster.from_bytes(row[4]).predict(values) for row in (one, many))
-        np.testing.assert_array_equal(*forecasts)
+    subtract, is_test = training.RowBlocks.subtract, F.col("split") == "test"
+
+    def lose_the_cache(blocks, grown):
+        for cached in examples.sparkSession.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist()
+        subtract(blocks, grown)
+
+    monkeypatch.setattr(training.RowBlocks, "subtract", lose_the_cache)
+    monkeypatch.setattr(training, "PASSES_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(training, "_BLOCKS_PER_SUM", 2)
+    found = tuples(training.train(examples, PROBLEM.features, specs, PROBLEM.row_key, [is_test], 130))
+    assert len(found[2][3]) < QUICK.n_trees and found[3] == (3, 0, [], [], None)
+    for (label, settings, _), (_, n_rows, *curves, booster) in zip(specs[:3], found):
+        rows = training.training_rows(examples, PROBLEM.features, [label], PROBLEM.row_key, is_test)
+        values, labels, _, held_out = arrays = training.training_arrays(rows.toArrow())
+        start = Start.from_rows(values[~held_out], labels[~held_out], settings.bins)
+        (whole,) = Progress(settings, start).finish_on(Block.of(start, *arrays))
+        assert n_rows == whole.n_rows
+        np.testing.assert_allclose(curves, [whole.fit_mse, whole.valid_mae], rtol=1e-9)
+        assert (Booster.from_bytes(booster).predict(values) == whole.booster.predict(values)).all()
+
+
+def test_no_task_holds_all_pooled_examples(train, monkeypatch):
+    survey, sizes = training.RowBlocks.survey, []
+
+    def count_rows_by_partition(blocks, *arguments):
+        for partition in blocks._cached[-1].glom().collect():
+            sizes.append(sum(len(arrays["row_hash"]) for _, arrays, _ in partition))
+        return survey(blocks, *arguments)
+
+    monkeypatch.setattr(training.RowBlocks, "survey", count_rows_by_partition)
+    fit(train, replace(QUICK, n_trees=1, max_depth=1), PROBLEM)
+    assert 0 < max(sizes) < 0.6 * train.count()
 
 
 def test_no_examples_give_no_models(train, later):
