@@ -56,10 +56,14 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, bucket_bytes: int = 2
 def _spans(docs: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
     """The merged repeats of each row that has any."""
     places = min(_ANCHOR_PLACES, length - length // 3)
-    occurrences = materialize_alone(lambda: _in_shared_buckets(docs, length, places), "occurrences")
-    segments = materialize(_distinct_segments(docs, occurrences), "segments")
-    found = occurrences.join(_repeats(segments, length, places, bucket_bytes), _SEGMENT)
-    placed = found.select("row", *((F.col("shift") + F.col(at)).alias(at) for at in ("start", "end")))
+    segments = map_texts(
+        lambda texts: _cut_segments(texts, length, places),
+        "array<struct<shift int, size int, anchor int, bucket long, digest long>>",
+    )
+    listed = docs.select(row_key().alias("row"), segments.alias("segments"))
+    cuts = listed.select("row", F.lit(1).alias("copies"), F.inline("segments"))
+    texts = docs.select(row_key().alias("row"), whole_text().cast("binary").alias("bytes"))
+    placed = _repeats(texts.dropDuplicates(["row"]), cuts, length, places, bucket_bytes)
 
     by_start = Window.partitionBy("row").orderBy("start", "end")
     reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
@@ -69,49 +73,45 @@ def _spans(docs: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
     return merged.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "end"))))
 
 
-def _in_shared_buckets(docs: DataFrame, length: int, places: int) -> DataFrame:
-    """Where the segments lie whose anchor occurs more than once. Only hashes are shuffled."""
-    segments = map_texts(
-        lambda texts: _cut_segments(texts, length, places),
-        "array<struct<shift int, size int, anchor int, bucket long, digest long>>",
-    )
-    listed = docs.select(row_key().alias("row"), segments.alias("segments"))
-    every = materialize(listed.select("row", F.inline("segments")), "anchors")
-    shared = materialize(every.groupBy("bucket").count().where("count > 1"), "buckets")
-    return every.join(shared, "bucket", "left_semi")
-
+def _repeats(
+    texts: DataFrame, cuts: DataFrame, length: int, places: int, bucket_bytes: int
+) -> DataFrame:
+    """The ``start`` and ``end`` of the repeats in each ``row`` of texts, given their segments.
 
-def _distinct_segments(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
+    The segments of a hot bucket are treated as texts in their turn, and cut more finely.
+    """
+    occurrences = materialize_alone(lambda: _in_shared_buckets(cuts), "occurrences")
+    segments = materialize(_distinct_segments(texts, occurrences), "segments")
+    sizes = segments.groupBy("bucket").agg(F.sum("size").alias("total"))
+    hot = materialize(sizes.where((F.col("total") > bucket_bytes) & (places > 1)), "hot-buckets")
+    shards = (segments.agg(F.sum("size")).first()[0] or 0) // _SORT_BYTES + 1
+    found = _sorted_repeats(segments.join(hot, "bucket", "left_anti"), length, shards)
+    if not hot.isEmpty():
+        crowded = segments.join(hot, "bucket", "left_semi").withColumn("row", F.struct(*_SEGMENT))
+        places = -(-places // _FAN_OUT)
+        finer = _refine(crowded, length, places)
+        within = _repeats(crowded.select("row", "bytes"), finer, length, places, bucket_bytes)
+        found = found.union(within.select("row.*", "start", "end"))
+    bounds = ((F.col("shift") + F.col(bound)).alias(bound) for bound in ("start", "end"))
+    return occurrences.join(found, _SEGMENT).select("row", *bounds)
+
+
+def _in_shared_buckets(cuts: DataFrame) -> DataFrame:
+    """The segments whose anchor occurs more than once. Only their hashes are shuffled."""
+    every = materialize(cuts, "anchors")
+    counts = every.groupBy("bucket").agg(F.sum("copies").alias("count"))
+    return every.join(materialize(counts.where("count > 1"), "buckets"), "bucket", "left_semi")
+
+
+def _distinct_segments(texts: DataFrame, occurrences: DataFrame) -> DataFrame:
     """Each distinct segment with its ``bytes`` and its number of ``copies``."""
     place = F.min(F.struct("row", "shift", "size", "anchor")).alias("place")
-    distinct = occurrences.groupBy(_SEGMENT).agg(F.count("*").alias("copies"), place)
+    distinct = occurrences.groupBy(_SEGMENT).agg(F.sum("copies").alias("copies"), place)
     wanted = F.struct(*_SEGMENT, "copies", "place.shift", "place.size", "place.anchor")
     by_row = distinct.groupBy("place.row").agg(F.collect_list(wanted).alias("wanted"))
-    texts = docs.select(row_key().alias("row"), whole_text().cast("binary").alias("bytes"))
-    fetched = texts.dropDuplicates(["row"]).join(by_row, "row").select("bytes", F.inline("wanted"))
+    fetched = texts.join(by_row, "row").select("bytes", F.inline("wanted"))
     content = _slice(F.col("bytes"), F.col("shift"), F.col("size"))
-    return fetched.select(*_SEGMENT, "copies", "anchor", content.alias("bytes"))
-
-
-def _repeats(segments: DataFrame, length: int, places: int, bucket_bytes: int) -> DataFrame:
-    """The ``start`` and ``end`` of the repeated stretches within each segment."""
-    sizes = segments.groupBy("bucket").agg(F.sum(F.length("bytes")).alias("size"))
-    sizes = materialize(sizes, "bucket-sizes")
-    total, largest = sizes.agg(F.sum("size"), F.max("size")).na.fill(0).first()
-    shards = total // _SORT_BYTES + 1
-    if largest <= bucket_bytes or places == 1:
-        return _sorted_repeats(segments, length, shards)
-
-    hot = sizes.where(F.col("size") > bucket_bytes)
-    places = -(-places // _FAN_OUT)
-    parts = _refine(segments.join(hot, "bucket", "left_semi"), length, places)
-    alike = (F.first(name).alias(name) for name in ("anchor", "bytes"))
-    finer = parts.groupBy(_SEGMENT).agg(F.sum("copies").alias("copies"), *alike)
-    found = _repeats(materialize(finer, "segments"), length, places, bucket_bytes)
-    lifted = parts.join(found, _SEGMENT).select(
-        "whole.*", *((F.col("shift") + F.col(at)).alias(at) for at in ("start", "end"))
-    )
-    return _sorted_repeats(segments.join(hot, "bucket", "left_anti"), length, shards).union(lifted)
+    return fetched.select(*_SEGMENT, "copies", "size", "anchor", content.alias("bytes"))
 
 
 def _refine(segments: DataFrame, length: int, places: int) -> DataFrame:
@@ -120,19 +120,19 @@ def _refine(segments: DataFrame, length: int, places: int) -> DataFrame:
     Such windows share far more than the anchor, and that longer q-gram is their new bucket.
     """
     anchor, content = F.col("anchor"), F.col("bytes")
-    last_window = F.length(content) - length
+    last_window = F.col("size") - length
     cells = F.sequence(F.floor((anchor - last_window) / places), F.floor(anchor / places))
     core = (anchor - F.col("cell") * places).cast("int")
     shift = F.greatest(core - places + 1, F.lit(0))
-    part = _slice(content, shift, F.least(core, last_window) - shift + length)
+    size = F.least(core, last_window) - shift + length
     return segments.withColumn("cell", F.explode(cells)).select(
-        F.struct(*_SEGMENT).alias("whole"),
-        shift.alias("shift"),
-        F.xxhash64(_slice(content, core, F.lit(length - places + 1))).alias("bucket"),
-        F.xxhash64(part).alias("digest"),
+        "row",
         "copies",
+        shift.alias("shift"),
+        size.alias("size"),
         (anchor - shift).alias("anchor"),
-        part.alias("bytes"),
+        F.xxhash64(_slice(content, core, F.lit(length - places + 1))).alias("bucket"),
+        F.xxhash64(_slice(content, shift, size)).alias("digest"),
     )
 
 
