@@ -31,7 +31,8 @@ def doc_id() -> Column:
 
 def row_key() -> Column:
     """What finds a row again after a shuffle, even if its id is null or another text has it too."""
-    return F.struct(doc_id(), F.xxhash64(whole_text()).alias("checksum"))
+    # With the nullable type that a stored key has, a join needs no cast and no shuffle of its own.
+    return F.struct(doc_id(), F.xxhash64(whole_text())).cast("struct<doc_id long, checksum long>")
 
 
 def in_fold(fold: int, folds: int) -> Column:
