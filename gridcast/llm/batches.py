@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 from typing import TypeVar
 
@@ -38,6 +39,8 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *data: object)
     def get() -> Built:
         state = shipped.value
         if "built" not in state:
+            # What earlier jobs built is still held by the reference cycles of their functions.
+            gc.collect()
             state["built"] = build(*state["data"])
         return state["built"]
 
