@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import gzip
 import hashlib
 import io
 import string
 import uuid
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from itertools import chain
@@ -30,6 +30,7 @@ _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-paylo
 _CAPTURE_TYPES = ("response", "revisit")
 _COMPANION_TYPES = ("request", "metadata")
 _BATCH_BYTES = 8 << 20
+_GZIP_FRAME = 16
 
 
 def write_pages(
@@ -62,7 +63,7 @@ def write_pages(
         with publish(folder, name) as file:
             for number, page in enumerate(chain([first_row], rows)):
                 for record in _transaction(page, date, folder, f"{name}#{number}"):
-                    file.write(gzip.compress(record, compression_level, mtime=0))
+                    file.write(_gzip_member(record, compression_level))
         yield pa.record_batch({"file": [name]})
 
     written = _with_originals(pages, min_revisit_bytes).mapInArrow(write_part, "file string")
@@ -127,11 +128,11 @@ def _companions(records: DataFrame, captures: DataFrame) -> DataFrame:
     """The ``requests`` and ``metadata`` of each ``record_id`` that has any."""
     part = F.struct("record_id", "record_type", "date", "head", "payload").alias("part")
     others = records.where(F.col("record_type").isin(*_COMPANION_TYPES))
-    pointers = others.select(F.col("record_id").alias("via"), F.explode("concurrent_to").alias("to"))
-    named = captures.select(F.explode("concurrent_to").alias("via"), F.col("record_id").alias("to"))
+    to, own = F.explode("concurrent_to"), F.col("record_id")
+    links = others.select(own, to).union(captures.select(to, own)).toDF("via", "to").distinct()
     # A companion belongs to what it points to, and to whatever one more link leads to.
-    near = others.select(part, F.explode(F.array_append("concurrent_to", F.col("record_id"))))
-    reached = near.toDF("part", "via").join(pointers.union(named).distinct(), "via", "left")
+    near = others.select(part, F.explode(F.array_append("concurrent_to", own)).alias("via"))
+    reached = near.join(links, "via", "left")
     owners = F.array_remove(F.array_compact(F.array("via", "to")), F.col("part.record_id"))
     parts = F.array_sort(F.collect_set("part"))
     return (
@@ -163,6 +164,13 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return joined.withColumn("original", F.nullif("original", "page_id"))
 
 
+def _gzip_member(record: bytes, level: int) -> bytes:
+    """Compress with a window no larger than the record; clearing a full one costs more than that."""
+    window_bits = min(max(len(record).bit_length(), 9), zlib.MAX_WBITS)
+    compressor = zlib.compressobj(level, wbits=_GZIP_FRAME + window_bits, memLevel=window_bits - 7)
+    return compressor.compress(record) + compressor.flush()
+
+
 def _transaction(page: dict, date: str, archive: str, place: str) -> Iterator[bytes]:
     """A page's three records. A response's id follows from its page, so revisits can name it."""
 
