@@ -55,7 +55,7 @@ def column_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
 def narrow_to_middle(
     values: DataFrame, keys: Sequence[str], column: str, accuracy: int = _SKETCH_ACCURACY
 ) -> DataFrame:
-    """Shrink the distinct values of large groups without changing their count or median.
+    """Shrink the distinct values of large groups without changing their count, range or median.
 
     A quantile sketch brackets the middle of each group that has more than ``accuracy`` values,
     and values outside the bracket are moved onto its ends. About ``6 / accuracy`` of the group
@@ -64,18 +64,20 @@ def narrow_to_middle(
     # The sketch errs by up to 1 / accuracy in rank; the rest covers the two middle positions.
     margin = 3 / accuracy
     present = values.where(F.col(column).isNotNull())
+    large = materialize(present.groupBy(*keys).count().where(F.col("count") > accuracy), "large")
+    if large.isEmpty():
+        return present
+    marks = [F.min(column), F.percentile_approx(column, [0.5 - margin, 0.5 + margin], accuracy)]
     brackets = (
-        present.groupBy(*keys)
-        .agg(
-            F.count("*").alias("_size"),
-            F.percentile_approx(column, [0.5 - margin, 0.5 + margin], accuracy).alias("_bracket"),
-        )
-        .where(F.col("_size") > accuracy)
+        present.join(large, same_series(keys), "left_semi")
+        .groupBy(*keys)
+        .agg(*marks, F.max(column))
+        .toDF(*keys, "_lowest", "_bracket", "_highest")
     )
-    brackets = materialize(brackets, "median-brackets")
-    low, high = F.col("_bracket")[0], F.col("_bracket")[1]
+    value, (low, high) = F.col(column), (F.col("_bracket")[end] for end in (0, 1))
+    is_extreme = (value == F.col("_lowest")) | (value == F.col("_highest"))
     return (
-        present.join(brackets, same_series(keys), "left")
-        .withColumn(column, F.least(F.greatest(column, low), high))
+        present.join(materialize(brackets, "median-brackets"), same_series(keys), "left")
+        .withColumn(column, F.when(is_extreme, value).otherwise(F.least(F.greatest(value, low), high)))
         .select(*values.columns)
     )

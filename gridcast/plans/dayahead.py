@@ -25,6 +25,7 @@ def check_documents(documents: DataFrame, areas: DataFrame, *, strict: bool = Fa
         "eic",
         "status",
         F.size("points").cast("long").alias("n_points"),
+        "n_undated",
         F.timestamp_seconds(F.array_min("points.at")).alias("first_ts"),
         F.timestamp_seconds(F.array_max("points.at")).alias("last_ts"),
     )
@@ -36,9 +37,10 @@ def check_documents(documents: DataFrame, areas: DataFrame, *, strict: bool = Fa
 
 
 def rejected_documents(documents: DataFrame, areas: DataFrame) -> DataFrame:
-    """The documents that give no area a price, each with its ``reason``."""
+    """The documents that give no area a price, or have points without a date, each with its ``reason``."""
     reason = F.when(F.col("status") != "ok", F.col("status"))
     reason = reason.when(~F.col("known_zone"), "unknown_zone")
+    reason = reason.when(F.col("n_undated") > 0, "undated_points")
     checked = check_documents(documents, areas).select("doc_id", "eic", reason.alias("reason"))
     return checked.where(F.col("reason").isNotNull())
 

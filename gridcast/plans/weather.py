@@ -26,7 +26,7 @@ from gridcast.sources.storage import materialize
 from gridcast.sources.weather_json import document_readings, read_documents
 
 REJECTED_WEIGHTS = ("count_mismatch", "zero_sum")
-LARGEST_IN_MEMORY_MEDIAN = 10_000
+GAP_SITES_PER_TASK = 256
 
 _SMALLEST_WEIGHT_SUM = 1e-12
 _NEAREST_KM = 1.0
@@ -71,7 +71,7 @@ def parse_readings(documents: DataFrame, variables: Sequence[str] = WEATHER_VARI
 
 def rejected_documents(readings: DataFrame, points: DataFrame) -> DataFrame:
     """The documents that give no area any weather, each with its ``reason``."""
-    documents = readings.select("doc_id", "point_id", "status").distinct()
+    documents = readings.where("is_first").select("doc_id", "point_id", "status")
     reason = F.when(F.col("status") != "ok", F.col("status"))
     reason = reason.when(~F.col("known_point"), "unknown_point").alias("reason")
     checked = _with_known_point(documents, points).select("doc_id", "point_id", reason)
@@ -160,14 +160,10 @@ def area_weather(
 
     if settings.unweighted == "mean":
         return combined(rows, F.avg)
-    # Spark's median holds a group's values in memory, so it gets only areas of a checked size.
-    is_large = F.col("share").isNull() & (F.col("n_points") > LARGEST_IN_MEMORY_MEDIAN)
-    if members.where(is_large).isEmpty():
-        return combined(rows, F.median)
-    large = materialize(rows.where(is_large), "large-areas")
-    counts = large.groupBy(*group).agg(F.count("*").alias("n_points"))
-    ranked = counts.join(column_medians(large, group, settings.variables), group, "left")
-    return combined(rows.where(~is_large), F.median).unionByName(ranked)
+    rows = materialize(rows, "area-points")
+    medians = column_medians(rows.where(F.col("share").isNull()), group, settings.variables)
+    both = combined(rows, lambda name: F.lit(None)).unionByName(medians, allowMissingColumns=True)
+    return both.groupBy(*group).agg(*(F.max(n).alias(n) for n in ("n_points", *settings.variables)))
 
 
 def mean_over_areas(
@@ -239,7 +235,7 @@ def neighbour_estimates(
     )
     distance = great_circle_km(*map(F.col, ("lat", "lon", "donor_lat", "donor_lon")))
     matches = evaluate_once(
-        for_heavy_work(gaps.select(*site), "area", "ts").distinct().join(donors, ["area", "ts"]),
+        sites_with_donors(gaps.select(*site).distinct(), donors),
         pull=F.pow(F.greatest(distance, F.lit(_NEAREST_KM)), -2),
     )
 
@@ -256,6 +252,21 @@ def neighbour_estimates(
     )
 
 
+def sites_with_donors(sites: DataFrame, donors: DataFrame) -> DataFrame:
+    """Pair the sites and donors of each area-hour.
+
+    An hour with many sites is cut into shares, and each share gets a copy of the donors.
+    """
+    hour, n_shares = ["area", "ts"], F.col("n_shares")
+    sites = materialize(sites, "gap-sites")
+    counts = sites.groupBy(hour).agg(F.ceil(F.count("*") / GAP_SITES_PER_TASK).alias("n_shares"))
+    large = materialize(counts.where(n_shares > 1), "large-hours")
+    sites, donors = (side.join(large, hour, "left").fillna(1, "n_shares") for side in (sites, donors))
+    shared = sites.withColumn("share", F.pmod(F.xxhash64("lat", "lon"), n_shares))
+    copied = donors.withColumn("share", F.explode(F.sequence(F.lit(0), n_shares - 1)))
+    return for_heavy_work(shared, *hour, "share").join(copied.drop("n_shares"), [*hour, "share"])
+
+
 def _with_known_point(documents: DataFrame, points: DataFrame) -> DataFrame:
     known = points.select("point_id", F.lit(True).alias("known_point"))
     return documents.join(known, "point_id", "left").fillna(False, ["known_point"])

@@ -24,12 +24,15 @@ def check_dayahead_docs(spark: SparkSession, folder: str, *, strict: bool = Fals
     """Whether each document is usable and belongs to a known zone; ``strict`` fails on a reject."""
     tables = InputTables(spark, folder)
     documents = feeds.dayahead_documents(tables)
-    return dayahead.check_documents(documents, tables["market_areas"], strict=strict).drop("eic")
+    checked = dayahead.check_documents(documents, tables["market_areas"], strict=strict)
+    return checked.drop("eic", "n_undated")
 
 
-def load_dayahead_prices(spark: SparkSession, folder: str) -> DataFrame:
+def load_dayahead_prices(
+    spark: SparkSession, folder: str, output: Output | None = None
+) -> DataFrame:
     """One day-ahead price per area and hour, from overlapping documents."""
-    tables, output = InputTables(spark, folder), Output.scratch(spark)
+    tables, output = InputTables(spark, folder), output or Output.scratch(spark)
     stored = ingest.load_dayahead(tables["dayahead_docs"], tables["market_areas"], output)
     return stored.select(*MARKET, "area", "ts", "da_price_eur")
 

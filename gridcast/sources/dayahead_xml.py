@@ -35,39 +35,45 @@ _XML_OPTIONS = {
 }
 # Epoch seconds of the years 1 to 9999.
 _CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
-_OUTSIDE_ROOT = r"(?:\s++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>)*+"
-_START_OF_ELEMENT = r"<\Q%s\E[\s>]"
-_END_OF_ELEMENT = r"<(?:/\Q%s\E\s*|\Q%s\E(?:\s[^<>]*)?/)>"
+# Comments and processing instructions, and CDATA sections, which leave a "!" to stand for text.
+_NOT_MARKUP = r"(?s)<!--(?:[^-]++|-(?!-))*+-->|<\?.*?\?>|<(!)\[CDATA\[.*?\]\]>"
+_ROOT_NAME = r"(?s)^\ufeff?\s*+(?:<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>\s*+)?<([^\s/>\\]+)"
+_TAG = r"""</?\Q%s\E(?=[\s/>])(?:[^<>"']++|"[^"]*+"|'[^']*+')*+>"""
+_USED_PREFIX = r"<[\w.-]++:|\s[\w.-]++:[\w.-]++\s*+=(?=[^<>]*+>)"
+_DECLARED_PREFIX = r"xmlns:([\w.-]++)\s*+="
 
 
 def read_documents(documents: DataFrame) -> DataFrame:
-    """Replace ``payload`` by ``status``, ``currency`` and the array ``points``.
+    """Replace ``payload`` by ``status``, ``currency``, the array ``points`` and ``n_undated``.
 
-    A point has ``at`` (epoch seconds), ``step_minutes`` and ``price``. The status is the first
-    that applies of ``malformed``, ``empty``, ``repeated_time`` and ``ok``.
+    A point has ``at`` (epoch seconds), ``step_minutes`` and ``price``. ``n_undated`` counts those
+    that are left out because their position or resolution leads beyond the years 1 to 9999. The
+    status is the first that applies of ``malformed``, ``empty``, ``repeated_time`` and ``ok``.
     """
     require_columns(documents, ["payload"], "the day-ahead documents")
-    root = F.regexp_extract("payload", rf"(?s)^\ufeff?{_OUTSIDE_ROOT}<([^\s/>\\]+)", 1)
     parsed = evaluate_once(
         documents,
         _xml=F.from_xml("payload", DOCUMENT_SCHEMA, _XML_OPTIONS),
-        _pieces=F.split("payload", F.format_string(_END_OF_ELEMENT, root, root)),
+        _markup=F.regexp_replace("payload", _NOT_MARKUP, "$1"),
     )
-    xml = F.col("_xml")
-    is_whole = xml.isNotNull() & xml["_corrupt"].isNull() & _ends_with(root, F.col("_pieces"))
+    xml, markup = F.col("_xml"), F.col("_markup")
+    is_read = xml.isNotNull() & xml["_corrupt"].isNull()
     series = xml["TimeSeries"]
-    flattened = evaluate_once(
-        evaluate_once(parsed, _is_whole=is_whole),
+    listed = evaluate_once(
+        evaluate_once(parsed, _is_whole=is_read & _has_one_root(markup) & _declares_prefixes(markup)),
         currency=_currency(series),
-        points=F.coalesce(F.when(F.col("_is_whole"), _points(series)), F.array()),
+        _points=F.coalesce(F.when(F.col("_is_whole"), _points(series)), F.array()),
     )
+    dated = F.filter("_points", lambda point: point["at"].between(*_CALENDAR_SECONDS))
+    flattened = evaluate_once(listed, points=dated)
     status = (
         F.when(~F.col("_is_whole"), "malformed")
         .when(F.size("points") == 0, "empty")
         .when(F.size(F.array_distinct("points.at")) < F.size("points"), "repeated_time")
         .otherwise("ok")
     )
-    return flattened.withColumn("status", status).drop("payload", "_xml", "_pieces", "_is_whole")
+    judged = flattened.withColumns({"n_undated": F.size("_points") - F.size("points"), "status": status})
+    return judged.drop("payload", "_xml", "_markup", "_is_whole", "_points")
 
 
 def document_points(documents: DataFrame) -> DataFrame:
@@ -103,14 +109,27 @@ def hourly_candidates(documents: DataFrame) -> DataFrame:
     return expand_hours(spans, redistribute=False).select(*kept, "ts", price.alias("price"))
 
 
-def _ends_with(root: Column, pieces: Column) -> Column:
-    """Whether no text or element follows the root element, where ``from_xml`` stops reading.
+def _has_one_root(markup: Column) -> Column:
+    """Whether no text or element follows the root element, where ``from_xml`` stops reading."""
+
+    def follow(state: Column, tag: Column) -> Column:
+        step = F.when(tag.startswith("</"), -1).when(tag.endswith("/>"), 0).otherwise(1)
+        depth = state["depth"] + step
+        return F.struct(depth.alias("depth"), (state["ends"] + (depth == 0).cast("int")).alias("ends"))
+
+    pattern = F.format_string(_TAG, F.regexp_extract(markup, _ROOT_NAME, 1))
+    tags = F.regexp_extract_all(markup, pattern, 0)
+    ends = F.aggregate(tags, F.expr("named_struct('depth', 0, 'ends', 0)"), follow)
+    is_last = F.rtrim(markup, F.lit(" \t\r\n")).endswith(F.try_element_at(tags, F.lit(-1)))
+    return F.coalesce((ends == F.expr("named_struct('depth', 0, 'ends', 1)")) & is_last, F.lit(False))
 
-    ``pieces`` is the document, split wherever an element with the root's name ends.
-    """
-    is_nested = F.regexp_count(pieces[0], F.format_string(_START_OF_ELEMENT, root)) > 1
-    nothing_follows = F.element_at(pieces, -1).rlike(rf"(?s)^{_OUTSIDE_ROOT}\z")
-    return nothing_follows & ((F.size(pieces) == 2) | is_nested)
+
+def _declares_prefixes(markup: Column) -> Column:
+    """Whether every namespace prefix is declared, which ``from_xml`` doesn't check."""
+    names = F.array_distinct(F.regexp_extract_all(markup, F.lit(_USED_PREFIX), 0))
+    used = F.transform(names, lambda name: F.substring_index(F.substr(name, F.lit(2)), ":", 1))
+    declared = F.concat(F.regexp_extract_all(markup, F.lit(_DECLARED_PREFIX)), F.lit(["xml", "xmlns"]))
+    return F.size(F.array_except(used, declared)) == 0
 
 
 def _all_of(lists: Column) -> Column:
@@ -136,20 +155,25 @@ def _points(series: Column) -> Column:
     points = F.transform(
         periods, lambda period: F.transform(period["points"], lambda point: _point(period, point))
     )
-    return F.filter(_all_of(points), lambda point: point["at"].between(*_CALENDAR_SECONDS))
+    return F.array_compact(_all_of(points))
 
 
 def _point(period: Column, point: Column) -> Column:
-    steps = point["position"].try_cast("int").cast("long") - 1
-    return F.struct(
-        F.try_add(period["start"], F.try_multiply(steps * 60, period["step"])).alias("at"),
-        period["step"].alias("step_minutes"),
-        parse_decimal(point["price.amount"]).alias("price"),
+    """A point, or null if it has no integer position, or its period no start or resolution."""
+    position = F.when(point["position"].rlike(r"^[+-]?\d+\z"), point["position"].cast("double"))
+    at, step = period["start"] + (position - 1) * 60 * period["step"], period["step"].try_cast("int")
+    return F.when(
+        at.isNotNull(),
+        F.struct(
+            F.when(step.isNotNull(), at.try_cast("long")).alias("at"),
+            step.alias("step_minutes"),
+            parse_decimal(point["price.amount"]).alias("price"),
+        ),
     )
 
 
 def _step_minutes(resolution: Column) -> Column:
     """Minutes of ``PT15M`` or ``PT1H``; the default if absent, and null if unreadable."""
-    amount = F.regexp_extract(resolution, r"^PT(\d{1,7})[MH]\z", 1).try_cast("int")
+    amount = F.regexp_extract(resolution, r"^PT(\d+)[MH]\z", 1).try_cast("double")
     minutes = F.when(resolution.endswith("H"), amount * 60).otherwise(amount)
     return F.when(resolution.isNull(), DEFAULT_STEP_MINUTES).otherwise(minutes)

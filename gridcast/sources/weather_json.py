@@ -28,51 +28,52 @@ def read_documents(documents: DataFrame) -> DataFrame:
     ``ragged`` (a member that is not an array of that length) and ``ok``.
     """
     require_columns(documents, ["payload"], "the weather documents")
-    parsed = evaluate_once(documents, _values=_parse_with_end_marker(F.col("payload")))
-    values = F.col("_values")
-    document, marker = F.get(values, 0), F.get(values, 1)
-    is_whole = (F.size(values) == 2) & document.isNotNull() & marker["_end"]
-    hourly = document["hourly"]
+    document = F.from_json("payload", f"hourly {HOURLY_SCHEMA}", _STRICT_JSON)
+    is_whole, hourly = F.col("_is_whole"), F.col("hourly")
+    parsed = evaluate_once(
+        documents, _is_whole=_is_one_object(F.col("payload")), hourly=document["hourly"]
+    )
     # A member that is not an array voids the map; only such documents are read a second time.
     times = F.coalesce(
         hourly["time"], F.from_json("payload", _TIMES_SCHEMA, _STRICT_JSON)["hourly"]["time"]
     )
-    measured = evaluate_once(
-        parsed,
-        _is_whole=F.coalesce(is_whole, F.lit(False)),
-        n_times=F.when(is_whole, F.array_size(times)).cast("long"),
-    )
+    measured = evaluate_once(parsed, n_times=F.when(is_whole, F.array_size(times)).cast("long"))
     is_even = F.forall(F.map_values(hourly), lambda cells: F.array_size(cells) == F.col("n_times"))
     status = (
-        F.when(~F.col("_is_whole"), "malformed")
+        F.when(~is_whole, "malformed")
         .when(F.col("n_times").isNull(), "no_hourly")
         .when(is_even, "ok")
         .otherwise("ragged")
     )
-    read = measured.withColumns({"status": status, "hourly": hourly})
-    return read.drop("payload", "_values", "_is_whole")
+    return measured.withColumn("status", status).drop("payload", "_is_whole")
 
 
 def document_readings(documents: DataFrame, variables: Sequence[str]) -> DataFrame:
     """One row per entry of the read documents, with ``ts`` and a number or null per variable.
 
     A rejected document keeps one row, for its ``status``. That row has a null ``ts``, as have the
-    entries whose time is unreadable.
+    entries whose time is unreadable. ``is_first`` marks one row of each document.
     """
     arrays = [
         F.coalesce(F.col("hourly")[name], F.array()).alias(name) for name in ("time", *variables)
     ]
     described = ["doc_id", "point_id", "status"]
     entries = F.when(F.col("status") == "ok", F.arrays_zip(*arrays))
-    return documents.select(*described, F.inline_outer(entries)).select(
+    listed = documents.select(*described, F.posexplode_outer(entries).alias("_position", "_entry"))
+    return listed.select(*described, "_position", "_entry.*").select(
         *described,
+        (F.coalesce("_position", F.lit(0)) == 0).alias("is_first"),
         clock.parse_utc_time(F.col("time")).alias("ts"),
         *(parse_decimal(F.col(name)).alias(name) for name in variables),
     )
 
 
-def _parse_with_end_marker(payload: Column) -> Column:
-    """Parse ``[payload, marker]``, because ``from_json`` alone ignores text after an object."""
-    wrapped = F.concat(F.lit("["), payload, F.lit(',{"_end":true}]'))
-    schema = f"array<struct<hourly: {HOURLY_SCHEMA}, _end: boolean>>"
-    return F.from_json(wrapped, schema, _STRICT_JSON)
+def _is_one_object(payload: Column) -> Column:
+    """Whether a payload is strict JSON, down to its last token, and a single object.
+
+    Spark's parsers ignore text after the first value. So the payload is parsed as a member of a
+    list that ends with the payload's own checksum, which no payload can supply in its place.
+    """
+    listed = F.concat(F.lit("["), payload, F.lit(',"'), F.md5(payload), F.lit('"]'))
+    members = F.from_json(listed, "array<string>", _STRICT_JSON)
+    return F.coalesce(payload.rlike(r"^\s*\{") & (F.get(members, 1) == F.md5(payload)), F.lit(False))

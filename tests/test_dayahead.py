@@ -27,6 +27,7 @@ def areas(spark):
 
 def test_statuses(spark):
     broken = [None, "", "timed out", GOOD[:-3], GOOD + "x", GOOD + GOOD, "<a/>x", "<a>&b;</a>"]
+    broken += ["<a><a></a>x</a></a>", "<a><a/></a><a/>", "<p:a/>", '<a p:b="1"/>', "<a/><![CDATA[]]>"]
     cases = dict.fromkeys(broken, "malformed") | {
         "<Acknowledgement/>": "empty",
         "<a><a>nested</a></a>": "empty",
@@ -34,6 +35,9 @@ def test_statuses(spark):
         xml_document(xml_period(START, [1], "P1D")): "empty",
         xml_document(xml_period(START, [1], "")): "empty",
         xml_document(PERIOD, xml_period("2024-08-31T23:00Z", [-2])): "repeated_time",
+        xml_document(PERIOD, head="<!-- </Prices> -->"): "ok",
+        xml_document(PERIOD, head="<note><![CDATA[</Prices> <p:a>]]></note>"): "ok",
+        xml_document(PERIOD, head='<Prices a=">"/><Prices xml:lang="en">x:y=1</Prices>'): "ok",
         f'<?xml version="1.0"?>\n<!-- <a> -->{GOOD}\n<!-- end -->': "ok",
     }
     assert dict(zip(cases, column(documents(spark, *cases), "status", "doc_id"))) == cases
@@ -61,6 +65,14 @@ def test_points_without_a_usable_position_are_skipped(spark):
     assert tuples(document_points(documents(spark, *forms)), "price") == [(10.5,)] * len(forms)
 
 
+def test_a_far_position_is_kept_or_reported(spark, areas):
+    by_minute = GOOD.replace("PT60M", "PT1M")
+    forms = [by_minute.replace("<position>3<", f"<position>{n}<") for n in (3 * 10**9, 10**20)]
+    read = documents(spark, *forms, GOOD.replace("PT60M", "PT10000000M"))
+    assert column(dayahead.check_documents(read, areas), "n_points", "doc_id") == [2, 1, 2]
+    assert tuples(dayahead.rejected_documents(read, areas)) == [(1, "Z1", "undated_points")]
+
+
 def test_the_currency_falls_back_to_the_unit_and_then_to_euro(spark):
     unit = "<price_Measure_Unit.name>MWH</price_Measure_Unit.name><currency_Unit.name/>"
     later = "</TimeSeries><TimeSeries><currency_Unit.name>XTS</currency_Unit.name>"

@@ -1,14 +1,13 @@
 """Weather responses, from JSON to areas. All documents, broken ones too, are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridcast.errors import RejectedInputError
 from gridcast.plans import weather
-from gridcast.queries.catalog import QUERIES, expected_sql
 from gridcast.settings import MARKET, Preparation
 from gridcast.sources.weather_json import read_documents
 from tests.builders import column, frame, tuples, utc
-from tests.oracle import assert_same_rows, run_sql
 
 VARIABLES = ("temperature_2m",)
 
@@ -26,6 +25,9 @@ def test_statuses(spark):
     good = '{"hourly": {"time": ["x", null], "rain": [{}, []]}}'
     broken = [None, "", "null", "3", f"[{good}]", good[:-1]]
     broken += [good + "x", good + "]", f"{good},{good}"]
+    broken += [good + ',{"_end":true}] junk', good[:-1] + ', "elevation": NaN}']
+    bad_cells = ("[1,NaN]", "[Infinity,2]", "[None,1]", "[1 2]")
+    broken += [good.replace("[{}, []]", cells) for cells in bad_cells]
     cases = dict.fromkeys([*broken, good.replace('"', "'")], "malformed") | {
         "{}": "no_hourly",
         '{"hourly": 3}': "no_hourly",
@@ -37,6 +39,7 @@ def test_statuses(spark):
         '{"hourly": {"time": ["x"], "rain": []}}': "ragged",
         '{"hourly": {"time": []}}': "ok",
         f" {good}\n": "ok",
+        good[:-1] + ', "unit": 1, "unit": 2}': "ok",
     }
     statuses = column(read_documents(documents(spark, *cases)), "status", "doc_id")
     assert dict(zip(cases, statuses)) == cases
@@ -80,10 +83,12 @@ def test_points_are_combined(spark, weights, unweighted, rescale, expected):
     assert column(found, "temperature_2m") == pytest.approx(expected)
 
 
-def test_large_areas_get_the_same_medians_another_way(spark, awkward, monkeypatch):
-    monkeypatch.setattr(weather, "LARGEST_IN_MEMORY_MEDIAN", 2)
-    expected = run_sql(expected_sql("area_weather_median"), awkward)
-    assert_same_rows(QUERIES["area_weather_median"](spark, awkward), expected)
+def test_one_huge_area_hour_is_paired_in_several_tasks(spark):
+    hour = spark.range(2000).selectExpr("'north' AS area", "timestamp'2024-09-01' AS ts", "id")
+    sites = hour.selectExpr("area", "ts", "id / 100 AS lat", "24d AS lon")
+    pairs = weather.sites_with_donors(sites, hour.where("id < 3"))
+    sizes = [size for _, size in tuples(pairs.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 2000 * 3 and max(sizes) < 0.6 * sum(sizes)
 
 
 @pytest.mark.parametrize(
