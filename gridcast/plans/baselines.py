@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,12 @@ from gridcast.operators.splits import VALIDATE, Fold, with_folds
 from gridcast.settings import HORIZONS, MARKET, MARKET_ZONE
 
 
+def reaching(targets: DataFrame, first: datetime, last: datetime, days_back: int) -> DataFrame:
+    """The targets of a period and of the days that it copies from, by bounds that a scan can use."""
+    clock_change = timedelta(hours=2)
+    return targets.where(F.col("origin").between(first - timedelta(days_back) - clock_change, last))
+
+
 def with_earlier_day(
     rows: DataFrame,
     targets: DataFrame,

@@ -42,7 +42,9 @@ def horizon_scores(
     spark: SparkSession, folder: str, metrics: str | Sequence[str] | None = None
 ) -> DataFrame:
     """The baseline's errors per market, split and horizon."""
-    forecasts = splits.with_split(baseline_forecast(spark, folder), Holdout())
+    holdout = Holdout()
+    targets = baselines.reaching(_targets(spark, folder), holdout.train_bounds[0], holdout.test_bounds[1], 1)
+    forecasts = splits.with_split(baselines.previous_day_forecast(targets), holdout)
     return score(forecasts, [*MARKET, "split", "horizon"], metrics)
 
 
@@ -50,7 +52,8 @@ def baseline_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Which of the last seven days is the best one to copy for each horizon."""
     train = _train_examples(spark, folder)
     folds = splits.expanding_folds(train)
-    return baselines.select_earlier_day(train, _targets(spark, folder), folds)
+    targets = baselines.reaching(_targets(spark, folder), *Holdout().train_bounds, days_back=7)
+    return baselines.select_earlier_day(train, targets, folds, max_days_back=7)
 
 
 def error_by_time_slot(spark: SparkSession, folder: str) -> DataFrame:
