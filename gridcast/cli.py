@@ -7,24 +7,28 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from dataclasses import fields
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridcast.jobs import forecast, ingest, prepare
+from gridcast.jobs import forecast, ingest, prepare, refresh
 from gridcast.jobs.output import Output, run_label
 from gridcast.models.forecaster import BoostedForecaster, Problem
 from gridcast.models.settings import DEFAULT_GRID, BoostSettings, Search
 from gridcast.operators.scoring import DEFAULT_METRICS, METRICS
 from gridcast.queries.catalog import QUERIES
 from gridcast.session import build_session
-from gridcast.settings import Holdout, Preparation
+from gridcast.settings import History, Holdout, Preparation
 from gridcast.sources import price_csv
+from gridcast.sources.landing import LANDED_FEEDS, LandedTables
 from gridcast.sources.tables import InputTables
 from gridcast.sources.versioned import VersionedTable
 
 Job = Callable[[argparse.Namespace, InputTables, Output], DataFrame]
 
+_FEEDS = ("price", "dayahead", "weather")
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one job, and show the first rows of its result."""
@@ -39,19 +43,28 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _prepare(options: argparse.Namespace, tables: InputTables, output: Output) -> DataFrame:
     """Turn the raw feeds into the daily feature and target matrices."""
     history = (_holdout(options), options.history_years) if options.history_years else None
-    matrices = prepare.prepare_matrices(tables, output, _preparation(options), history)
+    folders = {feed: getattr(options, feed) for feed in LANDED_FEEDS if getattr(options, feed)}
+    tables = LandedTables(tables.spark, tables.folder, folders)
+    price_feed = "price_files" if options.price_files else "price_rows"
+    matrices = prepare.prepare_matrices(tables, output, _preparation(options), history, price_feed)
     if options.csv:
         print(*prepare.export_matrices(matrices, output, options.tz), sep="\n")
     return matrices.targets
 
 
+def _refresh(options: argparse.Namespace, tables: InputTables, output: Output) -> DataFrame:
+    """Take what arrived in a period into the stored matrices, and list the cells that change."""
+    label = refresh.take_in(tables, output, options.since, options.until, _preparation(options))
+    return refresh.changed_cells(output, label)
+
+
 def _evaluate(options: argparse.Namespace, tables: InputTables, output: Output) -> DataFrame:
     """Tune and fit both strategies, score them on train and test, and export importances."""
     search = Search(options.grid, options.candidates, options.folds, options.seed, options.boost)
     matrices = _matrices(options, tables)
     problem = Problem(matrices.feature_names, tuple(options.horizons))
     run = forecast.TuningRun(matrices, output, _holdout(options), search, problem)
-    scores = forecast.evaluate_strategies(run, options.metrics)
+    scores = forecast.evaluate_strategies(run, options.metrics, scaled=not options.unscaled)
     return scores.orderBy("horizon", "strategy", "split")
 
 
@@ -85,11 +98,13 @@ def _load_csv(options: argparse.Namespace, tables: InputTables, output: Output)
 
 
 def _query(options: argparse.Namespace, tables: InputTables, output: Output) -> DataFrame:
-    """Store the result of a named query."""
-    if options.strict and "strict" not in inspect.signature(QUERIES[options.name]).parameters:
+    """Store the result of a named query, next to whatever it writes on the way."""
+    accepted = inspect.signature(QUERIES[options.name]).parameters
+    if options.strict and "strict" not in accepted:
         raise SystemExit(f"{options.name} has no strict mode")
-    mode = {"strict": True} if options.strict else {}
-    result = QUERIES[options.name](tables.spark, tables.folder, **mode)
+    offered = {"strict": options.strict, "output": output}
+    extras = {name: value for name, value in offered.items() if name in accepted}
+    result = QUERIES[options.name](tables.spark, tables.folder, **extras)
     return output.table(options.name).replace(result)
 
 
@@ -110,9 +125,14 @@ def _preparation(options: argparse.Namespace) -> Preparation:
         variables=tuple(options.variables),
         unweighted=options.unweighted,
         horizons=tuple(options.horizons),
+        **{f"{feed}_history": _history(options, feed) for feed in _FEEDS},
     )
 
 
+def _history(options: argparse.Namespace, feed: str) -> History:
+    return History(*(tuple(getattr(options, f"{feed}_{kind.name}")) for kind in fields(History)))
+
+
 def _holdout(options: argparse.Namespace) -> Holdout:
     return Holdout(options.test_start, options.test_end, options.train_years, options.tz)
 
@@ -141,6 +161,9 @@ def _parser() -> argparse.ArgumentParser:
     feeds.add_argument("--fill-limit", type=int, default=preparation.fill_limit)
     feeds.add_argument("--variables", nargs="+", default=preparation.variables)
     feeds.add_argument("--unweighted", choices=["mean", "median"], default=preparation.unweighted)
+    for feed in _FEEDS:
+        for kind, hours in vars(getattr(preparation, f"{feed}_history")).items():
+            feeds.add_argument(f"--{feed}-{kind}", type=int, nargs="*", default=hours, metavar="H")
     matrices.add_argument(
         "--csv-files", nargs=2, metavar=("FEATURES", "TARGETS"), help="CSV matrices under --input"
     )
@@ -156,12 +179,18 @@ def _parser() -> argparse.ArgumentParser:
     own = add("prepare", _prepare, zone, periods, feeds)
     own.add_argument("--history-years", type=int, help="prepare this long before the test period")
     own.add_argument("--csv", action="store_true", help="also write both matrices as CSV")
+    for feed, (_, owner, *_) in LANDED_FEEDS.items():
+        own.add_argument(f"--{feed.replace('_', '-')}", help=f"folder of files under {owner}=<id>/")
+    own = add("refresh", _refresh, zone, periods, feeds)
+    for bound in ("--since", "--until"):
+        own.add_argument(bound, type=datetime.fromisoformat, help="arrival time, with its offset")
     own = add("evaluate", _evaluate, zone, periods, matrices, boosting)
     own.add_argument("--grid", type=json.loads, default=DEFAULT_GRID, help="values by setting")
     own.add_argument("--candidates", type=int, default=search.n_candidates)
     own.add_argument("--folds", type=int, default=search.n_folds)
     own.add_argument("--seed", type=int, default=search.seed)
     own.add_argument("--metrics", nargs="+", choices=METRICS, default=DEFAULT_METRICS)
+    own.add_argument("--unscaled", action="store_true", help="export importances that add up to 1")
     add("train", _train, zone, periods, matrices, boosting)
     add("issue", _issue, matrices).add_argument("--models", required=True, help="a saved table")
     add("run", _run, zone, periods, feeds, boosting)

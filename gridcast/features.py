@@ -9,42 +9,40 @@ from pyspark.sql import Column
 from gridcast.functions import clock
 from gridcast.operators.scoring import target_column
 from gridcast.operators.windows import Diff, Lag, RollingMean, RollingStd, WindowFeature
-from gridcast.settings import HORIZONS, WEATHER_VARIABLES
+from gridcast.settings import HORIZONS, History, Preparation
 
 CALENDAR_FEATURES = {
     "fe_bd_origin_hour": clock.local_hour,
     "fe_bd_origin_dow": clock.local_weekday,
     "fe_bd_origin_is_weekend": clock.weekend_flag,
 }
+PRICE_PREFIX, DAYAHEAD_PREFIX, WEATHER_PREFIX = "fe_bd_", "fe_ed_", "fe_wx_"
 
 
-def history_features(
-    column: str,
-    prefix: str,
-    lags: Sequence[int] = (),
-    windows: Sequence[int] = (),
-    diffs: Sequence[int] = (),
-) -> dict[str, WindowFeature]:
+def history_features(column: str, prefix: str, history: History) -> dict[str, WindowFeature]:
     """Lags, rolling means and deviations, and differences of one hourly column."""
-    features: dict[str, WindowFeature] = {f"{prefix}lag_{n}": Lag(column, n) for n in lags}
-    for hours in windows:
+    features: dict[str, WindowFeature] = {f"{prefix}lag_{n}": Lag(column, n) for n in history.lags}
+    for hours in history.windows:
         features[f"{prefix}roll_mean_{hours}"] = RollingMean(column, hours)
         features[f"{prefix}roll_std_{hours}"] = RollingStd(column, hours)
-    return features | {f"{prefix}diff_{n}": Diff(column, n) for n in diffs}
+    return features | {f"{prefix}diff_{n}": Diff(column, n) for n in history.diffs}
 
 
-# Balancing prices are only known afterwards; day-ahead prices already for the origin's own hour.
-PRICE_FEATURES = history_features("y", "fe_bd_", lags=(1, 8, 12, 24, 168), windows=(24, 168))
-DAYAHEAD_FEATURES = history_features(
-    "da_mean", "fe_ed_", lags=(0, 1, 24), windows=(24, 168), diffs=(1, 24)
-)
+def price_features(settings: Preparation = Preparation()) -> dict[str, WindowFeature]:
+    """The history of the balancing price."""
+    return history_features("y", PRICE_PREFIX, settings.price_history)
 
 
-def weather_features(variables: Sequence[str] = WEATHER_VARIABLES) -> dict[str, WindowFeature]:
-    """Seven features for each weather variable."""
+def dayahead_features(settings: Preparation = Preparation()) -> dict[str, WindowFeature]:
+    """The history of the day-ahead price."""
+    return history_features("da_mean", DAYAHEAD_PREFIX, settings.dayahead_history)
+
+
+def weather_features(settings: Preparation = Preparation()) -> dict[str, WindowFeature]:
+    """The history of each weather variable."""
     features: dict[str, WindowFeature] = {}
-    for name in variables:
-        features |= history_features(name, f"fe_wx_{name}_", lags=(1, 24, 168), windows=(24, 168))
+    for name in settings.variables:
+        features |= history_features(name, f"{WEATHER_PREFIX}{name}_", settings.weather_history)
     return features
 
 
@@ -58,10 +56,13 @@ def horizon_targets(horizons: Sequence[int] = HORIZONS) -> dict[str, WindowFeatu
     return {target_column(horizon): Lag("y", -horizon) for horizon in horizons}
 
 
-def feature_names(variables: Sequence[str] = WEATHER_VARIABLES) -> tuple[str, ...]:
+def feature_names(settings: Preparation = Preparation()) -> tuple[str, ...]:
     """The columns of the feature matrix, in order."""
-    return (*PRICE_FEATURES, *CALENDAR_FEATURES, *DAYAHEAD_FEATURES, *weather_features(variables))
+    others = dayahead_features(settings) | weather_features(settings)
+    return (*price_features(settings), *CALENDAR_FEATURES, *others)
 
 
+PRICE_FEATURES = price_features()
+DAYAHEAD_FEATURES = dayahead_features()
 FEATURES = feature_names()
 TARGETS = tuple(horizon_targets())

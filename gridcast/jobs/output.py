@@ -24,6 +24,10 @@ TABLE_KEYS = {
     "reported_runs": ("market_id", "area"),
     "price_outages": ("market_id", "area", "gap_start"),
     "weekly_errors": ("market_id", "week_start"),
+    "observed_spans": ("market_id", "block"),
+    "daily_features": ("market_id", "origin"),
+    "daily_targets": ("market_id", "origin"),
+    "model_versions": ("version",),
     "issued_forecasts": ("market_id", "origin", "horizon"),
 }
 
@@ -44,9 +48,12 @@ class Output:
         """Where something of that name lies."""
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, schema: StructType | str | None = None) -> VersionedTable:
+    def table(
+        self, name: str, schema: StructType | str | None = None, *, by_time: bool = False
+    ) -> VersionedTable:
         """A table, written yet or not; a ``schema`` lets it be read while it is empty."""
-        return VersionedTable(self.spark, self.path(name), TABLE_KEYS.get(name, ()), schema)
+        keys = TABLE_KEYS.get(name, ())
+        return VersionedTable(self.spark, self.path(name), keys, schema, by_time)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""

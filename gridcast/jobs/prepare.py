@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from gridcast import features
 from gridcast.jobs import ingest
 from gridcast.jobs.output import Output, run_label
-from gridcast.operators.frames import concurrently, sort_series
+from gridcast.operators.frames import concurrently, sort_series, union_all
 from gridcast.operators.splits import with_history_window, with_split
-from gridcast.plans import dataset, feeds, prices
-from gridcast.plans.examples import pair_examples
+from gridcast.plans import dataset, prices
+from gridcast.plans.examples import matrix_cells, pair_examples
 from gridcast.settings import MARKET, Holdout, Preparation
 from gridcast.sources.matrix_csv import read_matrix, write_matrix
 from gridcast.sources.storage import content_stamp, materialize, scratch_scope
@@ -22,7 +22,6 @@ from gridcast.sources.tables import InputTables
 RAW_TABLES = (
     "markets",
     "market_areas",
-    "price_rows",
     "dayahead_docs",
     "weather_docs",
     "weather_points",
@@ -64,6 +63,10 @@ class Matrices:
     def feature_names(self) -> tuple[str, ...]:
         return tuple(name for name in self.features.columns if name not in (*MARKET, "origin"))
 
+    def cells(self) -> DataFrame:
+        """Both matrices as one row per market, origin and ``column_name``, with its ``value``."""
+        return union_all(matrix_cells(matrix) for matrix in (self.features, self.targets))
+
     def examples(self, holdout: Holdout = Holdout()) -> DataFrame:
         """The train and test examples with their ``split``, paired once for all that read them."""
         paired = pair_examples(self.features, self.targets)
@@ -76,6 +79,7 @@ def prepare_matrices(
     output: Output,
     settings: Preparation = Preparation(),
     history: tuple[Holdout, int] | None = None,
+    price_feed: str = "price_rows",
 ) -> Matrices:
     """Write ``daily_features`` and ``daily_targets``: one row per market and local midnight.
 
@@ -85,13 +89,14 @@ def prepare_matrices(
     Args:
         history: a test period and a number of years before it, to prepare in place of the dates
             that ``markets`` gives.
+        price_feed: the table with the balancing prices, ``price_rows`` or ``price_files``.
     """
-    run = run_label(tables.stamps(*RAW_TABLES), settings, history)
+    run = run_label(tables.stamps(price_feed, *RAW_TABLES), settings, history)
 
     @cache
     def daily() -> DataFrame:
         windows = with_history_window(tables["markets"], *history) if history else tables["markets"]
-        loaded = _load_feeds(tables, output, settings)
+        loaded = _load_feeds(tables, output, settings, price_feed)
         series = dataset.hourly_series(loaded, windows, MARKET, settings)
         return materialize(dataset.daily_dataset(series, MARKET, settings), "daily-dataset")
 
@@ -99,7 +104,7 @@ def prepare_matrices(
         return output.stage(name, run, lambda: daily().select(*MARKET, "origin", *columns))
 
     return Matrices(
-        matrix("daily_features", *features.feature_names(settings.variables)),
+        matrix("daily_features", *features.feature_names(settings)),
         matrix("daily_targets", *features.horizon_targets(settings.horizons)),
         run,
     )
@@ -115,19 +120,39 @@ def export_matrices(matrices: Matrices, output: Output, tz: str) -> tuple[str, s
     return export("features_csv", matrices.features), export("targets_csv", matrices.targets)
 
 
-def _load_feeds(tables: InputTables, output: Output, settings: Preparation) -> dataset.Feeds:
+def price_hours(
+    tables: InputTables, output: Output, settings: Preparation, price_feed: str = "price_rows"
+) -> DataFrame:
+    """Write ``price_hours``, each hour's median and range, and the feed's quarantine."""
+
+    def cleaned() -> DataFrame:
+        if price_feed == "price_files":
+            return ingest.load_price_files(tables[price_feed], output, settings)
+        typed = prices.type_lines(tables[price_feed], MARKET, settings.tz)
+        priced, _ = concurrently(
+            output.spark,
+            lambda: prices.price_lines(typed),
+            lambda: output.table("quarantined_price_rows").replace(prices.unreadable_lines(typed)),
+        )
+        return priced
+
+    run = run_label(tables.stamps(price_feed), settings.tz)
+    return output.stage("price_hours", run, lambda: prices.hourly_prices(cleaned()))
+
+
+def _load_feeds(
+    tables: InputTables, output: Output, settings: Preparation, price_feed: str
+) -> dataset.Feeds:
     def hourly_prices() -> DataFrame:
-        hours = materialize(feeds.hourly_prices(tables, settings), "hourly-prices")
+        hours = price_hours(tables, output, settings, price_feed)
         breaches = prices.spread_breaches(hours, settings.spread_tolerance)
         output.table("spread_breaches").replace(breaches)
         return hours
 
-    unreadable = prices.unreadable_lines(tables["price_rows"])
-    *cleaned, _ = concurrently(
+    cleaned = concurrently(
         output.spark,
         hourly_prices,
         lambda: ingest.load_dayahead(tables["dayahead_docs"], tables["market_areas"], output),
         lambda: ingest.load_weather(tables, output, settings),
-        lambda: output.table("quarantined_price_rows").replace(unreadable),
     )
     return dataset.Feeds(*cleaned)

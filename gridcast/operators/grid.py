@@ -23,11 +23,16 @@ def time_block(hour_number: Column) -> Column:
     return F.floor(hour_number / BLOCK_HOURS)
 
 
+def block_of(time: str) -> Column:
+    """The time block of an instant."""
+    return time_block(clock.hour_number(time))
+
+
 def with_block(series: DataFrame) -> DataFrame:
     """Add each row's time block. A frame that has one keeps it, and with it its partitioning."""
     if BLOCK in series.columns:
         return series
-    return series.withColumn(BLOCK, time_block(clock.hour_number("ts")))
+    return series.withColumn(BLOCK, block_of("ts"))
 
 
 def expand_hours(spans: DataFrame, *, redistribute: bool = True) -> DataFrame:
@@ -114,12 +119,25 @@ def time_spans(readings: DataFrame, keys: Sequence[str], time: str = "ts") -> Da
     return readings.groupBy(*keys).agg(F.min(time).alias("first_ts"), F.max(time).alias("last_ts"))
 
 
+def hull(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The shortest span of each series that holds all its spans."""
+    return spans.groupBy(*keys).agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
+    )
+
+
 def overall_span(spans: DataFrame, time: str = "ts") -> Column:
     """A time filter that holds all spans, with constant bounds that let scans skip files."""
     bounds = spans.agg(F.unix_seconds(F.min("first_ts")), F.unix_seconds(F.max("last_ts"))).first()
     return F.col(time).between(*(F.timestamp_seconds(F.lit(at).cast("long")) for at in bounds))
 
 
+def touched_blocks(spans: DataFrame) -> set[int]:
+    """The time blocks from ``first_ts`` to ``last_ts`` of any span; the calendar bounds them."""
+    blocks = F.explode(F.sequence(block_of("first_ts"), block_of("last_ts")))
+    return {row[0] for row in spans.select(blocks).distinct().collect()}
+
+
 def within_spans(
     series: DataFrame, spans: DataFrame, keys: Sequence[str], time: str = "ts"
 ) -> DataFrame:

@@ -70,14 +70,14 @@ def daily_dataset(
     """Per local midnight of :func:`hourly_series`: all features, and the prices that followed."""
     targets = features.horizon_targets(settings.horizons)
     windowed = {
-        **features.PRICE_FEATURES,
-        **features.DAYAHEAD_FEATURES,
-        **features.weather_features(settings.variables),
+        **features.price_features(settings),
+        **features.dayahead_features(settings),
+        **features.weather_features(settings),
         **targets,
     }
     daily = origin_features(series, keys, windowed, settings.tz)
     daily = daily.withColumns(features.calendar_features("origin", settings.tz))
-    return daily.select(*keys, "origin", *features.feature_names(settings.variables), *targets)
+    return daily.select(*keys, "origin", *features.feature_names(settings), *targets)
 
 
 def price_features(target: DataFrame, keys: Sequence[str], tz: str) -> DataFrame:

@@ -25,6 +25,12 @@ def pair_examples(
     return clean_matrix(features, keys).join(clean_matrix(targets, keys), [*keys, "origin"])
 
 
+def matrix_cells(matrix: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:
+    """One row per series, origin and ``column_name``, with the cell's ``value``, null or not."""
+    cells = matrix.unpivot([*keys, "origin"], None, "column_name", "value")
+    return cells.withColumn("value", F.col("value").cast("double"))
+
+
 def count_present(columns: Sequence[str]) -> Column:
     """How many of a row's columns are not null."""
     return F.size(F.array_compact(F.array(*(F.col(name).cast("double") for name in columns))))

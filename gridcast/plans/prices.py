@@ -19,7 +19,7 @@ from gridcast.functions.numbers import (
 from gridcast.operators.frames import evaluate_once, for_joining, require_columns, same_series
 from gridcast.operators.gaps import Fill, filled_flag, hours_to_next, regularize
 from gridcast.operators.grid import hourly_grid
-from gridcast.operators.medians import exact_median
+from gridcast.operators.medians import exact_median, narrow_to_middle
 from gridcast.settings import MARKET, MARKET_ZONE, Preparation
 from gridcast.sources import price_csv
 from gridcast.sources.storage import materialize
@@ -72,23 +72,40 @@ def read_times(lines: DataFrame, tz: str) -> DataFrame:
     return timed.withColumn("datetime_to", clock.parse_wall_time(F.col("datetime_to")))
 
 
-def clean_lines(lines: DataFrame, keys: Sequence[str] = MARKET, tz: str = MARKET_ZONE) -> DataFrame:
-    """Type raw price lines and give each an hour ``ts`` and one ``price``. No line is dropped.
+def type_lines(lines: DataFrame, keys: Sequence[str] = MARKET, tz: str = MARKET_ZONE) -> DataFrame:
+    """Parse raw price lines once, into a scratch table that all later steps share.
 
-    Lines have both directions or else a single price, ``target``.
+    Lines have both directions or else a single price, ``target``. One with a time or a number that
+    cannot be read also keeps its cells as they came, with the ``reason``, in ``unreadable``.
     """
     require_columns(lines, [*keys, *price_csv.REQUIRED_HEADERS], "the price lines")
     known = {name: name.lower() for name in lines.columns if name.lower() in _POOLED_COLUMNS}
     lines = lines.withColumnsRenamed(known)
-    if set(DIRECTIONS) <= set(lines.columns):
-        priced = with_unified_price(read_directions(lines), keys)
-    elif "target" in lines.columns:
-        absent = {d: F.lit(None).cast("string") for d in DIRECTIONS if d not in lines.columns}
-        typed = read_directions(lines.withColumns(absent))
-        priced = typed.withColumn("price", parse_decimal(F.col("target"))).drop("target")
-    else:
+    absent = {name: F.lit(None).cast("string") for name in DIRECTIONS if name not in lines.columns}
+    if absent and "target" not in lines.columns:
         raise MissingColumnError("Missing in the price lines: upward and downward, or target")
-    return read_times(priced, tz)
+    typed = read_times(read_directions(lines.withColumns({"raw": F.struct("*"), **absent})), tz)
+    typed = typed.withColumn("target", parse_decimal(F.col("target"))) if absent else typed.drop("target")
+
+    problems = {"datetime_from": F.isnull("interval_start"), "datetime_to": F.isnull("datetime_to")}
+    for name in DIRECTIONS:
+        if name not in absent:
+            problems[name] = F.isnull(name) & ~is_missing_number(F.col("raw")[name])
+    reason = F.concat_ws(", ", *(F.when(bad, f"unreadable {n}") for n, bad in problems.items()))
+    unreadable = F.when(reason != "", F.col("raw").withField("reason", reason))
+    return materialize(typed.withColumn("unreadable", unreadable).drop("raw"), "typed-lines")
+
+
+def price_lines(typed: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:
+    """Give each of the :func:`type_lines` one ``price``. No line is dropped."""
+    if "target" in typed.columns:
+        return typed.drop("unreadable", "price").withColumnRenamed("target", "price")
+    return with_unified_price(typed.drop("unreadable"), keys)
+
+
+def clean_lines(lines: DataFrame, keys: Sequence[str] = MARKET, tz: str = MARKET_ZONE) -> DataFrame:
+    """Type raw price lines and give each an hour ``ts`` and one ``price``."""
+    return price_lines(type_lines(lines, keys, tz), keys)
 
 
 def clean_files(inspected: DataFrame, tz: str = MARKET_ZONE) -> DataFrame:
@@ -100,15 +117,9 @@ def clean_files(inspected: DataFrame, tz: str = MARKET_ZONE) -> DataFrame:
     return read_times(priced, tz).select(*price_csv.FILE_COLUMNS, *PRICE_COLUMNS)
 
 
-def unreadable_lines(lines: DataFrame) -> DataFrame:
-    """The raw lines with a time or a number that cannot be read, and the cells as ``reason``."""
-    problems = {
-        name: clock.parse_wall_time(F.col(name)).isNull()
-        for name in ("datetime_from", "datetime_to")
-    }
-    problems |= {name: is_bad_number(name) for name in lines.columns if name.lower() in DIRECTIONS}
-    reasons = (F.when(found, f"unreadable {name}") for name, found in problems.items())
-    return evaluate_once(lines, reason=F.concat_ws(", ", *reasons)).where(F.col("reason") != "")
+def unreadable_lines(typed: DataFrame) -> DataFrame:
+    """Those of the :func:`type_lines` with an unreadable cell, as they came, with a ``reason``."""
+    return typed.where(F.col("unreadable.reason").isNotNull()).select("unreadable.*")
 
 
 def is_bad_number(cell: str) -> Column:
@@ -145,7 +156,8 @@ def pooled_values(prices: DataFrame, kept: Sequence[str] = MARKET) -> DataFrame:
 
 def hourly_prices(prices: DataFrame, keys: Sequence[str] = MARKET) -> DataFrame:
     """Per series and hour with values: their median ``y``, ``n_values``, ``low`` and ``high``."""
-    medians = exact_median(pooled_values(prices, keys), [*keys, "ts"], "value")
+    values, hour = pooled_values(prices, keys), [*keys, "ts"]
+    medians = exact_median(narrow_to_middle(values, hour, "value"), hour, "value")
     return medians.withColumnRenamed("median", "y")
 
 

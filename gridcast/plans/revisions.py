@@ -11,7 +11,7 @@ from gridcast.features import PRICE_FEATURES
 from gridcast.functions import clock
 from gridcast.operators.frames import same_series, union_all
 from gridcast.operators.gaps import fill_gaps, filled_flag
-from gridcast.operators.grid import overall_span, time_spans, within_spans
+from gridcast.operators.grid import time_spans, within_spans
 from gridcast.plans import prices
 from gridcast.plans.dataset import midnight_price_features
 from gridcast.settings import MARKET, Preparation
@@ -76,13 +76,32 @@ def revised_target(
     )
 
 
+def refilled_spans(
+    observed: DataFrame, hours: DataFrame, keys: Sequence[str], settings: Preparation
+) -> DataFrame:
+    """Per series: a span with all that :func:`revised_target` needs for some changed hours.
+
+    ``observed`` has spans that start and end with an observation, such as one per time block.
+    """
+    first, last, at = F.col("first_ts"), F.col("last_ts"), F.col("at")
+    ends = observed.select(*keys, F.explode(F.array(first, last)).alias("at"))
+    before = F.coalesce(F.max(F.when(at < first, at)), clock.add_hours(F.min(first), -settings.fill_limit))
+    after = F.coalesce(F.min(F.when(at > last, at)), clock.add_hours(F.max(last), settings.fill_limit))
+    paired = time_spans(hours, keys).join(ends, same_series(keys), "left")
+    return paired.groupBy(*keys).agg(before.alias("first_ts"), after.alias("last_ts"))
+
+
+def feature_spans(revised: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per series: the span of the target that :func:`revised_origins` needs."""
+    reach = {"first_ts": -_FEATURE_REACH, "last_ts": _FEATURE_REACH}
+    return time_spans(revised, keys).withColumns({n: clock.add_hours(n, by) for n, by in reach.items()})
+
+
 def revised_origins(
     target: DataFrame, revised: DataFrame, keys: Sequence[str], tz: str
 ) -> DataFrame:
     """The price features of the midnights that can see one of the target's revised hours."""
-    spans = time_spans(revised, keys)
-    affected = spans.withColumn("last_ts", clock.add_hours("last_ts", _FEATURE_REACH))
-    needed = affected.withColumn("first_ts", clock.add_hours("first_ts", -_FEATURE_REACH))
-    nearby = within_spans(target.where(overall_span(needed)), needed, keys)
-    origins = midnight_price_features(nearby, keys, tz)
+    needed = feature_spans(revised, keys)
+    affected = needed.withColumn("first_ts", clock.add_hours("first_ts", _FEATURE_REACH))
+    origins = midnight_price_features(within_spans(target, needed, keys), keys, tz)
     return within_spans(origins, affected, keys, "origin")

@@ -6,6 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.jobs import forecast as jobs
+from gridcast.jobs import lags, registry
 from gridcast.jobs.output import Output
 from gridcast.jobs.prepare import Matrices
 from gridcast.models import adaptive, shapley, tuning, variants
@@ -24,44 +25,62 @@ def forecast_default(spark: SparkSession, folder: str) -> DataFrame:
     return fit(train).predict(test).select(*MARKET, "origin", *map(forecast_column, HORIZONS))
 
 
-def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+def feature_importance(spark: SparkSession, folder: str, output: Output | None = None) -> DataFrame:
     """How much each feature matters to each horizon's default model; also exported as CSV."""
     train, _ = _train_and_test(spark, folder)
     forecaster = fit(train)
-    jobs.export_importances(forecaster, Output.scratch(spark), "default")
+    jobs.export_importances(forecaster, output or Output.scratch(spark), "default")
     return forecaster.importances(spark)
 
 
-def tune_shared(spark: SparkSession, folder: str) -> DataFrame:
+def tune_shared(spark: SparkSession, folder: str, output: Output | None = None) -> DataFrame:
     """Ten candidates' validation errors over all horizons; the winner is refitted and saved."""
-    return _tuned(spark, folder, tuning.SHARED)
+    return _tuned(spark, folder, output, tuning.SHARED)
 
 
-def tune_per_horizon(spark: SparkSession, folder: str) -> DataFrame:
+def tune_per_horizon(spark: SparkSession, folder: str, output: Output | None = None) -> DataFrame:
     """Ten candidates' validation errors per horizon; the winners are refitted and saved."""
-    return _tuned(spark, folder, tuning.PER_HORIZON)
+    return _tuned(spark, folder, output, tuning.PER_HORIZON)
 
 
-def forecast_holdout(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_holdout(spark: SparkSession, folder: str, output: Output | None = None) -> DataFrame:
     """The train and test errors of both tuning strategies, from the whole forecasting job."""
-    return jobs.evaluate_strategies(_tuning_run(spark, folder))
+    return jobs.evaluate_strategies(_tuning_run(spark, folder, output))
 
 
-def forecast_tuned_ensemble(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_tuned_ensemble(
+    spark: SparkSession, folder: str, output: Output | None = None
+) -> DataFrame:
     """The test forecasts of both tuning strategies, and their mean."""
-    run = _tuning_run(spark, folder)
+    run = _tuning_run(spark, folder, output)
     test = held_out_rows(run.examples(), run.holdout)
     return variants.ensemble_forecast(run.forecasters(), test).drop("valid_at")
 
 
-def feeds_to_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def feeds_to_forecast(spark: SparkSession, folder: str, output: Output | None = None) -> DataFrame:
     """The test forecasts of every market, all the way from the raw feeds."""
-    return jobs.forecast_from_feeds(InputTables(spark, folder), Output.scratch(spark))
+    return jobs.forecast_from_feeds(InputTables(spark, folder), output or Output.scratch(spark))
 
 
-def forecast_from_saved_models(spark: SparkSession, folder: str) -> DataFrame:
+def select_lags_and_forecast(
+    spark: SparkSession, folder: str, output: Output | None = None
+) -> DataFrame:
+    """The test forecasts with five more price lags, chosen by autocorrelation, and their values."""
+    return lags.forecast_with_chosen_lags(InputTables(spark, folder), output or Output.scratch(spark))
+
+
+def register_and_promote_models(
+    spark: SparkSession, folder: str, output: Output | None = None
+) -> DataFrame:
+    """The errors of a model version for each combination of feeds, and which one was promoted."""
+    return registry.compare_feeds(_matrices(spark, folder), output or Output.scratch(spark))
+
+
+def forecast_from_saved_models(
+    spark: SparkSession, folder: str, output: Output | None = None
+) -> DataFrame:
     """Each market's newest forecast, from models that were saved and loaded again."""
-    matrices, output = _matrices(spark, folder), Output.scratch(spark)
+    matrices, output = _matrices(spark, folder), output or Output.scratch(spark)
     loaded = jobs.train_models(matrices, output)
     issued = jobs.issue_forecasts(loaded, matrices.features, output, matrices.run)
     return issued.select(*MARKET, "horizon", "origin", "valid_at", "yhat")
@@ -72,9 +91,11 @@ def forecast_per_market(spark: SparkSession, folder: str) -> DataFrame:
     return forecast_each_series(_matrices(spark, folder).examples())
 
 
-def rolling_retrain_backtest(spark: SparkSession, folder: str) -> DataFrame:
+def rolling_retrain_backtest(
+    spark: SparkSession, folder: str, output: Output | None = None
+) -> DataFrame:
     """The test month as it would have been forecast with weekly retraining."""
-    return jobs.backtest_retraining(_matrices(spark, folder), Output.scratch(spark))
+    return jobs.backtest_retraining(_matrices(spark, folder), output or Output.scratch(spark))
 
 
 def boosting_early_stop(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,11 +147,11 @@ def _train_and_test(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     return train_rows(examples, Holdout()), held_out_rows(examples, Holdout())
 
 
-def _tuning_run(spark: SparkSession, folder: str) -> jobs.TuningRun:
-    return jobs.TuningRun(_matrices(spark, folder), Output.scratch(spark))
+def _tuning_run(spark: SparkSession, folder: str, output: Output | None) -> jobs.TuningRun:
+    return jobs.TuningRun(_matrices(spark, folder), output or Output.scratch(spark))
 
 
-def _tuned(spark: SparkSession, folder: str, strategy: str) -> DataFrame:
-    run = _tuning_run(spark, folder)
+def _tuned(spark: SparkSession, folder: str, output: Output | None, strategy: str) -> DataFrame:
+    run = _tuning_run(spark, folder, output)
     run.forecasters([strategy])
     return run.tuning().ranking(strategy)

@@ -12,6 +12,7 @@ from gridcast.operators.windows import with_window_features
 from gridcast.plans import dataset, feeds, price_audits, prices, profiles
 from gridcast.settings import MARKET, MARKET_ZONE, Preparation
 from gridcast.sources import price_csv
+from gridcast.sources.landing import read_landed
 from gridcast.sources.storage import materialize
 from gridcast.sources.tables import InputTables
 
@@ -23,17 +24,17 @@ def check_price_files(spark: SparkSession, folder: str) -> DataFrame:
     return inspected.select("file_id", "delimiter", "has_bom", n_lines, "status")
 
 
-def load_price_files(spark: SparkSession, folder: str) -> DataFrame:
+def load_price_files(spark: SparkSession, folder: str, output: Output | None = None) -> DataFrame:
     """Land the price exports as files, and load those into one typed table."""
-    output = Output.scratch(spark)
-    landing = output.path("landed")
-    price_csv.land_files(InputTables(spark, folder)["price_files"], landing)
-    return ingest.load_price_files(price_csv.read_landed(spark, landing), output).drop("fetched_at")
+    output = output or Output.scratch(spark)
+    landing = ingest.land(InputTables(spark, folder), "price_files", output)
+    files = read_landed(spark, landing, "price_files")
+    return ingest.load_price_files(files, output).drop("fetched_at")
 
 
-def clean_prices(spark: SparkSession, folder: str) -> DataFrame:
+def clean_prices(spark: SparkSession, folder: str, output: Output | None = None) -> DataFrame:
     """The price history as typed rows, each with its local hour and a single price."""
-    return ingest.load_price_rows(InputTables(spark, folder)["price_rows"], Output.scratch(spark))
+    return ingest.load_price_rows(InputTables(spark, folder)["price_rows"], output or Output.scratch(spark))
 
 
 def direction_agreement(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,10 +54,10 @@ def price_spread_breaches(spark: SparkSession, folder: str) -> DataFrame:
     return prices.spread_breaches(materialize(ranges, "ranges"), Preparation().spread_tolerance)
 
 
-def target_hourly(spark: SparkSession, folder: str) -> DataFrame:
+def target_hourly(spark: SparkSession, folder: str, output: Output | None = None) -> DataFrame:
     """Each market's hourly median price, on its grid and with short gaps filled."""
     tables = InputTables(spark, folder)
-    return ingest.build_target(feeds.price_lines(tables), tables["markets"], Output.scratch(spark))
+    return ingest.build_target(feeds.price_lines(tables), tables["markets"], output or Output.scratch(spark))
 
 
 def price_features(spark: SparkSession, folder: str) -> DataFrame:

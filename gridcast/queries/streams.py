@@ -14,63 +14,84 @@ from gridcast.streaming import forecasts, prices, target, weather
 from gridcast.streaming.runner import replay
 
 
-def stream_price_files(spark: SparkSession, folder: str) -> DataFrame:
+def stream_price_files(spark: SparkSession, folder: str, output: Output | None = None) -> DataFrame:
     """The typed lines of the price files, appended as the files arrive."""
-    files = replay(InputTables(spark, folder), "price_files")
-    return prices.clean_files(files, Output.scratch(spark)).drain().drop("fetched_at")
+    tables, output = InputTables(spark, folder), output or Output.scratch(spark)
+    files = replay(tables, "price_files", output)
+    return prices.clean_files(files, output).drain().drop("fetched_at")
 
 
-def stream_latest_prices(spark: SparkSession, folder: str) -> DataFrame:
+def stream_latest_prices(
+    spark: SparkSession, folder: str, output: Output | None = None
+) -> DataFrame:
     """The newest version of every price interval."""
-    lines = replay(InputTables(spark, folder), "price_rows")
-    return prices.latest_prices(lines, Output.scratch(spark)).drain()
+    tables, output = InputTables(spark, folder), output or Output.scratch(spark)
+    lines = replay(tables, "price_rows", output)
+    return prices.latest_prices(lines, output).drain()
 
 
-def stream_price_outages(spark: SparkSession, folder: str) -> DataFrame:
+def stream_price_outages(
+    spark: SparkSession, folder: str, output: Output | None = None
+) -> DataFrame:
     """Each area's price outages that no late line has closed."""
-    lines = replay(InputTables(spark, folder), "price_rows")
-    return prices.price_outages(lines, Output.scratch(spark)).drain()
+    tables, output = InputTables(spark, folder), output or Output.scratch(spark)
+    lines = replay(tables, "price_rows", output)
+    return prices.price_outages(lines, output).drain()
 
 
-def stream_price_premium(spark: SparkSession, folder: str) -> DataFrame:
+def stream_price_premium(
+    spark: SparkSession, folder: str, output: Output | None = None
+) -> DataFrame:
     """The balancing price's premium over the day-ahead price, from two streams."""
-    tables, output = InputTables(spark, folder), Output.scratch(spark)
-    lines, documents = replay(tables, "price_rows"), replay(tables, "dayahead_docs")
+    tables, output = InputTables(spark, folder), output or Output.scratch(spark)
+    lines, documents = replay(tables, "price_rows", output), replay(tables, "dayahead_docs", output)
     return prices.price_premium(lines, documents, tables["market_areas"], output).drain()
 
 
-def stream_hourly_price(spark: SparkSession, folder: str) -> DataFrame:
+def stream_hourly_price(
+    spark: SparkSession, folder: str, output: Output | None = None
+) -> DataFrame:
     """Each market's hourly median price and spread."""
-    lines = replay(InputTables(spark, folder), "price_rows")
-    return target.hourly_prices(lines, Output.scratch(spark)).drain().drop("if_differing")
+    tables, output = InputTables(spark, folder), output or Output.scratch(spark)
+    lines = replay(tables, "price_rows", output)
+    return target.hourly_prices(lines, output).drain()
 
 
-def stream_midnight_features(spark: SparkSession, folder: str) -> DataFrame:
+def stream_midnight_features(
+    spark: SparkSession, folder: str, output: Output | None = None
+) -> DataFrame:
     """Each market's price features at every midnight."""
-    tables = InputTables(spark, folder)
-    lines = replay(tables, "price_rows")
-    return target.midnight_features(lines, tables["markets"], Output.scratch(spark)).drain()
+    tables, output = InputTables(spark, folder), output or Output.scratch(spark)
+    lines = replay(tables, "price_rows", output)
+    return target.midnight_features(lines, tables["markets"], output).drain()
 
 
-def stream_area_weather(spark: SparkSession, folder: str) -> DataFrame:
+def stream_area_weather(
+    spark: SparkSession, folder: str, output: Output | None = None
+) -> DataFrame:
     """Each area's hourly weather."""
-    tables, output = InputTables(spark, folder), Output.scratch(spark)
+    tables, output = InputTables(spark, folder), output or Output.scratch(spark)
     points, areas = tables["weather_points"], tables["market_areas"]
-    return weather.area_weather(replay(tables, "weather_docs"), points, areas, output).drain()
+    return weather.area_weather(replay(tables, "weather_docs", output), points, areas, output).drain()
 
 
-def stream_daily_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_forecast(
+    spark: SparkSession, folder: str, output: Output | None = None
+) -> DataFrame:
     """A forecast for every arriving origin, from default models that were trained beforehand."""
-    tables = InputTables(spark, folder)
+    tables, output = InputTables(spark, folder), output or Output.scratch(spark)
 
     def train() -> BoostedForecaster:
         return fit(train_rows(Matrices.of(tables).examples(), Holdout()))
 
-    features = replay(tables, "daily_features")
-    return forecasts.daily_forecasts(features, train, Output.scratch(spark)).drain()
+    features = replay(tables, "daily_features", output)
+    return forecasts.daily_forecasts(features, train, output).drain()
 
 
-def stream_error_monitor(spark: SparkSession, folder: str) -> DataFrame:
+def stream_error_monitor(
+    spark: SparkSession, folder: str, output: Output | None = None
+) -> DataFrame:
     """The baseline's weekly errors in each market."""
-    targets = replay(InputTables(spark, folder), "daily_targets")
-    return forecasts.weekly_errors(targets, Output.scratch(spark)).drain()
+    tables, output = InputTables(spark, folder), output or Output.scratch(spark)
+    targets = replay(tables, "daily_targets", output)
+    return forecasts.weekly_errors(targets, output).drain()

@@ -31,9 +31,9 @@ def weather_point_hours(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.point_hours(InputTables(spark, folder))
 
 
-def load_area_weather(spark: SparkSession, folder: str) -> DataFrame:
+def load_area_weather(spark: SparkSession, folder: str, output: Output | None = None) -> DataFrame:
     """Each area's hourly weather, weighted where it has weights."""
-    return ingest.load_weather(InputTables(spark, folder), Output.scratch(spark))
+    return ingest.load_weather(InputTables(spark, folder), output or Output.scratch(spark))
 
 
 def area_weather_median(spark: SparkSession, folder: str) -> DataFrame:

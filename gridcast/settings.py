@@ -27,6 +27,19 @@ def years_before(day: date, years: int) -> date:
     return day.replace(year=year, day=min(day.day, calendar.monthrange(year, day.month)[1]))
 
 
+@dataclass(frozen=True)
+class History:
+    """What features are taken from a series' past: lags, rolling windows and differences, in hours."""
+
+    lags: tuple[int, ...] = ()
+    windows: tuple[int, ...] = (24, 168)
+    diffs: tuple[int, ...] = ()
+
+    def __post_init__(self) -> None:
+        if min(self.lags, default=0) < 0 or min((*self.windows, *self.diffs), default=1) < 1:
+            raise ValueError(f"Lags start at 0 hours, and windows and differences at 1: {self}")
+
+
 @dataclass(frozen=True)
 class Preparation:
     """How raw feeds become hourly series and daily matrices.
@@ -38,6 +51,9 @@ class Preparation:
         variables: the weather variables to read.
         unweighted: ``mean`` or ``median``, for the points of areas that have no weights.
         horizons: hours after an origin that become targets.
+        price_history: features of the balancing price, which is only known afterwards.
+        dayahead_history: features of the day-ahead price, known already for the origin's own hour.
+        weather_history: features of each weather variable.
     """
 
     tz: str = MARKET_ZONE
@@ -46,6 +62,9 @@ class Preparation:
     variables: tuple[str, ...] = WEATHER_VARIABLES
     unweighted: str = "mean"
     horizons: tuple[int, ...] = HORIZONS
+    price_history: History = History(lags=(1, 8, 12, 24, 168))
+    dayahead_history: History = History(lags=(0, 1, 24), diffs=(1, 24))
+    weather_history: History = History(lags=(1, 24, 168))
 
     def __post_init__(self) -> None:
         if self.unweighted not in ("mean", "median"):

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.operators.frames import union_all
+from gridcast.sources.storage import literal_path
 from gridcast.sources.tables import SCHEMAS, conform
 
 # Local time with its offset, such as 2024-09-01 00:00:00+03:00.
@@ -25,12 +28,19 @@ def write_matrix(matrix: DataFrame, folder: str, tz: str) -> None:
 def read_matrix(spark: SparkSession, location: str) -> DataFrame:
     """Read a matrix with whatever features or targets it has.
 
-    A file as pandas writes it for a single series is understood too: a first column without a
-    name is the ``origin``, and without a ``market_id`` all rows belong to market 0.
+    Columns bind by name in every file. A file as pandas writes it for a single series is understood
+    too: a first column without a name is the ``origin``, and rows without ``market_id`` get 0.
     """
-    text = spark.read.csv(location, header=True).withColumnRenamed(_UNNAMED_FIRST_COLUMN, "origin")
-    if "market_id" not in text.columns:
-        text = text.withColumn("market_id", F.lit(0))
+    lines = spark.read.text(location).select("value", F.col("_metadata.file_path").alias("path"))
+    headers = lines.where("trim(value) != ''").groupBy("path").agg(F.first("value").alias("header"))
+    layouts = []
+    for _, paths in sorted(headers.groupBy("header").agg(F.collect_list("path")).collect()):
+        rows = spark.read.csv([literal_path(unquote(path)) for path in paths], header=True)
+        rows = rows.withColumnRenamed(_UNNAMED_FIRST_COLUMN, "origin")
+        layouts.append(rows if "market_id" in rows.columns else rows.withColumn("market_id", F.lit("0")))
+    if not layouts:
+        raise FileNotFoundError(f"There is no CSV file with a header at {location}")
+    text = union_all(layouts)
     names = ["market_id", "origin", *text.columns]
     schema = {name: SCHEMAS["daily_features"].get(name, "double") for name in names}
     return conform(text, schema, f"the matrix at {location}")

@@ -20,32 +20,6 @@ FILE_COLUMNS = ("file_id", "market_id", "fetched_at")
 
 _LINES_PER_CHUNK = 1_000
 _BYTE_ORDER_MARK = "\ufeff"
-_LANDED_PATH = r"/market_id=(-?\d+)/export=(-?\d+)_(-?\d+)/[^/]*$"
-
-
-def land_files(files: DataFrame, folder: str) -> None:
-    """Write each payload as a file of its own, in the layout that :func:`read_landed` reads.
-
-    That is ``market_id=<id>/export=<file id>_<fetch time in epoch microseconds>/``.
-    """
-    export = F.concat_ws("_", "file_id", F.unix_micros("fetched_at")).alias("export")
-    layout = files.select("payload", "market_id", export)
-    # The writer ends each file with a line break; a bare LF could pair up with a payload's last CR.
-    layout.write.partitionBy("market_id", "export").text(folder, lineSep="\r\n")
-
-
-def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a landing folder: ``file_id``, ``market_id``, ``fetched_at`` and ``payload``."""
-    market_id, file_id, fetched_at = (
-        F.regexp_extract("_metadata.file_path", _LANDED_PATH, part).cast("long")
-        for part in (1, 2, 3)
-    )
-    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        file_id.alias("file_id"),
-        market_id.alias("market_id"),
-        F.timestamp_micros(fetched_at).alias("fetched_at"),
-        F.col("value").alias("payload"),
-    )
 
 
 def read_exports(spark: SparkSession, location: str, market_id: int) -> DataFrame:

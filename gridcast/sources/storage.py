@@ -72,12 +72,15 @@ def materialize_alone(build: Callable[[], DataFrame], purpose: str) -> DataFrame
     return table.rows
 
 
-def finished_writes(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the subfolders that Spark has marked as completely written."""
-    escaped = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in folder)
-    file_system, pattern = _locate(spark, f"{escaped}/*/_SUCCESS")
-    markers = file_system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+def literal_path(location: str) -> str:
+    """A location as a glob pattern that matches only itself."""
+    return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in location)
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below a folder that match a glob pattern, in order."""
+    file_system, glob = _locate(spark, f"{literal_path(folder)}/{pattern}")
+    return sorted(found.getPath().toString() for found in file_system.globStatus(glob) or [])
 
 
 def is_empty_folder(spark: SparkSession, folder: str) -> bool:

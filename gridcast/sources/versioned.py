@@ -4,23 +4,27 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable, Sequence
-from itertools import takewhile
+from collections.abc import Collection, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridcast.sources.storage import finished_writes
+from gridcast.operators.grid import block_of
+from gridcast.sources.storage import literal_path, matching_paths
 
 DELETED = "_deleted"
 WRITES_PER_COMPACTION = 200
 
-_WRITE = "write"
+_WRITE, _ERA, _BLOCK = "write", "era", "time_block"
 _SNAPSHOT, _APPEND, _UPSERT = "snapshot", "append", "upsert"
 
 
+class Once(str):
+    """The label of one particular batch of data, which a table stores only once."""
+
+
 class Version(NamedTuple):
     """One finished write."""
 
@@ -34,13 +38,15 @@ class VersionedTable:
     """A folder in which every write is a new subfolder of plain Parquet.
 
     A write counts once Spark has put ``_SUCCESS`` in it. Nothing is changed or removed in place,
-    so a stopped write leaves the table as it was, and an upsert costs only its own rows. Appends
-    and upserts carry a label and are skipped if it is there already, which makes a replayed batch
-    harmless. After many of them the table compacts itself. It has one writer at a time.
+    so a stopped write leaves the table as it was, and an upsert costs only its own rows. An
+    append or upsert with a :class:`Once` label is skipped if a recent write has it, which makes a
+    replayed batch harmless. After many writes the table compacts itself and goes on in a new
+    ``era`` folder, so that old ones need not be listed. It has one writer at a time.
 
     Args:
         keys: what an upsert replaces. A key may have several rows, and holds no null.
         schema: lets the table be read before its first write.
+        by_time: partitions writes by the time block of ``ts``, which must then be among any keys.
     """
 
     def __init__(
@@ -49,19 +55,26 @@ class VersionedTable:
         folder: str,
         keys: Sequence[str] = (),
         schema: StructType | str | None = None,
+        by_time: bool = False,
     ) -> None:
+        self.by_time = by_time
         self.spark = spark
         self.folder = folder
         self.keys = list(keys)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def versions(self) -> list[Version]:
-        """The finished writes, oldest first."""
-        found = []
-        for name in finished_writes(self.spark, self.folder):
-            number, kind, _, label = name.removeprefix(f"{_WRITE}=").split("-", 3)
-            found.append(Version(int(number), kind, label, f"{self.folder}/{name}"))
-        return found
+        """The finished writes, oldest first, at least from the snapshot before last on."""
+        eras = matching_paths(self.spark, self.folder, f"{_ERA}=*")
+        found: list[Version] = []
+        for era in [*(int(path.rpartition("=")[2]) for path in reversed(eras)), 0]:
+            for marker in matching_paths(self.spark, self._era_folder(era), f"{_WRITE}=*/_SUCCESS"):
+                name = marker.split("/")[-2]
+                number, kind, _, label = name.removeprefix(f"{_WRITE}=").split("-", 3)
+                found.append(Version(int(number), kind, label, f"{self._era_folder(era)}/{name}"))
+            if sum(version.kind == _SNAPSHOT for version in found) > 1:
+                break
+        return sorted(found)
 
     def ends_with(self, label: str) -> bool:
         """Whether the latest finished write has this label."""
@@ -72,34 +85,38 @@ class VersionedTable:
         if not re.fullmatch(r"[\w.-]+", label):
             raise ValueError(f"A label becomes part of a folder name, so it cannot be {label!r}")
         number = max((version.number for version in self.versions()), default=0) + 1
-        return f"{self.folder}/{_WRITE}={number:09d}-{kind}-{uuid.uuid4().hex[:8]}-{label}"
+        era = self._era_folder(number // WRITES_PER_COMPACTION)
+        return f"{era}/{_WRITE}={number:09d}-{kind}-{uuid.uuid4().hex[:8]}-{label}"
 
     def replace(self, rows: DataFrame, label: str = "full") -> DataFrame:
         """Make these rows the table's whole content, and return them as stored."""
         folder = self.next_folder(label)
-        rows.write.parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        self._write(rows, folder)
+        return self._files([folder], rows.schema)
 
     def append(self, rows: DataFrame, label: str) -> DataFrame:
-        """Add rows, once per label, and return that write as stored."""
-        return self._write_once(rows, _APPEND, label)
+        """Add rows, and return that write as stored."""
+        return self._add(rows, _APPEND, label)
 
     def upsert(self, rows: DataFrame, label: str) -> DataFrame:
-        """Replace all rows of the keys in ``rows``, once per label, and return that write.
+        """Replace all rows of the keys in ``rows``, and return that write.
 
         A row whose optional ``_deleted`` column is true removes its key.
         """
         if not self.keys:
             raise ValueError("An upsert needs the table's keys")
-        return self._write_once(rows, _UPSERT, label)
+        return self._add(rows, _UPSERT, label)
 
-    def read(self, *, before: str | None = None) -> DataFrame:
-        """The current rows, or those from just before the write with the label ``before``."""
+    def read(self, *, before: str | None = None, blocks: Collection[int] | None = None) -> DataFrame:
+        """The current rows, or those from just before the last write with the label ``before``.
+
+        With ``blocks``, only the rows of those time blocks, and only their files are opened.
+        """
         live = self._live(before)
-        rows = self._scan(live)
+        rows = self._scan(live, blocks)
         upserts = [version for version in live[1:] if version.kind == _UPSERT]
         if upserts:
-            rows = self._without_replaced(rows, self._scan(upserts))
+            rows = self._without_replaced(rows, self._scan(upserts, blocks, rows.drop(DELETED, _WRITE)))
         return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED, _WRITE)
 
     def summarize(self, *aggregates: Column, before: str | None = None) -> DataFrame:
@@ -114,29 +131,52 @@ class VersionedTable:
         """Store the current rows as one write, after which readers skip all earlier ones."""
         self.replace(self.read(), "compacted")
 
-    def _write_once(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
+    def _add(self, rows: DataFrame, kind: str, label: str) -> DataFrame:
         versions = self.versions()
-        folder = next((version.folder for version in versions if version.label == label), None)
-        if folder is None:
+        done = (own.folder for own in versions if own.label == label and isinstance(label, Once))
+        if (folder := next(done, None)) is None:
             if len(_since_snapshot(versions)) >= WRITES_PER_COMPACTION:
                 self.compact()
             folder = self.next_folder(label, kind)
-            rows.write.parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+            self._write(rows, folder)
+        return self._files([folder], rows.schema)
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        if self.by_time:
+            rows = rows.withColumn(_BLOCK, block_of("ts")).hint("rebalance", _BLOCK)
+        rows.write.parquet(folder, partitionBy=_BLOCK if self.by_time else None)
+
+    def _era_folder(self, era: int) -> str:
+        return f"{self.folder}/{_ERA}={era:07d}" if era else self.folder
 
     def _live(self, before: str | None) -> list[Version]:
-        return _since_snapshot(takewhile(lambda version: version.label != before, self.versions()))
+        versions = self.versions()
+        end = max((n for n, version in enumerate(versions) if version.label == before), default=None)
+        return _since_snapshot(versions[:end])
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+    def _scan(
+        self,
+        versions: Sequence[Version],
+        blocks: Collection[int] | None = None,
+        like: DataFrame | None = None,
+    ) -> DataFrame:
         if not versions and self.schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.folder}")
-        schema = self.schema or self.spark.read.parquet(versions[0].folder).drop(DELETED).schema
-        stored = StructType([*schema]).add(DELETED, "boolean").add(_WRITE, "string")
-        if not versions:
-            return self.spark.createDataFrame([], stored).limit(0)
-        folders = (version.folder for version in versions)
-        rows = self.spark.read.schema(stored).option("basePath", self.folder).parquet(*folders)
-        return rows.withColumn(_WRITE, F.substring_index(_WRITE, "-", 1).cast("long"))
+        paths = [version.folder for version in versions]
+        schema = self.schema or (like or self._files(paths, None)).drop(DELETED).schema
+        if blocks is not None:
+            wanted = ",".join(["part-*", *(f"{_BLOCK}={block}" for block in blocks)])
+            paths = [own for path in paths for own in matching_paths(self.spark, path, f"{{{wanted}}}")]
+        rows = self._files(paths, StructType([*schema]).add(DELETED, "boolean"))
+        number = F.substring(F.substring_index("_metadata.file_path", f"/{_WRITE}=", -1), 1, 9)
+        rows = rows.withColumn(_WRITE, (number if paths else F.lit(0)).cast("long"))
+        return rows if blocks is None else rows.where(block_of("ts").isin(*blocks))
+
+    def _files(self, paths: Sequence[str], schema: StructType | None) -> DataFrame:
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        globs = list(map(literal_path, paths))
+        return self.spark.read.load(globs, "parquet", schema, recursiveFileLookup=True)
 
     def _without_replaced(self, rows: DataFrame, upserted: DataFrame) -> DataFrame:
         if not self.keys:

@@ -13,9 +13,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gridcast.jobs.output import Output
 from gridcast.operators.frames import SHUFFLE_PARTITIONS, partition_count
-from gridcast.sources.storage import scratch_folder, scratch_scope
+from gridcast.sources.storage import scratch_scope
 from gridcast.sources.tables import SCHEMAS, InputTables
-from gridcast.sources.versioned import VersionedTable
+from gridcast.sources.versioned import Once, VersionedTable
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -60,7 +60,7 @@ def each_batch(
 
     def write_batch(batch: DataFrame, number: int) -> None:
         with scratch_scope():
-            write(batch, f"{name}-{number}")
+            write(batch, Once(f"{name}-{number}"))
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch)
     return writer.option("checkpointLocation", output.path(f"_checkpoints/{name}"))
@@ -75,17 +75,17 @@ def arrivals(
     return spark.readStream.schema(schema).options(**limit).parquet(folder)
 
 
-def replay(tables: InputTables, table: str, n_batches: int = 3) -> DataFrame:
+def replay(tables: InputTables, table: str, output: Output, n_batches: int = 3) -> DataFrame:
     """A stored input table as a stream of several batches, to backfill or rehearse a job.
 
-    Each file holds a stretch of time, and the files arrive in no particular order.
+    Each file holds a stretch of time, and the files arrive in no particular order. They are written
+    into the job's output once, so that a rerun goes on with the same files.
     """
     spark, rows = tables.spark, tables.scan(table)
     arrival = next(name for name, kind in SCHEMAS[table].items() if kind == "timestamp")
     numbered = rows.withColumn("_row", F.col("_metadata.row_index"))
     stretches = numbered.repartitionByRange(n_batches * partition_count(spark), arrival, "_row")
-    folder = scratch_folder(spark, "replay")
-    stretches.drop("_row").write.parquet(folder, "append")
+    folder = output.export(f"replayed_{table}", "replay", stretches.drop("_row").write.parquet)
     n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
     return arrivals(spark, folder, table, math.ceil(n_files / n_batches))
 

@@ -2,101 +2,87 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.features import PRICE_FEATURES, calendar_features
 from gridcast.jobs.output import Output
 from gridcast.operators.frames import concurrently, union_all
-from gridcast.operators.grid import daily_grid, hourly_grid
+from gridcast.operators.grid import (
+    block_of,
+    daily_grid,
+    grid_bounds,
+    hourly_grid,
+    hull,
+    time_spans,
+    touched_blocks,
+    within_spans,
+)
+from gridcast.operators.medians import exact_median
 from gridcast.plans import prices, revisions
 from gridcast.settings import MARKET, Preparation
 from gridcast.sources.storage import materialize
 from gridcast.sources.versioned import VersionedTable
-from gridcast.streaming.prices import typed_lines
 from gridcast.streaming.runner import StreamJob, each_batch
 
-_STATISTICS = "n_values bigint, y double, spread double"
-_HOURS = f"market_id bigint, ts timestamp, {_STATISTICS}, if_differing struct<{_STATISTICS}>"
+_HOUR = "market_id bigint, ts timestamp"
+_COUNTS = f"{_HOUR}, value double, if_agreeing bigint, if_differing bigint"
+_SPANS = "market_id bigint, block bigint, first_ts timestamp, last_ts timestamp"
 
 
 class HourlyPrices:
     """Maintains ``hourly_prices``: each market-hour's count, exact median and spread.
 
-    A market's price rule can flip once, with the first line whose directions differ. The running
-    aggregate therefore follows both rules. While a market's directions agree, its hours keep
-    their other outcome in ``if_differing``, so that the flip needs no old line.
+    The state is ``price_counts``, with a row per market, hour and value, so no hour is too large
+    for it. A market's price rule can flip once, with the first line whose directions differ. Each
+    value is therefore counted under both rules, and the flip needs no old line.
     """
 
-    def __init__(self, output: Output) -> None:
-        self.table = output.table("hourly_prices", _HOURS)
+    def __init__(self, output: Output, tz: str) -> None:
+        schema = f"{_HOUR}, n_values bigint, y double, spread double"
+        self.table = output.table("hourly_prices", schema, by_time=True)
+        self._counts = output.table("price_counts", _COUNTS, by_time=True)
         self._differing = output.table("differing_markets", "market_id bigint")
+        self._tz = tz
 
-    @staticmethod
-    def aggregate(lines: DataFrame, tz: str) -> DataFrame:
-        """The running statistics of every market-hour under both rules."""
-        up, down = map(F.col, prices.DIRECTIONS)
-        pooled = F.arrays_zip(
-            F.array(up, down, up).alias("if_agreeing"),
-            F.array(up, down, prices.mean_of_directions()).alias("if_differing"),
-        )
-
-        def statistics(rule: str) -> Column:
-            spread = F.max(rule) - F.min(rule)
-            columns = F.count(rule).alias("n_values"), F.median(rule).alias("y")
-            return F.struct(*columns, spread.alias("spread")).alias(rule)
-
-        return (
-            typed_lines(lines, tz)
-            .where(F.coalesce(up, down).isNotNull())
-            .select(*MARKET, "ts", prices.directions_differ().alias("differs"), F.inline(pooled))
-            .groupBy(*MARKET, "ts")
-            .agg(
-                F.bool_or("differs").alias("differs"),
-                statistics("if_agreeing"),
-                statistics("if_differing"),
-            )
-        )
-
-    def upsert(self, batch: DataFrame, label: str) -> DataFrame:
-        """Store a batch of :meth:`aggregate`, and return the hours that changed."""
-        market, updated = list(MARKET), materialize(batch, "changed-hours")
+    def upsert(self, lines: DataFrame, label: str) -> DataFrame:
+        """Take in a batch of raw lines, and return the hours that it may have changed."""
+        market, hour = list(MARKET), self.table.keys
+        typed = prices.read_times(prices.read_directions(lines), self._tz)
+        typed = materialize(typed.select(*hour, *prices.DIRECTIONS), "lines")
         known = self._differing.read(before=label)
-        found = updated.where("differs").select(*market).distinct()
-        flipped = self._differing.append(found.join(known, market, "left_anti"), label)
-        differing = known.unionByName(flipped).withColumn("is_differing", F.lit(True))
-
-        other = F.col("if_differing")
-        chosen = F.when(F.col("is_differing"), other).otherwise(F.col("if_agreeing"))
-        rows = (
-            union_all([updated, *self._repriced(flipped, updated)])
+        found = typed.where(prices.directions_differ()).select(market).distinct()
+        added, flipped = concurrently(
+            self.table.spark,
+            lambda: self._counts.append(_count_values(typed), label),
+            lambda: self._differing.append(found.join(known, market, "left_anti"), label),
+        )
+        stale = union_all([added, *self._repriced(flipped)]).select(hour).distinct()
+        counts = self._counts.read(blocks=touched_blocks(_block_spans(stale)))
+        differing = known.unionByName(flipped).withColumn("differs", F.lit(True))
+        weighted = (
+            counts.join(stale, hour, "left_semi")
             .join(differing, market, "left")
-            .withColumns({"chosen": chosen, "if_differing": F.when(chosen != other, other)})
-            .select(*self.table.keys, "chosen.*", "if_differing")
+            .withColumn("n", F.nvl2("differs", "if_differing", "if_agreeing"))
         )
+        medians = exact_median(weighted.where("n > 0"), hour, "value", "n")
+        rows = medians.selectExpr(*hour, "n_values", "median AS y", "high - low AS spread")
         return self.table.upsert(rows, label)
 
-    def _repriced(self, flipped: DataFrame, updated: DataFrame) -> list[DataFrame]:
-        """The other stored hours that a flip changes. Without one, the table is not read at all."""
-        if not self.table.versions() or flipped.isEmpty():
+    def _repriced(self, flipped: DataFrame) -> list[DataFrame]:
+        """The stored counts that a flip changes. Without one, no other time block is read."""
+        if flipped.isEmpty():
             return []
-        return [
-            self.table.read()
-            .where(F.col("if_differing").isNotNull())
-            .join(flipped, list(MARKET), "left_semi")
-            .join(updated, self.table.keys, "left_anti")
-            .select(*self.table.keys, "if_differing")
-        ]
+        disputed = self._counts.read().where("if_agreeing != if_differing")
+        return [disputed.join(flipped, list(MARKET), "left_semi")]
 
 
 def hourly_prices(
     lines: DataFrame, output: Output, settings: Preparation = Preparation()
 ) -> StreamJob:
     """Keep each market's hourly median price and spread in ``hourly_prices``."""
-    hours = HourlyPrices(output)
-    running = hours.aggregate(lines, settings.tz)
-    sink = each_batch(running, output, "hourly_prices", hours.upsert, "update")
-    return StreamJob(hours.table, [sink])
+    hours = HourlyPrices(output, settings.tz)
+    return StreamJob(hours.table, [each_batch(lines, output, "hourly_prices", hours.upsert)])
 
 
 def midnight_features(
@@ -105,8 +91,10 @@ def midnight_features(
     """Keep ``midnight_features``, and on the way ``hourly_prices`` and ``target_hourly``.
 
     Each step passes on only the rows that it changed, and the next one works only near those.
+    ``observed_spans`` has each market's first and last observation per time block, which tells how
+    far that is without reading the target.
     """
-    hours = HourlyPrices(output)
+    hours = HourlyPrices(output, settings.tz)
     unobserved = hourly_grid(markets, MARKET, settings.tz).selectExpr(
         "*", "double(NULL) AS y", "false AS is_filled", "0L AS n_values"
     )
@@ -121,20 +109,43 @@ def midnight_features(
         lambda: _started_with(unobserved, output, "target_hourly"),
         lambda: _started_with(calendar_only, output, "midnight_features"),
     )
+    observed = output.table("observed_spans", _SPANS)
+    dates = grid_bounds(markets, MARKET, settings.tz)
 
     def write(batch: DataFrame, label: str) -> None:
-        changed = hours.upsert(batch, label)
-        revised = revisions.revised_target(target.read(), changed, MARKET, settings)
+        changed = within_spans(hours.upsert(batch, label), dates, MARKET)
+        known, added = observed.read(before=label), _block_spans(changed)
+        blocks = touched_blocks(revisions.refilled_spans(known, changed, MARKET, settings))
+        revised = revisions.revised_target(target.read(blocks=blocks), changed, MARKET, settings)
         revised = target.upsert(revised, label)
-        origins = revisions.revised_origins(target.read(), revised, MARKET, settings.tz)
-        features.upsert(origins, label)
+        nearby = target.read(blocks=touched_blocks(revisions.feature_spans(revised, MARKET)))
+        origins = revisions.revised_origins(nearby, revised, MARKET, settings.tz)
+        widened = known.join(added, observed.keys, "left_semi").unionByName(added)
+        concurrently(
+            output.spark,
+            lambda: features.upsert(origins, label),
+            lambda: observed.upsert(hull(widened, observed.keys), label),
+        )
+
+    return StreamJob(features, [each_batch(lines, output, "midnight_features", write)])
+
+
+def _count_values(typed: DataFrame) -> DataFrame:
+    """How often each value is pooled into its hour, under either price rule."""
+    up, down = map(F.col, prices.DIRECTIONS)
+    uses = [(up, 2, 1), (down, 1, 1), (prices.mean_of_directions(), 0, 1)]
+    pooled = F.stack(F.lit(len(uses)), *(F.lit(part) for use in uses for part in use))
+    rules = ("if_agreeing", "if_differing")
+    values = typed.select(*MARKET, "ts", pooled.alias("value", *rules)).dropna()
+    return values.groupBy(*MARKET, "ts", "value").agg(*(F.sum(rule).alias(rule) for rule in rules))
+
 
-    running = hours.aggregate(lines, settings.tz)
-    return StreamJob(features, [each_batch(running, output, "midnight_features", write, "update")])
+def _block_spans(hours: DataFrame) -> DataFrame:
+    return time_spans(hours.withColumn("block", block_of("ts")), [*MARKET, "block"])
 
 
 def _started_with(rows: DataFrame, output: Output, name: str) -> VersionedTable:
-    table = output.table(name, rows.schema)
+    table = output.table(name, rows.schema, by_time="ts" in rows.columns)
     if not table.versions():
         table.replace(rows, "empty")
     return table

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridcast.functions import clock
 from gridcast.jobs.output import Output
 from gridcast.operators.frames import concurrently
-from gridcast.operators.grid import overall_span, sample_hourly, time_spans, within_spans
+from gridcast.operators.grid import hull, sample_hourly, time_spans, touched_blocks, within_spans
 from gridcast.plans import weather
 from gridcast.settings import MARKET, Preparation
 from gridcast.sources.storage import materialize
@@ -30,11 +30,12 @@ def area_weather(
     """Keep ``area_weather`` current, and append rejects to ``quarantined_weather_docs``.
 
     The state is ``weather_readings`` and the ``weather_spans`` that they cover. A batch computes
-    again only the stretch of each area that it can affect, and upserts the hours that changed.
+    again only the stretch of each area that it can affect, reads only the time blocks of those
+    stretches, and upserts the hours that changed.
     """
     members = weather.area_members(points, areas)
     arriving = document_readings(read_documents(documents), settings.variables)
-    readings = output.table("weather_readings", arriving.schema)
+    readings = output.table("weather_readings", arriving.schema, by_time=True)
     spans = output.table("weather_spans", _SPANS)
     quarantine = output.table("quarantined_weather_docs")
 
@@ -43,7 +44,8 @@ def area_weather(
         hours = sample_hourly(nearby, wanted, _POINT, settings.variables)
         return weather.area_weather(hours, members, MARKET, settings).drop("n_points")
 
-    table = output.table("area_weather", combined(readings.read(), spans.read()).schema)
+    schema = combined(readings.read(blocks=()), spans.read()).schema
+    table = output.table("area_weather", schema, by_time=True)
 
     def write(batch: DataFrame, label: str) -> None:
         new = readings.append(batch, label)
@@ -52,23 +54,17 @@ def area_weather(
             lambda: spans.append(time_spans(new, _POINT).dropna(), label),
             lambda: quarantine.append(weather.rejected_documents(new, points), label),
         )
-        affected = _affected_spans(_hull(spans.read(before=label), _POINT), added)
-        stale = materialize(_hull(affected.join(members, _POINT), ["area"]), "stale-areas")
-        wanted = _clipped(_hull(spans.read(), _POINT), stale.join(members, "area"))
-        recent = overall_span(stale)
-        fresh = combined(readings.read().where(recent), wanted)
-        stored = within_spans(table.read().where(recent), stale, ["area"])
+        affected = _affected_spans(hull(spans.read(before=label), _POINT), added)
+        stale = materialize(hull(affected.join(members, _POINT), ["area"]), "stale-areas")
+        wanted = _clipped(hull(spans.read(), _POINT), stale.join(members, "area"))
+        blocks = touched_blocks(stale)
+        fresh = combined(readings.read(blocks=blocks), wanted)
+        stored = within_spans(table.read(blocks=blocks), stale, ["area"])
         table.upsert(changes(stored, fresh, table.keys), label)
 
     return StreamJob(table, [each_batch(arriving, output, "area_weather", write)])
 
 
-def _hull(spans: DataFrame, keys: list[str]) -> DataFrame:
-    return spans.groupBy(*keys).agg(
-        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
-    )
-
-
 def _affected_spans(known: DataFrame, added: DataFrame) -> DataFrame:
     """Per point: its new readings' span, and the hours that now connect it to the known ones.
 

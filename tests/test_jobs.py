@@ -9,23 +9,27 @@ from pyspark.sql import functions as F
 
 from gridcast.cli import main
 from gridcast.errors import RejectedInputError
-from gridcast.jobs import forecast, ingest, updates
+from gridcast.jobs import forecast, ingest, lags, refresh, registry, updates
 from gridcast.jobs.output import Output
-from gridcast.jobs.prepare import Matrices
+from gridcast.jobs.prepare import Matrices, prepare_matrices
 from gridcast.models.forecaster import Problem
 from gridcast.models.settings import BoostSettings, Search
 from gridcast.operators.scoring import score
 from gridcast.plans import prices
-from gridcast.settings import Holdout
+from gridcast.settings import WEATHER_VARIABLES, Holdout, Preparation
+from gridcast.sources.landing import LANDED_FEEDS, LandedTables
+from gridcast.sources.tables import InputTables
 from tests.builders import (
     column,
     dayahead_doc,
     frame,
     from_pandas,
+    midnight,
     planted_examples,
     price_line,
     tuples,
     utc,
+    weather_doc,
 )
 from tests.oracle import assert_same_rows
 from tests.stops import Stopped, stop_before_writing
@@ -52,6 +56,28 @@ def matrices(spark):
     return Matrices(examples.select(*key, *PROBLEM.features), targets, "planted")
 
 
+@pytest.fixture
+def feeds(spark, tmp_path):
+    """Writes the input tables of one market with one area and point, and returns their folder."""
+
+    def write(lines=(), files=(), dayahead=(), weather=()):
+        tables = {
+            "markets": [(1, date(2024, 8, 31), date(2024, 9, 1))],
+            "market_areas": [("north", 1, "Z1" if dayahead else "Z 1+")],
+            "weather_points": [(1, "north", 57, 24, None)],
+            "weather_variables": zip(WEATHER_VARIABLES),
+            "price_rows": lines,
+            "price_files": files,
+            "dayahead_docs": dayahead,
+            "weather_docs": weather,
+        }
+        for name, rows in tables.items():
+            frame(spark, name, rows).write.parquet(f"{tmp_path}/feeds/{name}.parquet")
+        return f"{tmp_path}/feeds"
+
+    return write
+
+
 def test_loading_files_again_doubles_nothing(spark, output):
     rows = [price_file(1, "2024-09-02", 5, 5), (2, 1, utc("2024-09-02"), "export failed")]
     for _ in range(2):
@@ -88,7 +114,7 @@ def test_only_a_newer_file_replaces_an_hour(spark, output):
     expected = [(None, 2), (5, None), (5, 7)]
     assert merged("first", newer) == expected
     assert merged("again", newer, price_file(9, "2024-09-02", 8)) == expected
-    assert merged("tied", price_file(6, "2024-09-03", 9)) == [(None, 2), (6, 9)]
+    assert merged("again", price_file(6, "2024-09-03", 9)) == [(None, 2), (6, 9)]
 
 
 def test_a_late_earlier_chunk_wins_its_overlap(spark, output):
@@ -203,3 +229,80 @@ def test_the_command_line_loads_plain_csv_files_and_runs_queries(spark, awkward,
     assert "share" in output.read("check_weights").columns
     with pytest.raises(RejectedInputError):
         main([*check, "--strict"], spark)
+
+
+def test_the_command_line_trains_on_other_lags_and_keeps_what_a_query_writes(spark, feeds, tmp_path):
+    output = Output(spark, tmp_path / "output")
+    folders = ["--input", feeds([price_line("2024-08-31 21:00", "5", "?")]), "--output", output.folder]
+    main(["query", "clean_prices", *folders], spark)
+    assert tuples(output.read("quarantined_price_rows"), "reason") == [("unreadable downward",)]
+    main(["prepare", *folders, "--price-lags", "3", "--price-windows", "--horizons", "0"], spark)
+    assert column(output.read("daily_features"), "fe_bd_lag_3", "origin") == [None, 5]
+    main(["train", *folders, "--input", output.folder, "--horizons", "0", "--boost", '{"n_trees": 1}'], spark)
+    assert output.read("models").first().features[:2] == ["fe_bd_lag_3", "fe_bd_origin_hour"]
+
+
+def test_folders_of_files_become_the_matrices(spark, feeds, output, tmp_path):
+    files = {
+        "price_files/market_id=1/a.csv": price_file(0, "2024-09-02", 5, 7)[-1],
+        "price_files/market_id=1/b.csv": "export failed",
+        "dayahead_docs/eic=Z 1+/batch_seq=1/a.xml": dayahead_doc(0, [30])[-1],
+        "dayahead_docs/eic=Z 1+/b.xml": dayahead_doc(0, [20])[-1],
+        "weather_docs/point_id=1/a.json": weather_doc(0, 1, {"20:00": 12}, "2024-08-31")[-1],
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    tables = LandedTables(spark, feeds(), {feed: f"{tmp_path}/{feed}" for feed in LANDED_FEEDS})
+    for _ in range(2):
+        cells = prepare_matrices(tables, output, price_feed="price_files").cells()
+    found = dict(tuples(cells.where(F.col("origin") == midnight("2024-09-01")), "column_name", "value"))
+    names = ("target_0", "target_4", "fe_ed_lag_0", "fe_wx_temperature_2m_lag_1", "fe_bd_origin_dow")
+    assert [found[name] for name in names] == [6, None, 20, 12, 6] and cells.count() == 2 * 80
+    assert tuples(output.read("quarantined_price_files"), "reason") == [("missing_column",)]
+
+
+def test_a_refresh_reports_flips_overlaps_and_new_weather(spark, feeds, output):
+    lines = [price_line("2024-09-01 9:00", *cells, received="2024-09-02") for cells in ("00", " 8", " 8")]
+    lines += [price_line("?", "1", "2", area=None), price_line("2024-09-01 0:00", "99", "99")]
+    documents = [dayahead_doc(1, [30], batch=1), dayahead_doc(2, ["n/a"], fetched="2024-09-20")]
+    late_weather = (*weather_doc(1, 1, {})[:3], utc("2024-09-20"), weather_doc(1, 1, {"20:00": 12}, "2024-08-31")[-1])
+    tables = InputTables(spark, feeds(lines, [price_file(1, "2024-09-02", 5)], documents, [late_weather]))
+    cutoff, settings = utc("2024-09-15"), Preparation(horizons=(0, 9), variables=("temperature_2m",))
+
+    refresh.take_in(tables, output, None, cutoff, settings)
+    with stop_before_writing("daily_targets"), pytest.raises(Stopped):
+        refresh.take_in(tables, output, cutoff, None, settings)
+    for _ in range(2):
+        label = refresh.take_in(tables, output, cutoff, None, settings)
+    assert tuples(refresh.changed_cells(output, label).drop("market_id", "origin")) == [
+        ("fe_ed_lag_0", 30, None, "removed"),
+        ("fe_wx_temperature_2m_lag_1", None, 12, "added"),
+        ("target_9", 0, 8, "revised"),
+    ]
+    assert column(Matrices.prepared_in(output).targets, "target_0", "origin") == [None, 5]
+
+
+def test_lags_are_chosen_by_the_training_period_alone(spark):
+    rhythm = [(1, utc("2024-08-01", hour), float(hour % 50 == 0)) for hour in range(700)]
+    later = [(1, utc("2024-09-01", hour), 1000.0 * (hour % 2)) for hour in range(700)]
+    hours = frame(spark, "market_id bigint, ts timestamp, y double", rhythm + later)
+    scores = lags.score_lags(hours, frame(spark, "markets", [(1, date(2024, 8, 1), date(2024, 9, 30))]))
+    assert lags.best_lags(scores, known=(100,), count=2) == [50, 150]
+
+
+def test_the_best_version_is_promoted_and_can_be_taken_back(matrices, output):
+    def compare():
+        versions = {"patchy": ("patchy",), "both": ("patchy", "signal")}
+        return registry.compare_feeds(matrices, output, Holdout(), QUICK, PROBLEM, versions)
+
+    with stop_before_writing("promotions"), pytest.raises(Stopped):
+        compare()
+    scores = tuples(compare().where("horizon = 0"), "version", "n_fit", "n_valid", "n_test", "is_promoted")
+    assert scores == [("both", 360, 120, 120, True), ("patchy", 360, 120, 120, False)]
+    assert n_writes(output, "versions/both", "model_versions", "promoted_forecasts") == [1, 2, 1]
+    stored = registry.Registry(output)
+    stored.promote("patchy")
+    assert stored.load(stored.promoted()).features == ("patchy",)
+    stored.roll_back()
+    assert stored.promoted() == "both"

@@ -6,7 +6,7 @@ import pytest
 
 from gridcast.errors import MissingColumnError
 from gridcast.plans import prices
-from gridcast.sources import price_csv
+from gridcast.sources import landing, price_csv
 from tests.builders import column, frame, price_line, tuples, utc
 
 HEADER = "datetime_from;datetime_to;area;Upward;Downward"
@@ -68,7 +68,7 @@ def test_any_price_columns_are_pooled_whatever_their_case(spark):
 def test_only_unreadable_lines_are_quarantined(spark):
     lines = [price_line(HOUR, "nan", ""), price_line(HOUR, "1.234,56", "1")]
     lines += [price_line("?", "1", "1")]
-    quarantined = prices.unreadable_lines(frame(spark, "price_rows", lines))
+    quarantined = prices.unreadable_lines(prices.type_lines(frame(spark, "price_rows", lines)))
     assert tuples(quarantined, "upward", "reason") == [
         ("1", "unreadable datetime_from, unreadable datetime_to"),
         ("1.234,56", "unreadable upward"),
@@ -110,10 +110,10 @@ def test_the_last_line_of_a_long_file_can_decide_its_rule(spark, n_lines):
 
 
 def test_landed_files_read_back(spark, tmp_path):
-    assert price_csv.read_landed(spark, str(tmp_path)).isEmpty()
+    assert landing.read_landed(spark, str(tmp_path), "price_files").isEmpty()
     original = files(spark, f"\ufeff{HEADER}\r\n{HOUR};;Pērnõm;1;2", None, "")
-    price_csv.land_files(original, str(tmp_path / "landed"))
-    landed = price_csv.read_landed(spark, str(tmp_path / "landed"))
+    landing.write_landed(original, str(tmp_path / "landed"), "price_files")
+    landed = landing.read_landed(spark, str(tmp_path / "landed"), "price_files")
     columns = [*price_csv.FILE_COLUMNS, "has_bom", "status", "lines"]
     expected = tuples(price_csv.inspect_files(original), *columns)
     assert tuples(price_csv.inspect_files(landed), *columns) == expected

@@ -38,7 +38,14 @@ def test_the_daily_dataset_parses_once_and_never_gathers_a_series(spark, awkward
     plan = plan_of(dataset.daily_dataset(series))
     assert_scales(plan)
     assert plan.count("from_xml(") == 1
-    assert plan.count("price_rows.parquet") == 1
+    assert "price_rows.parquet" not in plan and plan.count("gridcast-typed-lines") == 1
+
+
+@pytest.mark.parametrize("name", ["horizon_scores", "baseline_selection"])
+def test_every_scan_of_the_targets_has_date_bounds(spark, awkward, plan_of, name):
+    scans = re.findall(r"daily_targets.parquet.*", plan_of(QUERIES[name](spark, awkward)))
+    pushed = [scan.partition("PushedFilters")[2] for scan in scans]
+    assert len(pushed) == 2 and all("GreaterThanOrEqual(origin" in filters for filters in pushed)
 
 
 @pytest.mark.parametrize("name", ["price_features", "weather_features", "price_autocorrelation"])

@@ -10,7 +10,7 @@ from gridcast.operators.frames import concurrently
 from gridcast.sources import storage, versioned
 from gridcast.sources.matrix_csv import read_matrix, write_matrix
 from gridcast.sources.tables import InputTables
-from gridcast.sources.versioned import VersionedTable, changes
+from gridcast.sources.versioned import Once, VersionedTable, changes
 from tests.builders import RIGA, frame, midnight, tuples
 
 SCHEMA = "k int, v string"
@@ -39,15 +39,29 @@ def test_upserts_replace_and_delete_whole_keys(spark, table):
 def test_a_table_with_many_writes_compacts_itself(spark, table, monkeypatch):
     monkeypatch.setattr(versioned, "WRITES_PER_COMPACTION", 2)
     for label in "abca":
-        table.upsert(frame(spark, SCHEMA, [(1, label)]), label)
+        table.upsert(frame(spark, SCHEMA, [(1, label)]), Once(label))
     assert [version.label for version in table.versions()] == ["a", "b", "compacted", "c"]
     assert (tuples(table.read(before="c")), tuples(table.read())) == ([(1, "b")], [(1, "c")])
 
 
-def test_a_label_is_written_once(spark, table):
+def test_old_writes_are_no_longer_listed(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "WRITES_PER_COMPACTION", 3)
+    for key in range(9):
+        table.append(frame(spark, SCHEMA, [(key, "a")]), "daily")
+    assert table.versions()[0].number > 3 and table.read().count() == 9
+
+
+def test_a_batch_is_written_once(spark, table):
     for value in "ab":
-        assert tuples(table.append(frame(spark, SCHEMA, [(1, value)]), "batch-0")) == [(1, "a")]
-    assert tuples(table.read()) == [(1, "a")]
+        written = table.append(frame(spark, SCHEMA, [(1, value)]), Once("batch-0"))
+        assert tuples(written) == tuples(table.read()) == [(1, "a")]
+
+
+def test_a_plain_label_may_be_used_again(spark, table):
+    for key in (1, 2):
+        table.upsert(frame(spark, SCHEMA, [(key, "a")]), "exports")
+    assert tuples(table.read(), "k") == [(1,), (2,)]
+    assert tuples(table.read(before="exports"), "k") == [(1,)]
 
 
 def test_an_unfinished_write_is_ignored(spark, table):
@@ -98,3 +112,9 @@ def test_a_single_series_matrix_from_pandas_is_read(spark, tmp_path):
     (tmp_path / "y.csv").write_text(",target_1,target_0\n2024-09-01 00:00:00+03:00,,5.5\n")
     found = tuples(read_matrix(spark, str(tmp_path / "y.csv")), "market_id", "origin", "target_0")
     assert found == [(0, midnight("2024-09-01"), 5.5)]
+
+
+def test_files_with_other_column_orders_keep_their_labels(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("origin,target_0,target_1\n2024-09-01 00:00:00+03:00,1,2\n")
+    (tmp_path / "b [2].csv").write_text("target_1,target_0,origin\n4,3,2024-09-02 00:00:00+03:00\n")
+    assert tuples(read_matrix(spark, str(tmp_path)), "target_0", "target_1") == [(1, 2), (3, 4)]

@@ -1,6 +1,7 @@
 """Streams in their worst order. Every batch is a restart, and some are stopped halfway."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from gridcast.features import FEATURES
 from gridcast.models.forecaster import Problem, fit
 from gridcast.models.settings import BoostSettings
+from gridcast.operators.grid import BLOCK_HOURS
 from gridcast.settings import Preparation
 from gridcast.streaming import forecasts, prices, target, weather
 from gridcast.streaming.runner import arrivals
@@ -132,6 +134,20 @@ def test_a_line_after_midnight_corrects_the_filled_hour_before_it(spark, inbox,
     assert column(job().drain(), "fe_bd_lag_1", "origin") == [None, 12, 36]
 
 
+def test_a_batch_of_one_hour_reads_only_its_own_time_block(spark, inbox, output):
+    lines = inbox("price_rows")
+    markets = frame(spark, "markets", [(1, date(2023, 9, 1), date(2024, 9, 3))])
+    lines.deliver(price_line("2023-09-01 5:00", "1", "1"), at(19, "4", "4"))
+    target.midnight_features(lines.stream, markets, output).drain()
+    own_block = int(utc("2024-09-01").timestamp()) // 3600 // BLOCK_HOURS
+    for file in Path(output.folder).glob("*/*/time_block=*/*.parquet"):
+        if int(file.parent.name.partition("=")[2]) < own_block - 1:
+            file.write_bytes(b"damaged on purpose, so that opening it fails")
+    lines.deliver(at(22, "7", "7"))
+    features = target.midnight_features(lines.stream, markets, output).drain()
+    assert column(features, "fe_bd_lag_1", "origin")[-2] == 7
+
+
 def test_late_weather_is_averaged_bridged_and_can_move_a_point(spark, inbox, output):
     documents = inbox("weather_docs")
     points = frame(spark, "weather_points", [(1, "north", 57, 24, 1), (2, "north", 58, 24, 1)])
