@@ -29,7 +29,9 @@ def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Col
     return F.arrow_udf(over_texts, result_type).asNondeterministic()(whole_text())
 
 
-def per_worker(spark: SparkSession, build: Callable[..., Built], *data: object) -> Callable[[], Built]:
+def per_worker(
+    spark: SparkSession, build: Callable[..., Built], *data: object
+) -> Callable[[], Built]:
     """Broadcast plain data of a bounded size, from which each worker builds one object for itself.
 
     A worker keeps a broadcast's value from task to task, and the object with it.

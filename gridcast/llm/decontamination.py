@@ -47,7 +47,7 @@ class LeakSettings:
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()
 ) -> DataFrame:
-    """Add or replace ``leaks``: the ``item_id``, ``edits`` and ``word`` position of each item found.
+    """Add or replace ``leaks``: each found ``item_id``, with its ``edits`` and ``word`` position.
 
     Texts are compared in lower case, with each run of ASCII punctuation and white space as one
     space. Windows start or end at every word, and each hit is confirmed by its exact edit distance.
@@ -117,7 +117,7 @@ class LeakSearch:
     """
 
     def __init__(
-        self, item_ids: list[int | None], items: list[bytes], repetitions: int, seed: int, rate: float
+        self, item_ids: list, items: list[bytes], repetitions: int, seed: int, rate: float
     ) -> None:
         self._item_ids, self._items, self._rate = item_ids, items, rate
         self._lengths = np.array([len(item) for item in items], np.int64)

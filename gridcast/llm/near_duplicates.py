@@ -1,8 +1,8 @@
 """Near-duplicate classes from banded min-max hashes, with every link confirmed on whole sets.
 
 Documents with equal shingle sets are one *node*. Nodes that share a band are candidates, and the
-buckets that have the same best-connected node, their *hub*, form one *cell*. Candidates are compared
-within tiles of bounded size, which report a link per node instead of their pairs.
+buckets that have the same best-connected node, their *hub*, form one *cell*. Candidates are
+compared within tiles of bounded size, which report a link per node instead of their pairs.
 """
 
 from __future__ import annotations
@@ -113,7 +113,8 @@ def _roots(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
     """
     cells = materialize(_cells(nodes), "cells")
     wanted = nodes.join(cells, "node", "left_semi").select("first.row", "node", "n_shingles")
-    fetched = docs.select(row_key().alias("row"), "text").dropDuplicates(["row"]).join(wanted, "row")
+    keyed = docs.select(row_key().alias("row"), "text")
+    fetched = keyed.dropDuplicates(["row"]).join(wanted, "row")
     weight = (F.col("n_shingles") + _NODE_WEIGHT) / similarity.block_shingles
     texts = materialize(fetched.select("node", weight.alias("weight"), "text"), "candidates")
 
@@ -182,7 +183,9 @@ def _confirm(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
         lowest = _lowest_reachable(linked, roots)
         return pa.table({"one": roots, "other": lowest}).filter(lowest != roots)
 
-    tiled = members.join(texts, "node").select("hub", F.explode("tiles").alias("tile"), "root", "text")
+    tiled = members.join(texts, "node").select(
+        "hub", F.explode("tiles").alias("tile"), "root", "text"
+    )
     tiles = for_heavy_work(tiled, "hub", "tile").groupBy("hub", "tile")
     return tiles.applyInArrow(link, "one long, other long")
 

@@ -27,8 +27,9 @@ _ROUNDING = 1e-12
 class SearchSettings:
     """The curves, and the bounded samples that scale them and size the windows.
 
-    The window is the narrowest with which ``sample_queries`` queries find ``target_recall`` of their
-    true neighbours. It stays small for clustered vectors; for noise it is a share of the table.
+    The window is the narrowest with which ``sample_queries`` queries find ``target_recall`` of
+    their true neighbours. It stays small for clustered vectors; for noise it is a share of the
+    table.
     """
 
     curves: int = 8
@@ -45,10 +46,10 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine ``score`` of the k best found.
 
-    Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A query never finds its
-    own id, ties go to the smaller id, and a repeated id counts once, by its best vector. Rows take
-    no part if their id is null, or their vector is null, zero, not finite, holds a null, or is not
-    of the most common length. If either side is then empty, so is the result.
+    Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A query never finds
+    its own id, ties go to the smaller id, and a repeated id counts once, by its best vector. Rows
+    take no part if their id is null, or their vector is null, zero, not finite, holds a null, or is
+    not of the most common length. If either side is then empty, so is the result.
     """
     vectors, queries = _usable(vectors), _usable(queries)
     size = F.size("embedding")
@@ -101,7 +102,10 @@ def _order_along_curves(
     ordered = with_position(keyed.drop("embedding"), "place", "curve", "key", "vec_id", "asks")
     index = with_position(ordered.where("NOT asks").drop("key"), "position", "place")
     placed = with_position(ordered.where("asks").drop("key"), "turn", "place").withColumns(
-        {"position": F.col("place") - F.col("turn"), "batch": F.floor(F.col("turn") / _BATCH_QUERIES)}
+        {
+            "position": F.col("place") - F.col("turn"),
+            "batch": F.floor(F.col("turn") / _BATCH_QUERIES),
+        }
     )
     return index.join(rows, "vec_id"), placed.join(queries, "vec_id")
 
@@ -119,7 +123,9 @@ def _exact(rows: DataFrame, probes: pa.Table, k: int) -> DataFrame:
 
 def _needed_window(truth: DataFrame, index: DataFrame, placed: DataFrame, recall: float) -> int:
     """The distance within which that share of true neighbours lies on at least one curve."""
-    origins = placed.select(F.col("vec_id").alias("query_id"), "curve", F.col("position").alias("at"))
+    origins = placed.select(
+        F.col("vec_id").alias("query_id"), "curve", F.col("position").alias("at")
+    )
     pairs = materialize(truth, "true-neighbours").join(origins, "query_id")
     located = F.broadcast(pairs).join(index, ["vec_id", "curve"])
     gaps = located.groupBy("query_id", "vec_id").agg(F.expr("min(abs(position - at)) AS gap"))
@@ -151,7 +157,8 @@ def _search_windows(index: DataFrame, placed: DataFrame, window: int, k: int) ->
 def _top(scored: DataFrame, k: int) -> DataFrame:
     merged = scored.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return merged.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ranked = merged.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 def _best(queries: pa.Table, rows: pa.Table, k: int, allowed: np.ndarray | bool = True) -> pa.Table:

@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table of a folder, with digests in the place of bulky results."""
+"""Each operator applied to a whole table of a folder, with digests for bulky results."""
 
 from __future__ import annotations
 
@@ -65,7 +65,9 @@ def credential_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+        spans = F.transform(
+            findings, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])
+        )
         return F.array_join(spans, ",")
 
     return credentials.scan_credentials(_documents(spark, folder)).select(

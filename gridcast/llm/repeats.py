@@ -209,7 +209,8 @@ def _search(segments: pa.Table, length: int) -> pa.Table:
     suffixes = sort_suffixes(text, length)
     windows = suffixes[owner[suffixes] >= 0]
 
-    buckets, strings = segments["bucket"].to_numpy()[owner[windows]], sliding_window_view(text, length)
+    buckets = segments["bucket"].to_numpy()[owner[windows]]
+    strings = sliding_window_view(text, length)
     continues = np.append(False, buckets[1:] == buckets[:-1])
     pairs = np.flatnonzero(continues)
     for some in np.split(pairs, range(_PAIRS_AT_ONCE, len(pairs), _PAIRS_AT_ONCE)):

@@ -62,7 +62,9 @@ class WordEncoder:
         self._spelling[ord(" ")] = self._spell(" a").removesuffix("a")
         self._cache = _WordCache()
         self._by_word = True
-        self._by_word = np.array_equal(self.encode(pa.array([_PROBE]))[0][:-1], self._ask([_PROBE])[0])
+        self._by_word = np.array_equal(
+            self.encode(pa.array([_PROBE]))[0][:-1], self._ask([_PROBE])[0]
+        )
 
     def encode(self, texts: pa.Array) -> Encoded:
         """The ids of all texts, each followed by the end id, and the offsets between texts."""
@@ -133,7 +135,9 @@ class _WordCache:
         heads = np.ndarray(len(data), f"V{_KEY_BYTES}", np.pad(data, (0, _KEY_BYTES)), strides=(1,))
         starts, lengths = cuts[:-1], np.diff(cuts)
         places, is_new = np.empty(len(starts), np.int64), np.empty(len(starts), bool)
-        blocks = [slice(at, at + _WORDS_PER_LOOKUP) for at in range(0, len(cuts), _WORDS_PER_LOOKUP)]
+        blocks = [
+            slice(at, at + _WORDS_PER_LOOKUP) for at in range(0, len(cuts), _WORDS_PER_LOOKUP)
+        ]
         for some in blocks:
             keys, slots = self._keys(heads[starts[some]], lengths[some])
             low, high, places[some] = self._table.take(slots, axis=0).T

@@ -88,7 +88,9 @@ class ToxicityModel:
 
 @scratch_scope()
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame | None = None, settings: ToxicitySettings = ToxicitySettings()
+    docs: DataFrame,
+    labels: DataFrame | None = None,
+    settings: ToxicitySettings = ToxicitySettings(),
 ) -> ToxicityModel:
     """Fit on ``docs``, and on ``labels`` with ``doc_id`` and a 0/1 ``toxic`` if there are any.
 
@@ -104,13 +106,16 @@ def train_toxicity(
 
     voters = (*settings.voters, *_learn_lexicons(_sample(texts, known, settings), settings))
     ballots = map_texts(lambda some: cast_votes(some, voters), "long").alias("votes")
-    votes = materialize(texts.select("doc_id", "row", ballots), "votes").join(known, "doc_id", "left")
+    votes = materialize(texts.select("doc_id", "row", ballots), "votes")
+    votes = votes.join(known, "doc_id", "left")
     label_model = _fit_on_patterns(votes, len(voters))
 
     posterior = F.coalesce("target", label_model.posterior_column(F.col("votes")))
     soft_labels = materialize(votes.select("row", posterior.alias("target")), "posteriors")
     sample = _sample(texts, soft_labels, settings)
-    terms = telling_terms(sample, settings.vocabulary, settings.feature_precision, settings.evidence)
+    terms = telling_terms(
+        sample, settings.vocabulary, settings.feature_precision, settings.evidence
+    )
     weights = _fit_logistic(*collect_features(sample, terms), len(terms), settings)
     return ToxicityModel(terms, weights, voters, label_model)
 
@@ -147,7 +152,8 @@ def _learn_lexicons(sample: DataFrame, settings: ToxicitySettings) -> list[Voter
     Stems of one word go to the same voter, so that a single word can't look like an agreement.
     """
     turns, lexicons = {}, defaultdict(list)
-    for term in telling_terms(sample, settings.vocabulary, settings.voter_precision, settings.evidence):
+    found = telling_terms(sample, settings.vocabulary, settings.voter_precision, settings.evidence)
+    for term in found:
         if term.endswith(REPEATED_STEM_MARK) or not term.endswith(STEM_MARK):
             family = term[: min(STEM_LENGTHS)] if term.endswith(STEM_MARK) else term
             lexicons[turns.setdefault(family, len(turns)) % settings.learned_lexicons].append(term)

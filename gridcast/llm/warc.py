@@ -112,7 +112,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     responses = joined.where("record_type = 'response'").withColumn("content", content)
     revisits = joined.where("record_type = 'revisit'")
     originals = responses.select(F.col("record_id").alias("refers_to"), "content")
-    resolved = revisits.join(for_joining(originals.dropDuplicates(["refers_to"])), "refers_to", "left")
+    originals = for_joining(originals.dropDuplicates(["refers_to"]))
+    resolved = revisits.join(originals, "refers_to", "left")
     return responses.unionByName(resolved).select(
         "record_id", "record_type", "url", "date", "head", "requests", "metadata", "content"
     )
@@ -165,7 +166,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 
 
 def _gzip_member(record: bytes, level: int) -> bytes:
-    """Compress with a window no larger than the record; clearing a full one costs more than that."""
+    """Compress with a window no larger than the record; a full one is slow to set up."""
     window_bits = min(max(len(record).bit_length(), 9), zlib.MAX_WBITS)
     compressor = zlib.compressobj(level, wbits=_GZIP_FRAME + window_bits, memLevel=window_bits - 7)
     return compressor.compress(record) + compressor.flush()

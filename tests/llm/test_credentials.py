@@ -48,7 +48,9 @@ def test_weak_candidates_need_a_complementary_part_nearby(spark):
         f"😀 {ACCESS} {key}": [ACCESS, key],
     }
     found = scan_credentials(documents(spark, list(enumerate(cases)))).collect()
-    assert {row.text: [row.text[at.start : at.end] for at in row.findings] for row in found} == cases
+    assert {
+        row.text: [row.text[at.start : at.end] for at in row.findings] for row in found
+    } == cases
 
 
 def test_redaction_masks_overlaps_once_and_changes_nothing_else(spark):

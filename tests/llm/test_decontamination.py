@@ -48,7 +48,9 @@ def test_copies_go_and_everything_else_stays(spark, block_bytes):
     dirty = [(1, item), (2, f"x {item.upper().replace(' ', ',  ')}!"), (None, f"glued{item} y")]
     dirty += [(3, f"前文{unspaced}後文"), (4, f"{prose(0, 30_000)} {item}"), dirty[0]]
     clean = [(5, item[:70]), (6, item[70:]), (7, "yes"), *odd_rows()]
-    items = benchmark(spark, [*ITEMS, ITEMS[7], (None, unspaced), (50, None), (51, ""), (52, "yes")])
+    items = benchmark(
+        spark, [*ITEMS, ITEMS[7], (None, unspaced), (50, None), (51, ""), (52, "yes")]
+    )
     settings = LeakSettings(block_bytes=block_bytes)
     kept = drop_contaminated(documents(spark, dirty + clean), items, settings)
     assert in_any_order(kept.collect()) == in_any_order(documents(spark, clean).collect())

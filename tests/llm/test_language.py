@@ -38,7 +38,9 @@ def test_held_out_documents_get_their_language(spark, data_dir):
 
 
 def test_whole_texts_count_and_odd_rows_get_a_result(spark):
-    labelled = [(prose(n, 60), "aa") for n in range(40)] + [(None, "cc"), ("123", "cc"), ("x", None)]
+    labelled = [(prose(n, 60), "aa") for n in range(40)] + [
+        (None, "cc"), ("123", "cc"), ("x", None)
+    ]
     labelled += [(prose(n, 60, OTHER_SYLLABLES), "bb") for n in range(40)]
     frame = spark.createDataFrame(labelled, "text string, lang string")
     identifier = train_identifier(frame, LanguageSettings(steps=60))

@@ -41,7 +41,9 @@ def test_suffixes_are_sorted_to_the_depth(pattern, times, depth):
 def test_passages_are_removed_to_the_byte(spark, bucket_bytes):
     passage, edge = prose("passage", 120), prose("edge", 200)
     rows = [(n, f"{prose(n, 3 * n)}é{passage}è{prose(-n, 50)}") for n in range(25)]
-    rows += [(30, f"<{edge[:400]}>"), (31, f"[{edge[:400]}]"), (32, edge[500:899]), (33, edge[500:899])]
+    rows += [
+        (30, f"<{edge[:400]}>"), (31, f"[{edge[:400]}]"), (32, edge[500:899]), (33, edge[500:899])
+    ]
     rows += [(34, "a" * 401), (35, "b" * 400), (36, "xyz" * 900), (37, passage[:250])]
     rows += [(38, passage[250:500]), *odd_rows()]
     found = removed_by_spark(spark, rows, 400, bucket_bytes)

@@ -53,6 +53,8 @@ def test_held_out_labels_are_predicted(spark, data_dir):
 @pytest.mark.parametrize("rows", [[], odd_rows()])
 def test_without_any_sign_of_toxicity_all_scores_are_low(spark, rows):
     labels = [(None, 1), (1000, None), (1001, 0), (1001, 0), (77, 1)]
-    model = train_toxicity(documents(spark, rows), spark.createDataFrame(labels, ["doc_id", "toxic"]))
+    model = train_toxicity(
+        documents(spark, rows), spark.createDataFrame(labels, ["doc_id", "toxic"])
+    )
     scores = [row.score for row in model.score(documents(spark, odd_rows())).collect()]
     assert len(scores) == len(odd_rows()) and all(0 <= score < 0.5 for score in scores)

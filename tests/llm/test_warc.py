@@ -38,7 +38,9 @@ def test_pages_come_back_as_responses_and_revisits(spark, tmp_path):
 
 
 def test_files_are_plain_gzip_and_hold_each_payload_once(spark, tmp_path):
-    pages = spark.createDataFrame([(n, "http://a.example/", "<b>twin</b>") for n in range(9)], SCHEMA)
+    pages = spark.createDataFrame(
+        [(n, "http://a.example/", "<b>twin</b>") for n in range(9)], SCHEMA
+    )
     warc.write_pages(pages, str(tmp_path))
     stored = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.iterdir())
     assert stored.count(b"WARC/1.1\r\n") == 27 and stored.count(b"<b>twin</b>") == 1
@@ -58,7 +60,9 @@ def test_links_are_followed_both_ways_and_across_files(spark, tmp_path):
     (tmp_path / "one.warc").write_bytes(b"".join(first))
     (tmp_path / "two.warc.gz").write_bytes(b"".join(map(gzip.compress, second)))
     captures = warc.assemble_captures(warc.read_records(spark, str(tmp_path)))
-    found = captures.select("record_id", "requests.record_id", "metadata.record_id", "content.payload")
+    found = captures.select(
+        "record_id", "requests.record_id", "metadata.record_id", "content.payload"
+    )
     assert sorted(map(tuple, found.collect())) == [
         ("a", ["a-req"], ["a-meta"], b"a"),
         ("b", ["b-req"], ["b-meta"], b"b"),
