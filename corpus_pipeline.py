@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-A stage takes the session, all that the stage before it kept, and the folder of input tables. All but
-the last return the columns of ``documents``.
+A stage takes the session, all that the stage before it kept, and the folder of input tables. All
+but the last return the columns of ``documents``.
 """
 
 from __future__ import annotations
@@ -41,7 +41,8 @@ def with_secrets_masked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Mask credentials. Every document stays, and ``n_chars`` follows a text that changes."""
     before = unused_name(docs, "length")
     masked = redact_credentials(on_all_cores(docs).withColumn(before, F.length("text")))
-    n_chars = F.when(F.length("text") != F.col(before), F.length("text")).otherwise(F.col("n_chars"))
+    after = F.length("text")
+    n_chars = F.when(after != F.col(before), after).otherwise(F.col("n_chars"))
     return masked.withColumn("n_chars", n_chars).drop(before)
 
 
