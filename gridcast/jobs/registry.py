@@ -76,7 +76,7 @@ class Registry:
         return self._output.read("model_versions").withColumn("is_promoted", is_promoted)
 
     def best(self) -> str | None:
-        """The version with the lowest validation error, then the fewest features; if any has one."""
+        """The version with the lowest validation error, then the fewest features, if any."""
         error = F.round(F.avg("valid_mae"), 6).alias("error")
         ranked = self.scores().groupBy("version", "n_features").agg(error).dropna()
         return (ranked.orderBy("error", "n_features", "version").first() or [None])[0]
@@ -117,7 +117,8 @@ def compare_feeds(
     Versions are fitted and validated on the last fold. The promoted one's forecasts of the test
     period are written as ``promoted_forecasts``.
     """
-    registry, examples, is_train = Registry(output), matrices.examples(holdout), F.col("split") == TRAIN
+    registry, examples = Registry(output), matrices.examples(holdout)
+    is_train = F.col("split") == TRAIN
     last_fold = expanding_folds(examples.where(is_train))[-1:]
     role = F.when(is_train, last_fold[0].role if last_fold else None).otherwise(TEST)
     examples = examples.withColumn("role", role)

@@ -138,7 +138,9 @@ class Growth:
         trees, made = self.trees, splits[0] > 0
         self._set_leaves(self.nodes, splits[-2:])
         parents, splits = self.nodes[made], splits[:, made]
-        for array, values in zip((trees.gain, trees.feature, trees.cut, trees.missing_right), splits):
+        for array, values in zip(
+            (trees.gain, trees.feature, trees.cut, trees.missing_right), splits
+        ):
             array.put(parents, values.astype(array.dtype))
         left, total, left_child = splits[-4:-2], splits[-2:], parents + parents % trees.width + 1
         children = np.concatenate([left_child, left_child + 1])

@@ -109,7 +109,9 @@ def train(
 
     fitted = dict.fromkeys(range(len(specs)), Fitted(0, [], [], None))
     if bundles := [own for own in _bundles(specs, binnings, labels) if own.binning in sizes]:
-        runs = [Progress(own.settings, starts[own.binning].of_labels(own.labels)) for own in bundles]
+        runs = [
+            Progress(own.settings, starts[own.binning].of_labels(own.labels)) for own in bundles
+        ]
         counts = [block_count(sizes.get(n, 0), block_rows, rows) for n in range(len(binnings))]
         blocks = RowBlocks(_binned(rows, starts, counts), counts, bundles)
         try:
@@ -162,7 +164,9 @@ class RowBlocks:
     rebuilt from these two tables and the trees since.
     """
 
-    def __init__(self, binned: DataFrame, counts: Sequence[int], bundles: Sequence[_Bundle]) -> None:
+    def __init__(
+        self, binned: DataFrame, counts: Sequence[int], bundles: Sequence[_Bundle]
+    ) -> None:
         self._spark, self._counts = binned.sparkSession, counts
         self._codes = ScratchTable(binned, "codes", maxRecordsPerFile=1)
         self._residuals: ScratchTable | None = None
@@ -207,7 +211,9 @@ class RowBlocks:
 
     def subtract(self, grown: Mapping[int, Trees | None]) -> None:
         """Take any new trees of these bundles off their residuals, and drop all other bundles."""
-        shipped = self._spark.sparkContext.broadcast({n: vars(own) for n, own in grown.items() if own})
+        shipped = self._spark.sparkContext.broadcast(
+            {n: vars(own) for n, own in grown.items() if own}
+        )
         self._broadcasts.append(shipped)
         running = set(grown)
 
@@ -215,7 +221,9 @@ class RowBlocks:
             number, arrays, residuals = record
             left = {bundle: residuals[bundle] for bundle in residuals.keys() & running}
             for bundle in left.keys() & shipped.value.keys():
-                left[bundle] = left[bundle] - Trees(**shipped.value[bundle]).predict(arrays["codes"])
+                left[bundle] = left[bundle] - Trees(**shipped.value[bundle]).predict(
+                    arrays["codes"]
+                )
             return number, arrays, left
 
         self._cache(self._cached[-1].map(update))
@@ -230,7 +238,9 @@ class RowBlocks:
             arrays = {name: own for name, own in unpack(row.arrays).items() if name != "residual"}
             return row.block, arrays, {int(n): own for n, own in unpack(row.residuals).items()}
 
-        rows = self._spark.createDataFrame(self._cached[-1].map(stored), "block int, residuals binary")
+        rows = self._spark.createDataFrame(
+            self._cached[-1].map(stored), "block int, residuals binary"
+        )
         residuals = ScratchTable(rows, "residuals", maxRecordsPerFile=1)
         self._cache(self._by_block(self._codes.rows, residuals.rows).map(restored))
         self._drop_history()
@@ -291,12 +301,16 @@ def _sum_over_blocks(measured: RDD, blocks: int, tasks: int) -> RDD:
             totals[key] = np.add(totals.get(key, 0), array, out=totals.get(key), dtype=float)
         return totals.items()
 
-    dealt = measured.partitionBy(groups * tasks, lambda key: key[2] % groups * tasks + key[0] % tasks)
+    dealt = measured.partitionBy(
+        groups * tasks, lambda key: key[2] % groups * tasks + key[0] % tasks
+    )
     summed = dealt.mapPartitions(add)
     return summed if groups == 1 else _sum_over_blocks(summed, groups, tasks)
 
 
-def _bundles(specs: Sequence[ModelSpec], binnings: list[_Binning], labels: list[str]) -> list[_Bundle]:
+def _bundles(
+    specs: Sequence[ModelSpec], binnings: list[_Binning], labels: list[str]
+) -> list[_Bundle]:
     alike = defaultdict(list)
     for model, spec in enumerate(specs):
         alike[binnings.index((spec.view, spec.settings.bins)), spec.settings].append(model)
@@ -353,7 +367,9 @@ def _binned(rows: DataFrame, starts: Mapping[int, Start], counts: list[int]) ->
     def bin_block(table: pa.Table) -> pa.Table:
         binning = table["_binning"][:1]
         block = Block.of(starts[binning[0].as_py()], *training_arrays(table.sort_by("row_hash")))
-        return pa.table({"block": table["block"][:1], "binning": binning, "arrays": [pack(vars(block))]})
+        return pa.table(
+            {"block": table["block"][:1], "binning": binning, "arrays": [pack(vars(block))]}
+        )
 
     binning, firsts = F.col("_binning"), list(accumulate(counts, initial=0))
     block = F.lit(firsts)[binning] + F.pmod("row_hash", F.lit(counts)[binning]).cast("int")

@@ -78,6 +78,8 @@ def narrow_to_middle(
     is_extreme = (value == F.col("_lowest")) | (value == F.col("_highest"))
     return (
         present.join(materialize(brackets, "median-brackets"), same_series(keys), "left")
-        .withColumn(column, F.when(is_extreme, value).otherwise(F.least(F.greatest(value, low), high)))
+        .withColumn(
+            column, F.when(is_extreme, value).otherwise(F.least(F.greatest(value, low), high))
+        )
         .select(*values.columns)
     )

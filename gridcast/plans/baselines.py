@@ -15,7 +15,7 @@ from gridcast.settings import HORIZONS, MARKET, MARKET_ZONE
 
 
 def reaching(targets: DataFrame, first: datetime, last: datetime, days_back: int) -> DataFrame:
-    """The targets of a period and of the days that it copies from, by bounds that a scan can use."""
+    """The targets of a period and of the days it copies from, by bounds that reach the scan."""
     clock_change = timedelta(hours=2)
     return targets.where(F.col("origin").between(first - timedelta(days_back) - clock_change, last))
 

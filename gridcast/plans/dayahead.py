@@ -37,7 +37,7 @@ def check_documents(documents: DataFrame, areas: DataFrame, *, strict: bool = Fa
 
 
 def rejected_documents(documents: DataFrame, areas: DataFrame) -> DataFrame:
-    """The documents that give no area a price, or have points without a date, each with its ``reason``."""
+    """The documents that give no area a price or have undated points, with the ``reason``."""
     reason = F.when(F.col("status") != "ok", F.col("status"))
     reason = reason.when(~F.col("known_zone"), "unknown_zone")
     reason = reason.when(F.col("n_undated") > 0, "undated_points")

@@ -85,7 +85,8 @@ def type_lines(lines: DataFrame, keys: Sequence[str] = MARKET, tz: str = MARKET_
     if absent and "target" not in lines.columns:
         raise MissingColumnError("Missing in the price lines: upward and downward, or target")
     typed = read_times(read_directions(lines.withColumns({"raw": F.struct("*"), **absent})), tz)
-    typed = typed.withColumn("target", parse_decimal(F.col("target"))) if absent else typed.drop("target")
+    single_price = parse_decimal(F.col("target"))
+    typed = typed.withColumn("target", single_price) if absent else typed.drop("target")
 
     problems = {"datetime_from": F.isnull("interval_start"), "datetime_to": F.isnull("datetime_to")}
     for name in DIRECTIONS:

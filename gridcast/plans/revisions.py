@@ -85,8 +85,12 @@ def refilled_spans(
     """
     first, last, at = F.col("first_ts"), F.col("last_ts"), F.col("at")
     ends = observed.select(*keys, F.explode(F.array(first, last)).alias("at"))
-    before = F.coalesce(F.max(F.when(at < first, at)), clock.add_hours(F.min(first), -settings.fill_limit))
-    after = F.coalesce(F.min(F.when(at > last, at)), clock.add_hours(F.max(last), settings.fill_limit))
+    before = F.coalesce(
+        F.max(F.when(at < first, at)), clock.add_hours(F.min(first), -settings.fill_limit)
+    )
+    after = F.coalesce(
+        F.min(F.when(at > last, at)), clock.add_hours(F.max(last), settings.fill_limit)
+    )
     paired = time_spans(hours, keys).join(ends, same_series(keys), "left")
     return paired.groupBy(*keys).agg(before.alias("first_ts"), after.alias("last_ts"))
 
@@ -94,7 +98,9 @@ def refilled_spans(
 def feature_spans(revised: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per series: the span of the target that :func:`revised_origins` needs."""
     reach = {"first_ts": -_FEATURE_REACH, "last_ts": _FEATURE_REACH}
-    return time_spans(revised, keys).withColumns({n: clock.add_hours(n, by) for n, by in reach.items()})
+    return time_spans(revised, keys).withColumns(
+        {n: clock.add_hours(n, by) for n, by in reach.items()}
+    )
 
 
 def revised_origins(

@@ -261,7 +261,9 @@ def sites_with_donors(sites: DataFrame, donors: DataFrame) -> DataFrame:
     sites = materialize(sites, "gap-sites")
     counts = sites.groupBy(hour).agg(F.ceil(F.count("*") / GAP_SITES_PER_TASK).alias("n_shares"))
     large = materialize(counts.where(n_shares > 1), "large-hours")
-    sites, donors = (side.join(large, hour, "left").fillna(1, "n_shares") for side in (sites, donors))
+    sites, donors = (
+        side.join(large, hour, "left").fillna(1, "n_shares") for side in (sites, donors)
+    )
     shared = sites.withColumn("share", F.pmod(F.xxhash64("lat", "lon"), n_shares))
     copied = donors.withColumn("share", F.explode(F.sequence(F.lit(0), n_shares - 1)))
     return for_heavy_work(shared, *hour, "share").join(copied.drop("n_shares"), [*hour, "share"])

@@ -43,7 +43,9 @@ def horizon_scores(
 ) -> DataFrame:
     """The baseline's errors per market, split and horizon."""
     holdout = Holdout()
-    targets = baselines.reaching(_targets(spark, folder), holdout.train_bounds[0], holdout.test_bounds[1], 1)
+    targets = baselines.reaching(
+        _targets(spark, folder), holdout.train_bounds[0], holdout.test_bounds[1], 1
+    )
     forecasts = splits.with_split(baselines.previous_day_forecast(targets), holdout)
     return score(forecasts, [*MARKET, "split", "horizon"], metrics)
 

@@ -66,7 +66,9 @@ def select_lags_and_forecast(
     spark: SparkSession, folder: str, output: Output | None = None
 ) -> DataFrame:
     """The test forecasts with five more price lags, chosen by autocorrelation, and their values."""
-    return lags.forecast_with_chosen_lags(InputTables(spark, folder), output or Output.scratch(spark))
+    return lags.forecast_with_chosen_lags(
+        InputTables(spark, folder), output or Output.scratch(spark)
+    )
 
 
 def register_and_promote_models(

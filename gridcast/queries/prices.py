@@ -34,7 +34,9 @@ def load_price_files(spark: SparkSession, folder: str, output: Output | None = N
 
 def clean_prices(spark: SparkSession, folder: str, output: Output | None = None) -> DataFrame:
     """The price history as typed rows, each with its local hour and a single price."""
-    return ingest.load_price_rows(InputTables(spark, folder)["price_rows"], output or Output.scratch(spark))
+    return ingest.load_price_rows(
+        InputTables(spark, folder)["price_rows"], output or Output.scratch(spark)
+    )
 
 
 def direction_agreement(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +59,9 @@ def price_spread_breaches(spark: SparkSession, folder: str) -> DataFrame:
 def target_hourly(spark: SparkSession, folder: str, output: Output | None = None) -> DataFrame:
     """Each market's hourly median price, on its grid and with short gaps filled."""
     tables = InputTables(spark, folder)
-    return ingest.build_target(feeds.price_lines(tables), tables["markets"], output or Output.scratch(spark))
+    return ingest.build_target(
+        feeds.price_lines(tables), tables["markets"], output or Output.scratch(spark)
+    )
 
 
 def price_features(spark: SparkSession, folder: str) -> DataFrame:

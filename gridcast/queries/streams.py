@@ -72,7 +72,9 @@ def stream_area_weather(
     """Each area's hourly weather."""
     tables, output = InputTables(spark, folder), output or Output.scratch(spark)
     points, areas = tables["weather_points"], tables["market_areas"]
-    return weather.area_weather(replay(tables, "weather_docs", output), points, areas, output).drain()
+    return weather.area_weather(
+        replay(tables, "weather_docs", output), points, areas, output
+    ).drain()
 
 
 def stream_daily_forecast(

@@ -29,7 +29,7 @@ def years_before(day: date, years: int) -> date:
 
 @dataclass(frozen=True)
 class History:
-    """What features are taken from a series' past: lags, rolling windows and differences, in hours."""
+    """Features of a series' past: lags, rolling windows and differences, in hours."""
 
     lags: tuple[int, ...] = ()
     windows: tuple[int, ...] = (24, 168)

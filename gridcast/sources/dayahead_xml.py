@@ -58,9 +58,10 @@ def read_documents(documents: DataFrame) -> DataFrame:
     )
     xml, markup = F.col("_xml"), F.col("_markup")
     is_read = xml.isNotNull() & xml["_corrupt"].isNull()
+    is_whole = is_read & _has_one_root(markup) & _declares_prefixes(markup)
     series = xml["TimeSeries"]
     listed = evaluate_once(
-        evaluate_once(parsed, _is_whole=is_read & _has_one_root(markup) & _declares_prefixes(markup)),
+        evaluate_once(parsed, _is_whole=is_whole),
         currency=_currency(series),
         _points=F.coalesce(F.when(F.col("_is_whole"), _points(series)), F.array()),
     )
@@ -72,7 +73,9 @@ def read_documents(documents: DataFrame) -> DataFrame:
         .when(F.size(F.array_distinct("points.at")) < F.size("points"), "repeated_time")
         .otherwise("ok")
     )
-    judged = flattened.withColumns({"n_undated": F.size("_points") - F.size("points"), "status": status})
+    judged = flattened.withColumns(
+        {"n_undated": F.size("_points") - F.size("points"), "status": status}
+    )
     return judged.drop("payload", "_xml", "_markup", "_is_whole", "_points")
 
 
@@ -115,20 +118,26 @@ def _has_one_root(markup: Column) -> Column:
     def follow(state: Column, tag: Column) -> Column:
         step = F.when(tag.startswith("</"), -1).when(tag.endswith("/>"), 0).otherwise(1)
         depth = state["depth"] + step
-        return F.struct(depth.alias("depth"), (state["ends"] + (depth == 0).cast("int")).alias("ends"))
+        return F.struct(
+            depth.alias("depth"), (state["ends"] + (depth == 0).cast("int")).alias("ends")
+        )
 
     pattern = F.format_string(_TAG, F.regexp_extract(markup, _ROOT_NAME, 1))
     tags = F.regexp_extract_all(markup, pattern, 0)
     ends = F.aggregate(tags, F.expr("named_struct('depth', 0, 'ends', 0)"), follow)
     is_last = F.rtrim(markup, F.lit(" \t\r\n")).endswith(F.try_element_at(tags, F.lit(-1)))
-    return F.coalesce((ends == F.expr("named_struct('depth', 0, 'ends', 1)")) & is_last, F.lit(False))
+    return F.coalesce(
+        (ends == F.expr("named_struct('depth', 0, 'ends', 1)")) & is_last, F.lit(False)
+    )
 
 
 def _declares_prefixes(markup: Column) -> Column:
     """Whether every namespace prefix is declared, which ``from_xml`` doesn't check."""
     names = F.array_distinct(F.regexp_extract_all(markup, F.lit(_USED_PREFIX), 0))
     used = F.transform(names, lambda name: F.substring_index(F.substr(name, F.lit(2)), ":", 1))
-    declared = F.concat(F.regexp_extract_all(markup, F.lit(_DECLARED_PREFIX)), F.lit(["xml", "xmlns"]))
+    declared = F.concat(
+        F.regexp_extract_all(markup, F.lit(_DECLARED_PREFIX)), F.lit(["xml", "xmlns"])
+    )
     return F.size(F.array_except(used, declared)) == 0
 
 
@@ -161,7 +170,8 @@ def _points(series: Column) -> Column:
 def _point(period: Column, point: Column) -> Column:
     """A point, or null if it has no integer position, or its period no start or resolution."""
     position = F.when(point["position"].rlike(r"^[+-]?\d+\z"), point["position"].cast("double"))
-    at, step = period["start"] + (position - 1) * 60 * period["step"], period["step"].try_cast("int")
+    at = period["start"] + (position - 1) * 60 * period["step"]
+    step = period["step"].try_cast("int")
     return F.when(
         at.isNotNull(),
         F.struct(

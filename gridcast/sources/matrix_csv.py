@@ -37,7 +37,9 @@ def read_matrix(spark: SparkSession, location: str) -> DataFrame:
     for _, paths in sorted(headers.groupBy("header").agg(F.collect_list("path")).collect()):
         rows = spark.read.csv([literal_path(unquote(path)) for path in paths], header=True)
         rows = rows.withColumnRenamed(_UNNAMED_FIRST_COLUMN, "origin")
-        layouts.append(rows if "market_id" in rows.columns else rows.withColumn("market_id", F.lit("0")))
+        layouts.append(
+            rows if "market_id" in rows.columns else rows.withColumn("market_id", F.lit("0"))
+        )
     if not layouts:
         raise FileNotFoundError(f"There is no CSV file with a header at {location}")
     text = union_all(layouts)

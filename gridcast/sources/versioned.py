@@ -107,7 +107,9 @@ class VersionedTable:
             raise ValueError("An upsert needs the table's keys")
         return self._add(rows, _UPSERT, label)
 
-    def read(self, *, before: str | None = None, blocks: Collection[int] | None = None) -> DataFrame:
+    def read(
+        self, *, before: str | None = None, blocks: Collection[int] | None = None
+    ) -> DataFrame:
         """The current rows, or those from just before the last write with the label ``before``.
 
         With ``blocks``, only the rows of those time blocks, and only their files are opened.
@@ -116,7 +118,9 @@ class VersionedTable:
         rows = self._scan(live, blocks)
         upserts = [version for version in live[1:] if version.kind == _UPSERT]
         if upserts:
-            rows = self._without_replaced(rows, self._scan(upserts, blocks, rows.drop(DELETED, _WRITE)))
+            rows = self._without_replaced(
+                rows, self._scan(upserts, blocks, rows.drop(DELETED, _WRITE))
+            )
         return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED, _WRITE)
 
     def summarize(self, *aggregates: Column, before: str | None = None) -> DataFrame:
@@ -151,7 +155,9 @@ class VersionedTable:
 
     def _live(self, before: str | None) -> list[Version]:
         versions = self.versions()
-        end = max((n for n, version in enumerate(versions) if version.label == before), default=None)
+        end = max(
+            (n for n, version in enumerate(versions) if version.label == before), default=None
+        )
         return _since_snapshot(versions[:end])
 
     def _scan(
@@ -166,7 +172,9 @@ class VersionedTable:
         schema = self.schema or (like or self._files(paths, None)).drop(DELETED).schema
         if blocks is not None:
             wanted = ",".join(["part-*", *(f"{_BLOCK}={block}" for block in blocks)])
-            paths = [own for path in paths for own in matching_paths(self.spark, path, f"{{{wanted}}}")]
+            paths = [
+                own for path in paths for own in matching_paths(self.spark, path, f"{{{wanted}}}")
+            ]
         rows = self._files(paths, StructType([*schema]).add(DELETED, "boolean"))
         number = F.substring(F.substring_index("_metadata.file_path", f"/{_WRITE}=", -1), 1, 9)
         rows = rows.withColumn(_WRITE, (number if paths else F.lit(0)).cast("long"))

@@ -76,4 +76,6 @@ def _is_one_object(payload: Column) -> Column:
     """
     listed = F.concat(F.lit("["), payload, F.lit(',"'), F.md5(payload), F.lit('"]'))
     members = F.from_json(listed, "array<string>", _STRICT_JSON)
-    return F.coalesce(payload.rlike(r"^\s*\{") & (F.get(members, 1) == F.md5(payload)), F.lit(False))
+    return F.coalesce(
+        payload.rlike(r"^\s*\{") & (F.get(members, 1) == F.md5(payload)), F.lit(False)
+    )

@@ -27,7 +27,9 @@ def areas(spark):
 
 def test_statuses(spark):
     broken = [None, "", "timed out", GOOD[:-3], GOOD + "x", GOOD + GOOD, "<a/>x", "<a>&b;</a>"]
-    broken += ["<a><a></a>x</a></a>", "<a><a/></a><a/>", "<p:a/>", '<a p:b="1"/>', "<a/><![CDATA[]]>"]
+    broken += [
+        "<a><a></a>x</a></a>", "<a><a/></a><a/>", "<p:a/>", '<a p:b="1"/>', "<a/><![CDATA[]]>"
+    ]
     cases = dict.fromkeys(broken, "malformed") | {
         "<Acknowledgement/>": "empty",
         "<a><a>nested</a></a>": "empty",

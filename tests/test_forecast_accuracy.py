@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from gridcast.jobs.output import Output
 from gridcast.queries.catalog import QUERIES, expected_sql
 from tests.builders import midnight
 from tests.oracle import run_sql
@@ -16,9 +17,15 @@ def folder(data_dir):
     return data_dir / "sf0.01"
 
 
+@pytest.fixture(scope="module")
+def output(spark, tmp_path_factory):
+    """One output for the module, in which queries find the stages that they have in common."""
+    return Output(spark, tmp_path_factory.mktemp("output"))
+
+
 @pytest.fixture(scope="module")
 def run(spark, folder):
-    return lambda name: QUERIES[name](spark, str(folder)).toArrow().to_pandas()
+    return lambda name, *output: QUERIES[name](spark, str(folder), *output).toArrow().to_pandas()
 
 
 @pytest.fixture(scope="module")
@@ -74,12 +81,38 @@ def test_streamed_and_issued_forecasts_come_from_the_same_models(run, default_fo
         assert len(forecasts.merge(streamed, on=[*KEY, "yhat"])) == len(forecasts)
 
 
-def test_tuned_strategies_and_their_mean(run, held_out):
-    rows = paired(run("forecast_tuned_ensemble"), held_out)
+def test_tuned_strategies_and_their_mean(run, output, held_out):
+    rows = paired(run("forecast_tuned_ensemble", output), held_out)
     np.testing.assert_allclose(rows.yhat, (rows.yhat_shared + rows.yhat_per_horizon) / 2)
     assert max(relative_error(rows, name) for name in ("yhat_shared", "yhat_per_horizon")) < 0.7
 
 
+def test_the_holdout_scores_of_both_strategies(run, output, labels, held_out):
+    scores = run("forecast_holdout", output).set_index(["strategy", "split", "horizon"])
+    scores = scores.sort_index()
+    assert len(scores) == 96 and (scores.mae <= scores.rmse).all()
+    for strategy in ("shared", "per_horizon"):
+        assert list(scores.n[strategy]) == list(labels.groupby(["split", "horizon"]).label.count())
+        plain = (held_out.train_mean - held_out.label).abs().mean()
+        assert scores.mae[strategy, "test"].mean() < 0.7 * plain
+
+
+def test_the_adaptive_search_ends_with_a_good_survivor(run, train):
+    trials = run("adaptive_search")
+    (best,) = trials[trials.is_best].itertuples()
+    assert list(trials["round"].value_counts()) == [4, 4, 4] and trials.is_dropped.any()
+    assert (trials.n_folds == np.where(trials.is_dropped, 1, 3)).all()
+    assert best.cv_mae == trials.cv_mae[~trials.is_dropped].min()
+    assert best.cv_mae < 0.7 * (train.label - train.label.mean()).abs().mean()
+
+
+def test_every_combination_of_feeds_beats_the_mean_and_the_best_is_promoted(run, held_out):
+    versions = run("register_and_promote_models").groupby("version").mean()
+    assert list(versions.n_features) == [56, 12, 21, 47]
+    assert list(versions.index[versions.is_promoted > 0]) == [versions.valid_mae.idxmin()]
+    assert (versions.test_mae < 0.7 * (held_out.train_mean - held_out.label).abs().mean()).all()
+
+
 def test_ridge_regression(run, held_out):
     scores = run("ridge_holdout_scores").query("split == 'test'").sort_values("horizon")
     assert list(scores.n) == list(held_out.groupby("horizon").label.count())
@@ -144,7 +177,8 @@ def test_learning_curves(run):
         assert curve.fit_mse.iloc[-1] < curve.fit_mse.iloc[0]
 
 
-def test_forecasts_from_the_raw_feeds(run, folder):
+@pytest.mark.parametrize("name", ["feeds_to_forecast", "select_lags_and_forecast"])
+def test_forecasts_from_the_raw_feeds(run, folder, name):
     wide = run_sql(expected_sql("prepare_daily_dataset"), folder).to_pandas()
     wide = wide.filter(regex="^(?!fe_)")
     long = pd.wide_to_long(wide, "target_", ["market_id", "origin"], "horizon").reset_index()
@@ -152,6 +186,6 @@ def test_forecasts_from_the_raw_feeds(run, folder):
     train = long[long.origin.between(midnight("2023-09-01"), midnight("2024-08-31"))]
     month = long[long.origin.between(midnight("2024-09-01"), midnight("2024-09-30"))]
     month = month.assign(train_mean=month.horizon.map(train.groupby("horizon").label.mean()))
-    rows = paired(run("feeds_to_forecast"), month)
+    rows = paired(run(name), month)
     np.testing.assert_allclose(rows.actual, rows.label)
     assert relative_error(rows) < 0.85

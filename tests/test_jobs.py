@@ -231,14 +231,19 @@ def test_the_command_line_loads_plain_csv_files_and_runs_queries(spark, awkward,
         main([*check, "--strict"], spark)
 
 
-def test_the_command_line_trains_on_other_lags_and_keeps_what_a_query_writes(spark, feeds, tmp_path):
+def test_the_command_line_trains_on_other_lags_and_keeps_what_a_query_writes(
+    spark, feeds, tmp_path
+):
     output = Output(spark, tmp_path / "output")
-    folders = ["--input", feeds([price_line("2024-08-31 21:00", "5", "?")]), "--output", output.folder]
+    folders = [
+        "--input", feeds([price_line("2024-08-31 21:00", "5", "?")]), "--output", output.folder
+    ]
     main(["query", "clean_prices", *folders], spark)
     assert tuples(output.read("quarantined_price_rows"), "reason") == [("unreadable downward",)]
     main(["prepare", *folders, "--price-lags", "3", "--price-windows", "--horizons", "0"], spark)
     assert column(output.read("daily_features"), "fe_bd_lag_3", "origin") == [None, 5]
-    main(["train", *folders, "--input", output.folder, "--horizons", "0", "--boost", '{"n_trees": 1}'], spark)
+    quick = ["--horizons", "0", "--boost", '{"n_trees": 1}']
+    main(["train", "--input", output.folder, "--output", output.folder, *quick], spark)
     assert output.read("models").first().features[:2] == ["fe_bd_lag_3", "fe_bd_origin_hour"]
 
 
@@ -256,19 +261,30 @@ def test_folders_of_files_become_the_matrices(spark, feeds, output, tmp_path):
     tables = LandedTables(spark, feeds(), {feed: f"{tmp_path}/{feed}" for feed in LANDED_FEEDS})
     for _ in range(2):
         cells = prepare_matrices(tables, output, price_feed="price_files").cells()
-    found = dict(tuples(cells.where(F.col("origin") == midnight("2024-09-01")), "column_name", "value"))
-    names = ("target_0", "target_4", "fe_ed_lag_0", "fe_wx_temperature_2m_lag_1", "fe_bd_origin_dow")
+    found = dict(
+        tuples(cells.where(F.col("origin") == midnight("2024-09-01")), "column_name", "value")
+    )
+    names = (
+        "target_0", "target_4", "fe_ed_lag_0", "fe_wx_temperature_2m_lag_1", "fe_bd_origin_dow"
+    )
     assert [found[name] for name in names] == [6, None, 20, 12, 6] and cells.count() == 2 * 80
     assert tuples(output.read("quarantined_price_files"), "reason") == [("missing_column",)]
 
 
 def test_a_refresh_reports_flips_overlaps_and_new_weather(spark, feeds, output):
-    lines = [price_line("2024-09-01 9:00", *cells, received="2024-09-02") for cells in ("00", " 8", " 8")]
+    lines = [
+        price_line("2024-09-01 9:00", *cells, received="2024-09-02") for cells in ("00", " 8", " 8")
+    ]
     lines += [price_line("?", "1", "2", area=None), price_line("2024-09-01 0:00", "99", "99")]
     documents = [dayahead_doc(1, [30], batch=1), dayahead_doc(2, ["n/a"], fetched="2024-09-20")]
-    late_weather = (*weather_doc(1, 1, {})[:3], utc("2024-09-20"), weather_doc(1, 1, {"20:00": 12}, "2024-08-31")[-1])
-    tables = InputTables(spark, feeds(lines, [price_file(1, "2024-09-02", 5)], documents, [late_weather]))
-    cutoff, settings = utc("2024-09-15"), Preparation(horizons=(0, 9), variables=("temperature_2m",))
+    *_, payload = weather_doc(1, 1, {"20:00": 12}, "2024-08-31")
+    late_weather = (1, 1, None, utc("2024-09-20"), payload)
+    tables = InputTables(
+        spark, feeds(lines, [price_file(1, "2024-09-02", 5)], documents, [late_weather])
+    )
+    cutoff, settings = utc("2024-09-15"), Preparation(
+        horizons=(0, 9), variables=("temperature_2m",)
+    )
 
     refresh.take_in(tables, output, None, cutoff, settings)
     with stop_before_writing("daily_targets"), pytest.raises(Stopped):
@@ -287,7 +303,9 @@ def test_lags_are_chosen_by_the_training_period_alone(spark):
     rhythm = [(1, utc("2024-08-01", hour), float(hour % 50 == 0)) for hour in range(700)]
     later = [(1, utc("2024-09-01", hour), 1000.0 * (hour % 2)) for hour in range(700)]
     hours = frame(spark, "market_id bigint, ts timestamp, y double", rhythm + later)
-    scores = lags.score_lags(hours, frame(spark, "markets", [(1, date(2024, 8, 1), date(2024, 9, 30))]))
+    scores = lags.score_lags(
+        hours, frame(spark, "markets", [(1, date(2024, 8, 1), date(2024, 9, 30))])
+    )
     assert lags.best_lags(scores, known=(100,), count=2) == [50, 150]
 
 
@@ -298,7 +316,9 @@ def test_the_best_version_is_promoted_and_can_be_taken_back(matrices, output):
 
     with stop_before_writing("promotions"), pytest.raises(Stopped):
         compare()
-    scores = tuples(compare().where("horizon = 0"), "version", "n_fit", "n_valid", "n_test", "is_promoted")
+    scores = tuples(
+        compare().where("horizon = 0"), "version", "n_fit", "n_valid", "n_test", "is_promoted"
+    )
     assert scores == [("both", 360, 120, 120, True), ("patchy", 360, 120, 120, False)]
     assert n_writes(output, "versions/both", "model_versions", "promoted_forecasts") == [1, 2, 1]
     stored = registry.Registry(output)

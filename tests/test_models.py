@@ -88,7 +88,9 @@ def test_blocks_checkpoints_and_lost_caches_do_not_change_the_models(examples, m
     monkeypatch.setattr(training.RowBlocks, "subtract", lose_the_cache)
     monkeypatch.setattr(training, "PASSES_PER_CHECKPOINT", 3)
     monkeypatch.setattr(training, "_BLOCKS_PER_SUM", 2)
-    found = tuples(training.train(examples, PROBLEM.features, specs, PROBLEM.row_key, [is_test], 130))
+    found = tuples(
+        training.train(examples, PROBLEM.features, specs, PROBLEM.row_key, [is_test], 130)
+    )
     assert len(found[2][3]) < QUICK.n_trees and found[3] == (3, 0, [], [], None)
     for (label, settings, _), (_, n_rows, *curves, booster) in zip(specs[:3], found):
         rows = training.training_rows(examples, PROBLEM.features, [label], PROBLEM.row_key, is_test)

@@ -1,5 +1,10 @@
 """Every query that SQL can state, against DuckDB; and the bounds of the approximate ones."""
 
+import shutil
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from gridcast.queries.catalog import QUERIES, expected_sql, has_sql
@@ -55,3 +60,45 @@ def test_distinct_intervals_are_within_five_percent(spark, awkward):
     assert [row[:3] for row in rows] == [tuple(row.values())[:3] for row in exact]
     for row, true in zip(rows, exact):
         assert row.n_intervals == pytest.approx(true["n_intervals"], rel=0.05, abs=2)
+
+
+def dataset_cells(folder, lines):
+    """The cells of the daily dataset by its SQL, with other ``lines`` for the cleaned prices."""
+    pq.write_table(lines, folder / "other_lines.parquet")
+    statement = expected_sql("prepare_daily_dataset").replace(
+        "FROM clean_prices", "FROM other_lines"
+    )
+    wide = run_sql(statement, folder).to_pandas()
+    return wide.melt(["market_id", "origin"], var_name="column_name")
+
+
+def test_landed_files_give_the_dataset_of_their_lines(spark, awkward, tmp_path):
+    folder = shutil.copytree(awkward, tmp_path / "tables")
+    expected = dataset_cells(folder, run_sql(expected_sql("load_price_files"), folder))
+    assert_same_rows(QUERIES["landed_files_to_dataset"](spark, awkward), pa.table(expected))
+
+
+def test_a_refresh_changes_what_two_full_preparations_differ_in(spark, awkward, tmp_path):
+    def cells(until):
+        folder = shutil.copytree(awkward, tmp_path / until)
+        for name in ("price_rows", "price_files", "dayahead_docs", "weather_docs"):
+            arrival = "received_at" if name == "price_rows" else "fetched_at"
+            rows = run_sql(f"FROM {name} WHERE {arrival} < '{until}'", awkward)
+            pq.write_table(rows, folder / f"{name}.parquet")
+        merged = f"""
+            SELECT * FROM (
+                ({expected_sql("clean_prices")})
+                UNION ALL BY NAME ({expected_sql("load_price_files")})
+            ) LEFT JOIN (SELECT file_id, fetched_at FROM price_files) USING (file_id)
+            WHERE area IS NOT NULL
+            QUALIFY rank() OVER (PARTITION BY market_id, area, ts
+                ORDER BY fetched_at DESC NULLS LAST, file_id DESC) = 1"""
+        return dataset_cells(folder, run_sql(merged, folder))
+
+    both = cells("2024-09-15").rename(columns={"value": "old_value"})
+    both = both.merge(cells("2100-01-01").rename(columns={"value": "new_value"}))
+    added, removed = both.old_value.isna(), both.new_value.isna()
+    both["outcome"] = np.select([added, removed], ["added", "removed"], "revised")
+    changed = both[(added != removed) | ((both.new_value - both.old_value).abs() > 1e-6)]
+    expected = pa.Table.from_pandas(changed, preserve_index=False)
+    assert_same_rows(QUERIES["refresh_daily_dataset"](spark, awkward), expected)
