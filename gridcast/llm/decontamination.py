@@ -103,7 +103,10 @@ def needed_repetitions(items: Sequence[bytes], settings: LeakSettings) -> int:
         trials = np.searchsorted(offsets, starts)
         own = found == sources[trials]
         np.minimum.at(needed, trials[own], repetitions[own] + 1)
-    enough = int(np.quantile(needed, settings.target_recall, method="higher"))
+    # Three standard errors above the target, since the trials are only a sample.
+    target = settings.target_recall
+    aim = min(target + 3 * np.sqrt(target * (1 - target) / _TRIALS), 1)
+    enough = int(np.quantile(needed, aim, method="higher"))
     if enough > MOST_REPETITIONS:
         recall = np.mean(needed <= MOST_REPETITIONS)
         warnings.warn(f"Only {recall:.0%} of edited items can be found", stacklevel=2)
