@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcast.llm.batches import map_texts
@@ -140,10 +140,10 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
 
     added = {"hashes": map_texts(sign, "array<long>"), "number": F.monotonically_increasing_id()}
     signed = materialize(sample.withColumns(added), "sample")
-    hashes = signed.select("number", F.xxhash64("text").alias("luck"), F.explode("hashes"))
-    place = F.row_number().over(Window.partitionBy("col").orderBy("luck", "number"))
-    copies = materialize(hashes.withColumn("place", place).where("place > 1"), "copies")
-    return signed.join(F.broadcast(copies), "number", "left_anti")
+    hashes = signed.select(F.struct(F.xxhash64("text"), "number").alias("own"), F.explode("hashes"))
+    firsts = F.broadcast(hashes.groupBy("col").agg(F.min("own").alias("first")))
+    copies = hashes.join(firsts, "col").where("own != first").select("own.number")
+    return signed.join(F.broadcast(materialize(copies, "copies")), "number", "left_anti")
 
 
 def _learn_lexicons(sample: DataFrame, settings: ToxicitySettings) -> list[Voter]:
