@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ITERATIONS = 100
+_ITERATIONS = 1000
 
 
 @dataclass(frozen=True)

@@ -76,8 +76,9 @@ class Features(NamedTuple):
 
     @property
     def lengths(self) -> np.ndarray:
-        """The sizes on a logarithmic scale, on which all short texts are near 0."""
-        return np.log1p(self.sizes / _PAGE_BYTES)
+        """The logarithmic size of each row that has a term, since long texts get some by chance."""
+        has_term = np.bincount(self.rows, minlength=len(self.sizes)) > 0
+        return np.log1p(self.sizes / _PAGE_BYTES) * has_term
 
     def odds(self, weights: np.ndarray) -> np.ndarray:
         """Each row's sum of the weights of its terms, its length and a bias, in that order."""
