@@ -65,9 +65,8 @@ def test_distinct_intervals_are_within_five_percent(spark, awkward):
 def dataset_cells(folder, lines):
     """The cells of the daily dataset by its SQL, with other ``lines`` for the cleaned prices."""
     pq.write_table(lines, folder / "other_lines.parquet")
-    statement = expected_sql("prepare_daily_dataset").replace(
-        "FROM clean_prices", "FROM other_lines"
-    )
+    other = "FROM (SELECT *, upward AS up, downward AS down, 0 AS received_at FROM other_lines)"
+    statement = expected_sql("prepare_daily_dataset").replace("FROM typed_price_rows", other)
     wide = run_sql(statement, folder).to_pandas()
     return wide.melt(["market_id", "origin"], var_name="column_name")
 
