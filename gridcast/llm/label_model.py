@@ -46,7 +46,9 @@ class LabelModel:
         return float(np.log(self.prior / (1 - self.prior)))
 
     def _evidence(self) -> np.ndarray:
-        return np.log(self.chances[:, 1] / self.chances[:, 0])
+        """Log likelihood ratios. A voter may be useless, but its vote never speaks against."""
+        ratios = np.log(self.chances[:, 1] / self.chances[:, 0])
+        return ratios * (ratios[:, :, 1:] > 0)
 
 
 def sigmoid(odds: np.ndarray) -> np.ndarray:
@@ -58,6 +60,7 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) ->
     """Expectation maximisation over distinct rows of 0/1 votes, and how often each occurs.
 
     ``known`` is a row's class, or NaN. No class needs to be known; those that are anchor the fit.
+    Without any, voters that only ever vote together can't be told from one voter and its echoes.
     """
     positive = np.where(np.isnan(known), votes.any(axis=1), known)
     for _ in range(_ITERATIONS):

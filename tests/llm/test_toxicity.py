@@ -1,6 +1,7 @@
 """The insults in this file are made up for the tests."""
 
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -32,8 +33,8 @@ def test_the_label_model_finds_accuracies_and_an_echo_without_labels(spark):
 
 
 def test_the_classifier_learns_a_word_that_no_voter_lists(spark):
-    insults = ["idiot scum", "pathetic trash, shut up", "Moron! loser", "stupid filthy clown"]
-    toxic = [(n, f"{prose(n, 40)} {insults[n % 4]} zorgle") for n in range(80)]
+    insults = list(combinations(["Idiot!", "scum", "pathetic", "shut up,", "hate"], 2))
+    toxic = [(n, f"{prose(n, 40)} {' '.join(insults[n % 10])} zorgle") for n in range(80)]
     clean = [(n, prose(n, 40)) for n in range(80, 500)] + odd_rows()
     model = train_toxicity(documents(spark, toxic + clean))
     unseen = [(1, f"{prose('long', 30_000)} ZORGLE."), *toxic]
