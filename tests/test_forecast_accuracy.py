@@ -1,5 +1,7 @@
 """The forecasting queries with their real settings, scored on the held-out month."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -10,6 +12,22 @@ from tests.builders import midnight
 from tests.oracle import run_sql
 
 KEY = ["market_id", "origin", "horizon"]
+TRAINING_QUERIES = (
+    "adaptive_search",
+    "select_lags_and_forecast",
+    "register_and_promote_models",
+    "rolling_retrain_backtest",
+    "boosting_early_stop",
+    "forecast_per_market",
+    "forecast_default",
+    "stream_daily_forecast",
+    "forecast_from_saved_models",
+    "forecast_intervals",
+    "forecast_asymmetric_loss",
+    "forecast_log_target",
+    "feeds_to_forecast",
+    "ridge_holdout_scores",
+)
 
 
 @pytest.fixture(scope="module")
@@ -18,14 +36,23 @@ def folder(data_dir):
 
 
 @pytest.fixture(scope="module")
-def output(spark, tmp_path_factory):
-    """One output for the module, in which queries find the stages that they have in common."""
-    return Output(spark, tmp_path_factory.mktemp("output"))
+def run(spark, folder, tmp_path_factory):
+    """A query's result. Training on small tables mostly waits, so all queries start together."""
+    shared_search = Output(spark, tmp_path_factory.mktemp("search"))
 
+    def result(name, *output):
+        return QUERIES[name](spark, str(folder), *output).toArrow().to_pandas()
 
-@pytest.fixture(scope="module")
-def run(spark, folder):
-    return lambda name, *output: QUERIES[name](spark, str(folder), *output).toArrow().to_pandas()
+    def ensemble_of_the_same_search():
+        started["forecast_holdout"].result()
+        return result("forecast_tuned_ensemble", shared_search)
+
+    with ThreadPoolExecutor(6) as pool:
+        started = {"forecast_holdout": pool.submit(result, "forecast_holdout", shared_search)}
+        started |= {name: pool.submit(result, name) for name in TRAINING_QUERIES}
+        started["forecast_tuned_ensemble"] = pool.submit(ensemble_of_the_same_search)
+        yield lambda name: started[name].result()
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="module")
@@ -81,14 +108,14 @@ def test_streamed_and_issued_forecasts_come_from_the_same_models(run, default_fo
         assert len(forecasts.merge(streamed, on=[*KEY, "yhat"])) == len(forecasts)
 
 
-def test_tuned_strategies_and_their_mean(run, output, held_out):
-    rows = paired(run("forecast_tuned_ensemble", output), held_out)
+def test_tuned_strategies_and_their_mean(run, held_out):
+    rows = paired(run("forecast_tuned_ensemble"), held_out)
     np.testing.assert_allclose(rows.yhat, (rows.yhat_shared + rows.yhat_per_horizon) / 2)
     assert max(relative_error(rows, name) for name in ("yhat_shared", "yhat_per_horizon")) < 0.7
 
 
-def test_the_holdout_scores_of_both_strategies(run, output, labels, held_out):
-    scores = run("forecast_holdout", output).set_index(["strategy", "split", "horizon"])
+def test_the_holdout_scores_of_both_strategies(run, labels, held_out):
+    scores = run("forecast_holdout").set_index(["strategy", "split", "horizon"])
     scores = scores.sort_index()
     assert len(scores) == 96 and (scores.mae <= scores.rmse).all()
     for strategy in ("shared", "per_horizon"):

@@ -8,6 +8,7 @@ import pytest
 
 from gridcast.features import FEATURES
 from gridcast.models.settings import DEFAULT_GRID
+from gridcast.operators.frames import concurrently
 from gridcast.queries.catalog import QUERIES
 from tests.builders import midnight
 from tests.oracle import assert_same_rows
@@ -15,7 +16,16 @@ from tests.oracle import assert_same_rows
 
 @pytest.fixture(scope="module")
 def run(spark, awkward):
-    return lambda name, folder=awkward: QUERIES[name](spark, folder).toArrow()
+    """The results of two queries that run side by side, the second perhaps on other tables."""
+
+    def both(first, second, folder=awkward):
+        return concurrently(
+            spark,
+            lambda: QUERIES[first](spark, awkward).toArrow(),
+            lambda: QUERIES[second](spark, folder).toArrow(),
+        )
+
+    return both
 
 
 @pytest.fixture(scope="module")
@@ -31,14 +41,14 @@ def other_test_month(awkward, tmp_path_factory):
 
 
 def test_the_test_month_influences_no_model(run, other_test_month):
-    importances = run("feature_importance")
+    importances, other = run("feature_importance", "feature_importance", other_test_month)
     assert len(importances) == 24 * len(FEATURES)
-    assert_same_rows(importances, run("feature_importance", other_test_month))
+    assert_same_rows(importances, other)
 
 
 def test_both_strategies_rank_the_same_scores_whatever_the_test_month(run, other_test_month):
-    shared = run("tune_shared").to_pandas().set_index("candidate").sort_index()
-    separate = run("tune_per_horizon", other_test_month).to_pandas()
+    shared, separate = run("tune_shared", "tune_per_horizon", other_test_month)
+    shared, separate = shared.to_pandas().set_index("candidate").sort_index(), separate.to_pandas()
     assert len(separate) == 240 and len(shared[list(DEFAULT_GRID)].drop_duplicates()) == 10
     np.testing.assert_allclose(shared.cv_mae, separate.groupby("candidate").cv_mae.mean())
     assert list(shared.index[shared.is_best]) == [shared.cv_mae.idxmin()]
@@ -46,9 +56,10 @@ def test_both_strategies_rank_the_same_scores_whatever_the_test_month(run, other
 
 
 def test_shapley_values_explain_the_default_forecasts(run):
-    explained = run("forecast_shapley_values").to_pandas()
+    results = run("forecast_shapley_values", "forecast_default")
+    explained, default = (result.to_pandas() for result in results)
     forecasts = explained.groupby(["market_id", "origin", "horizon"])
     assert (forecasts.size() == len(FEATURES)).all()
     added = (forecasts.base_value.first() + forecasts.contribution.sum()).unstack()
-    default = run("forecast_default").to_pandas().set_index(["market_id", "origin"]).sort_index()
+    default = default.set_index(["market_id", "origin"]).sort_index()
     np.testing.assert_allclose(added, default, equal_nan=False)
