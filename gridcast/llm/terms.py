@@ -17,6 +17,7 @@ STEM_LENGTHS = (4, 5, 6, 7)
 STEM_MARK, REPEATED_STEM_MARK = "*", "**"
 
 _PAGE_BYTES = 2000
+_WORDS_PER_REPEAT = 250
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 
 
@@ -24,7 +25,8 @@ class Terms:
     """Which distinct terms each of some texts has.
 
     A term is a lower-case word, or the first few letters of one followed by ``*``, or by ``**`` if
-    they must occur more than once.
+    they must be repeated: at least twice, and once in 250 words, since a long text repeats rare
+    stems by chance.
     """
 
     def __init__(self, texts: pa.Array) -> None:
@@ -34,6 +36,7 @@ class Terms:
         words = pc.dictionary_encode(split.flatten())
         self._owners = pc.list_parent_indices(split).to_numpy()
         self._words = words.indices.to_numpy()
+        self._repeats = np.maximum(2, pc.list_value_length(split).to_numpy() / _WORDS_PER_REPEAT)
         whole = pc.utf8_lower(words.dictionary).cast(pa.string())
         lengths = pc.utf8_length(whole).to_numpy()
         self._forms = [pc.if_else(lengths > 0, whole, None)]
@@ -56,8 +59,8 @@ class Terms:
         ordered = np.sort(np.concatenate(pairs))
         firsts = run_starts(ordered)
         owners, terms = np.divmod(ordered[firsts], 1 << 32)
-        twice = pc.ends_with(vocabulary, REPEATED_STEM_MARK).to_numpy(zero_copy_only=False)
-        present = np.diff(firsts, append=len(ordered)) > twice[terms]
+        repeated = pc.ends_with(vocabulary, REPEATED_STEM_MARK).to_numpy(zero_copy_only=False)
+        present = ~repeated[terms] | (np.diff(firsts, append=len(ordered)) >= self._repeats[owners])
         return owners[present], terms[present]
 
 
@@ -117,6 +120,32 @@ def telling_terms(sample: DataFrame, limit: int, precision: float, evidence: flo
     return [row["term"] for row in best.collect()]
 
 
+def covering_terms(
+    features: Features, targets: np.ndarray, precision: float, evidence: float
+) -> list[int]:
+    """A few terms that explain the positive rows, by sequential covering.
+
+    The term that tells most, in the sense of :func:`telling_terms`, takes its rows with it, and
+    the next must tell on those that are left. A rare word that fell into some positive rows by
+    chance has none left once their real cause is taken.
+    """
+    rows, terms, is_open, chosen = features.rows, features.terms, np.ones(len(targets), bool), []
+    while len(terms) and 0 < (prior := targets[is_open].mean()) < 1:
+        n, mass = np.bincount(terms), np.bincount(terms, targets[rows])
+        ratios = _log_ratio(mass, n * prior) + _log_ratio(n - mass, n * (1 - prior))
+        ratios[mass <= max(precision, prior) * n] = -np.inf
+        if ratios.max() < evidence:
+            break
+        chosen.append(int(ratios.argmax()))
+        is_open[rows[terms == chosen[-1]]] = False
+        rows, terms = rows[is_open[rows]], terms[is_open[rows]]
+    return chosen
+
+
+def _log_ratio(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    return seen * np.log(np.divide(seen, expected, out=np.ones(len(seen)), where=seen > 0))
+
+
 def collect_features(sample: DataFrame, vocabulary: Sequence[str]) -> tuple[Features, np.ndarray]:
     """The features and the ``target`` of a bounded sample. Its texts stay on the executors."""
 

@@ -21,11 +21,11 @@ from gridcast.llm.corpus import doc_id, row_key, unused_name, whole_text
 from gridcast.llm.label_model import LabelModel, fit_label_model, sigmoid
 from gridcast.llm.minmax_hash import shingle_sets, signatures
 from gridcast.llm.terms import (
-    REPEATED_STEM_MARK,
     STEM_LENGTHS,
     STEM_MARK,
     Features,
     collect_features,
+    covering_terms,
     telling_terms,
 )
 from gridcast.llm.voters import DEFAULT_VOTERS, Voter, cast_votes
@@ -40,7 +40,9 @@ _STEPS = 300
 class ToxicitySettings:
     """The voters, and the bounds of the samples from which lexicons and classifier are fitted.
 
-    The label model is fitted on the votes of all documents.
+    The label model is fitted on the votes of all documents. If some have hand labels, the others
+    count with ``unlabelled_weight`` (Nigam et al., 2000). At full weight they would talk it out of
+    the only voter of a small language, which no other voter ever confirms.
     """
 
     voters: Sequence[Voter] = DEFAULT_VOTERS
@@ -50,7 +52,8 @@ class ToxicitySettings:
     vocabulary: int = 20_000
     voter_precision: float = 0.7
     feature_precision: float = 0.5
-    evidence: float = 6.0
+    evidence: float = 9.0
+    unlabelled_weight: float = 0.1
     dropout: float = 0.3
     ridge: float = 0.02
 
@@ -108,7 +111,7 @@ def train_toxicity(
     ballots = map_texts(lambda some: cast_votes(some, voters), "long").alias("votes")
     votes = materialize(texts.select("doc_id", "row", ballots), "votes")
     votes = votes.join(known, "doc_id", "left")
-    label_model = _fit_on_patterns(votes, len(voters))
+    label_model = _fit_on_patterns(votes, len(voters), settings.unlabelled_weight)
 
     posterior = F.coalesce("target", label_model.posterior_column(F.col("votes")))
     soft_labels = materialize(votes.select("row", posterior.alias("target")), "posteriors")
@@ -147,27 +150,34 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
 
 
 def _learn_lexicons(sample: DataFrame, settings: ToxicitySettings) -> list[Voter]:
-    """Deal the words and repeated stems that mark the toxic examples out to voters.
+    """Deal the few terms that explain the toxic examples out to voters.
 
     Stems of one word go to the same voter, so that a single word can't look like an agreement.
     """
+    precision, evidence = settings.voter_precision, settings.evidence
+    # A term gains evidence as others explain their examples, so candidates need less of it.
+    candidates = telling_terms(sample, settings.vocabulary, precision, evidence / 2)
+    if not candidates:
+        return []
     turns, lexicons = {}, defaultdict(list)
-    found = telling_terms(sample, settings.vocabulary, settings.voter_precision, settings.evidence)
-    for term in found:
-        if term.endswith(REPEATED_STEM_MARK) or not term.endswith(STEM_MARK):
-            family = term[: min(STEM_LENGTHS)] if term.endswith(STEM_MARK) else term
-            lexicons[turns.setdefault(family, len(turns)) % settings.learned_lexicons].append(term)
+    for index in covering_terms(*collect_features(sample, candidates), precision, evidence):
+        term = candidates[index]
+        family = term[: min(STEM_LENGTHS)] if term.endswith(STEM_MARK) else term
+        lexicons[turns.setdefault(family, len(turns)) % settings.learned_lexicons].append(term)
     return [Voter(f"learned_{number}", terms) for number, terms in lexicons.items()]
 
 
-def _fit_on_patterns(votes: DataFrame, voters: int) -> LabelModel:
+def _fit_on_patterns(votes: DataFrame, voters: int, unlabelled_weight: float) -> LabelModel:
     """Documents with the same votes are alike to the model, so only their counts are collected."""
     counted = votes.groupBy("votes", "target").count()
     patterns = counted.orderBy("votes", "target").limit(_MOST_PATTERNS + 1).toArrow()
     if len(patterns) > _MOST_PATTERNS:
         raise ValueError(f"The voters combine in over {_MOST_PATTERNS} ways; merge some of them")
     bits = patterns["votes"].to_numpy()[:, None] >> np.arange(voters) & 1
-    return fit_label_model(bits, patterns["count"].to_numpy(), patterns["target"].to_numpy())
+    counts, known = patterns["count"].to_numpy(), patterns["target"].to_numpy()
+    if not np.isnan(known).all():
+        counts = counts * np.where(np.isnan(known), unlabelled_weight, 1)
+    return fit_label_model(bits, counts, known)
 
 
 def _fit_logistic(

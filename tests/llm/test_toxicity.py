@@ -4,12 +4,14 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from gridcast.llm import queries
 from gridcast.llm.corpus import read_table
 from gridcast.llm.label_model import fit_label_model
+from gridcast.llm.terms import Features, covering_terms
 from gridcast.llm.toxicity import train_toxicity
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose
 
@@ -42,13 +44,27 @@ def test_the_classifier_learns_a_word_that_no_voter_lists(spark):
     assert in_any_order(kept.collect()) == in_any_order(documents(spark, clean).collect())
 
 
+def test_a_stem_is_repeated_only_where_it_is_dense():
+    filler = prose("filler", 990)
+    texts = ["zorgle", "zorgle Zorgs", f"zorgle zorgs {filler}", f"{'zorgs ' * 4}{filler}", ""]
+    assert Features.of(pa.array(texts), ["zorg**"]).rows.tolist() == [1, 3]
+
+
+def test_a_bystander_of_a_better_term_is_not_chosen():
+    toxic = ["zorgle"] * 20 + ["zorgle teapot"] * 8 + ["blarg"] * 4
+    texts, vocabulary = toxic + ["kettle"] * 300, ["teapot", "kettle", "blarg", "zorgle"]
+    targets = (np.arange(len(texts)) < len(toxic)).astype(float)
+    chosen = covering_terms(Features.of(pa.array(texts), vocabulary), targets, 0.7, 9.0)
+    assert [vocabulary[index] for index in chosen] == ["zorgle", "blarg"]
+
+
 def test_held_out_labels_are_predicted(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     scores = queries.toxicity_scores(spark, folder)
     rows = scores.join(read_table(spark, folder, "labels"), "doc_id").where("held_out").collect()
     assert all(zlib.crc32(b"%d" % row.doc_id) % 5 == 0 for row in rows)
     assert np.mean([row.predicted for row in rows if row.toxic]) > 0.9
-    assert np.mean([row.predicted for row in rows if not row.toxic]) < 0.01
+    assert np.mean([row.predicted for row in rows if not row.toxic]) < 0.003
 
 
 @pytest.mark.parametrize("rows", [[], odd_rows()])
