@@ -71,6 +71,7 @@ DETECTORS = (
 )
 
 _SCOPE_END = Detector("scope_end", "scope_end", r"\n[ \t\r]*+\n")
+_PAGE_CHARS = 512
 
 
 def scan_credentials(
@@ -84,7 +85,7 @@ def scan_credentials(
     Every row is returned, repeated ones and those without id included. A null or empty text has no
     findings, and a long one is searched whole.
     """
-    return with_findings(docs, _findings(docs, detectors, reach), "findings")
+    return with_findings(docs, _findings(_reported(docs, detectors, reach), detectors), "findings")
 
 
 def redact_credentials(
@@ -97,15 +98,18 @@ def redact_credentials(
 
     All rows and columns stay, and a text without findings, or a null one, is unchanged.
     """
-    name = unused_name(docs, "findings")
-    found = with_findings(docs, _findings(docs, detectors, reach), name)
+    name = unused_name(docs, "clear")
+    found = with_findings(docs, _clear_stretches(_reported(docs, detectors, reach)), name)
     masked = F.when(F.size(name) > 0, _masked(F.col("text"), F.col(name), mask))
     return found.withColumn("text", F.coalesce(masked, "text")).drop(name)
 
 
-def _findings(docs: DataFrame, detectors: Sequence[Detector], reach: int) -> DataFrame:
+def _reported(docs: DataFrame, detectors: Sequence[Detector], reach: int) -> DataFrame:
     parts = materialize(_candidates(docs, detectors), "credential-parts")
-    reported = parts.where("strong").unionByName(_linked(parts, reach))
+    return parts.where("strong").unionByName(_linked(parts, reach))
+
+
+def _findings(reported: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     kind = lookup({rank: each.kind for rank, each in enumerate(detectors)}, F.col("detector"))
     label = F.when(F.col("strong"), kind).otherwise(F.concat(F.lit("linked_"), kind))
     finding = F.struct("start", "end", label.alias("kind"), "role").alias("finding")
@@ -186,19 +190,34 @@ def _linked(parts: DataFrame, reach: int) -> DataFrame:
     return weak.join(other, completes, "left_semi").drop("stretch")
 
 
-def _masked(text: Column, findings: Column, mask: str) -> Column:
-    def copy_and_mask(done: Column, finding: Column) -> Column:
-        gap = finding["start"] - done["upto"]
-        added = F.concat(F.substring(text, done["upto"] + 1, gap), F.lit(mask))
-        return F.struct(
-            F.concat(done["text"], F.when(gap >= 0, added).otherwise("")).alias("text"),
-            F.greatest(done["upto"], finding["end"]).alias("upto"),
-        )
+def _clear_stretches(reported: DataFrame) -> DataFrame:
+    """Per row: where the stretches before, between and after its findings start and end."""
+    in_order = Window.partitionBy("row").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    before = F.struct(F.col("reached").alias("start"), F.col("start").alias("end"))
+    closed = F.array_sort(F.collect_list(F.when(F.col("start") >= F.col("reached"), before)))
+    rest = F.struct(F.max("end").alias("start"), F.lit(None).cast("long").alias("end"))
+    placed = reported.withColumn("reached", F.coalesce(reached, F.lit(0)))
+    return placed.groupBy("row").agg(F.concat(closed, F.array(rest)))
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("upto"))
-    return F.aggregate(
-        findings,
-        nothing,
-        copy_and_mask,
-        lambda done: F.concat(done["text"], F.substr(text, done["upto"] + 1)),
-    )
+
+def _masked(text: Column, stretches: Column, mask: str) -> Column:
+    """Some stretches of a text, with a mask between each two. A null ``end`` is the text's own.
+
+    Finding a code point means reading all that precede it. Stretches are therefore taken from
+    pages of the text, or a log full of hashes would be read once for each of them.
+    """
+
+    def copy(paged: Column, stretch: Column) -> Column:
+        start, end = stretch["start"], F.coalesce(stretch["end"], paged["length"])
+        first, last = (F.floor(place / _PAGE_CHARS).cast("int") for place in (start, end))
+        pages = F.array_join(F.slice(paged["pages"], first + 1, last - first + 1), "")
+        return F.substring(pages, start % _PAGE_CHARS + 1, end - start)
+
+    def join(paged: Column) -> Column:
+        return F.array_join(F.transform(stretches, lambda stretch: copy(paged, stretch)), mask)
+
+    pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}+"), 0)
+    # As the argument of a lambda, the pages are cut once and not for every stretch.
+    paged = F.struct(pages.alias("pages"), F.length(text).alias("length"))
+    return F.transform(F.array(paged), join)[0]

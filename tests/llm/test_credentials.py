@@ -63,3 +63,12 @@ def test_redaction_masks_overlaps_once_and_changes_nothing_else(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert scan_credentials(documents(spark, [])).collect() == []
+
+
+def test_a_long_log_full_of_hashes_is_masked_whole(spark):
+    # The hashes are made up for the test. The second text ends with a page and with a finding.
+    lines = [f"{'😀' * (n % 7)}ü {{}}\r\n" for n in range(60_000)]
+    templates = ["".join(lines), "😀" * 992 + "{}", "{}" + "z" * 2000]
+    rows = [(n, text.replace("{}", "0123abcd" * 4)) for n, text in enumerate(templates)]
+    masked = redact_credentials(documents(spark, rows)).select("doc_id", "text").collect()
+    assert dict(masked) == {n: text.replace("{}", "[SECRET]") for n, text in enumerate(templates)}
