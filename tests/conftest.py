@@ -25,6 +25,7 @@ def spark():
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.codegen.cache.maxEntries": "2000",
             # A zone with a half-hour offset and clock changes of its own: no result may notice.
