@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import warnings
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridcast.llm.batches import map_texts, per_worker, text_bytes
 from gridcast.llm.corpus import unused_name
-from gridcast.llm.edit_index import HEAD, MOST_REPETITIONS, WalkIndex, infix_distance
+from gridcast.llm.edit_index import PieceIndex, infix_distance, infix_start
 from gridcast.sources.storage import materialize
 
 _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32(), "word": pa.int32()}))
@@ -23,25 +22,24 @@ _SPACE = ord(" ")
 _KEPT_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in range(256))
 # From this first byte on, UTF-8 has the scripts that are written without spaces.
 _UNSPACED_SCRIPTS = 0xE0
-_TRIALS = 1000
 
 
 @dataclass(frozen=True)
 class LeakSettings:
-    """What counts as a copy of an item, and how surely one is found.
+    """What counts as a copy of an item.
 
-    A match has at most ``max_edit_rate`` edits per byte of its item. Unedited copies are always
-    found. The search is repeated until it also finds ``target_recall`` of simulated copies with
-    ``recall_edit_rate`` random edits. An item under ``min_item_bytes`` is no evidence of a leak.
+    A match has at most ``max_edit_rate`` edits per byte of its item, and every match is found.
+    An item under ``min_item_bytes`` is no evidence of a leak.
     A benchmark of over ``block_bytes`` is searched for in blocks of about that size.
     """
 
     max_edit_rate: float = 0.15
-    recall_edit_rate: float = 0.05
-    target_recall: float = 0.9
     min_item_bytes: int = 24
     block_bytes: int = 8 << 20
-    seed: int = 0
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.max_edit_rate < 1:
+            raise ValueError(f"max_edit_rate must be from 0 to under 1, not {self.max_edit_rate}")
 
 
 def find_leaks(
@@ -50,7 +48,7 @@ def find_leaks(
     """Add or replace ``leaks``: each found ``item_id``, with its ``edits`` and ``word`` position.
 
     Texts are compared in lower case, with each run of ASCII punctuation and white space as one
-    space. Windows start or end at every word, and each hit is confirmed by its exact edit distance.
+    space. A copy may start and end anywhere, and each is confirmed by its exact edit distance.
     Of several occurrences the closest counts, then the first. Null and empty texts neither hold
     nor are items, and an empty benchmark finds nothing. Every row is returned; none is shuffled.
     """
@@ -86,103 +84,56 @@ def normalise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[~redundant[:-1]], offsets - np.searchsorted(np.flatnonzero(redundant), offsets)
 
 
-def needed_repetitions(items: Sequence[bytes], settings: LeakSettings) -> int:
-    """The fewest repetitions in each direction that reach the target recall on edited items."""
-    if not items:
-        return 1
-    rng = np.random.default_rng(settings.seed)
-    originals = [items[index] for index in rng.permutation(len(items))[:_TRIALS]]
-    sources = np.arange(_TRIALS) % len(originals)
-    edited = [_edit(originals[source], settings.recall_edit_rate, rng) for source in sources]
-    needed = np.full(_TRIALS, MOST_REPETITIONS + 1)
-    for turn, direction in enumerate((1, -1)):
-        strings = [item[::direction] for item in originals]
-        index = WalkIndex(strings, MOST_REPETITIONS, 2 * settings.seed + turn)
-        text, offsets = text_bytes(pa.array([copy[::direction] for copy in edited]))
-        starts, found, repetitions = index.collisions(text, offsets[:-1]).T
-        trials = np.searchsorted(offsets, starts)
-        own = found == sources[trials]
-        np.minimum.at(needed, trials[own], repetitions[own] + 1)
-    # Three standard errors above the target, since the trials are only a sample.
-    target = settings.target_recall
-    aim = min(target + 3 * np.sqrt(target * (1 - target) / _TRIALS), 1)
-    enough = int(np.quantile(needed, aim, method="higher"))
-    if enough > MOST_REPETITIONS:
-        recall = np.mean(needed <= MOST_REPETITIONS)
-        warnings.warn(f"Only {recall:.0%} of edited items can be found", stacklevel=2)
-    return min(enough, MOST_REPETITIONS)
-
-
 class LeakSearch:
-    """Searches texts for one block of items, walking forwards and backwards.
+    """Searches texts for one block of items."""
 
-    The two directions make up for each other where an item's first or last words were changed.
-    """
-
-    def __init__(
-        self, item_ids: list, items: list[bytes], repetitions: int, seed: int, rate: float
-    ) -> None:
-        self._item_ids, self._items, self._rate = item_ids, items, rate
-        self._lengths = np.array([len(item) for item in items], np.int64)
-        self._forwards = WalkIndex(items, repetitions, 2 * seed)
-        self._backwards = WalkIndex([item[::-1] for item in items], repetitions, 2 * seed + 1)
+    def __init__(self, item_ids: list, items: list[bytes], rate: float) -> None:
+        self._item_ids, self._items = item_ids, items
+        self._allowed = [int(rate * len(item)) for item in items]
+        self._index = PieceIndex(items, self._allowed)
 
     def search(self, texts: pa.Array) -> pa.Array:
         """Each text's leaks."""
         data, offsets = normalise(texts)
-        starts, ends = _word_edges(data, offsets)
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for owner, start, item in self._candidates(data, offsets, starts, ends).tolist():
-            allowed = int(self._rate * self._lengths[item])
-            low = max(start - allowed, offsets[owner])
-            high = min(start + self._lengths[item] + allowed, offsets[owner + 1])
-            edits = infix_distance(self._items[item], data[low:high].tobytes())
-            if edits < best.get((owner, item), (allowed + 1,))[0]:
-                first, word = np.searchsorted(starts, [offsets[owner], max(start, offsets[owner])])
-                best[owner, item] = (edits, word - first)
-        leaks = defaultdict(list)
-        for (owner, item), (edits, word) in best.items():
-            leaks[owner].append((self._item_ids[item], edits, word))
+        for owner, item, low, high in self._candidates(data, offsets):
+            stretch = data[low:high].tobytes()
+            edits = infix_distance(self._items[item], stretch)
+            if edits <= self._allowed[item]:
+                match = (edits, low + infix_start(self._items[item], stretch))
+                best[owner, item] = min(match, best.get((owner, item), match))
+        starts, leaks = _word_starts(data, offsets), defaultdict(list)
+        for (owner, item), (edits, start) in best.items():
+            first, word = np.searchsorted(starts, [offsets[owner], start])
+            leaks[owner].append((self._item_ids[item], edits, word - first))
         return pa.array([leaks[owner] for owner in range(len(texts))], _LEAKS)
 
-    def _candidates(
-        self, data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray
-    ) -> np.ndarray:
-        """Distinct rows of (text, start, item) for the windows that have their item's key."""
-        start, item, _ = self._forwards.collisions(data, starts).T
-        ahead = (np.searchsorted(offsets, start, "right") - 1, start, item)
-        mirrored, item, _ = self._backwards.collisions(data[::-1], len(data) - ends[::-1]).T
-        end = len(data) - mirrored
-        behind = (np.searchsorted(offsets, end) - 1, end - self._lengths[item], item)
-        return np.unique(np.hstack([ahead, behind]).T, axis=0)
+    def _candidates(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """The (text, item, start, stop) of all stretches that may hold a copy, cut at text ends."""
+        for item, start, stop in self._index.stretches(data):
+            first, last = np.searchsorted(offsets, [start, stop - 1], "right") - 1
+            for owner in range(first, last + 1):
+                low, high = max(start, offsets[owner]), min(stop, offsets[owner + 1])
+                if high - low >= len(self._items[item]) - self._allowed[item]:
+                    yield owner, item, low, high
 
 
 def _leaks(spark: SparkSession, block: pa.Table, settings: LeakSettings) -> Column:
     data, offsets = normalise(block["text"].combine_chunks())
     texts = [data[start:end].tobytes().strip() for start, end in zip(offsets, offsets[1:])]
-    usable = [n for n, text in enumerate(texts) if len(text) >= max(settings.min_item_bytes, HEAD)]
+    usable = [n for n, text in enumerate(texts) if len(text) >= max(settings.min_item_bytes, 1)]
     items, item_ids = [texts[n] for n in usable], [block["item_id"][n].as_py() for n in usable]
-    parameters = (needed_repetitions(items, settings), settings.seed, settings.max_edit_rate)
-    searcher = per_worker(spark, LeakSearch, item_ids, items, *parameters)
+    searcher = per_worker(spark, LeakSearch, item_ids, items, settings.max_edit_rate)
     leaks = map_texts(
         lambda texts: searcher().search(texts), "array<struct<item_id long, edits int, word int>>"
     )
     return F.sort_array(leaks)
 
 
-def _word_edges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where words start and end. In a script without spaces, every character is a word."""
+def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where words start. In a script without spaces, every character is a word."""
     inside = np.pad(data != _SPACE, 1)
     edge = inside[1:] != inside[:-1]
     edge[:-1] |= data >= _UNSPACED_SCRIPTS
     edge[offsets] = True
-    return np.flatnonzero(edge & inside[1:]), np.flatnonzero(edge & inside[:-1])
-
-
-def _edit(item: bytes, rate: float, rng: np.random.Generator) -> bytes:
-    """A copy with random insertions, deletions and substitutions."""
-    edited = bytearray(item)
-    for _ in range(int(rate * len(item))):
-        at, other, kind = rng.integers([len(edited), len(item), 3])
-        edited[at : at + (kind != 0)] = item[other : other + (kind != 1)]
-    return bytes(edited)
+    return np.flatnonzero(edge & inside[1:])

@@ -1,162 +1,168 @@
-"""Find near copies of known strings: a CGK embedding, bit sampling, and exact edit distances.
+"""Find all near copies of known strings: a pigeonhole filter, and exact edit distances.
 
-The embedding (Chakraborty, Goldenberg and Koucký, 2016) walks over a string. Each step writes the
-current symbol, and a coin that depends on the step and the symbol decides whether to move on. Walks
-over similar strings fall back into step, so few edits become a small Hamming distance. A *key* is
-what a walk writes at a few sampled steps; every repetition has its own coins and samples.
+A string is cut into pieces (Wu and Manber, 1992). An edit spoils at most one of them, so a copy
+with ``k`` edits holds all but ``k`` verbatim, wherever the edits lie. Each of these tells where the
+copy would start, and they disagree by at most ``k`` bytes. No other place needs to be compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from gridcast.llm.batches import offsets_of, ranges
+from gridcast.llm.batches import offsets_of, ranges, run_starts
 
-# So many symbols are read before a window can first be given up.
-HEAD = 8
+# A piece is read as one 64-bit integer.
+_WIDEST = 8
+# A string has so many more pieces than edits. That bears only on speed, not on what is found.
+_SURVIVORS = 6
+_SECTION_BYTES = 512
+_BYTES_AT_ONCE = 1 << 14
+_HITS_AT_ONCE = 1 << 16
+_GOLDEN_RATIO_64 = 0x9E3779B97F4A7C15
+# By width, a hash factor that makes the bytes after a piece overflow out of the product.
+_FACTORS = np.array(
+    [(_GOLDEN_RATIO_64 << 64 - 8 * width) % (1 << 64) for width in range(_WIDEST + 1)], np.uint64
+)
 
-_SYMBOL_BITS = 5
-_SYMBOLS = 1 << _SYMBOL_BITS
-_STRIDE = 4
-_WINDOWS_AT_ONCE = 1 << 13
 
-# How many steps are sampled between two bounds. Walks drift apart as edits add up, so late steps
-# are sampled thinly; a string's key has the samples that its own length reaches.
-_SAMPLE_BOUNDS = (0, 12, 32, 96, 192, 384, 1023)
-_SAMPLE_COUNTS = (8, 3, 2, 1, 1, 1)
-_STEPS = _SAMPLE_BOUNDS[-1] + 1
-
-# A walk's state is one integer: its key so far, above its repetition and step.
-_STEP_SHIFT = 2 * _SYMBOL_BITS
-_REPETITION_SHIFT = _STEP_SHIFT + (_STEPS - 1).bit_length()
-_KEY_SHIFT = _REPETITION_SHIFT + 6
-_PLACE_MASK = (1 << _KEY_SHIFT) - 1
-MOST_REPETITIONS = 1 << (_KEY_SHIFT - _REPETITION_SHIFT)
-
-_ON_THE_WAY, _COMPLETE = 1, 2
+class PieceIndex:
+    """Some strings, each with the number of edits it may have, which is less than its length."""
 
+    def __init__(self, strings: Sequence[bytes], allowed: Sequence[int]) -> None:
+        lengths = np.array([len(string) for string in strings], np.int64)
+        self._edits = np.array(allowed, np.int64)
+        self._longest = lengths + self._edits
+        self._reach = int(self._longest.max(initial=0))
+        counts = np.minimum(self._edits + _SURVIVORS, lengths)
+        self._needed = counts - self._edits
+
+        words = _words(np.frombuffer(b"".join(strings), np.uint8))
+        starts, widths = _rare_pieces(words, lengths, counts).T
+        bits = min(len(starts).bit_length() + 7, 24)
+        self._factors, self._shift = _FACTORS[np.unique(widths), None], np.uint64(64 - bits)
+        slots = self._slots(words[starts], _FACTORS[widths])
+        order = np.argsort(slots)
+        self._strings = np.repeat(np.arange(len(strings)), counts)[order]
+        self._places = starts[order] - offsets_of(lengths)[self._strings]
+        sizes = np.zeros((1 << bits) + 1, np.int32)
+        np.add.at(sizes, slots + 1, 1)
+        self._taken, self._firsts = sizes[1:] > 0, np.cumsum(sizes, dtype=np.int32)
+
+    def stretches(self, text: np.ndarray) -> Iterator[list[int]]:
+        """Rows of (string, start, stop). Every copy lies wholly in a stretch of its string."""
+        positions, slots = self._hits(_words(text))
+        firsts = self._firsts[slots]
+        counts = self._firsts[slots + 1] - firsts
+        lows = run_starts(offsets_of(counts)[:-1] // _HITS_AT_ONCE)
+        # Parts overlap by the longest copy, so that one has all its pieces. Were they much shorter
+        # than that, they would mostly repeat each other.
+        lows = lows[run_starts(positions[lows] // self._reach)].tolist()
+        for low, high in zip(lows, [*lows[1:], len(counts)]):
+            part = slice(low, np.searchsorted(positions, positions[high - 1] + self._reach))
+            pieces = ranges(firsts[part], counts[part])
+            starts = np.repeat(positions[part], counts[part]) - self._places[pieces]
+            yield from self._agreed(self._strings[pieces], starts, len(text)).tolist()
+
+    def _hits(self, words: np.ndarray) -> np.ndarray:
+        """The ascending positions at which some piece may stand, and their slots in the table."""
+        found = [np.empty((2, 0), np.int64)]
+        for first in range(0, len(words), _BYTES_AT_ONCE):
+            slots = self._slots(words[first : first + _BYTES_AT_ONCE].copy(), self._factors)
+            taken = np.flatnonzero(self._taken.take(slots))
+            hits = np.sort(taken % slots.shape[1] << 32 | slots.take(taken))
+            found.append(((hits >> 32) + first, hits & 0xFFFFFFFF))
+        return np.concatenate(found, axis=1)
+
+    def _agreed(self, strings: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+        """The stretches around the starts on which enough pieces of a string nearly agree."""
+        bits = (size + 4 * self._reach).bit_length()
+        keys = np.sort(strings << bits | starts + self._reach)
+        strings = keys >> bits
+        lasts = np.arange(len(keys)) + self._needed[strings] - 1
+        spreads = keys.take(lasts, mode="clip") - keys
+        agreed = (lasts < len(keys)) & (spreads <= self._edits[strings])
+        keys, strings = keys[agreed], strings[agreed]
+        lows, highs = keys - self._edits[strings], keys + self._longest[strings]
+        apart = np.ones(len(keys) + 1, bool)
+        apart[1:-1] = lows[1:] > highs[:-1]
+        strings = strings[apart[1:], None]
+        bounds = np.column_stack([lows[apart[:-1]], highs[apart[1:]]])
+        return np.hstack([strings, np.clip(bounds - (strings << bits) - self._reach, 0, size)])
+
+    def _slots(self, words: np.ndarray, factors: np.ndarray) -> np.ndarray:
+        hashes = words * factors
+        hashes >>= self._shift
+        return hashes.view(np.int64)
 
-class WalkIndex:
-    """The keys of some strings under each repetition, and a search for windows with those keys.
 
-    A window as long as any string starts with the same walk, so one walk from each start serves all
-    sizes. It ends as soon as its samples begin no string's key.
-    """
+def infix_distance(pattern: bytes, text: bytes) -> int:
+    """The fewest edits that turn a pattern into some substring of a text."""
+    return 0 if pattern in text else min(_distances(pattern, text))
 
-    def __init__(self, strings: Sequence[bytes], repetitions: int, seed: int) -> None:
-        walks = [_walk_table(np.random.default_rng([seed, n])) for n in range(repetitions)]
-        self._moves = np.concatenate(walks).ravel()
-        self._head_moves = [_pair_table(moves) for moves in walks]
-        self._origins = np.arange(repetitions) << _REPETITION_SHIFT
-        self._filter_bits = min(len(strings).bit_length() + 11, 22)
-        self._filter = np.zeros(repetitions << self._filter_bits, np.uint8)
 
-        lengths = np.array([len(string) for string in strings], np.int64)
-        symbols = _symbols(np.frombuffer(b"".join(strings), np.uint8))
-        starts, read = offsets_of(lengths)[:-1], np.minimum(lengths, _STEPS) // _STRIDE * _STRIDE
-        states = np.tile(self._origins, (len(strings), 1))
-        for position in range(read.max(initial=0)):
-            active = np.flatnonzero(read > position)
-            states[active] = self._read(states[active], symbols[starts[active] + position, None])
-            self._filter[self._slots(states[active])] = _ON_THE_WAY
-        self._filter[self._slots(states)] = _COMPLETE
-        order = np.argsort(states >> _KEY_SHIFT, axis=None)
-        self._keys = states.ravel()[order] >> _KEY_SHIFT
-        self._entries = np.stack(np.divmod(order, repetitions), axis=1)
-
-    def collisions(self, text: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Distinct rows of (start, string, repetition) where a window has a string's key."""
-        symbols = _symbols(np.pad(text, (0, _STEPS + _STRIDE)))
-        states, starts = self._read_heads(symbols, starts)
-        found = [np.empty((0, 3), np.int64)]
-        reported = np.zeros_like(states)
-        for position in range(HEAD, _STEPS + 1, _STRIDE):
-            flags, keys = self._filter[self._slots(states)], states >> _KEY_SHIFT
-            complete = np.flatnonzero((flags == _COMPLETE) & (keys != reported))
-            if len(complete):
-                found.append(self._entries_of(keys[complete], starts[complete]))
-            alive = np.flatnonzero(flags)
-            if not len(alive):
-                break
-            states, starts, reported = states[alive], starts[alive], keys[alive]
-            for offset in range(position, position + _STRIDE):
-                states = self._read(states, symbols[offset:][starts])
-        return np.concatenate(found)
-
-    def _read_heads(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The states and starts of walks that outlive their head, read two symbols at a time."""
-        paired = symbols[:-1].astype(np.int16) << _SYMBOL_BITS | symbols[1:]
-        pairs = np.stack([paired[offset:].take(starts) for offset in range(0, HEAD, 2)])
-        alive = [np.empty((2, 0), np.int64)]
-        filters = self._filter.reshape(len(self._origins), -1)
-        for origin, moves, flags in zip(self._origins, self._head_moves, filters):
-            for first in range(0, len(starts), _WINDOWS_AT_ONCE):
-                some = slice(first, first + _WINDOWS_AT_ONCE)
-                states = moves.take(pairs[0, some])
-                for pair in pairs[1:, some]:
-                    states += moves.take(states & _PLACE_MASK | pair)
-                kept = np.flatnonzero(flags.take(states >> _KEY_SHIFT & (len(flags) - 1)) != 0)
-                alive.append((states[kept] + origin, starts[some][kept]))
-        return np.concatenate(alive, axis=1)
-
-    def _read(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        return states + self._moves[(states & _PLACE_MASK) >> _SYMBOL_BITS | symbols]
-
-    def _slots(self, states: np.ndarray) -> np.ndarray:
-        repetitions = (states & _PLACE_MASK) >> _REPETITION_SHIFT
-        return repetitions << self._filter_bits | states >> _KEY_SHIFT & ~(-1 << self._filter_bits)
-
-    def _entries_of(self, keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        firsts = np.searchsorted(self._keys, keys)
-        counts = np.searchsorted(self._keys, keys, "right") - firsts
-        return np.column_stack([np.repeat(starts, counts), self._entries[ranges(firsts, counts)]])
+def infix_start(pattern: bytes, text: bytes) -> int:
+    """Where the first of the substrings that are closest to a pattern starts."""
+    if pattern in text:
+        return text.index(pattern)
+    return int(np.argmin(_distances(pattern[::-1], text[::-1])[::-1]))
 
 
-def infix_distance(pattern: bytes, text: bytes) -> int:
-    """The fewest edits that turn a pattern into some substring of a text (Myers, 1999)."""
-    if pattern in text:
-        return 0
+def _distances(pattern: bytes, text: bytes) -> list[int]:
+    """For each place in a text, the fewest edits to a substring that ends there (Myers, 1999)."""
     occurs = [0] * 256
     for position, byte in enumerate(pattern):
         occurs[byte] |= 1 << position
     every, last = (1 << len(pattern)) - 1, len(pattern) - 1
-    rises, falls, distance, best = every, 0, len(pattern), len(pattern)
+    rises, falls, distances = every, 0, [len(pattern)]
     for byte in text:
         level = (((occurs[byte] & rises) + rises) ^ rises) | occurs[byte] | falls
         grows, shrinks = (falls | ~(level | rises)) & every, rises & level
-        distance += (grows >> last) - (shrinks >> last)
-        best = min(best, distance)
+        distances.append(distances[-1] + (grows >> last) - (shrinks >> last))
         rises = (shrinks << 1 | ~(level | grows << 1)) & every
         falls = grows << 1 & level & every
-    return best
-
-
-def _symbols(text: np.ndarray) -> np.ndarray:
-    """Bytes in a small alphabet, in which the space and all ASCII letters differ."""
-    return text & (_SYMBOLS - 1)
-
-
-def _walk_table(rng: np.random.Generator) -> np.ndarray:
-    """By step and symbol, what is added to a state until the walk moves past that symbol."""
-    steps = np.arange(_STEPS)[:, None]
-    moves_on = rng.random((_STEPS, _SYMBOLS)) < 0.5
-    leaves_at = np.minimum.accumulate(np.where(moves_on, steps + 1, _STEPS)[::-1])[::-1]
-    leaves_at = np.minimum(leaves_at, _STEPS - 1)
-    codes = np.zeros((_STEPS, _SYMBOLS), np.int64)
-    for low, high, count in zip(_SAMPLE_BOUNDS, _SAMPLE_BOUNDS[1:], _SAMPLE_COUNTS):
-        sampled = low + rng.choice(high - low, count, replace=False)
-        codes[sampled] = rng.integers(1 << (64 - _KEY_SHIFT), size=(count, _SYMBOLS))
-    before = np.cumsum(codes, axis=0) - codes
-    written = np.take_along_axis(before, leaves_at, axis=0) - before
-    return (written << _KEY_SHIFT) + ((leaves_at - steps) << _STEP_SHIFT)
-
-
-def _pair_table(moves: np.ndarray) -> np.ndarray:
-    """The same for two symbols in a row, for the steps that a head can reach."""
-    after = np.arange(_STEPS)[:, None] + ((moves & _PLACE_MASK) >> _STEP_SHIFT)
-    reached = 0
-    for _ in range(HEAD - 2):
-        reached = after[: reached + 1].max()
-    return (moves[: reached + 1, :, None] + moves[after[: reached + 1]]).ravel()
+    return distances
+
+
+def _rare_pieces(words: np.ndarray, lengths: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Rows of (start, width): so many pieces of each string, which seldom match by chance."""
+    costs, pieces = _commonness(words), []
+    for start, length, count in zip(offsets_of(lengths).tolist(), lengths, counts):
+        for low in range(0, length, _SECTION_BYTES):
+            high = min(low + _SECTION_BYTES, length)
+            share = count * high // length - count * low // length
+            cut = _cheapest_cut(costs[:, start + low : start + high], share)
+            pieces += [(start + low + place, width) for place, width in cut]
+    return np.array(pieces, np.int64).reshape(-1, 2)
+
+
+def _commonness(words: np.ndarray) -> np.ndarray:
+    """By width from 1 and start, how often a piece recurs, smoothed by its shorter parts."""
+    costs = np.full((_WIDEST + 1, len(words) + 1), len(words), np.float32)
+    for width in range(1, _WIDEST + 1):
+        kinds = np.unique(words * _FACTORS[width], return_inverse=True)[1]
+        shorter = np.minimum(costs[width - 1, :-1], costs[width - 1, 1:])
+        costs[width, :-1] = np.bincount(kinds)[kinds] - 1 + shorter / 6
+    return costs[1:, :-1]
+
+
+def _cheapest_cut(costs: np.ndarray, count: int) -> Iterator[tuple[int, int]]:
+    """The (start, width) of ``count`` pieces that don't overlap and cost least in all."""
+    size = costs.shape[1]
+    ends = np.arange(size) + np.arange(1, _WIDEST + 1)[:, None]
+    rest = np.append(np.zeros(size + 1), np.full(_WIDEST, np.inf))
+    totals = []
+    for _ in range(count):
+        totals.append(costs + rest[ends])
+        rest[:size], rest[size] = np.minimum.accumulate(totals[-1].min(axis=0)[::-1])[::-1], np.inf
+    end = 0
+    for total in reversed(totals):
+        skipped, row = divmod(int(total[:, end:].T.argmin()), _WIDEST)
+        yield end + skipped, row + 1
+        end += skipped + row + 1
+
+
+def _words(text: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on, as an integer with the first byte lowest."""
+    return np.ndarray(len(text), "<u8", np.pad(text, (0, _WIDEST)), strides=(1,))

@@ -42,6 +42,15 @@ def test_edited_items_reach_the_target_recall(spark):
     assert sum(len(row.leaks) for row in found) >= 0.9 * len(rows)
 
 
+def test_items_that_are_trimmed_or_changed_at_both_ends_are_found(spark):
+    # The damaged quotes are made up for the test.
+    quotes = [text[4:-4] for _, text in ITEMS] + [f"xxxx{text[4:-4]}xxxx" for _, text in ITEMS]
+    rows = [(n, f"{prose(n, 40)} {quote} {prose(-n, 40)}") for n, quote in enumerate(quotes)]
+    found = find_leaks(documents(spark, rows), benchmark(spark, ITEMS)).orderBy("doc_id").collect()
+    assert [[leak.item_id for leak in row.leaks] for row in found] == [[n % 40] for n, _ in rows]
+    assert {(row.leaks[0].edits, row.leaks[0].word) for row in found[40:]} == {(8, 40)}
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 5000])
 def test_copies_go_and_everything_else_stays(spark, block_bytes):
     item, unspaced = ITEMS[7][1], "這是一個為了測試而編造的句子沒有任何空格"
