@@ -1,12 +1,13 @@
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from gridcast.llm import queries
+from gridcast.llm import edit_index, queries
 from gridcast.llm.corpus import read_table
-from gridcast.llm.decontamination import LeakSettings, drop_contaminated, find_leaks
+from gridcast.llm.decontamination import LeakSearch, LeakSettings, drop_contaminated, find_leaks
 from gridcast.llm.edit_index import infix_distance
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose
 
@@ -51,6 +52,36 @@ def test_items_that_are_trimmed_or_changed_at_both_ends_are_found(spark):
     assert {(row.leaks[0].edits, row.leaks[0].word) for row in found[40:]} == {(8, 40)}
 
 
+@pytest.mark.parametrize("rate", [0.1, 0.15])
+def test_every_copy_within_the_accepted_edit_rate_is_found(spark, rate):
+    # The damaged quotes are made up for the test. Half have their edits evenly spread.
+    rng, rows = random.Random(0), []
+    for n in range(400):
+        copy = list(ITEMS[n % 40][1])
+        size, edits = len(copy), int(rate * len(copy))
+        spread = [size * step // edits for step in range(edits)]
+        for at in sorted(spread if n < 200 else rng.sample(range(size), edits), reverse=True):
+            copy[at] = rng.choice(["", "x", f"x{copy[at]}"][" " in copy[at - 1 : at + 2] :])
+        rows.append((n, f"{prose(n, 40)}{''.join(copy)}{prose(-n, 40)}"))
+    found = find_leaks(documents(spark, rows), benchmark(spark, ITEMS)).orderBy("doc_id").collect()
+    assert [[leak.item_id for leak in row.leaks] for row in found] == [[n % 40] for n, _ in rows]
+
+
+@pytest.mark.parametrize("rate", [0, 0.15, 0.4, 0.9])
+def test_the_search_equals_comparing_every_text_with_every_item(monkeypatch, rate):
+    for name in ("_SECTION_BYTES", "_BYTES_AT_ONCE", "_HITS_AT_ONCE"):
+        monkeypatch.setattr(edit_index, name, 50)
+    rng = random.Random(0)
+    texts = ["".join(rng.choices("abc", k=rng.randrange(150))) for _ in range(40)] + ["", "a" * 99]
+    items = [text[rng.randrange(9) :] + "b" for text in texts] + ["a" * 30, texts[0] + texts[1]]
+    items = ["".join(c for c in item if rng.random() > 0.1).encode() or b"c" for item in items]
+    found = LeakSearch(list(range(len(items))), items, rate).search(pa.array(texts)).to_pylist()
+    for text, leaks in zip(texts, found):
+        distances = enumerate(infix_distance(item, text.encode()) for item in items)
+        expected = {n: edits for n, edits in distances if edits <= rate * len(items[n])}
+        assert {leak["item_id"]: leak["edits"] for leak in leaks} == expected
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 5000])
 def test_copies_go_and_everything_else_stays(spark, block_bytes):
     item, unspaced = ITEMS[7][1], "這是一個為了測試而編造的句子沒有任何空格"
