@@ -33,6 +33,7 @@ from gridcast.operators.frames import parallelism
 from gridcast.sources.storage import materialize, scratch_scope
 
 _MOST_PATTERNS = 500_000
+_PERMUTATIONS = 2
 _STEPS = 300
 
 
@@ -106,8 +107,10 @@ def train_toxicity(
     known = labels.select(doc_id(), target).dropna().groupBy("doc_id").max("target")
     known = materialize(known.toDF("doc_id", "target"), "labels")
     texts = docs.select(doc_id(), row_key().alias("row"), whole_text().alias("text"))
+    signed = _signed(texts)
 
-    voters = (*settings.voters, *_learn_lexicons(_sample(texts, known, settings), settings))
+    labelled = _sample(texts, signed.join(known, "doc_id"), settings)
+    voters = (*settings.voters, *_learn_lexicons(labelled, settings))
     ballots = map_texts(lambda some: cast_votes(some, voters), "long").alias("votes")
     votes = materialize(texts.select("doc_id", "row", ballots), "votes")
     votes = votes.join(known, "doc_id", "left")
@@ -115,7 +118,7 @@ def train_toxicity(
 
     posterior = F.coalesce("target", label_model.posterior_column(F.col("votes")))
     soft_labels = materialize(votes.select("row", posterior.alias("target")), "posteriors")
-    sample = _sample(texts, soft_labels, settings)
+    sample = _sample(texts, signed.join(soft_labels, "row"), settings)
     terms = telling_terms(
         sample, settings.vocabulary, settings.feature_precision, settings.evidence
     )
@@ -123,30 +126,40 @@ def train_toxicity(
     return ToxicityModel(terms, weights, voters, label_model)
 
 
+def _signed(texts: DataFrame) -> DataFrame:
+    """The ``doc_id`` and the min-max ``hashes`` of each distinct ``row``."""
+
+    def sign(some: pa.Array) -> pa.Array:
+        hashes = signatures(shingle_sets(some, 5), _PERMUTATIONS, 0)
+        return pa.array(list(hashes), pa.list_(pa.int64()))
+
+    signed = texts.select("doc_id", "row", map_texts(sign, "array<long>").alias("hashes"))
+    return materialize(signed.distinct(), "signatures")
+
+
 def _sample(texts: DataFrame, targets: DataFrame, settings: ToxicitySettings) -> DataFrame:
-    """The ``text`` and ``target`` of the keys of each class that hash lowest."""
-    key, is_toxic = targets.columns[0], F.col("target") >= 0.5
+    """The ``text`` and ``target`` of the distinct texts of each class that hash lowest."""
+    distinct, is_toxic = _without_near_copies(targets), F.col("target") >= 0.5
     toxic, clean = (
-        targets.where(wanted).orderBy(F.xxhash64(key)).limit(bound)
+        distinct.where(wanted).orderBy("row.checksum").limit(bound)
         for wanted, bound in ((is_toxic, settings.sample_toxic), (~is_toxic, settings.sample_clean))
     )
-    chosen = texts.join(F.broadcast(toxic.union(clean).distinct()), key)
-    once = chosen.groupBy(key, "target").agg(F.max("text").alias("text")).drop(key)
-    return _without_near_copies(once.repartition(parallelism(texts.sparkSession)))
-
+    chosen = texts.join(F.broadcast(toxic.union(clean)), "row")
+    once = chosen.groupBy("row", "target").agg(F.max("text").alias("text")).drop("row")
+    return materialize(once.repartition(parallelism(texts.sparkSession)), "sample")
 
-def _without_near_copies(sample: DataFrame) -> DataFrame:
-    """Keep one of the texts that share a min-hash, or all words of a copied insult look toxic."""
 
-    def sign(texts: pa.Array) -> pa.Array:
-        return pa.array(list(signatures(shingle_sets(texts, 5), 2, 0)), pa.list_(pa.int64()))
+def _without_near_copies(targets: DataFrame) -> DataFrame:
+    """Keep one of the texts that share a min-hash, or all words of a copied insult look toxic.
 
-    added = {"hashes": map_texts(sign, "array<long>"), "number": F.monotonically_increasing_id()}
-    signed = materialize(sample.withColumns(added), "sample")
-    hashes = signed.select(F.struct(F.xxhash64("text"), "number").alias("own"), F.explode("hashes"))
-    firsts = F.broadcast(hashes.groupBy("col").agg(F.min("own").alias("first")))
-    copies = hashes.join(firsts, "col").where("own != first").select("own.number")
-    return signed.join(F.broadcast(materialize(copies, "copies")), "number", "left_anti")
+    A row stays if it is the first of its class under each of its hashes. That takes only
+    aggregates, so a large group of copies never meets in one task.
+    """
+    own = F.struct("row.checksum", "row", "target").alias("own")
+    hashes = targets.select(own, (F.col("target") >= 0.5).alias("toxic"), F.posexplode("hashes"))
+    firsts = hashes.groupBy("toxic", "pos", "col").agg(F.min("own").alias("own"))
+    kept = firsts.groupBy("own").count().where(F.col("count") == 2 * _PERMUTATIONS)
+    return materialize(kept.select("own.row", "own.target"), "distinct")
 
 
 def _learn_lexicons(sample: DataFrame, settings: ToxicitySettings) -> list[Voter]:

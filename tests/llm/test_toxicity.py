@@ -12,7 +12,7 @@ from gridcast.llm import queries
 from gridcast.llm.corpus import read_table
 from gridcast.llm.label_model import fit_label_model
 from gridcast.llm.terms import Features, covering_terms
-from gridcast.llm.toxicity import train_toxicity
+from gridcast.llm.toxicity import ToxicitySettings, train_toxicity
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose
 
 
@@ -44,6 +44,17 @@ def test_the_classifier_learns_a_word_that_no_voter_lists(spark):
     assert in_any_order(kept.collect()) == in_any_order(documents(spark, clean).collect())
 
 
+def test_copies_do_not_crowd_other_texts_out_of_the_sample(spark):
+    copies = [(n, f"blarg {prose('copied', 200)} {n % 50}") for n in range(2000)]
+    toxic = [(n, f"{prose(n, 40)} zorgle") for n in range(2000, 2020)]
+    clean = [(n, prose(n, 40)) for n in range(2020, 2400)]
+    labels = spark.createDataFrame([(n, int(n < 2020)) for n in range(2400)], ["doc_id", "toxic"])
+    docs = documents(spark, copies + toxic + clean)
+    model = train_toxicity(docs, labels, ToxicitySettings(sample_toxic=25))
+    kept = model.drop_toxic(documents(spark, toxic + clean)).collect()
+    assert sorted(row.doc_id for row in kept) == [n for n, _ in clean]
+
+
 def test_a_stem_is_repeated_only_where_it_is_dense():
     filler = prose("filler", 990)
     texts = ["zorgle", "zorgle Zorgs", f"zorgle zorgs {filler}", f"{'zorgs ' * 4}{filler}", ""]
