@@ -12,7 +12,6 @@ from gridcast.llm.batches import offsets_of, run_starts
 INDEX_STRIDE = 256
 
 _TIER_RATIO = 16
-_LEAST_GAIN = 0.05
 _SLOT_BITS = 18
 _GOLDEN_RATIO_64 = 0x9E3779B97F4A7C15
 
@@ -50,8 +49,7 @@ class Grammar(NamedTuple):
 def compress(ids: np.ndarray, min_count: int = 4) -> Grammar:
     """Replace frequent pairs by nonterminals, again and again, the most frequent first.
 
-    Each pass replaces a whole tier of frequencies. It ends when no pair occurs ``min_count`` times,
-    or when a pass over the last tier has hardly shortened the sequence.
+    Each pass replaces a whole tier of frequencies. It ends when no pair occurs ``min_count`` times.
     """
     present = np.bincount(ids) > 0
     terminals = np.flatnonzero(present)
@@ -59,7 +57,7 @@ def compress(ids: np.ndarray, min_count: int = 4) -> Grammar:
     rules, expansions = [np.empty((0, 2), np.int64)], np.ones(len(terminals), np.int64)
     threshold = len(sequence)
     while len(sequence) > min_count:
-        base, before = len(expansions), len(sequence)
+        base = len(expansions)
         pairs = sequence[:-1].astype(np.uint32 if base <= 1 << 16 else np.uint64) * base
         pairs += sequence[1:]
         tier, threshold = _next_tier(pairs, threshold, min_count)
@@ -68,8 +66,6 @@ def compress(ids: np.ndarray, min_count: int = 4) -> Grammar:
         sequence, replaced = _replace(sequence, pairs, tier, base)
         rules.append(np.stack(np.divmod(replaced.astype(np.int64), base), axis=1))
         expansions = np.append(expansions, expansions[rules[-1]].sum(axis=1))
-        if threshold == min_count and len(sequence) > (1 - _LEAST_GAIN) * before:
-            break
     index = offsets_of(expansions[sequence])[::INDEX_STRIDE]
     parts = (terminals, np.concatenate(rules), expansions, sequence, index)
     return Grammar(*(part.astype(np.min_scalar_type(part.max(initial=0))) for part in parts))
@@ -83,7 +79,8 @@ def _next_tier(pairs: np.ndarray, threshold: int, min_count: int) -> tuple[np.nd
     starts = run_starts(surplus)
     counts = np.diff(starts, append=len(surplus)) + min_count - 1
     threshold = max(min(threshold, counts.max(initial=0)) // _TIER_RATIO, min_count)
-    chosen = np.flatnonzero(counts >= threshold)
+    # Were ties ranked by their ids, a passage of ascending ids would lose only one pair in a pass.
+    chosen = np.random.default_rng(0).permutation(np.flatnonzero(counts >= threshold))
     return surplus[starts[chosen[np.argsort(counts[chosen], kind="stable")]]], threshold
 
 

@@ -1,3 +1,6 @@
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -24,6 +27,14 @@ def test_rules_nest_and_know_their_lengths():
     assert (grammar.expansions[4:] == grammar.expansions[grammar.rules].sum(axis=1)).all()
 
 
+def test_a_repeated_passage_is_folded_however_small_its_share():
+    others = np.random.default_rng(0).integers(1000, 50_000, (4, 30_000))
+    ids = np.hstack([others, np.tile(np.arange(1000), (4, 1))]).ravel().astype(np.uint32)
+    grammar = compress(ids)
+    assert max(Counter(pairwise(grammar.sequence.tolist())).values()) < 4
+    assert grammar.expansions.max() == 1000 and (grammar.extract(0, len(ids)) == ids).all()
+
+
 def test_a_grammar_may_have_more_symbols_than_fit_16_bits():
     ids = np.tile(np.random.default_rng(0).permutation(80_000), 5).astype(np.uint32)
     grammar = compress(ids)
