@@ -168,6 +168,12 @@ def test_each_series_is_modelled_as_if_alone(examples):
     assert tuples(found.where(newcomer), "n_train", "yhat") == [(0, None)] * 90
 
 
+def test_each_series_is_boosted_on_current_residuals_by_default(examples):
+    own, columns = examples.where("market_id = 1"), ["origin", "horizon", "yhat"]
+    exact = forecast_each_series(own, BoostSettings(overlap=False), PROBLEM)
+    assert tuples(forecast_each_series(own, problem=PROBLEM), *columns) == tuples(exact, *columns)
+
+
 def test_a_cautious_forecast_overshoots_a_quarter_of_the_time(spark):
     many = splits.with_split(from_pandas(spark, planted_examples(n_markets=60)), Holdout())
     train, later = (many.where(F.col("split") == name) for name in ("train", "test"))
