@@ -22,7 +22,7 @@ def test_strong_findings_equal_those_of_plain_regular_expressions(spark, tmp_pat
     expected = []
     for doc_id, text in rows:
         spans = sorted(
-            (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, pattern, least) in enumerate(STRONG)
             for match in re.finditer(pattern, text or "")
             if len(match[1]) >= least
@@ -34,6 +34,14 @@ def test_strong_findings_equal_those_of_plain_regular_expressions(spark, tmp_pat
     assert in_any_order(found.collect()) == in_any_order(expected)
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    rows = [(1, f"😀 user=alice Token = '{HEX}'")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    (found,) = queries.credential_spans(spark, str(tmp_path)).collect()
+    assert found.spans == "linked_account:7:12,assign:13:38,hex:22:38"
+    assert found.base_sha256 == hashlib.sha256(b"assign:13:38,hex:22:38").hexdigest()
+
+
 def test_weak_candidates_need_a_complementary_part_nearby(spark):
     key = "Zm9yVGVzdHNPbmx5" * 2 + "Ab/3Cd+4"
     cases = {
