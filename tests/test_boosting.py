@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from gridcast.models.adaptive import Trial, propose
-from gridcast.models.boosting import Block, Progress, Start
+from gridcast.models.boosting import Block, Growth, Progress, Start
 from gridcast.models.settings import DEFAULT_GRID, BoostSettings, Search
 from gridcast.models.shapley import shapley_values
 from gridcast.models.trees import MISSING, Booster, encode
@@ -83,6 +83,21 @@ def test_overlapping_trees_take_exact_steps_and_forecast_as_well():
     assert overlapped.valid_mae[-1] < 1.05 * in_turn.valid_mae[-1]
 
 
+def test_nodes_that_cannot_split_are_not_searched_again():
+    values, labels = sample(12)
+    settings = replace(UNSAMPLED, max_depth=8, min_leaf_rows=2, overlap=False)
+    start = Start.from_rows(values, labels[:, None], settings.bins)
+    block = Block.of(start, values, labels[:, None], np.arange(12), np.zeros(12, bool))
+    growth, searched = Growth(settings, start, 0), []
+    while not growth.is_finished:
+        searched += growth.nodes.tolist()
+        splits = growth.best_splits(block.histogram(growth))
+        np.testing.assert_array_equal(growth.search(block.running_sums(growth)), splits)
+        growth.split(splits)
+    assert len(searched) == len(set(searched)) > 1
+    assert growth.trees.rows.take(searched).min() >= 4
+
+
 def test_a_model_does_not_depend_on_its_companions():
     values, labels = sample()
     other = np.where(values[:, 3] > 0, 1e6 * values[:, 3], np.nan)
