@@ -51,7 +51,8 @@ def revised_target(
     Filling looks no further than the nearest observation. Each series is therefore filled again
     only between the stored observations that enclose its changes.
     """
-    nearby = stored.join(time_spans(hours, keys), same_series(keys))
+    # Spans are written out, or Spark would take the hourly rows for the side to broadcast.
+    nearby = stored.join(materialize(time_spans(hours, keys), "changed-spans"), same_series(keys))
     observed = F.when(F.col("n_values") > 0, F.col("ts"))
     before = F.max(F.when(F.col("ts") < F.col("first_ts"), observed))
     after = F.min(F.when(F.col("ts") > F.col("last_ts"), observed))
@@ -59,7 +60,7 @@ def revised_target(
         F.coalesce(before, F.min("ts")).alias("first_ts"),
         F.coalesce(after, F.max("ts")).alias("last_ts"),
     )
-    values = TARGET_COLUMNS[1:]
+    enclosed, values = materialize(enclosed, "enclosing-spans"), TARGET_COLUMNS[1:]
     old = within_spans(stored, enclosed, keys).select(*keys, "ts", F.struct(*values).alias("old"))
     overlaid = old.join(hours.select(*keys, "ts", "y", "n_values"), [*keys, "ts"], "left")
     overlaid = overlaid.withColumns(
@@ -107,7 +108,7 @@ def revised_origins(
     target: DataFrame, revised: DataFrame, keys: Sequence[str], tz: str
 ) -> DataFrame:
     """The price features of the midnights that can see one of the target's revised hours."""
-    needed = feature_spans(revised, keys)
+    needed = materialize(feature_spans(revised, keys), "feature-spans")
     affected = needed.withColumn("first_ts", clock.add_hours("first_ts", _FEATURE_REACH))
     origins = midnight_price_features(within_spans(target, needed, keys), keys, tz)
     return within_spans(origins, affected, keys, "origin")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridcast.operators.frames import sized_by_rows
 from gridcast.operators.grid import block_of
 from gridcast.sources.storage import literal_path, matching_paths
 
@@ -189,7 +190,7 @@ class VersionedTable:
     def _without_replaced(self, rows: DataFrame, upserted: DataFrame) -> DataFrame:
         if not self.keys:
             raise ValueError(f"Reading {self.folder} needs its keys, since it has upserts")
-        later = upserted.select(*self.keys, _WRITE).distinct().alias("later")
+        later = sized_by_rows(upserted).select(*self.keys, _WRITE).distinct().alias("later")
         same_key = [F.col(f"row.{key}") == F.col(f"later.{key}") for key in self.keys]
         is_older = F.col(f"row.{_WRITE}") < F.col(f"later.{_WRITE}")
         return rows.alias("row").join(later, [*same_key, is_older], "left_anti")

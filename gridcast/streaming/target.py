@@ -60,8 +60,9 @@ class HourlyPrices:
         stale = union_all([added, *self._repriced(flipped)]).select(hour).distinct()
         counts = self._counts.read(blocks=touched_blocks(_block_spans(stale)))
         differing = known.unionByName(flipped).withColumn("differs", F.lit(True))
+        # The stale hours grow with the batch, however small their files are.
         weighted = (
-            counts.join(stale, hour, "left_semi")
+            counts.join(stale.hint("merge"), hour, "left_semi")
             .join(differing, market, "left")
             .withColumn("n", F.nvl2("differs", "if_differing", "if_agreeing"))
         )

@@ -21,6 +21,15 @@ def table(spark, tmp_path):
     return VersionedTable(spark, str(tmp_path / "table"), ["k"], SCHEMA)
 
 
+def test_only_the_keys_of_small_upserts_are_broadcast(spark, table, capsys):
+    table.replace(frame(spark, SCHEMA, [(-1, "a"), (0, "a")]))
+    for n_rows in (3, 300_000):
+        table.upsert(spark.range(n_rows).selectExpr("int(id) AS k", "'b' AS v"), "more")
+        table.read().explain()
+        assert ("Broadcast" in capsys.readouterr().out) == (n_rows == 3)
+        assert table.read().count() == n_rows + 1
+
+
 def test_upserts_replace_and_delete_whole_keys(spark, table):
     assert table.read().count() == 0
     first = [(1, "a"), (1, "b"), (2, "c"), (3, "d")]
