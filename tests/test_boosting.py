@@ -98,6 +98,27 @@ def test_nodes_that_cannot_split_are_not_searched_again():
     assert growth.trees.rows.take(searched).min() >= 4
 
 
+def test_large_blocks_count_two_features_in_a_pass_and_exactly(monkeypatch):
+    values, label = sample(20_000)
+    labels = np.column_stack([label, np.where(values[:, 3] > -1, -label, np.nan)])
+    settings = BoostSettings(row_sampling=1, column_sampling=0.75, max_depth=8, bins=8)
+    start = Start.from_rows(values, labels, settings.bins)
+    block = Block.of(start, values, labels, np.arange(20_000), np.zeros(20_000, bool))
+    growth, bincount, counted = Growth(settings, start, 0), np.bincount, []
+    monkeypatch.setattr(np, "bincount", lambda *a: counted.append(len(a[0])) or bincount(*a))
+    while not growth.is_finished:
+        histogram, roots = block.histogram(growth), growth.trees.roots[:, None].repeat(20_000, 1)
+        reached = growth.trees.descend(block.codes, growth.level, roots)
+        gradient = np.rint(block.residual / start.unit[:, None])
+        for position, node in enumerate(growth.nodes):
+            own = np.nonzero((reached == node) & ~np.isnan(gradient))
+            codes = block.codes[growth.features][:, own[1]]
+            expected = [[bincount(code, by, 9) for code in codes] for by in (gradient[own], None)]
+            np.testing.assert_array_equal(histogram[:, :, position], expected)
+        growth.split(growth.best_splits(histogram))
+    assert sum(counted) == 2 * labels.size * settings.max_depth
+
+
 def test_a_model_does_not_depend_on_its_companions():
     values, labels = sample()
     other = np.where(values[:, 3] > 0, 1e6 * values[:, 3], np.nan)
