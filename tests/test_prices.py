@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from gridcast.errors import MissingColumnError
+from gridcast.operators.frames import partition_count
 from gridcast.plans import prices
 from gridcast.sources import landing, price_csv
 from tests.builders import column, frame, price_line, tuples, utc
@@ -117,3 +118,18 @@ def test_landed_files_read_back(spark, tmp_path):
     columns = [*price_csv.FILE_COLUMNS, "has_bom", "status", "lines"]
     expected = tuples(price_csv.inspect_files(original), *columns)
     assert tuples(price_csv.inspect_files(landed), *columns) == expected
+
+
+def test_many_landed_files_share_their_folders_and_tasks(spark, tmp_path):
+    rows = spark.range(4000).selectExpr(
+        "id % 3999 AS doc_id",
+        "elt(int(id % 2) + 1, 'a/b +%=ä', '') AS eic",
+        "0 AS batch_seq",
+        "timestamp(id % 3999 - 5) AS fetched_at",
+        "string(id) AS payload",
+    )
+    landing.write_landed(rows.coalesce(1), str(tmp_path / "landed"), "dayahead_docs")
+    landed = landing.read_landed(spark, str(tmp_path / "landed"), "dayahead_docs")
+    assert tuples(landed) == [(*row[:-1], f"{row[-1]}\r\n") for row in tuples(rows)]
+    assert sum(path.is_dir() for path in (tmp_path / "landed").rglob("*")) == 4
+    assert landed.rdd.getNumPartitions() <= 3 * partition_count(spark)
