@@ -1,9 +1,10 @@
 """Training many boosted models at once, across the row partitions of their examples.
 
 The examples are binned once, into blocks of bounded size that stay where they are. All models then
-grow in step, whatever their label, settings or fold. A pass is one Spark job: every block
-emits its histograms, a shuffle adds them up by model, and only the best splits come back. So the
-number of jobs doesn't depend on the number of models, nor what is collected on the number of rows.
+grow in step, whatever their label, settings or fold. A pass is one Spark job: every task adds up
+the histograms of a shard of the blocks for a team of the models, a shuffle adds up the shards, and
+only the best splits come back. So the number of jobs doesn't depend on the number of models, nor
+what is collected on the number of rows.
 
 That loop runs on RDDs, as MLlib's own does: it has hundreds of short jobs over cached arrays, in
 which there is nothing for a query planner to improve.
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import accumulate, count
 from typing import NamedTuple
@@ -26,24 +27,25 @@ from pyspark.sql import functions as F
 
 from gridcast.functions.numbers import finite
 from gridcast.models.arrays import pack, to_matrix, unpack, vector
-from gridcast.models.boosting import Block, Fitted, Growth, Progress, Start
+from gridcast.models.boosting import Block, Fitted, Growth, Progress, Start, narrowed
 from gridcast.models.settings import BoostSettings
 from gridcast.models.trees import EDGE_BITS, Trees, edge_quantiles
-from gridcast.operators.frames import parallelism, require_columns
+from gridcast.operators.frames import parallelism, require_columns, union_all
 from gridcast.sources.storage import ScratchTable
 
 BLOCK_ROWS = 32_768
 PASSES_PER_CHECKPOINT = 40
 
-_FEWEST_BLOCKS = 2
+_FEWEST_SHARDS = 2
+_BLOCKS_PER_SHARD = 32
 _ROWS_WORTH_A_TASK = 4096
 _LARGEST_BUNDLE = 12
 _BLOCKS_PER_SUM = 64
 _ERRORS = -1
 
-# A block's number, the arrays that all models share, and the residuals of each bundle.
-_Record = tuple[int, dict[str, np.ndarray], dict[int, np.ndarray]]
-# What adds up over blocks, keyed by bundle, growing tree or _ERRORS, and block.
+# A block's task, shard and number, the arrays that all models share, and each bundle's residuals.
+_Record = tuple[tuple[int, int, int], dict[str, np.ndarray], dict[int, np.ndarray]]
+# What adds up over shards, keyed by bundle, growing tree or _ERRORS, and shard.
 _Sums = tuple[tuple[int, int, int], np.ndarray]
 
 _FITTED = pa.schema(
@@ -81,6 +83,29 @@ class _Bundle(NamedTuple):
     labels: list[int]
 
 
+class Layout(NamedTuple):
+    """How one binning's work is cut: a task has a shard of the blocks and a team of the bundles."""
+
+    blocks: int
+    shards: int
+    teams: int
+
+    @classmethod
+    def of(cls, n_rows: int, n_bundles: int, block_rows: int, cores: int) -> Layout:
+        """Bound the rows of blocks and shards, and never make a single shard.
+
+        Every shard sends full histograms in every pass. Idle cores are therefore given teams of
+        their own, and further shards only when the bundles run out.
+        """
+        tasks = min(cores, n_rows * n_bundles // _ROWS_WORTH_A_TASK)
+        blocks = max(1, math.ceil(n_rows / block_rows))
+        fewest = max(math.ceil(blocks / _BLOCKS_PER_SHARD), _FEWEST_SHARDS)
+        teams = max(1, min(tasks // fewest, n_bundles))
+        at_once = max(1, tasks // teams)
+        shards = math.ceil(fewest / at_once) * at_once
+        return cls(math.ceil(blocks / shards) * shards, shards, teams)
+
+
 def train(
     examples: DataFrame,
     features: Sequence[str],
@@ -112,8 +137,11 @@ def train(
         runs = [
             Progress(own.settings, starts[own.binning].of_labels(own.labels)) for own in bundles
         ]
-        counts = [block_count(sizes.get(n, 0), block_rows, rows) for n in range(len(binnings))]
-        blocks = RowBlocks(_binned(rows, starts, counts), counts, bundles)
+        users, cores = Counter(own.binning for own in bundles), parallelism(rows.sparkSession)
+        layouts = [
+            Layout.of(sizes.get(n, 0), users[n], block_rows, cores) for n in range(len(binnings))
+        ]
+        blocks = RowBlocks(_binned(rows, starts, [own.blocks for own in layouts]), layouts, bundles)
         try:
             _boost(blocks, dict(enumerate(runs)))
         finally:
@@ -151,47 +179,45 @@ def training_arrays(rows: pa.Table) -> tuple[np.ndarray, ...]:
     return *matrices, rows["row_hash"].to_numpy(), rows["held_out"].to_numpy()
 
 
-def block_count(n_rows: int, block_rows: int, examples: DataFrame) -> int:
-    """Enough blocks to bound their rows and to keep the cores busy, and never a single one."""
-    busy = min(parallelism(examples.sparkSession), n_rows // _ROWS_WORTH_A_TASK)
-    return max(math.ceil(n_rows / block_rows), busy, _FEWEST_BLOCKS)
-
-
 class RowBlocks:
-    """The binned examples and their residuals, cached with one block to a partition.
+    """The binned examples and their residuals, cached with one shard and team to a partition.
 
     The codes are stored once. Residuals are stored every so many trees, and a lost partition is
     rebuilt from these two tables and the trees since.
     """
 
     def __init__(
-        self, binned: DataFrame, counts: Sequence[int], bundles: Sequence[_Bundle]
+        self, binned: DataFrame, layouts: Sequence[Layout], bundles: Sequence[_Bundle]
     ) -> None:
-        self._spark, self._counts = binned.sparkSession, counts
+        self._spark, self._layouts = binned.sparkSession, layouts
+        self._first_tasks = list(accumulate((own.shards * own.teams for own in layouts), initial=0))
         self._codes = ScratchTable(binned, "codes", maxRecordsPerFile=1)
         self._residuals: ScratchTable | None = None
         self._broadcasts: list[Broadcast] = []
         self._cached: list[RDD] = []
+        teams = [_teams(bundles, binning, own.teams) for binning, own in enumerate(layouts)]
 
         def at_the_start(row: Row) -> _Record:
-            arrays = unpack(row.arrays)
-            labels = arrays.pop("residual")
-            users = ((n, own) for n, own in enumerate(bundles) if own.binning == row.binning)
-            return row.block, arrays, {number: labels[own.labels] for number, own in users}
+            labels = unpack(row.labels)["residual"]
+            residuals = {n: labels[bundles[n].labels] for n in teams[row.binning][row.team]}
+            return (row.task, row.shard, row.block), unpack(row.arrays), residuals
 
-        self._cache(self._by_block(self._codes.rows).map(at_the_start))
+        self._cache(self._by_task(self._copies()).rdd.map(at_the_start))
 
     def survey(self, growing: Mapping[int, list[Growth]]) -> dict[int, list[np.ndarray]]:
         """One pass. Per bundle: its current errors, then the best splits of each growing tree."""
         shipped = self._spark.sparkContext.broadcast(cloudpickle.dumps(growing))
 
-        def measure(record: _Record) -> Iterator[_Sums]:
-            (number, arrays, residuals), growths = record, pickle.loads(shipped.value)
-            for bundle in residuals.keys() & growths.keys():
-                block = Block(residual=residuals[bundle], **arrays)
-                yield (bundle, _ERRORS, number), block.errors()
-                for tree, growth in enumerate(growths[bundle]):
-                    yield (bundle, tree, number), block.histogram(growth)
+        def measure(records: Iterable[_Record]) -> Iterator[_Sums]:
+            growths, totals = pickle.loads(shipped.value), defaultdict(np.int64)
+            for (_, shard, _), arrays, residuals in records:
+                for bundle in residuals.keys() & growths.keys():
+                    block = Block(residual=residuals[bundle], **arrays)
+                    totals[bundle, _ERRORS, shard] += block.errors()
+                    for tree, growth in enumerate(growths[bundle]):
+                        totals[bundle, tree, shard] += block.histogram(growth)
+            for key, total in totals.items():
+                yield key, total if key[1] == _ERRORS else narrowed(total)
 
         def decide(sums: Iterable[_Sums]) -> Iterator[_Sums]:
             growths = pickle.loads(shipped.value)
@@ -200,7 +226,8 @@ class RowBlocks:
                 yield key, total if tree == _ERRORS else growths[bundle][tree].best_splits(total)
 
         tasks = min(len(growing), parallelism(self._spark))
-        summed = _sum_over_blocks(self._cached[-1].flatMap(measure), max(self._counts), tasks)
+        shards = max(own.shards for own in self._layouts)
+        summed = _sum_over_shards(self._cached[-1].mapPartitions(measure), shards, tasks)
         decided, found = summed.mapPartitions(decide), defaultdict(list)
         for (bundle, *_), result in sorted(decided.collect()):
             found[bundle].append(result)
@@ -218,31 +245,34 @@ class RowBlocks:
         running = set(grown)
 
         def update(record: _Record) -> _Record:
-            number, arrays, residuals = record
+            place, arrays, residuals = record
             left = {bundle: residuals[bundle] for bundle in residuals.keys() & running}
             for bundle in left.keys() & shipped.value.keys():
                 left[bundle] = left[bundle] - Trees(**shipped.value[bundle]).predict(
                     arrays["codes"]
                 )
-            return number, arrays, left
+            return place, arrays, left
 
         self._cache(self._cached[-1].map(update))
 
     def checkpoint(self) -> None:
         """Store the residuals in the shared folder, and forget how they came about."""
 
-        def stored(record: _Record) -> tuple[int, bytes]:
-            return record[0], pack({str(bundle): own for bundle, own in record[2].items()})
+        def stored(record: _Record) -> tuple[int, int, int, bytes]:
+            return *record[0], pack({str(bundle): own for bundle, own in record[2].items()})
 
-        def restored(row: Row) -> _Record:
-            arrays = {name: own for name, own in unpack(row.arrays).items() if name != "residual"}
-            return row.block, arrays, {int(n): own for n, own in unpack(row.residuals).items()}
+        def restored(rows: Iterator[Row]) -> Iterator[_Record]:
+            for codes, row in zip(rows, rows, strict=True):
+                residuals = {int(n): own for n, own in unpack(row.residuals).items()}
+                yield (row.task, row.shard, row.block), unpack(codes.arrays), residuals
 
         rows = self._spark.createDataFrame(
-            self._cached[-1].map(stored), "block int, residuals binary"
+            self._cached[-1].map(stored), "task int, shard int, block int, residuals binary"
         )
         residuals = ScratchTable(rows, "residuals", maxRecordsPerFile=1)
-        self._cache(self._by_block(self._codes.rows, residuals.rows).map(restored))
+        both = union_all([self._copies().select("task", "block", "arrays"), residuals.rows])
+        in_pairs = self._by_task(both).sortWithinPartitions("block", F.isnull("arrays"))
+        self._cache(in_pairs.rdd.mapPartitions(restored))
         self._drop_history()
         self._residuals = residuals
 
@@ -252,13 +282,23 @@ class RowBlocks:
         self._cached.pop().unpersist()
         self._codes.release()
 
-    def _by_block(self, codes: DataFrame, *others: DataFrame) -> RDD:
-        for other in others:
-            codes = codes.join(other, "block")
-        return codes.repartitionById(sum(self._counts), "block").rdd
+    def _copies(self) -> DataFrame:
+        """Each stored block once per ``team``, with its ``shard`` and the ``task`` of the two."""
+        binning, team = F.col("binning"), F.col("team")
+        _, shards, teams = (F.lit(list(counts))[binning] for counts in zip(*self._layouts))
+        copies = self._codes.rows.withColumn("team", F.explode(F.sequence(F.lit(0), teams - 1)))
+        shard = F.col("block") % shards
+        task = F.lit(self._first_tasks)[binning] + team * shards + shard
+        return copies.withColumns({"shard": shard, "task": task})
+
+    def _by_task(self, blocks: DataFrame) -> DataFrame:
+        # Later views, such as expanding folds, tend to be larger, so their tasks start first.
+        n_tasks = self._first_tasks[-1]
+        return blocks.repartitionById(n_tasks, n_tasks - 1 - F.col("task"))
 
     def _cache(self, blocks: RDD) -> None:
-        self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+        # The records are pickled already, and live too briefly to be worth compressing.
+        self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
 
     def _drop_older(self) -> None:
         while len(self._cached) > 1:
@@ -290,14 +330,14 @@ def _boost(blocks: RowBlocks, runs: Mapping[int, Progress]) -> None:
             blocks.checkpoint()
 
 
-def _sum_over_blocks(measured: RDD, blocks: int, tasks: int) -> RDD:
-    """Add up the blocks, in a tree so that no task adds very many."""
-    groups = math.ceil(blocks / _BLOCKS_PER_SUM)
+def _sum_over_shards(measured: RDD, shards: int, tasks: int) -> RDD:
+    """Add up the shards, in a tree so that no task adds very many."""
+    groups = math.ceil(shards / _BLOCKS_PER_SUM)
 
     def add(arrays: Iterable[_Sums]) -> Iterable[_Sums]:
         totals = {}
-        for (bundle, kind, block), array in arrays:
-            key = (bundle, kind, block % groups)
+        for (bundle, kind, shard), array in arrays:
+            key = (bundle, kind, shard % groups)
             totals[key] = np.add(totals.get(key, 0), array, out=totals.get(key), dtype=float)
         return totals.items()
 
@@ -305,7 +345,14 @@ def _sum_over_blocks(measured: RDD, blocks: int, tasks: int) -> RDD:
         groups * tasks, lambda key: key[2] % groups * tasks + key[0] % tasks
     )
     summed = dealt.mapPartitions(add)
-    return summed if groups == 1 else _sum_over_blocks(summed, groups, tasks)
+    return summed if groups == 1 else _sum_over_shards(summed, groups, tasks)
+
+
+def _teams(bundles: Sequence[_Bundle], binning: int, n_teams: int) -> list[list[int]]:
+    """Deal out a binning's bundles by their length, so that teams stay even as bundles finish."""
+    own = [number for number, bundle in enumerate(bundles) if bundle.binning == binning]
+    own.sort(key=lambda n: (bundles[n].settings.n_trees, bundles[n].settings.max_depth))
+    return [own[team::n_teams] for team in range(n_teams)]
 
 
 def _bundles(
@@ -367,9 +414,9 @@ def _binned(rows: DataFrame, starts: Mapping[int, Start], counts: list[int]) ->
     def bin_block(table: pa.Table) -> pa.Table:
         binning = table["_binning"][:1]
         block = Block.of(starts[binning[0].as_py()], *training_arrays(table.sort_by("row_hash")))
-        return pa.table(
-            {"block": table["block"][:1], "binning": binning, "arrays": [pack(vars(block))]}
-        )
+        arrays = vars(block)
+        packed = {"labels": [pack({"residual": arrays.pop("residual")})], "arrays": [pack(arrays)]}
+        return pa.table({"block": table["block"][:1], "binning": binning, **packed})
 
     binning, firsts = F.col("_binning"), list(accumulate(counts, initial=0))
     block = F.lit(firsts)[binning] + F.pmod("row_hash", F.lit(counts)[binning]).cast("int")
@@ -377,5 +424,5 @@ def _binned(rows: DataFrame, starts: Mapping[int, Start], counts: list[int]) ->
         rows.select(block.alias("block"), binning, "values", "labels", "row_hash", "held_out")
         .repartitionById(sum(counts), "block")
         .groupBy("block")
-        .applyInArrow(bin_block, "block int, binning int, arrays binary")
+        .applyInArrow(bin_block, "block int, binning int, labels binary, arrays binary")
     )

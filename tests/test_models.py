@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 
@@ -115,6 +116,34 @@ def test_no_task_holds_all_pooled_examples(train, monkeypatch):
     assert 0 < max(sizes) < 0.6 * train.count()
 
 
+def test_more_blocks_do_not_shuffle_more_histograms(train, monkeypatch):
+    partition_by, sent = RDD.partitionBy, []
+
+    def count_records(records, *arguments):
+        sent.append(records.count())
+        return partition_by(records, *arguments)
+
+    monkeypatch.setattr(RDD, "partitionBy", count_records)
+    for block_rows in (PROBLEM.block_rows, 100):
+        fit(train, replace(QUICK, n_trees=1, max_depth=1), replace(PROBLEM, block_rows=block_rows))
+    assert sent[:2] == sent[2:]
+
+
+def test_many_models_are_dealt_to_teams_and_stay_the_same(train, monkeypatch):
+    assert training.Layout.of(100_000, 20, training.BLOCK_ROWS, cores=12) == (4, 2, 6)
+    specs = [ModelSpec("target_0", replace(QUICK, n_trees=n, max_depth=2)) for n in (1, 2, 3)]
+
+    def forecasts():
+        fitted = training.train(train, PROBLEM.features, specs, PROBLEM.row_key)
+        return [Booster.from_bytes(row[-1]).predict(np.eye(5)).tolist() for row in tuples(fitted)]
+
+    expected = forecasts()
+    monkeypatch.setattr(training.Layout, "of", lambda *_: training.Layout(6, 3, 2))
+    monkeypatch.setattr(training, "PASSES_PER_CHECKPOINT", 3)
+    monkeypatch.setattr(training, "_BLOCKS_PER_SUM", 2)
+    assert forecasts() == expected
+
+
 def test_no_examples_give_no_models(train, later):
     empty = fit(train.limit(0), QUICK, PROBLEM)
     assert tuples(empty.timeline(later).agg(F.count("*"), F.count("yhat"))) == [(360, 0)]
