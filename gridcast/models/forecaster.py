@@ -16,7 +16,7 @@ from gridcast.features import FEATURES
 from gridcast.models.arrays import from_matrix, to_matrix, vector
 from gridcast.models.settings import BoostSettings
 from gridcast.models.training import BLOCK_ROWS, ModelSpec, train
-from gridcast.models.trees import Booster
+from gridcast.models.trees import Booster, predict_all
 from gridcast.operators.frames import require_columns
 from gridcast.operators.scoring import by_horizon, forecast_column, score, target_column
 from gridcast.settings import HORIZONS, MARKET
@@ -100,10 +100,7 @@ class BoostedForecaster(Forecaster):
 
         @F.arrow_udf("array<double>")
         def forecast(vectors: pa.Array) -> pa.Array:
-            values = to_matrix(vectors)
-            unknown = np.full(len(values), np.nan)
-            outputs = [booster.predict(values) if booster else unknown for booster in boosters]
-            return from_matrix(np.column_stack(outputs))
+            return from_matrix(predict_all(boosters, to_matrix(vectors)))
 
         # Marked so that Catalyst calls it once per row, and not once for each use of its result.
         forecasts = forecast.asNondeterministic()(vector(self.features))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -125,9 +126,12 @@ class Booster:
     trees: Trees
 
     def predict(self, values: np.ndarray) -> np.ndarray:
-        """Forecast a matrix of rows by features, in passes that fit the processor's cache."""
-        codes = encode(values, self.edges)
-        passes = np.array_split(codes, 1 + len(values) // _ROWS_PER_PASS, axis=1)
+        """Forecast a matrix of rows by features."""
+        return self.predict_encoded(encode(values, self.edges))
+
+    def predict_encoded(self, codes: np.ndarray) -> np.ndarray:
+        """Forecast rows that are binned already, in passes that fit the processor's cache."""
+        passes = np.array_split(codes, 1 + codes.shape[1] // _ROWS_PER_PASS, axis=1)
         outputs = [self.trees.predict(np.ascontiguousarray(part)).sum(axis=0) for part in passes]
         return self.base + np.concatenate(outputs)
 
@@ -142,3 +146,14 @@ class Booster:
     def from_bytes(cls, packed: bytes) -> Booster:
         arrays = unpack(packed)
         return cls(arrays.pop("edges"), float(arrays.pop("base")), Trees(**arrays))
+
+
+def predict_all(boosters: Sequence[Booster | None], values: np.ndarray) -> np.ndarray:
+    """``[row, model]`` forecasts, NaN without a model. Models with equal edges share codes."""
+    forecasts, codes = np.full((len(values), len(boosters)), np.nan), {}
+    for column, booster in zip(forecasts.T, boosters):
+        if booster:
+            if (edges := booster.edges.tobytes()) not in codes:
+                codes[edges] = encode(values, booster.edges)
+            column[:] = booster.predict_encoded(codes[edges])
+    return forecasts

@@ -12,7 +12,7 @@ from gridcast.models.adaptive import Trial, propose
 from gridcast.models.boosting import Block, Growth, Progress, Start
 from gridcast.models.settings import DEFAULT_GRID, BoostSettings, Search
 from gridcast.models.shapley import shapley_values
-from gridcast.models.trees import MISSING, Booster, encode
+from gridcast.models.trees import MISSING, Booster, encode, predict_all
 
 UNSAMPLED = BoostSettings(row_sampling=1, column_sampling=1)
 
@@ -168,6 +168,16 @@ def test_boosters_survive_serialisation():
     np.testing.assert_array_equal(restored.predict(values), booster.predict(values))
 
 
+def test_models_with_the_same_edges_bin_their_rows_once(monkeypatch):
+    values, labels = sample()
+    settings = [BoostSettings(n_trees=2), BoostSettings(n_trees=3), BoostSettings(2, bins=4)]
+    boosters = [boost(values, labels, own)[0].booster for own in settings]
+    expected, calls = [*(own.predict(values) for own in boosters), np.full(300, np.nan)], []
+    monkeypatch.setattr("gridcast.models.trees.encode", lambda *a: calls.append(a) or encode(*a))
+    np.testing.assert_array_equal(predict_all([*boosters, None], values).T, expected)
+    assert len(calls) == 2
+
+
 def worth(trees, tree, node, codes, known):
     """A tree's mean output for one row, if only the ``known`` features are looked at."""
     if not trees.gain[tree, node]:
