@@ -147,12 +147,21 @@ def within_spans(
 
 
 def sample_hourly(
-    readings: DataFrame, spans: DataFrame, keys: Sequence[str], values: Sequence[str]
+    readings: DataFrame,
+    spans: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    together: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per hour of each span, with the mean of the readings at exactly that time."""
+    """One row per hour of each span, with the mean of the readings at exactly that time.
+
+    Series that agree in the keys ``together`` get each hour in the same partition, so combining
+    them takes no further shuffle.
+    """
     hours = expand_hours(spans).select(*keys, "ts", F.lit(True).alias("_on_grid"))
+    rows = union_all([hours, readings.select(*keys, "ts", *values)])
     return (
-        union_all([hours, readings.select(*keys, "ts", *values)])
+        (for_heavy_work(rows, *together, "ts") if together else rows)
         .groupBy(*keys, "ts")
         .agg(F.max("_on_grid").alias("_on_grid"), *(F.avg(name).alias(name) for name in values))
         .where("_on_grid")

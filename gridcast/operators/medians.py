@@ -1,10 +1,10 @@
-"""Exact medians that never hold a group's values in memory."""
+"""Exact medians that never hold a large group's values in memory."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.operators.frames import same_series
@@ -44,6 +44,13 @@ def exact_median(
     )
 
 
+def small_median(column: str) -> Column:
+    """The exact median as an aggregate, for groups that are known to be small."""
+    ordered, count = F.sort_array(F.collect_list(column)), F.count(column)
+    lower, upper = (F.get(ordered, F.floor(at / 2).cast("int")) for at in (count - 1, count))
+    return lower / 2 + upper / 2
+
+
 def column_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The exact median of each column, for groups of any size that have any value."""
     cell = [*keys, "_column"]

@@ -45,10 +45,12 @@ def dayahead_prices(tables: InputTables) -> DataFrame:
     return dayahead.area_prices(dayahead_documents(tables), tables["market_areas"])
 
 
-def point_hours(tables: InputTables, settings: Preparation = Preparation()) -> DataFrame:
-    """The hourly weather of every point."""
+def point_hours(
+    tables: InputTables, settings: Preparation = Preparation(), members: DataFrame | None = None
+) -> DataFrame:
+    """The hourly weather of every point, or of ``members`` and with their columns."""
     readings = weather.parse_readings(tables["weather_docs"], settings.variables)
-    return weather.point_hours(readings, settings.variables)
+    return weather.point_hours(readings, settings.variables, members)
 
 
 def area_weather(tables: InputTables, settings: Preparation = Preparation()) -> DataFrame:

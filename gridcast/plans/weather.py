@@ -20,13 +20,15 @@ from gridcast.operators.frames import (
 )
 from gridcast.operators.gaps import Fill, regularize
 from gridcast.operators.grid import hourly_grid, sample_hourly, time_spans
-from gridcast.operators.medians import column_medians
+from gridcast.operators.medians import column_medians, small_median
 from gridcast.settings import MARKET, WEATHER_VARIABLES, Preparation
 from gridcast.sources.storage import materialize
 from gridcast.sources.weather_json import document_readings, read_documents
 
 REJECTED_WEIGHTS = ("count_mismatch", "zero_sum")
 GAP_SITES_PER_TASK = 256
+# The most points whose readings of one hour may meet in a task.
+POINTS_PER_GROUP = 10_000
 
 _SMALLEST_WEIGHT_SUM = 1e-12
 _NEAREST_KM = 1.0
@@ -126,10 +128,29 @@ def area_members(
     return materialize(members, "area-members")
 
 
-def point_hours(readings: DataFrame, variables: Sequence[str] = WEATHER_VARIABLES) -> DataFrame:
-    """Each point's series, every 60 minutes from its first reading; repeated times are averaged."""
+def point_hours(
+    readings: DataFrame,
+    variables: Sequence[str] = WEATHER_VARIABLES,
+    members: DataFrame | None = None,
+    spans: DataFrame | None = None,
+) -> DataFrame:
+    """Each point's series, every 60 minutes from its first reading; repeated times are averaged.
+
+    Args:
+        members: the only points that are wanted, with their ``area`` and further columns to add.
+            Unless there are too many, the points of a market or an area share a partition for each
+            hour, and combining them takes no further shuffle.
+        spans: each point's ``first_ts`` and ``last_ts``, in place of those of its readings.
+    """
     timed = readings.where(F.col("ts").isNotNull())
-    return sample_hourly(timed, time_spans(timed, ["point_id"]), ["point_id"], variables)
+    spans = time_spans(timed, ["point_id"]) if spans is None else spans
+    if members is None:
+        return sample_hourly(timed, spans, ["point_id"], variables)
+    for together in (MARKET, ["area"]):
+        if set(together) <= set(members.columns) and not _is_crowded(members, together):
+            placed = (rows.join(members, "point_id") for rows in (timed, spans))
+            return sample_hourly(*placed, members.columns, variables, together)
+    return sample_hourly(timed, spans, ["point_id"], variables).join(members, "point_id")
 
 
 def area_weather(
@@ -145,7 +166,7 @@ def area_weather(
     An area with weights sums value times share. A missing value then counts as zero, unless
     ``rescale`` divides by the shares that are present. Other areas take the mean or the median.
     """
-    group, rows = [*keys, "area", "ts"], hours.join(members, "point_id")
+    group, rows = [*keys, "area", "ts"], _placed(hours, members)
     has_weights = F.count("share") > 0
 
     def combined(points: DataFrame, unweighted: Callable[[str], Column]) -> DataFrame:
@@ -160,6 +181,8 @@ def area_weather(
 
     if settings.unweighted == "mean":
         return combined(rows, F.avg)
+    if not _is_crowded(members, ["area"]):
+        return combined(rows, small_median)
     rows = materialize(rows, "area-points")
     medians = column_medians(rows.where(F.col("share").isNull()), group, settings.variables)
     both = combined(rows, lambda name: F.lit(None)).unionByName(medians, allowMissingColumns=True)
@@ -269,6 +292,15 @@ def sites_with_donors(sites: DataFrame, donors: DataFrame) -> DataFrame:
     return for_heavy_work(shared, *hour, "share").join(copied.drop("n_shares"), [*hour, "share"])
 
 
+def _placed(hours: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the members' columns. Hours that have them keep them, and their partitioning too."""
+    return hours if set(members.columns) <= set(hours.columns) else hours.join(members, "point_id")
+
+
+def _is_crowded(members: DataFrame, group: Sequence[str]) -> bool:
+    return not members.groupBy(*group).count().where(F.col("count") > POINTS_PER_GROUP).isEmpty()
+
+
 def _with_known_point(documents: DataFrame, points: DataFrame) -> DataFrame:
     known = points.select("point_id", F.lit(True).alias("known_point"))
     return documents.join(known, "point_id", "left").fillna(False, ["known_point"])

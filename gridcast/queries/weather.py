@@ -39,9 +39,10 @@ def load_area_weather(spark: SparkSession, folder: str, output: Output | None =
 def area_weather_median(spark: SparkSession, folder: str) -> DataFrame:
     """Each area's hourly weather as the median of its points, whatever their weights."""
     tables = InputTables(spark, folder)
-    members = weather.area_members(tables["weather_points"], tables["market_areas"], weighted=False)
+    points, areas = tables["weather_points"], tables["market_areas"]
+    members = weather.area_members(points, areas, [], weighted=False)
     settings = Preparation(unweighted="median")
-    return weather.area_weather(feeds.point_hours(tables), members, [], settings)
+    return weather.area_weather(feeds.point_hours(tables, settings, members), members, [], settings)
 
 
 def area_weather_rescaled(spark: SparkSession, folder: str) -> DataFrame:

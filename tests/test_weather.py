@@ -1,5 +1,7 @@
 """Weather responses, from JSON to areas. All documents, broken ones too, are made up."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +85,33 @@ def test_points_are_combined(spark, weights, unweighted, rescale, expected):
     assert column(found, "temperature_2m") == pytest.approx(expected)
 
 
+def three_points(spark):
+    values = [(0, 0, 10), (1, 0, 16), (1, 0, 24), (2, 0, 60), (0, 2, 10), (2, 2, 60)]
+    rows = [(point, utc("2024-09-01", hour), value) for point, hour, value in values]
+    return frame(spark, "point_id bigint, ts timestamp, temperature_2m double", rows)
+
+
+def hourly_shuffles(rows, capsys):
+    rows.explain()
+    return re.findall(r"Exchange hashpartitioning\(.*\bts#", capsys.readouterr().out)
+
+
+def test_area_medians_take_one_shuffle_unless_an_area_is_crowded(spark, capsys, monkeypatch):
+    areas = frame(spark, "market_areas", [("north", 1, None)])
+    members = weather.area_members(points(spark, None, None, None), areas)
+    settings = Preparation(variables=VARIABLES, unweighted="median")
+
+    def medians():
+        hours = weather.point_hours(three_points(spark), VARIABLES, members)
+        return weather.area_weather(hours, members, MARKET, settings)
+
+    assert len(hourly_shuffles(medians(), capsys)) == 1
+    assert column(medians(), "temperature_2m") == [20, None, 35]
+    monkeypatch.setattr(weather, "POINTS_PER_GROUP", 2)
+    assert len(hourly_shuffles(medians(), capsys)) > 1
+    assert column(medians(), "temperature_2m") == [20, None, 35]
+
+
 def test_one_huge_area_hour_is_paired_in_several_tasks(spark):
     hour = spark.range(2000).selectExpr("'north' AS area", "timestamp'2024-09-01' AS ts", "id")
     sites = hour.selectExpr("area", "ts", "id / 100 AS lat", "24d AS lon")
