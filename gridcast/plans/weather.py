@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.errors import RejectedInputError
@@ -234,6 +236,11 @@ def shrunk_values(
     return long.where(F.col("n_present") < F.col("n_points")).drop("n_points")
 
 
+def point_sites(points: DataFrame) -> DataFrame:
+    """Where each point lies."""
+    return points.select("point_id", "area", "lat", "lon")
+
+
 def neighbour_estimates(
     hours: DataFrame, points: DataFrame, variables: Sequence[str] = WEATHER_VARIABLES
 ) -> DataFrame:
@@ -243,18 +250,15 @@ def neighbour_estimates(
     act as one site on both sides of the join, and the matches are summed as they are made.
     """
     site = ["area", "ts", "lat", "lon"]
-    placed = hours.join(points.select("point_id", "area", "lat", "lon"), "point_id")
     missing = F.array_compact(F.array(*(F.when(F.col(v).isNull(), v) for v in variables)))
+    placed = _hours_with_a_gap(hours, point_sites(points), variables)
     gaps = placed.select("point_id", *site, F.explode(missing).alias("var_name"))
     gaps = materialize(gaps, "weather-gaps")
 
-    donors = (
-        placed.join(gaps, ["area", "ts"], "left_semi")
-        .groupBy("area", "ts", F.col("lat").alias("donor_lat"), F.col("lon").alias("donor_lon"))
-        .agg(
-            *(F.count(v).alias(f"n_{v}") for v in variables),
-            *(F.sum(v).alias(f"sum_{v}") for v in variables),
-        )
+    donor = F.col("lat").alias("donor_lat"), F.col("lon").alias("donor_lon")
+    donors = placed.groupBy("area", "ts", *donor).agg(
+        *(F.count(v).alias(f"n_{v}") for v in variables),
+        *(F.sum(v).alias(f"sum_{v}") for v in variables),
     )
     distance = great_circle_km(*map(F.col, ("lat", "lon", "donor_lat", "donor_lon")))
     matches = evaluate_once(
@@ -270,7 +274,8 @@ def neighbour_estimates(
         *(F.sum(f"n_{v}").alias(f"n_{v}") for v in variables), *map(estimate, variables)
     )
     rows = {v: {"n_neighbours": f"n_{v}", "estimate": f"estimate_{v}"} for v in variables}
-    return gaps.join(stack(wide, site, "var_name", rows), [*site, "var_name"]).select(
+    estimates = stack(wide, site, "var_name", rows).hint("merge")
+    return gaps.join(estimates, [*site, "var_name"]).select(
         "point_id", "ts", "var_name", "n_neighbours", "estimate"
     )
 
@@ -289,7 +294,19 @@ def sites_with_donors(sites: DataFrame, donors: DataFrame) -> DataFrame:
     )
     shared = sites.withColumn("share", F.pmod(F.xxhash64("lat", "lon"), n_shares))
     copied = donors.withColumn("share", F.explode(F.sequence(F.lit(0), n_shares - 1)))
-    return for_heavy_work(shared, *hour, "share").join(copied.drop("n_shares"), [*hour, "share"])
+    copied = copied.drop("n_shares").hint("merge")
+    return for_heavy_work(shared, *hour, "share").join(copied, [*hour, "share"])
+
+
+def _hours_with_a_gap(hours: DataFrame, sites: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """All points' rows of the area-hours in which a value is missing. ``hours`` is read once."""
+    placed, hour = _placed(hours, sites), ["area", "ts"]
+    has_gap = reduce(operator.or_, map(F.isnull, variables), F.lit(False))
+    if _is_crowded(sites, ["area"]):
+        placed = materialize(placed, "placed-hours")
+        return placed.join(placed.where(has_gap).select(hour), hour, "left_semi")
+    marked = placed.withColumn("_has_gap", F.bool_or(has_gap).over(Window.partitionBy(hour)))
+    return materialize(marked.where("_has_gap AND area IS NOT NULL").drop("_has_gap"), "gap-hours")
 
 
 def _placed(hours: DataFrame, members: DataFrame) -> DataFrame:

@@ -55,7 +55,8 @@ def area_weather_rescaled(spark: SparkSession, folder: str) -> DataFrame:
 def weather_neighbour_fill(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate of every missing reading, from the other points of its area."""
     tables = InputTables(spark, folder)
-    return weather.neighbour_estimates(feeds.point_hours(tables), tables["weather_points"])
+    sites = weather.point_sites(tables["weather_points"])
+    return weather.neighbour_estimates(feeds.point_hours(tables, members=sites), sites)
 
 
 def weather_hourly(spark: SparkSession, folder: str) -> DataFrame:

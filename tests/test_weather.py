@@ -112,6 +112,23 @@ def test_area_medians_take_one_shuffle_unless_an_area_is_crowded(spark, capsys,
     assert column(medians(), "temperature_2m") == [20, None, 35]
 
 
+@pytest.mark.parametrize("points_per_group", [2, 3])
+def test_neighbour_estimates_read_the_hours_once(spark, monkeypatch, points_per_group):
+    monkeypatch.setattr(weather, "POINTS_PER_GROUP", points_per_group)
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def reading(point):
+        reads.add(1)
+        return [10.0, None, 30.0][point]
+
+    hours = spark.range(3, numPartitions=1).toDF("point_id")
+    hours = hours.withColumns({"ts": F.lit(utc("2024-09-01")), "rain": reading("point_id")})
+    found = weather.neighbour_estimates(hours, points(spark, 1, 1, 1), ["rain"])
+    assert tuples(found, "point_id", "n_neighbours", "estimate") == [(1, 2, 20)]
+    assert reads.value == 3
+
+
 def test_one_huge_area_hour_is_paired_in_several_tasks(spark):
     hour = spark.range(2000).selectExpr("'north' AS area", "timestamp'2024-09-01' AS ts", "id")
     sites = hour.selectExpr("area", "ts", "id / 100 AS lat", "24d AS lon")
