@@ -55,11 +55,12 @@ def point_hours(
 
 def area_weather(tables: InputTables, settings: Preparation = Preparation()) -> DataFrame:
     """The hourly weather of every area."""
-    hours, members = concurrently(
+    readings, members = concurrently(
         tables.spark,
-        lambda: point_hours(tables, settings),
+        lambda: weather.parse_readings(tables["weather_docs"], settings.variables),
         lambda: weather.area_members(tables["weather_points"], tables["market_areas"]),
     )
+    hours = weather.point_hours(readings, settings.variables, members)
     return weather.area_weather(hours, members, MARKET, settings)
 
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from gridcast.plans import dataset, feeds
+from gridcast.plans import dataset, feeds, weather
 from gridcast.queries.catalog import QUERIES
 from gridcast.sources.tables import InputTables
 
@@ -53,6 +53,11 @@ def test_hourly_windows_are_cut_into_time_blocks(spark, awkward, plan_of, name):
     assert_scales(plan_of(QUERIES[name](spark, awkward)))
 
 
+def test_weather_goes_from_readings_to_market_means_in_one_shuffle(spark, awkward, plan_of):
+    plan = plan_of(weather.mean_over_areas(feeds.area_weather(InputTables(spark, awkward))))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*\bts#", plan)) == 1
+
+
 def test_the_holdout_dates_reach_both_scans(spark, awkward, plan_of):
     plan = plan_of(QUERIES["holdout_split"](spark, awkward))
     assert len(re.findall(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(origin", plan)) == 2
