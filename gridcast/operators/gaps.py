@@ -51,11 +51,18 @@ def fill_gaps(series: DataFrame, keys: Sequence[str], rules: Mapping[str, Fill])
     leaves open then meet in one group per series, to look across any number of empty blocks.
     """
     rows = with_block(series).withColumn("_hour", clock.hour_number("ts"))
-    rows = rows.withColumns({f"_seen_{name}": _observation(name) for name in rules})
-    rows = rows.withColumns(_neighbours(rules, [*keys, BLOCK]))
+    seen = {f"_seen_{name}": _observation(name) for name in rules}
+    rows = rows.withColumns(seen).withColumns(_neighbours(rules, [*keys, BLOCK]))
 
     is_open = reduce(operator.or_, (_is_open(name, rule) for name, rule in rules.items()))
     rows = rows.withColumn("_group", F.when(is_open, None).otherwise(F.col(BLOCK)))
+    # Only a missing value takes its neighbours along into the shuffle.
+    needed = {
+        f"_{side}_{name}": F.when(F.col(name).isNull(), F.col(f"_{side}_{name}"))
+        for name in rules
+        for side in ("before", "after")
+    }
+    rows = rows.withColumns(needed).drop(*seen).repartition(*keys, "_group").withColumns(seen)
     across = _neighbours(rules, [*keys, "_group"])
     rows = rows.withColumns({name: F.coalesce(name, found) for name, found in across.items()})
 

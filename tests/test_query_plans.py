@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from gridcast.operators.gaps import Fill, fill_gaps
 from gridcast.plans import dataset, feeds, weather
 from gridcast.queries.catalog import QUERIES
 from gridcast.sources.tables import InputTables
@@ -58,6 +59,14 @@ def test_weather_goes_from_readings_to_market_means_in_one_shuffle(spark, awkwar
     assert len(re.findall(r"Exchange hashpartitioning\(.*\bts#", plan)) == 1
 
 
+def test_observed_values_take_no_neighbours_across_blocks(spark, plan_of):
+    series = spark.range(9).selectExpr("id % 2 AS k", "timestamp(id * 3600) AS ts", "ln(id) AS y")
+    plan = plan_of(fill_gaps(series, ["k"], {"y": Fill()}))
+    (shuffled,) = re.findall(r"Exchange hashpartitioning\(k#\d+L, _group.*\n(.*)", plan)
+    assert "_seen_y" not in shuffled
+    assert len(re.findall(r"WHEN isnull\(y#\d+\) THEN _(?:before|after)_y", shuffled)) == 2
+
+
 def test_the_holdout_dates_reach_both_scans(spark, awkward, plan_of):
     plan = plan_of(QUERIES["holdout_split"](spark, awkward))
     assert len(re.findall(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(origin", plan)) == 2
