@@ -147,24 +147,31 @@ def origin_features(
     """The same features for just the local midnights ``origin``, at a fraction of the work.
 
     Each local day is packed into one row and sent to the few midnights that look at it. A group
-    is thus never larger than the features' reach.
+    is thus never larger than the features' reach. A day is shuffled once for each time block of
+    those midnights, and copied to them only there.
     """
     ahead, back = _reach(series, features)
     columns = list(dict.fromkeys(feature.column for feature in features.values()))
     hour = F.struct(clock.hour_number("ts").alias("_hour"), *columns)
     # One more day on either side allows for days of 23 hours.
-    shifts = F.sequence(F.lit(-(ahead // _HOURS_PER_DAY) - 1), F.lit(back // _HOURS_PER_DAY + 1))
+    shifts = range(-(ahead // _HOURS_PER_DAY) - 1, back // _HOURS_PER_DAY + 2)
     position = clock.hour_number("origin") - F.col("_hours")[0]["_hour"]
+
+    def block(shift: Column | int) -> Column:
+        return time_block((F.unix_date("_day") + shift) * _HOURS_PER_DAY)
+
     days = (
         series.groupBy(*keys, clock.local_date("ts", tz).alias("_day"))
         .agg(F.sort_array(F.collect_list(hour)).alias("_hours"))
-        .withColumn("_shift", F.explode(shifts))
-        .withColumn("origin", clock.local_midnight(F.date_add("_day", "_shift"), tz))
-        .withColumn("_on_grid", position == 0)
+        .withColumn(BLOCK, F.explode(F.sequence(block(shifts[0]), block(shifts[-1]))))
     )
     around_origins = (
-        for_heavy_work(days, *keys, "origin")
-        .groupBy(*keys, "origin")
+        for_heavy_work(days, *keys, BLOCK)
+        .withColumn("_shift", F.explode(F.lit(list(shifts))))
+        .where(F.col(BLOCK) == block(F.col("_shift")))
+        .withColumn("origin", clock.local_midnight(F.date_add("_day", "_shift"), tz))
+        .withColumn("_on_grid", position == 0)
+        .groupBy(*keys, BLOCK, "origin")
         .agg(
             F.flatten(F.sort_array(F.collect_list("_hours"))).alias("_hours"),
             F.bool_or("_on_grid").alias("_on_grid"),

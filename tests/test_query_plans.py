@@ -67,6 +67,12 @@ def test_observed_values_take_no_neighbours_across_blocks(spark, plan_of):
     assert len(re.findall(r"WHEN isnull\(y#\d+\) THEN _(?:before|after)_y", shuffled)) == 2
 
 
+def test_days_are_copied_to_their_origins_after_the_last_shuffle(spark, plan_of):
+    series = spark.range(99).selectExpr("timestamp(id * 3600) AS ts", "ln(id) AS y")
+    plan = plan_of(dataset.midnight_price_features(series, [], "UTC"))
+    assert re.search(r"Generate explode.*\[_shift#", plan.partition("Exchange")[0])
+
+
 def test_the_holdout_dates_reach_both_scans(spark, awkward, plan_of):
     plan = plan_of(QUERIES["holdout_split"](spark, awkward))
     assert len(re.findall(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(origin", plan)) == 2
