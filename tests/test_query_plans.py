@@ -6,6 +6,7 @@ import pytest
 
 from gridcast.operators.gaps import Fill, fill_gaps
 from gridcast.plans import dataset, feeds, weather
+from gridcast.plans.examples import paired_cells
 from gridcast.queries.catalog import QUERIES
 from gridcast.sources.tables import InputTables
 
@@ -73,6 +74,13 @@ def test_days_are_copied_to_their_origins_after_the_last_shuffle(spark, plan_of)
     assert re.search(r"Generate explode.*\[_shift#", plan.partition("Exchange")[0])
 
 
+def test_matrices_are_compared_without_shuffling_their_cells(spark, plan_of):
+    old, new = (spark.range(n, n + 2).selectExpr("id", f"{n} AS x") for n in (0, 1))
+    cells = paired_cells(old, new, ["id"])
+    assert "Generate" not in plan_of(cells).partition("Exchange")[2]
+    assert sorted(cells.collect()) == [(0, "x", 0, None), (1, "x", 0, 1), (2, "x", None, 1)]
+
+
 def test_the_holdout_dates_reach_both_scans(spark, awkward, plan_of):
     plan = plan_of(QUERIES["holdout_split"](spark, awkward))
     assert len(re.findall(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(origin", plan)) == 2
