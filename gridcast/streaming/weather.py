@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridcast.functions import clock
 from gridcast.jobs.output import Output
 from gridcast.operators.frames import concurrently
-from gridcast.operators.grid import hull, sample_hourly, time_spans, touched_blocks, within_spans
+from gridcast.operators.grid import hull, time_spans, touched_blocks, within_spans
 from gridcast.plans import weather
 from gridcast.settings import MARKET, Preparation
 from gridcast.sources.storage import materialize
@@ -41,7 +41,7 @@ def area_weather(
 
     def combined(known: DataFrame, wanted: DataFrame) -> DataFrame:
         nearby = within_spans(known, wanted, _POINT)
-        hours = sample_hourly(nearby, wanted, _POINT, settings.variables)
+        hours = weather.point_hours(nearby, settings.variables, members, wanted)
         return weather.area_weather(hours, members, MARKET, settings).drop("n_points")
 
     schema = combined(readings.read(blocks=()), spans.read()).schema
@@ -57,7 +57,7 @@ def area_weather(
         affected = _affected_spans(hull(spans.read(before=label), _POINT), added)
         stale = materialize(hull(affected.join(members, _POINT), ["area"]), "stale-areas")
         wanted = _clipped(hull(spans.read(), _POINT), stale.join(members, "area"))
-        blocks = touched_blocks(stale)
+        wanted, blocks = materialize(wanted, "stale-points"), touched_blocks(stale)
         fresh = combined(readings.read(blocks=blocks), wanted)
         stored = within_spans(table.read(blocks=blocks), stale, ["area"])
         table.upsert(changes(stored, fresh, table.keys), label)

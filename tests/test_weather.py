@@ -129,6 +129,17 @@ def test_neighbour_estimates_read_the_hours_once(spark, monkeypatch, points_per_
     assert reads.value == 3
 
 
+def test_a_stretch_of_the_members_hours_takes_one_shuffle(spark, capsys):
+    areas = frame(spark, "market_areas", [("north", 1, None)])
+    members = weather.area_members(points(spark, None, None, None), areas)
+    stretch = [(point, utc("2024-09-01", 1), utc("2024-09-01", 2)) for point in range(3)]
+    spans = frame(spark, "point_id bigint, first_ts timestamp, last_ts timestamp", stretch)
+    hours = weather.point_hours(three_points(spark), VARIABLES, members, spans)
+    found = weather.area_weather(hours, members, MARKET, Preparation(variables=VARIABLES))
+    assert len(hourly_shuffles(found, capsys)) == 1
+    assert column(found, "temperature_2m") == [None, 35]
+
+
 def test_one_huge_area_hour_is_paired_in_several_tasks(spark):
     hour = spark.range(2000).selectExpr("'north' AS area", "timestamp'2024-09-01' AS ts", "id")
     sites = hour.selectExpr("area", "ts", "id / 100 AS lat", "24d AS lon")
