@@ -67,6 +67,8 @@ _RAW_FEEDS = {
     "dayahead_docs": (3, 1),
     "weather_docs": (3, 1),
 }
+# Splits count as even while none has more than this many times a core's share of the rows.
+_LARGEST_SHARE = 1.4
 
 
 def conform(frame: DataFrame, schema: Mapping[str, str], what: str) -> DataFrame:
@@ -88,14 +90,20 @@ class InputTables:
         """A table, ready to work on.
 
         A raw feed with too few splits to keep the cores busy is dealt out to them by row position,
-        which no hot key can skew. A large one has enough splits, and is not shuffled.
+        which no hot key can skew. One with many splits, or with an even share of rows for
+        each core, is not shuffled.
         """
         scan, cores = self.scan(name), parallelism(self.spark)
         if name not in _RAW_FEEDS:
             return scan
         splits_per_core, adjacent = _RAW_FEEDS[name]
-        if scan.rdd.getNumPartitions() >= splits_per_core * cores:
+        splits = scan.rdd.getNumPartitions()
+        if splits >= splits_per_core * cores:
             return scan
+        if splits * _LARGEST_SHARE >= cores:
+            sizes = [size for _, size in scan.groupBy(F.spark_partition_id()).count().collect()]
+            if max(sizes, default=0) * cores <= _LARGEST_SHARE * sum(sizes):
+                return scan
         stretch = F.floor(F.col("_metadata.row_index") / adjacent) + F.col("_metadata.file_size")
         return scan.repartitionById(cores, (stretch % cores).cast("int"))
 

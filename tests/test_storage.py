@@ -127,3 +127,13 @@ def test_files_with_other_column_orders_keep_their_labels(spark, tmp_path):
     (tmp_path / "a.csv").write_text("origin,target_0,target_1\n2024-09-01 00:00:00+03:00,1,2\n")
     (tmp_path / "b [2].csv").write_text("target_1,target_0,origin\n4,3,2024-09-02 00:00:00+03:00\n")
     assert tuples(read_matrix(spark, str(tmp_path)), "target_0", "target_1") == [(1, 2), (3, 4)]
+
+
+def test_an_evenly_stored_feed_is_not_shuffled(spark, tmp_path, capsys):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(10 * cores, numPartitions=cores).selectExpr(
+        "id AS doc_id", "'zone' AS eic", "0 AS batch_seq", "now() AS fetched_at", "'' AS payload"
+    )
+    rows.write.parquet(str(tmp_path / "dayahead_docs.parquet"))
+    InputTables(spark, tmp_path)["dayahead_docs"].explain()
+    assert "Exchange" not in capsys.readouterr().out
