@@ -14,7 +14,8 @@ from gridcast.jobs.output import Output, run_label
 from gridcast.jobs.prepare import Matrices
 from gridcast.models.forecaster import BoostedForecaster, Problem, fit
 from gridcast.models.settings import BoostSettings
-from gridcast.operators.frames import concurrently
+from gridcast.operators.frames import concurrently, union_all
+from gridcast.operators.scoring import TARGET_PREFIX, by_horizon
 from gridcast.operators.splits import FIT, TEST, TRAIN, VALIDATE, expanding_folds
 from gridcast.settings import Holdout
 from gridcast.sources.storage import scratch_scope
@@ -57,7 +58,11 @@ class Registry:
         fitted, valid, test = (labelled & (F.col("role") == role) for role in (FIT, VALIDATE, TEST))
         error = F.abs(F.col("yhat") - F.col("actual"))
         horizons = self._output.spark.createDataFrame(zip(forecaster.horizons), "horizon int")
-        timeline = forecaster.timeline(examples, ["role"]).unionByName(horizons, True)
+        # The fitted examples are only counted, which takes no forecast.
+        own, labels = examples.where(F.col("role") == FIT), {"actual": TARGET_PREFIX}
+        counted = by_horizon(own, ["role"], forecaster.horizons, labels)
+        scored = forecaster.timeline(examples.where(F.col("role") != FIT), ["role"])
+        timeline = union_all([scored, counted, horizons])
         scores = timeline.groupBy(F.lit(version).alias("version"), "horizon").agg(
             F.lit(len(forecaster.features)).alias("n_features"),
             F.count_if(fitted).alias("n_fit"),

@@ -21,6 +21,8 @@ from gridcast.models.trees import Booster, Trees, encode
 from gridcast.operators.frames import parallelism, require_columns
 from gridcast.settings import MARKET
 
+_MODELS_PER_TASK = 6
+
 
 def explain(
     forecaster: BoostedForecaster, examples: DataFrame, keys: Sequence[str] = MARKET
@@ -31,30 +33,34 @@ def explain(
     are null for a horizon without a model.
     """
     require_columns(examples, forecaster.features, "the features to explain")
-    boosters = forecaster.boosters
+    boosters, width = forecaster.boosters, 2 + len(forecaster.features)
 
     @F.arrow_udf("array<double>")
-    def explained(models: pa.Array, vectors: pa.Array) -> pa.Array:
-        values, numbers = to_matrix(vectors), models.to_numpy()
-        results = np.full((len(values), 2 + values.shape[1]), np.nan)
-        for number in np.unique(numbers):
-            if booster := boosters[number]:
-                own = numbers == number
-                results[own, 0] = booster.predict(values[own])
-                results[own, 1], results[own, 2:] = shapley_values(booster, values[own])
-        return from_matrix(results)
-
-    # Preparing a model's paths costs as much as a few hundred rows, so a task takes one model.
-    n_models = len(boosters)
-    n_slices = max(1, 2 * parallelism(examples.sparkSession) // n_models)
-    task = F.pmod(F.hash(*keys, "origin"), F.lit(n_slices)) * n_models + F.col("model")
-    models = F.posexplode(F.lit(list(forecaster.horizons))).alias("model", "horizon")
+    def explained(teams: pa.Array, vectors: pa.Array) -> pa.Array:
+        values, numbers = to_matrix(vectors), teams.to_numpy()
+        results = np.full((len(values), _MODELS_PER_TASK, width), np.nan)
+        for model, booster in enumerate(boosters):
+            team, member = divmod(model, _MODELS_PER_TASK)
+            if booster and (own := numbers == team).any():
+                result = results[:, member]
+                result[own, 0] = booster.predict(values[own])
+                result[own, 1], result[own, 2:] = shapley_values(booster, values[own])
+        return from_matrix(results.reshape(len(values), -1))
+
+    # Preparing a model's paths costs as much as a few hundred rows, so a task takes only a team
+    # of the models. An example is shuffled once for each team.
+    horizons, firsts = list(forecaster.horizons), range(0, len(boosters), _MODELS_PER_TASK)
+    by_team = [F.lit(horizons[first : first + _MODELS_PER_TASK]) for first in firsts]
+    n_slices = max(1, 2 * parallelism(examples.sparkSession) // len(by_team))
+    task = F.pmod(F.hash(*keys, "origin"), F.lit(n_slices)) * len(by_team) + F.col("team")
+    teams = F.posexplode(F.array(*by_team)).alias("team", "horizons")
     features = F.posexplode(F.lit(list(forecaster.features))).alias("position", "feature")
-    result, position = F.col("result"), F.col("position")
+    result, position, start = F.col("result"), F.col("position"), F.col("member") * width
     return (
-        examples.select(*keys, "origin", vector(forecaster.features).alias("values"), models)
-        .repartitionById(n_slices * n_models, task)
-        .withColumn("result", explained.asNondeterministic()("model", "values"))
+        examples.select(*keys, "origin", vector(forecaster.features).alias("values"), teams)
+        .repartitionById(n_slices * len(by_team), task)
+        .withColumn("result", explained.asNondeterministic()("team", "values"))
+        .select("*", F.posexplode("horizons").alias("member", "horizon"))
         .select("*", features)
         .select(
             *keys,
@@ -62,9 +68,9 @@ def explain(
             "horizon",
             "feature",
             F.col("values")[position].alias("value"),
-            result[position + 2].alias("contribution"),
-            result[1].alias("base_value"),
-            result[0].alias("yhat"),
+            result[start + position + 2].alias("contribution"),
+            result[start + 1].alias("base_value"),
+            result[start].alias("yhat"),
         )
     )
 

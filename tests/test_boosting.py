@@ -10,8 +10,10 @@ import pytest
 
 from gridcast.models.adaptive import Trial, propose
 from gridcast.models.boosting import Block, Growth, Progress, Start
+from gridcast.models.counting import Columns
 from gridcast.models.settings import DEFAULT_GRID, BoostSettings, Search
 from gridcast.models.shapley import shapley_values
+from gridcast.models.training import _stretches
 from gridcast.models.trees import MISSING, Booster, encode, predict_all
 
 UNSAMPLED = BoostSettings(row_sampling=1, column_sampling=1)
@@ -119,6 +121,46 @@ def test_large_blocks_count_two_features_in_a_pass_and_exactly(monkeypatch):
     assert sum(counted) == 2 * labels.size * settings.max_depth
 
 
+@pytest.mark.parametrize(("row_sampling", "depth"), [(1, 3), (0.8, 5), (0.9, 7)])
+def test_overlapping_trees_share_a_count_and_get_the_same_sums(monkeypatch, row_sampling, depth):
+    values, label = sample(100_000)
+    values = np.column_stack([values, values[:, :3].round() + values[:, 1:]])
+    labels = np.column_stack([label, np.where(values[:, 3] > -1, -label, np.nan), label * np.nan])
+    settings = BoostSettings(row_sampling=row_sampling, max_depth=depth)
+    start, held_out = Start.from_rows(values, labels, settings.bins), np.arange(100_000) % 9 == 0
+    row_hash = np.random.default_rng(9).integers(-(2**63), 2**63, len(values))
+    block, run = Block.of(start, values, labels, row_hash, held_out), Progress(settings, start)
+    sums, counted = Columns.sums, []
+
+    def count_codes(columns, slots, weights, n_slots):
+        counted.append(len(columns.codes) * weights.size)
+        return sums(columns, slots, weights, n_slots)
+
+    monkeypatch.setattr(Columns, "sums", count_codes)
+    for _ in range(depth + 1):
+        counted.clear()
+        growths = run.next_pass()
+        together, shared_work = block.histograms(growths), sum(counted)
+        for growth, histogram in zip(growths, together, strict=True):
+            np.testing.assert_array_equal(histogram, block.histogram(growth))
+        if trees := run.split([own.best_splits(found) for own, found in zip(growths, together)]):
+            block.residual -= trees.predict(block.codes)
+    assert shared_work < 0.7 * (sum(counted) - shared_work)
+
+
+def test_a_task_joins_a_bounded_number_of_blocks_and_loses_no_row():
+    def record(number):
+        rows = np.arange(30_000) + 30_000 * number
+        arrays = {"codes": rows[None].astype(np.uint8), "row_hash": rows, "held_out": rows % 3 == 0}
+        return (0, 4, number), arrays, {7: rows[None] / 2}
+
+    joined = [Block.to_fit(blocks[7]) for _, blocks in _stretches(map(record, range(16)))]
+    assert [len(block.row_hash) for block in joined] == [140_000, 140_000, 40_000]
+    whole = Block.to_fit(joined)
+    np.testing.assert_array_equal(whole.row_hash, np.flatnonzero(np.arange(480_000) % 3))
+    np.testing.assert_array_equal(whole.residual[0], whole.row_hash / 2)
+
+
 def test_a_model_does_not_depend_on_its_companions():
     values, labels = sample()
     other = np.where(values[:, 3] > 0, 1e6 * values[:, 3], np.nan)

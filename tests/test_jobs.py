@@ -12,7 +12,7 @@ from gridcast.errors import RejectedInputError
 from gridcast.jobs import forecast, ingest, lags, refresh, registry, updates
 from gridcast.jobs.output import Output
 from gridcast.jobs.prepare import Matrices, prepare_matrices
-from gridcast.models.forecaster import Problem
+from gridcast.models.forecaster import BoostedForecaster, Problem
 from gridcast.models.settings import BoostSettings, Search
 from gridcast.operators.scoring import score
 from gridcast.plans import prices
@@ -326,3 +326,16 @@ def test_the_best_version_is_promoted_and_can_be_taken_back(matrices, output):
     assert stored.load(stored.promoted()).features == ("patchy",)
     stored.roll_back()
     assert stored.promoted() == "both"
+
+
+def test_registering_forecasts_only_the_examples_that_are_scored(matrices, output, monkeypatch):
+    predict, sizes = BoostedForecaster.predict, []
+
+    def count_rows(forecaster, examples):
+        sizes.append(examples.count())
+        return predict(forecaster, examples)
+
+    monkeypatch.setattr(BoostedForecaster, "predict", count_rows)
+    scores = registry.compare_feeds(matrices, output, Holdout(), QUICK, PROBLEM, {"all": ("",)})
+    assert tuples(scores.where("horizon = 0"), "n_fit", "n_valid", "n_test") == [(360, 120, 120)]
+    assert sizes == [240, 120]

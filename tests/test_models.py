@@ -144,6 +144,50 @@ def test_many_models_are_dealt_to_teams_and_stay_the_same(train, monkeypatch):
     assert forecasts() == expected
 
 
+def test_folds_divide_the_cores_until_their_tasks_are_long():
+    def tasks(quarter):
+        sizes = [((fold + 1) * quarter, fold * quarter) for fold in (1, 2, 3)]
+        layouts = training.Layout.sharing(sizes, [20] * 3, training.BLOCK_ROWS, cores=12)
+        return [own.shards * own.teams for own in layouts]
+
+    assert tasks(0) == [2, 2, 2]
+    assert tasks(34_000) == [2, 4, 6]
+    assert tasks(340_000) == [6, 12, 18]
+
+
+def test_the_rows_are_not_cached_anew_for_every_tree(train, monkeypatch):
+    persist, cached = RDD.persist, []
+    monkeypatch.setattr(RDD, "persist", lambda *a: cached.append(a[0]) or persist(*a))
+    fit(train, replace(QUICK, n_trees=6), PROBLEM)
+    assert len(cached) == 3 and not any(rows.is_cached for rows in cached)
+
+
+def test_one_large_bundle_among_small_ones_gets_all_tasks(train, monkeypatch):
+    specs = [ModelSpec("target_0", replace(QUICK, n_trees=n, max_depth=n)) for n in (1, 2, 4)]
+    sharing, layouts = training.Layout.sharing, []
+
+    def on_six_cores(sizes, n_bundles, block_rows, _):
+        layouts.extend(sharing(sizes, n_bundles, block_rows, 6))
+        return layouts
+
+    monkeypatch.setattr(training, "_ROWS_WORTH_A_TASK", 1)
+    monkeypatch.setattr(training.Layout, "sharing", on_six_cores)
+    training.train(train, PROBLEM.features, specs, PROBLEM.row_key)
+    assert layouts == [(6, 6, 1)]
+
+
+def test_a_fit_of_the_default_length_stores_its_rows_once(train, monkeypatch):
+    scratch_table, stored = training.ScratchTable, []
+
+    def note_purpose(rows, purpose, **options):
+        stored.append(purpose)
+        return scratch_table(rows, purpose, **options)
+
+    monkeypatch.setattr(training, "ScratchTable", note_purpose)
+    fit(train, BoostSettings(max_depth=1), PROBLEM)
+    assert stored == ["codes"]
+
+
 def test_no_examples_give_no_models(train, later):
     empty = fit(train.limit(0), QUICK, PROBLEM)
     assert tuples(empty.timeline(later).agg(F.count("*"), F.count("yhat"))) == [(360, 0)]
@@ -211,6 +255,13 @@ def test_a_cautious_forecast_overshoots_a_quarter_of_the_time(spark):
     assert overshoots == pytest.approx(0.25, abs=0.05)
 
 
+def test_both_fits_of_an_interval_share_their_passes(train, later, monkeypatch):
+    survey, passes = training.RowBlocks.survey, []
+    monkeypatch.setattr(training.RowBlocks, "survey", lambda *a: passes.append(a) or survey(*a))
+    variants.interval_forecast(train, later, 0.8, replace(QUICK, n_trees=2, max_depth=1), PROBLEM)
+    assert [len(growing) for _, growing in passes] == [2, 2, 2]
+
+
 def test_intervals_exist_without_a_validation_fold(train, later):
     found = variants.interval_forecast(train.limit(3), later, 0.8, QUICK, PROBLEM).toPandas()
     labelled, unlabelled = found[found.horizon == 0], found[found.horizon == 9]
@@ -225,6 +276,17 @@ def test_contributions_add_up_to_the_forecasts(forecaster, later):
     assert_same_rows(added, forecaster.timeline(later).select(*key, "yhat"))
 
 
+def test_examples_are_not_shuffled_once_for_each_model_explained(forecaster, later, monkeypatch):
+    models = {horizon: forecaster.models[PROBLEM.horizons[horizon // 3]] for horizon in range(8)}
+    many, by_id, sent = BoostedForecaster(PROBLEM.features, models), type(later).repartitionById, []
+    monkeypatch.setattr(type(later), "repartitionById", lambda *a: sent.append(a[0]) or by_id(*a))
+    key, explained = ["market_id", "origin", "horizon"], shapley.explain(many, later)
+    assert [rows.count() for rows in sent] == [2 * later.count()]
+    for yhat in (F.sum("contribution") + F.max("base_value"), F.max("yhat")):
+        found = explained.groupBy(*key).agg(yhat.alias("yhat"))
+        assert_same_rows(found, many.timeline(later).select(*key, "yhat"))
+
+
 def test_mllib_regressors_can_take_the_place_of_the_trees(train, later):
     regressors = {0: GBTRegressor(maxIter=2, seed=1), 5: LinearRegression(regParam=0.1)}
     scores = tuples(fit_regressor(train, regressors, PROBLEM).evaluate(later, "mae"))
