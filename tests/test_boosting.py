@@ -161,6 +161,31 @@ def test_a_task_joins_a_bounded_number_of_blocks_and_loses_no_row():
     np.testing.assert_array_equal(whole.residual[0], whole.row_hash / 2)
 
 
+def wide_block(n_rows, settings):
+    values, label = sample(n_rows)
+    values = np.column_stack([values, values[:, :3].round() + values[:, 1:]])
+    labels = np.column_stack([label, np.where(values[:, 3] > -1, -label, np.nan)])
+    start, held_out = Start.from_rows(values, labels, settings.bins), np.arange(n_rows) % 50 == 0
+    row_hash = np.random.default_rng(9).integers(-(2**63), 2**63, n_rows)
+    return Block.of(start, values, labels, row_hash, held_out), Progress(settings, start)
+
+
+@pytest.mark.parametrize("row_sampling", [0.5, 0.7])
+def test_trees_with_small_samples_share_the_count_of_their_top_levels(monkeypatch, row_sampling):
+    block, run = wide_block(30_000, BoostSettings(row_sampling=row_sampling, max_depth=3))
+    sums, counted = Columns.sums, []
+    monkeypatch.setattr(Columns, "sums", lambda *a: counted.append(a[2].size) or sums(*a))
+    for _ in range(5):
+        counted.clear()
+        growths = run.next_pass()
+        together = block.histograms(growths)
+        assert len(growths) < 3 or sum(counted) == block.residual.size
+        for growth, histogram in zip(growths, together, strict=True):
+            np.testing.assert_array_equal(histogram, block.histogram(growth))
+        if trees := run.split([own.best_splits(found) for own, found in zip(growths, together)]):
+            block.residual -= trees.predict(block.codes)
+
+
 def test_a_model_does_not_depend_on_its_companions():
     values, labels = sample()
     other = np.where(values[:, 3] > 0, 1e6 * values[:, 3], np.nan)
