@@ -188,6 +188,20 @@ def test_a_fit_of_the_default_length_stores_its_rows_once(train, monkeypatch):
     assert stored == ["codes"]
 
 
+def test_the_deepest_tree_of_a_bundle_is_searched_by_a_task_of_its_own(train, monkeypatch):
+    partition_by, dealt = RDD.partitionBy, []
+
+    def note_trees(*arguments):
+        records = partition_by(*arguments)
+        dealt.append([{key[1] for key in keys} for keys in records.keys().glom().collect()])
+        return records
+
+    monkeypatch.setattr(RDD, "partitionBy", note_trees)
+    monkeypatch.setattr(training, "parallelism", lambda _: 4)
+    fit(train, replace(QUICK, n_trees=3), PROBLEM)
+    assert dealt[2] == [{-1, 1, 2}, {0}]
+
+
 def test_no_examples_give_no_models(train, later):
     empty = fit(train.limit(0), QUICK, PROBLEM)
     assert tuples(empty.timeline(later).agg(F.count("*"), F.count("yhat"))) == [(360, 0)]
