@@ -202,6 +202,19 @@ def test_the_deepest_tree_of_a_bundle_is_searched_by_a_task_of_its_own(train, mo
     assert dealt[2] == [{-1, 1, 2}, {0}]
 
 
+def test_overlapping_views_count_a_value_once_and_get_their_own_edges(train):
+    subsets = [F.col("market_id") <= 2, F.col("market_id") >= 1, F.lit(True)]
+    views = [F.when(subset, False) for subset in subsets]
+    counted = training._value_counts(train, ["signal"], views)
+    assert counted.agg(F.sum("count")).first()[0] == train.count()
+    specs = [ModelSpec("target_0", replace(QUICK, n_trees=1, max_depth=1), n) for n in range(3)]
+    fitted = tuples(training.train(train, ["signal"], specs, PROBLEM.row_key, views))
+    for subset, (*_, booster) in zip(subsets, fitted, strict=True):
+        values = np.array(tuples(train.where(subset), "signal"))
+        expected = Start.from_rows(values, values, QUICK.bins).edges
+        np.testing.assert_array_equal(Booster.from_bytes(booster).edges, expected)
+
+
 def test_no_examples_give_no_models(train, later):
     empty = fit(train.limit(0), QUICK, PROBLEM)
     assert tuples(empty.timeline(later).agg(F.count("*"), F.count("yhat"))) == [(360, 0)]
