@@ -215,6 +215,19 @@ def test_overlapping_views_count_a_value_once_and_get_their_own_edges(train):
         np.testing.assert_array_equal(Booster.from_bytes(booster).edges, expected)
 
 
+def test_a_block_keeps_its_rows_to_fit_together(examples, monkeypatch):
+    survey, flags = training.RowBlocks.survey, []
+
+    def note_flags(blocks, *arguments):
+        flags.extend(arrays["held_out"].tolist() for _, arrays, _ in blocks._cached[-1].collect())
+        return survey(blocks, *arguments)
+
+    monkeypatch.setattr(training.RowBlocks, "survey", note_flags)
+    specs = [ModelSpec("target_0", replace(QUICK, n_trees=1, max_depth=1))]
+    training.train(examples, PROBLEM.features, specs, PROBLEM.row_key, [F.col("split") == "test"])
+    assert flags and all(own == sorted(own) and own[0] != own[-1] for own in flags)
+
+
 def test_no_examples_give_no_models(train, later):
     empty = fit(train.limit(0), QUICK, PROBLEM)
     assert tuples(empty.timeline(later).agg(F.count("*"), F.count("yhat"))) == [(360, 0)]
