@@ -122,17 +122,23 @@ class Layout(NamedTuple):
         """The layouts of binnings that share passes, from their rows in all and their rows to fit.
 
         Starting a task can cost more than its work. So the binnings divide the cores between them,
-        and a core gets several tasks in a pass only if those are long.
+        and a core gets several tasks in a pass only if those are long. A share counts only as far
+        as whole shards and teams can fill it.
         """
         work = np.array([to_fit for _, to_fit in sizes]) * n_bundles
         waves = max(1, min(work.sum() // (cores * _ROWS_WORTH_A_WAIT), np.count_nonzero(work)))
-        tasks = np.full(len(sizes), _FEWEST_SHARDS)
-        for _ in range(waves * cores - tasks.sum()):
-            tasks[np.argmax(work / tasks)] += 1
-        return [
-            cls.of(n_rows, bundles, block_rows, share)
-            for (n_rows, _), bundles, share in zip(sizes, n_bundles, tasks.tolist())
-        ]
+        shares = [_FEWEST_SHARDS] * len(sizes)
+
+        def layout(binning: int) -> Layout:
+            return cls.of(sizes[binning][0], n_bundles[binning], block_rows, shares[binning])
+
+        layouts = list(map(layout, range(len(sizes))))
+        for _ in range(waves * cores - sum(shares)):
+            busy = np.minimum(shares, [own.shards * own.teams for own in layouts])
+            slowest = np.argmax(work / busy)
+            shares[slowest] += 1
+            layouts[slowest] = layout(slowest)
+        return layouts
 
 
 def train(

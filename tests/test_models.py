@@ -228,6 +228,12 @@ def test_a_block_keeps_its_rows_to_fit_together(examples, monkeypatch):
     assert flags and all(own == sorted(own) and own[0] != own[-1] for own in flags)
 
 
+def test_views_get_shares_of_the_cores_that_their_teams_can_fill():
+    sizes = [(1_360_000, 1_360_000), (1_020_000, 1_020_000)]
+    layouts = training.Layout.sharing(sizes, [2, 2], training.BLOCK_ROWS, cores=12)
+    assert [own.shards * own.teams for own in layouts] == [6, 6]
+
+
 def test_no_examples_give_no_models(train, later):
     empty = fit(train.limit(0), QUICK, PROBLEM)
     assert tuples(empty.timeline(later).agg(F.count("*"), F.count("yhat"))) == [(360, 0)]
