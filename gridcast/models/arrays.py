@@ -30,6 +30,30 @@ def from_matrix(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel(), from_pandas=True))
 
 
+def to_planes(numbers: np.ndarray) -> np.ndarray:
+    """Signed integers as ``[byte, ...]``, with the sign in the lowest bit and no unused bytes.
+
+    The high bytes of small numbers then form runs of zeros, which a shuffle compresses away.
+    """
+    folded = (numbers << 1 ^ numbers >> 8 * numbers.itemsize - 1).view(f"u{numbers.itemsize}")
+    n_bytes = max(1, (int(folded.max(initial=0)).bit_length() + 7) // 8)
+    planes = np.empty((n_bytes, *numbers.shape), np.uint8)
+    for plane in planes:
+        plane[:] = folded
+        folded >>= 8
+    return planes
+
+
+def from_planes(planes: np.ndarray) -> np.ndarray:
+    """The inverse of :func:`to_planes`."""
+    size = 4 if len(planes) <= 4 else 8
+    folded = planes[-1].astype(f"u{size}")
+    for plane in planes[-2::-1]:
+        folded <<= 8
+        folded |= plane
+    return (folded >> 1 ^ -(folded & 1)).view(f"i{size}")
+
+
 def pack(arrays: Mapping[str, np.ndarray]) -> bytes:
     """Named arrays as one binary value, in NumPy's ``.npz`` format."""
     buffer = io.BytesIO()

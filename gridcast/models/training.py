@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.numbers import finite
-from gridcast.models.arrays import pack, to_matrix, unpack, vector
+from gridcast.models.arrays import from_planes, pack, to_matrix, to_planes, unpack, vector
 from gridcast.models.boosting import Block, Fitted, Growth, Progress, Start, narrowed
 from gridcast.models.settings import BoostSettings
 from gridcast.models.trees import EDGE_BITS, Trees, edge_quantiles
@@ -390,9 +390,13 @@ def _sum_over_shards(measured: RDD, shards: int, tasks: int) -> RDD:
     """Add up the shards, in a tree so that no task adds very many."""
     groups = math.ceil(shards / _BLOCKS_PER_SUM)
 
+    def shrink(sums: np.ndarray) -> np.ndarray | list[np.ndarray]:
+        return list(map(to_planes, sums)) if sums.dtype.kind == "i" else sums
+
     def add(arrays: Iterable[_Sums]) -> Iterable[_Sums]:
         totals = {}
-        for (bundle, kind, shard), array in arrays:
+        for (bundle, kind, shard), sent in arrays:
+            array = np.stack(list(map(from_planes, sent))) if isinstance(sent, list) else sent
             key = (bundle, kind, shard % groups)
             totals[key] = np.add(totals.get(key, 0), array, out=totals.get(key), dtype=float)
         return totals.items()
@@ -402,7 +406,7 @@ def _sum_over_shards(measured: RDD, shards: int, tasks: int) -> RDD:
         bundle, tree, shard = key
         return shard % groups * tasks + (2 * bundle + (tree == 0)) % tasks
 
-    summed = measured.partitionBy(groups * tasks, task_of).mapPartitions(add)
+    summed = measured.mapValues(shrink).partitionBy(groups * tasks, task_of).mapPartitions(add)
     return summed if groups == 1 else _sum_over_shards(summed, groups, tasks)
 
 

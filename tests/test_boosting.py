@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from gridcast.models.adaptive import Trial, propose
+from gridcast.models.arrays import from_planes, to_planes
 from gridcast.models.boosting import Block, Growth, Progress, Start
 from gridcast.models.counting import Columns
 from gridcast.models.settings import DEFAULT_GRID, BoostSettings, Search
@@ -186,6 +187,16 @@ def test_trees_with_small_samples_share_the_count_of_their_top_levels(monkeypatc
             block.residual -= trees.predict(block.codes)
 
 
+@pytest.mark.parametrize("kind", [np.int32, np.int64])
+def test_byte_planes_keep_every_number_in_the_bytes_that_it_needs(kind):
+    for n_bytes in range(1, 1 + np.dtype(kind).itemsize):
+        limit = 2 ** (8 * n_bytes - 1)
+        numbers = np.array([[-limit, -1, 0], [1, 77, limit - 1]], kind)
+        assert to_planes(numbers).shape == (n_bytes, 2, 3)
+        np.testing.assert_array_equal(from_planes(to_planes(numbers)), numbers)
+    assert from_planes(to_planes(np.zeros((2, 0, 3), kind))).shape == (2, 0, 3)
+
+
 def test_a_model_does_not_depend_on_its_companions():
     values, labels = sample()
     other = np.where(values[:, 3] > 0, 1e6 * values[:, 3], np.nan)

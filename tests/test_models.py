@@ -234,6 +234,19 @@ def test_views_get_shares_of_the_cores_that_their_teams_can_fill():
     assert [own.shards * own.teams for own in layouts] == [6, 6]
 
 
+def test_histograms_are_shuffled_in_few_bytes_a_cell(train, monkeypatch):
+    partition_by, sizes = RDD.partitionBy, []
+
+    def note_sizes(records, *arguments):
+        sent = [sums for (_, tree, _), sums in records.collect() if tree >= 0]
+        sizes.extend(sum(part.nbytes for part in sums) for sums in sent)
+        return partition_by(records, *arguments)
+
+    monkeypatch.setattr(RDD, "partitionBy", note_sizes)
+    fit(train, replace(QUICK, n_trees=1, max_depth=1, column_sampling=1), PROBLEM)
+    assert 0 < max(sizes) <= 5 * len(PROBLEM.features) * len(PROBLEM.horizons) * (QUICK.bins + 1)
+
+
 def test_no_examples_give_no_models(train, later):
     empty = fit(train.limit(0), QUICK, PROBLEM)
     assert tuples(empty.timeline(later).agg(F.count("*"), F.count("yhat"))) == [(360, 0)]
