@@ -363,10 +363,16 @@ class Progress:
         return all_stalled or len(self.errors) == self.settings.n_trees
 
     def next_pass(self) -> list[Growth]:
-        """The trees that need histograms now, the oldest first. One is begun if there is room."""
+        """The trees that need histograms now, the oldest first. One is begun if there is room.
+
+        Labels whose patience has run out have no open nodes in them.
+        """
         begun = len(self.trees) + len(self.growing)
         if begun < self.settings.n_trees and (self.settings.overlap or not self.growing):
             self.growing.append(Growth(self.settings, self.start, begun))
+        if stalled := list(filter(self._stalled_after, range(len(self.start.base)))):
+            for growth in self.growing:
+                growth.nodes = growth.nodes[~np.isin(growth.nodes // growth.trees.width, stalled)]
         return self.growing
 
     def split(self, splits: Sequence[np.ndarray]) -> Trees | None:

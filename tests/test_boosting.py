@@ -197,6 +197,26 @@ def test_byte_planes_keep_every_number_in_the_bytes_that_it_needs(kind):
     assert from_planes(to_planes(np.zeros((2, 0, 3), kind))).shape == (2, 0, 3)
 
 
+@pytest.mark.parametrize("n_rows", [300, 40_000])
+def test_a_label_out_of_patience_takes_no_more_histograms(n_rows):
+    values, label = sample(n_rows)
+    held_out, settings = np.arange(n_rows) % 3 == 0, replace(UNSAMPLED, n_trees=12, patience=2)
+    labels = np.column_stack([np.where(held_out, -label, label), label])
+    start = Start.from_rows(values[~held_out], labels[~held_out], settings.bins)
+    block = Block.of(start, values, labels, np.arange(n_rows), held_out)
+    run = Progress(settings, start)
+    while not run.is_finished:
+        growths = run.next_pass()
+        counted = {node // own.trees.width for own in growths for node in own.nodes}
+        assert counted == ({0, 1} if len(run.errors) < 3 else {1})
+        if trees := run.split(list(map(Growth.best_splits, growths, block.histograms(growths)))):
+            block.residual -= trees.predict(block.codes)
+            run.errors.append(block.errors())
+    for own, fitted in zip(labels.T, run.results()):
+        (alone,) = boost(values, own, settings, held_out)
+        np.testing.assert_allclose(fitted.valid_mae, alone.valid_mae, rtol=1e-12)
+
+
 def test_a_model_does_not_depend_on_its_companions():
     values, labels = sample()
     other = np.where(values[:, 3] > 0, 1e6 * values[:, 3], np.nan)
