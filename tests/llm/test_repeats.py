@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gridcast.llm.queries import repeated_bytes
 from gridcast.llm.repeats import remove_repeats
 from gridcast.llm.suffix_sort import sort_suffixes
 from tests.llm.corpus import documents, in_any_order, odd_rows, prose
@@ -50,6 +51,17 @@ def test_passages_are_removed_to_the_byte(spark, bucket_bytes):
     assert in_any_order(found) == in_any_order(brute_force(rows, 400))
 
 
+def test_the_summary_marks_just_the_documents_with_a_repeat(spark, tmp_path):
+    passage = prose("passage", 120)
+    rows = [(1, f"<{passage}>"), (2, f"[{passage}]"), (3, prose("long", 900)), (4, None)]
+    rows += [(5, passage[:399])]
+    documents(spark, rows, clashing=False).write.parquet(str(tmp_path / "documents.parquet"))
+    found = repeated_bytes(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.n_bytes for row in found] == [len(text or "") for _, text in rows]
+    assert [row.n_removed for row in found] == [len(passage)] * 2 + [0] * 3
+    assert [row.has_repeats for row in found] == [True, True, False, False, False]
+
+
 def test_short_repeats_in_noise_match_brute_force(spark):
     rng = random.Random(0)
     rows = [(n, "".join(rng.choices("ab", k=rng.randrange(90)))) for n in range(120)]
