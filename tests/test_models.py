@@ -341,9 +341,10 @@ def test_examples_are_not_shuffled_once_for_each_model_explained(forecaster, lat
     monkeypatch.setattr(type(later), "repartitionById", lambda *a: sent.append(a[0]) or by_id(*a))
     key, explained = ["market_id", "origin", "horizon"], shapley.explain(many, later)
     assert [rows.count() for rows in sent] == [2 * later.count()]
+    labelled = later.withColumns({f"target_{horizon}": F.lit(0.0) for horizon in models})
     for yhat in (F.sum("contribution") + F.max("base_value"), F.max("yhat")):
         found = explained.groupBy(*key).agg(yhat.alias("yhat"))
-        assert_same_rows(found, many.timeline(later).select(*key, "yhat"))
+        assert_same_rows(found, many.timeline(labelled).select(*key, "yhat"))
 
 
 def test_mllib_regressors_can_take_the_place_of_the_trees(train, later):
