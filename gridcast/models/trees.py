@@ -16,6 +16,7 @@ EDGE_BITS = 16
 
 _ROWS_PER_PASS = 4096
 _ROWS_PER_COMPARISON = 16_384
+_ROWS_WORTH_BIT_SETS = 12_000
 _UPPER_LEVELS = 6
 _COMPARISONS_PER_PASS = 1 << 19
 
@@ -93,6 +94,8 @@ class Trees:
         """:meth:`descend` from the roots, with the nodes numbered within each tree."""
         if levels > _UPPER_LEVELS:
             return self.descend(codes, levels) - self.roots[:, None]
+        if levels and codes.shape[1] >= _ROWS_WORTH_BIT_SETS:
+            return self._by_bit_sets(codes, levels)
         nodes = np.empty((len(self.gain), codes.shape[1]), np.uint8)
         for first_row in range(0, codes.shape[1], _ROWS_PER_COMPARISON):
             rows = slice(first_row, first_row + _ROWS_PER_COMPARISON)
@@ -109,6 +112,49 @@ class Trees:
             values.take(nodes, out=output, mode="clip")
         return outputs
 
+    def _by_bit_sets(self, codes: np.ndarray, levels: int) -> np.ndarray:
+        """:meth:`reached` for many rows, of which each node holds its own as one bit apiece."""
+        sent_right, split = self._sent_right(codes, 2**levels - 1)
+        inside, turns = np.full((len(split), 1, sent_right.shape[1]), 255, np.uint8), []
+        ends = np.zeros((len(split), 1), np.intp)
+        for level in range(levels):
+            right = sent_right[split[:, 2**level - 1 : 2 ** (level + 1) - 1]]
+            right &= inside
+            turns.append(np.bitwise_or.reduce(right, axis=1))
+            if level + 1 < levels:
+                inside = np.stack([inside ^ right, right], 2).reshape(len(split), 2 << level, -1)
+            ends = ends.repeat(2, axis=1)
+            is_split = np.take_along_axis(self.gain, ends, axis=1) > 0
+            ends += is_split * (ends + 1 + np.arange(2 << level) % 2)
+
+        nodes = np.zeros((len(split), codes.shape[1]), np.uint8)
+        for tree, path in enumerate(nodes):
+            for turn in turns:
+                path += path
+                path += np.unpackbits(turn[tree], count=len(path))
+            path += 2**levels - 1
+            # The rows of a higher leaf have gone on to the left, and are called back.
+            for end, first in zip(*np.unique(ends[tree], return_index=True)):
+                if surplus := 2**levels - 1 + int(first) - int(end):
+                    path -= (path == int(end) + surplus).view(np.uint8) * np.uint8(surplus)
+        return nodes
+
+    def _sent_right(self, codes: np.ndarray, n_nodes: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per distinct split, the bits of the rows it sends right; and each upper node's split."""
+        cuts = self.feature[:, :n_nodes].astype(np.intp) * (MAX_BINS + 1) + self.cut[:, :n_nodes]
+        rules = np.where(self.gain[:, :n_nodes] > 0, 2 * cuts + self.missing_right[:, :n_nodes], -1)
+        distinct, split = np.unique(rules, return_inverse=True)
+        bits, missing = np.zeros((len(distinct), -(-codes.shape[1] // 8)), np.uint8), {}
+        for own, rule in zip(bits, distinct.tolist()):
+            if rule >= 0:
+                feature, cut = divmod(rule // 2, MAX_BINS + 1)
+                own[:] = np.packbits(codes[feature] > cut)
+                if rule % 2:
+                    if feature not in missing:
+                        missing[feature] = np.packbits(codes[feature] == MISSING)
+                    own |= missing[feature]
+        return bits, split.reshape(rules.shape)
+
     def _below_roots(self, codes: np.ndarray, levels: int, trees: slice) -> np.ndarray:
         """The node of each tree that each row reaches, worked out from the lowest level up.
 

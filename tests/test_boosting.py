@@ -332,3 +332,14 @@ def test_proposals_lean_towards_what_scored_well():
     proposed = propose(search, trials, 50, random.Random(0))
     assert not set(proposed) & set(search.candidates())
     assert sum(own.learning_rate == 0.1 for own in proposed) > 40
+
+
+@pytest.mark.parametrize("n_fitted", [1, 14, 900])
+def test_many_rows_are_routed_as_bits_and_reach_the_same_nodes(monkeypatch, n_fitted):
+    booster = boost(*sample(n_fitted), BoostSettings(n_trees=8, max_depth=7))[0].booster
+    trees, codes = booster.trees, encode(sample(12_003, seed=1)[0], booster.edges)
+    roots = trees.roots[:, None].repeat(12_003, axis=1)
+    monkeypatch.delattr(type(trees), "_below_roots")
+    for levels in range(1, 8):
+        expected = trees.descend(codes, levels, roots) - roots
+        np.testing.assert_array_equal(trees.reached(codes, levels), expected)
