@@ -14,6 +14,7 @@ from gridcast.jobs.prepare import prepare_matrices, price_hours
 from gridcast.models.forecaster import Problem
 from gridcast.models.settings import BoostSettings
 from gridcast.operators.splits import held_out_rows
+from gridcast.plans.examples import pair_examples
 from gridcast.plans.profiles import autocorrelation
 from gridcast.settings import MARKET, Holdout, Preparation
 from gridcast.sources.storage import scratch_scope
@@ -64,7 +65,8 @@ def forecast_with_chosen_lags(
         values += [F.lit(None).cast("double")] * (count - len(lags))
         chosen = {f"chosen_{number}": value for number, value in enumerate(values, 1)}
         chosen = {"lags": F.lit(",".join(map(str, lags))), **chosen}
-        test = held_out_rows(matrices.examples(holdout), holdout).withColumns(chosen)
+        examples = pair_examples(matrices.features, matrices.targets)
+        test = held_out_rows(examples, holdout).withColumns(chosen)
         timeline = forecaster.timeline(test, [*MARKET, *chosen])
         return timeline.select(*problem.row_key, "horizon", *chosen, "actual", "yhat")
 

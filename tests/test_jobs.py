@@ -309,6 +309,16 @@ def test_lags_are_chosen_by_the_training_period_alone(spark):
     assert lags.best_lags(scores, known=(100,), count=2) == [50, 150]
 
 
+def test_forecasting_with_chosen_lags_stores_the_examples_once(spark, feeds, output, monkeypatch):
+    examples, stored = Matrices.examples, []
+    monkeypatch.setattr(Matrices, "examples", lambda *a: stored.append(a) or examples(*a))
+    lines = [price_line("2024-08-31 0:00", "5", "5"), price_line("2024-09-01 0:00", "7", "7")]
+    tables, preparation = InputTables(spark, feeds(lines)), Preparation(horizons=(0,))
+    found = lags.forecast_with_chosen_lags(tables, output, 1, preparation, settings=QUICK)
+    assert tuples(found, "horizon", "actual", "yhat") == [(0, 7, 5)]
+    assert len(stored) == 1
+
+
 def test_the_best_version_is_promoted_and_can_be_taken_back(matrices, output):
     def compare():
         versions = {"patchy": ("patchy",), "both": ("patchy", "signal")}
